@@ -1,0 +1,124 @@
+"""Upserts on plain Parquet, for clusters without a transactional table format.
+
+An upsert writes only its own rows, to a new folder that counts once Spark has marked it `_SUCCESS`.
+So its cost follows the change and not the table, and a stopped upsert leaves the table as it was.
+Readers lay the later commits over the last full one. Every so often a commit is written in full,
+which bounds that work. Superseded folders are left for the storage's retention rules to expire.
+
+A table takes one writer at a time.
+"""
+
+import uuid
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from pagetide.sources.storage import glob, materialize
+
+DELETED = "_deleted"
+
+
+class _Commit(NamedTuple):
+    version: int
+    is_full: bool
+    path: str
+
+
+class KeyedTable:
+    """The table in the folder `path`, with one row per value of `keys`. Null is a key like any other."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        partition_by: Sequence[str] = (),
+        commits_per_rewrite: int = 16,
+    ):
+        self._spark = spark
+        self._path = path
+        self._stored_schema = f"{schema}, _version BIGINT, {DELETED} BOOLEAN"
+        self._schema = StructType.fromDDL(schema)
+        self._keys = list(keys)
+        self._partition_by = list(partition_by)
+        self._commits_per_rewrite = commits_per_rewrite
+
+    def is_new(self) -> bool:
+        """Whether no upsert has finished yet."""
+        return not self._commits()
+
+    def has_version(self, version: int) -> bool:
+        """Whether the upsert of that version has finished."""
+        return any(commit.version == version for commit in self._commits())
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before the given version was written."""
+        commits = self._live_commits(before)
+        if not commits:
+            return self._spark.range(0).select(F.inline(F.array(F.lit(None).cast(self._schema))))
+        full, *changes = map(self._load, commits)
+        return self._overlay(full, changes).select(self._schema.names)
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add or replace rows by key. Rows whose optional `_deleted` column is true are removed.
+
+        Writing the last version again does nothing, so a stream may pass its batch id and retry.
+        """
+        commits = self._live_commits()
+        last = commits[-1].version if commits else -1
+        version = last + 1 if version is None else version
+        if version == last:
+            return
+        if version < last:
+            raise ValueError(f"{self._path} is at version {last} and cannot take version {version}")
+        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
+        stamped = rows.select(
+            *(F.col(field.name).cast(field.dataType) for field in self._schema),
+            F.lit(version).cast("long").alias("_version"),
+            deleted.alias(DELETED),
+        )
+        if not commits:
+            self._write(stamped.where(~F.col(DELETED)), version, "full")
+        elif len(commits) >= self._commits_per_rewrite:
+            full, *changes = map(self._load, commits)
+            self._write(self._overlay(full, [*changes, materialize(stamped)]), version, "full")
+        else:
+            self._write(stamped, version, "change")
+
+    def _overlay(self, full: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
+        """An anti join, so that the full commit is not shuffled while the changes are small."""
+        if not changes:
+            return full
+        changed = reduce(DataFrame.unionByName, changes)
+        keys = changed.select(F.struct(*self._keys).alias("_key"))
+        untouched = full.join(keys, F.struct(*self._keys) == F.col("_key"), "left_anti")
+        if len(changes) > 1:
+            latest = F.max("_version").over(Window.partitionBy(*self._keys))
+            changed = changed.withColumn("_latest", latest).where("_version = _latest").drop("_latest")
+        return untouched.unionByName(changed.where(~F.col(DELETED)))
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        path = f"{self._path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(path, partitionBy=self._partition_by)
+
+    def _load(self, commit: _Commit) -> DataFrame:
+        return self._spark.read.schema(self._stored_schema).parquet(commit.path)
+
+    def _live_commits(self, before: int | None = None) -> list[_Commit]:
+        """The last full commit and those after it."""
+        commits = [commit for commit in self._commits() if before is None or commit.version < before]
+        start = max((place for place, commit in enumerate(commits) if commit.is_full), default=0)
+        return commits[start:]
+
+    def _commits(self) -> list[_Commit]:
+        commits = []
+        for marker in glob(self._spark, f"{self._path}/*-*-*/_SUCCESS"):
+            folder = marker.removesuffix("/_SUCCESS")
+            version, kind, _ = folder.rsplit("/", 1)[1].split("-")
+            commits.append(_Commit(int(version), kind == "full", folder))
+        return commits

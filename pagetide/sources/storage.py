@@ -1,0 +1,110 @@
+"""Parquet output and the shared work folder, on any file system that Hadoop can reach."""
+
+import tempfile
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder under `spark.checkpoint.dir` that lasts until the application ends."""
+    folder = f"{_shared_root(spark)}/pagetide-{purpose}-{uuid.uuid4().hex}"
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a work folder and read them from there.
+
+    Unlike a cache this survives lost executors, cuts the lineage, and gives the planner a true size.
+    """
+    return save(rows, f"{work_folder(rows.sparkSession, 'step')}/rows")
+
+
+def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a new Parquet table and return what it holds. An existing one is never overwritten."""
+    _writer(rows, partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+def save_all(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """`save` independent tables side by side, each under its name in `folder`."""
+    writes = [partial(save, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(tables, concurrently(spark, *writes), strict=True))
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions of a Parquet table that `rows` fall in, and leave the others."""
+    writer = _writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite")
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
+
+
+def is_folder(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder exists."""
+    file_system, path = _locate(spark, folder)
+    return file_system.isDirectory(path)
+
+
+def require_folder(spark: SparkSession, folder: str) -> None:
+    """Refuse an output folder that does not exist, since it is most likely mistyped."""
+    if not folder or not is_folder(spark, folder):
+        raise FileNotFoundError(f"output folder {folder!r} does not exist")
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create the folder and its parents if they are absent, and return it."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    return folder
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder within one file system."""
+    file_system, path = _locate(spark, source)
+    if not file_system.rename(path, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a Hadoop glob pattern, sorted."""
+    file_system, path = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+
+
+def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
+    if not partition_by:
+        return rows.write
+    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _shared_root(spark: SparkSession) -> str:
+    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+        root = tempfile.mkdtemp(prefix="pagetide-")
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
