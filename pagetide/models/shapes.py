@@ -46,7 +46,7 @@ def cluster_shapes(daily: DataFrame, folder: str, clusters: int = 4, restarts: i
 def _assign(shapes: DataFrame, clusters: int, restarts: int) -> DataFrame:
     """Add `cluster_no` from the best of several starts, since one can settle in a poor optimum."""
     if shapes.isEmpty():
-        return shapes.withColumn("cluster_no", F.lit(0))
+        return shapes.withColumn("cluster_no", F.lit(None).cast("int"))
     points = shapes.withColumn("features", array_to_vector("shape"))
     starts = [
         KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_no")

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetide.sources.storage import materialize
+from pagetide.sources.storage import make_folder, materialize
 from pagetide.sources.tables import days_present, scan_days
 
 PARTITION_COLUMNS = ["year", "month", "day"]
@@ -48,6 +48,7 @@ class DailyTable:
         if self.location is None:
             self._sql(CREATE_TABLE)
         else:
+            make_folder(self.spark, self.location)
             self._sql(f"{CREATE_TABLE} LOCATION :location", location=self.location)
             self.spark.catalog.recoverPartitions(self.name)
 
