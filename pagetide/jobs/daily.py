@@ -106,7 +106,7 @@ def render_report_files(
     if langs is None:
         langs = sorted(report_files.exported_languages(spark, report_folder, days))
     rows = referrals.in_languages(report_files.read_report_tsv(spark, report_folder, days), langs)
-    entries = report.report_entries(storage.materialize(rows), privacy_threshold)
+    entries = report.report_entries(rows, privacy_threshold)
     return _write_pages(entries, _every_report(spark, days, langs), page_folder)
 
 

@@ -34,8 +34,8 @@ class EditWindows:
     """
 
     def __init__(self, revisions: DataFrame):
-        self.revisions = revisions
         self._slicing = by_page(revisions)
+        self.revisions = self._slicing.thin_copies(revisions)
 
     def window_anchors(self, cohort: DataFrame, window: Span = STUDY_WINDOW) -> DataFrame:
         """Add `prior` and `later`: the `(ts, rev_id)` in force at either end of the window, or null."""
@@ -80,7 +80,8 @@ class EditWindows:
     def page_edit_counts(self, cohort: DataFrame, window: Span = STUDY_WINDOW) -> DataFrame:
         """All steps in turn, from the cohort to its four counts per page."""
         anchors = materialize(self.window_anchors(cohort, window))
-        return self.counts_before_after(anchors, self.history_between(anchors))
+        history = self._slicing.reusable(self.history_between(anchors))
+        return self.counts_before_after(anchors, history)
 
     def window_sensitivity(
         self, cohort: DataFrame, windows: Mapping[str, Span] = ALTERNATIVE_WINDOWS

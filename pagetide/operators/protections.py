@@ -194,7 +194,7 @@ def level_intervals(changes: DataFrame) -> DataFrame:
     settings = materialize(latest_settings(level_settings(changes), "changed_at"))
     slicing = Slicing(settings, PROTECTION_KEY, ["changed_at"])
     turns = slicing.with_neighbours(settings, 1, mark_previous).where("NOT pr_level <=> previous")
-    return slicing.with_neighbours(turns, 1, mark_end).selectExpr(
+    return slicing.with_neighbours(slicing.reusable(turns), 1, mark_end).selectExpr(
         *PROTECTION_KEY, "changed_at AS valid_from", "valid_to", "pr_level", "change_id"
     )
 

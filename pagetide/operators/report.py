@@ -11,6 +11,7 @@ from pagetide.functions.dates import partition_day
 from pagetide.operators.referrals import in_languages
 from pagetide.operators.skew import Slicing
 from pagetide.policy import PRIVACY_FLOOR, WATCHER_FLOOR, check_privacy_threshold
+from pagetide.sources.storage import materialize
 
 # A series has at most one row per day, so a window over it is bounded by the calendar.
 SERIES = ["source", "lang", "page_id"]
@@ -113,8 +114,11 @@ def mask_censored(report: DataFrame, threshold: int = PRIVACY_FLOOR) -> DataFram
 def report_entries(
     report: DataFrame, threshold: int = PRIVACY_FLOOR, tie_breakers: Sequence[str] = ()
 ) -> DataFrame:
-    """Report rows as readers see them: ranked and masked."""
-    return mask_censored(rank_report(report, tie_breakers), threshold).select(
+    """Report rows as readers see them: ranked and masked.
+
+    The rows usually come from text, so they are stored first and parsed only once.
+    """
+    return mask_censored(rank_report(materialize(report), tie_breakers), threshold).select(
         *REPORT_KEY,
         "rank",
         "source",

@@ -1,10 +1,9 @@
 """Whole revision histories: reverts, order checks and the revision in force at a given time.
 
-Inputs may repeat rows, and one page may hold a large part of them. Copies are dropped by a partial
-aggregate, and every window over a page's history goes through `Slicing`.
+Inputs may repeat rows, and one page may hold a large part of them. Every window over a page's
+history therefore goes through `Slicing`, which copes with both.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, WindowSpec
@@ -14,7 +13,7 @@ from pagetide.functions.columns import labels_that_apply
 from pagetide.functions.dates import seconds_between, utc_date
 from pagetide.operators.skew import Slicing
 from pagetide.policy import REVERT_RADIUS
-from pagetide.sources.storage import materialize
+from pagetide.sources.storage import materialize_all
 
 
 def by_page(revisions: DataFrame) -> Slicing:
@@ -29,17 +28,25 @@ def mark_reverts(rows: DataFrame, history: WindowSpec, radius: int = REVERT_RADI
     it and the nearest such one (Kittur et al., "He Says, She Says", CHI 2007). The same hash twice
     in a row is an edit that changed nothing, and a hidden hash matches nothing.
     """
-    places = range(1, radius + 2)
-    looked_back = rows.withColumns(
-        {
-            "_hashes": F.array(*(F.lag("sha1", place).over(history) for place in places)),
-            "_ids": F.array(*(F.lag("rev_id", place).over(history) for place in places)),
-        }
-    ).selectExpr("*", "int(array_position(_hashes, sha1)) - 1 AS _between")
-    return looked_back.selectExpr(
+    # Sorting the same partitions again by hash puts each revision right after its nearest equal.
+    by_content = history.orderBy("sha1", "rev_id")
+    between = F.col("_place") - F.lag("_place").over(by_content) - 1
+    is_revert = (F.lag("sha1").over(by_content) == F.col("sha1")) & between.between(1, radius)
+    return rows.withColumn("_place", F.row_number().over(history)).select(
         *rows.columns,
-        "if(_between > 0, _ids[_between], NULL) AS restored_rev_id",
-        "if(_between > 0, _between, NULL) AS undone",
+        F.when(is_revert, F.lag("rev_id").over(by_content)).alias("restored_rev_id"),
+        F.when(is_revert, between).alias("undone"),
+    )
+
+
+def mark_undoing(rows: DataFrame, history: WindowSpec, radius: int = REVERT_RADIUS) -> DataFrame:
+    """Like `mark_reverts`, plus the id and time of the first revert that undid each revision."""
+    marked = mark_reverts(rows, history, radius)
+    revert = F.expr("nvl2(undone, struct(rev_id, ts, restored_rev_id), NULL)")
+    return (
+        marked.withColumn("_ahead", F.collect_list(revert).over(history.rowsBetween(1, radius)))
+        .withColumn("_by", F.expr("array_min(filter(_ahead, r -> r.restored_rev_id < rev_id))"))
+        .selectExpr(*marked.columns, "_by.rev_id AS revert_rev_id", "_by.ts AS revert_ts")
     )
 
 
@@ -52,7 +59,8 @@ def mark_previous(rows: DataFrame, history: WindowSpec) -> DataFrame:
 
 def with_reverts(revisions: DataFrame, radius: int = REVERT_RADIUS) -> DataFrame:
     """Every revision once, with the columns of `mark_reverts`."""
-    return _along_histories(revisions, radius + 1, partial(mark_reverts, radius=radius))
+    mark = partial(mark_reverts, radius=radius)
+    return by_page(revisions).with_neighbours(revisions, radius + 1, mark)
 
 
 def identity_reverts(revisions: DataFrame, radius: int = REVERT_RADIUS) -> DataFrame:
@@ -60,29 +68,11 @@ def identity_reverts(revisions: DataFrame, radius: int = REVERT_RADIUS) -> DataF
     return with_reverts(revisions, radius).where("undone IS NOT NULL").drop("sha1")
 
 
-def with_undoing(revisions: DataFrame, radius: int = REVERT_RADIUS) -> DataFrame:
-    """Like `with_reverts`, plus the id and time of the first revert that undid each revision."""
-
-    def mark(rows: DataFrame, history: WindowSpec) -> DataFrame:
-        marked = mark_reverts(rows, history, radius)
-        revert = F.expr("if(undone IS NULL, NULL, struct(undone, rev_id, ts))")
-        places = range(1, radius + 1)
-        ahead = F.array(*(F.lead("_revert", place).over(history) for place in places))
-        reaching = ", ".join(f"if(_ahead[{p - 1}].undone >= {p}, _ahead[{p - 1}], NULL)" for p in places)
-        return (
-            marked.withColumn("_revert", revert)
-            .withColumn("_ahead", ahead)
-            .selectExpr(*marked.columns, f"coalesce({reaching}) AS _first")
-            .selectExpr(*marked.columns, "_first.rev_id AS revert_rev_id", "_first.ts AS revert_ts")
-        )
-
-    return _along_histories(revisions, radius + 1, mark)
-
-
 def undone_revisions(revisions: DataFrame, radius: int = REVERT_RADIUS) -> DataFrame:
     """The revisions that a revert undid, and how long that took."""
     return (
-        with_undoing(revisions, radius)
+        by_page(revisions)
+        .with_neighbours(revisions, radius + 1, partial(mark_undoing, radius=radius))
         .where("revert_rev_id IS NOT NULL")
         .select(
             "rev_id",
@@ -98,7 +88,8 @@ def undone_revisions(revisions: DataFrame, radius: int = REVERT_RADIUS) -> DataF
 def history_order_violations(revisions: DataFrame) -> DataFrame:
     """One row per revision and problem: a time earlier than its predecessor's, or no content hash."""
     problems = {"time_backwards": F.expr("ts < previous_ts"), "no_hash": F.expr("sha1 IS NULL")}
-    return _along_histories(revisions, 1, mark_previous).select(
+    paired = by_page(revisions).with_neighbours(revisions, 1, mark_previous)
+    return paired.select(
         "rev_id",
         labels_that_apply(problems).alias("problem"),
         "page_id",
@@ -134,24 +125,19 @@ def daily_edits(revisions: DataFrame, radius: int = REVERT_RADIUS) -> DataFrame:
     )
 
 
-def revision_as_of(
-    probes: DataFrame, revisions: DataFrame, sized_like: DataFrame | None = None
-) -> DataFrame:
+def revision_as_of(probes: DataFrame, revisions: DataFrame) -> DataFrame:
     """Add to each `(page_id, ts)` probe the page's latest revision at or before that time.
 
     The struct `revision` holds the revision's columns, and is null if there is none yet. Probes and
-    revisions are merged into one timeline per page instead of being joined, so the cost is their sum
-    and not their product. `sized_like` may stand in for costly `revisions` when measuring skew.
+    revisions are merged into one timeline per page instead of being joined, so the cost is their
+    sum and not their product. Probes must be free of repeats.
     """
-    moment = ["page_id", "ts"]
-    others = [name for name in revisions.columns if name not in (*moment, "rev_id")]
-    saves = revisions.groupBy(*moment).agg(F.max(F.struct("ts", "rev_id", *others)).alias("_saved"))
+    others = [name for name in revisions.columns if name not in ("page_id", "ts", "rev_id")]
+    saves = revisions.select("page_id", "ts", F.struct("ts", "rev_id", *others).alias("_saved"))
     timeline = probes.unionByName(saves, allowMissingColumns=True)
-    stand_in = revisions if sized_like is None else sized_like
-    measured = probes.select(*moment).union(stand_in.select(*moment))
+    by_time = Slicing(timeline, ["page_id"], ["ts", "_saved IS NULL", "_saved.rev_id"])
     return (
-        Slicing(measured, ["page_id"], ["ts"])
-        .running(timeline, maxima={"revision": "_saved"})
+        by_time.running(by_time.thin_copies(timeline), maxima={"revision": "_saved"})
         .where("_saved IS NULL")
         .drop("_saved")
     )
@@ -178,16 +164,18 @@ def recent_edits(probes: DataFrame, revisions: DataFrame, seconds: int) -> DataF
 
 def exposure_to_undone(referred: DataFrame, revisions: DataFrame) -> DataFrame:
     """Per day and platform, the referred readers who were shown a revision that was later undone."""
-    readers = materialize(
+    readers = (
         referred.where("page_id IS NOT NULL AND ts IS NOT NULL")
         .groupBy("page_id", "ts", "dt", "source")
         .agg(F.count("*").alias("readers"))
     )
-    fates = with_undoing(revisions).selectExpr(
-        "page_id", "ts", "rev_id", "revert_rev_id IS NOT NULL AS was_undone"
+    fates = (
+        by_page(revisions)
+        .with_neighbours(revisions, REVERT_RADIUS + 1, mark_undoing)
+        .selectExpr("page_id", "ts", "rev_id", "revert_rev_id IS NOT NULL AS was_undone")
     )
     return (
-        revision_as_of(readers, fates, sized_like=revisions)
+        revision_as_of(*materialize_all(readers, fates))
         .groupBy("dt", "source")
         .agg(
             F.expr("sum(readers) AS requests"),
@@ -196,10 +184,3 @@ def exposure_to_undone(referred: DataFrame, revisions: DataFrame) -> DataFrame:
         )
         .withColumn("undone_share", F.try_divide("saw_undone", "with_revision"))
     )
-
-
-def _along_histories(
-    revisions: DataFrame, reach: int, compute: Callable[[DataFrame, WindowSpec], DataFrame]
-) -> DataFrame:
-    once = revisions.select("rev_id", "page_id", "ts", "sha1").distinct()
-    return by_page(revisions).with_neighbours(once, reach, compute)

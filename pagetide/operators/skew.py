@@ -10,10 +10,13 @@ large the plan is the plain window or join.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pagetide.sources.storage import materialize
+
 # Session settings: the smallest slice worth a task of its own, and the most keys to broadcast.
 SLICE_ROWS = "spark.pagetide.sliceRows"
 BROADCAST_KEYS = "spark.pagetide.broadcastKeys"
@@ -24,20 +27,27 @@ MAX_CUTS = 20_000
 SAMPLES_PER_SLICE = 20
 
 
+class _Cuts(NamedTuple):
+    points: DataFrame
+    most_per_group: int
+    has_large_ties: bool
+
+
 class Slicing:
     """Where to cut the large groups of a table.
 
-    `like` is measured once, on construction. It may be the rows to be processed, or anything cheaper
-    to scan that has the same large groups, such as the table before copies are dropped. `order`
-    holds SQL expressions that sort ascending with nulls first.
-
-    Methods that take `within` subdivide the groups by those further, non-null columns.
+    `like` is measured once, on construction. It may be the rows to be processed, or anything
+    cheaper to scan that has the same large groups. `order` holds SQL expressions that sort
+    ascending with nulls first.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys = list(keys)
         self._order = [F.expr(term) for term in order]
-        self._cuts, self._most_cuts = self._choose_cuts(like)
+        # As structs, null keys equal each other and positions compare in sort order.
+        self._group = F.struct(*keys)
+        self._position = F.struct(*(term.alias(f"term_{i}") for i, term in enumerate(self._order)))
+        self._cuts = self._choose_cuts(like)
 
     def row_numbers(self, rows: DataFrame, name: str) -> DataFrame:
         """Number the rows of each group from 1."""
@@ -55,16 +65,17 @@ class Slicing:
 
         Both mappings go from the name of the new column to the column to accumulate.
         """
-        wanted = {name: (F.sum, F.col(value)) for name, value in (sums or {}).items()}
-        wanted |= {name: (F.max, F.col(value)) for name, value in (maxima or {}).items()}
+        sums, maxima = sums or {}, maxima or {}
+        wanted = {name: (F.sum, F.col(value)) for name, value in sums.items()}
+        wanted |= {name: (F.max, F.col(value)) for name, value in maxima.items()}
         carried, window = self._with_carries(rows, wanted)
         totals = [
             (F.zeroifnull(F.sum(value).over(window)) + F.coalesce(name, F.lit(0))).alias(name)
-            for name, value in (sums or {}).items()
+            for name, value in sums.items()
         ]
         peaks = [
             F.greatest(F.max(value).over(window), name).alias(name)
-            for name, value in (maxima or {}).items()
+            for name, value in maxima.items()
         ]
         return carried.select(*rows.columns, *totals, *peaks)
 
@@ -77,16 +88,18 @@ class Slicing:
     ) -> DataFrame:
         """Let `compute` add columns that look at most `reach` rows back or ahead in the group.
 
-        The order must be free of ties. Each slice borrows `reach` rows from either side.
+        Rows that tie in the order must be copies, and count once. `within` subdivides the groups
+        by further columns. Each slice borrows `reach` rows from either side.
         """
+        rows = self.thin_copies(rows)
         if self._cuts is None:
-            return compute(rows, self._window(*within))
-        sliced = self._sliced(rows)
-        in_slice = self._window(*within, "_slice")
+            in_group = self._window(*within)
+            return compute(self._first_copies(rows, in_group), in_group)
+        sliced, in_slice = self._sliced(rows), self._window(*within, "_slice")
         whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         place, size = F.row_number().over(in_slice), F.count("*").over(whole_slice)
         edges = (
-            sliced.where("_large")
+            self._first_copies(sliced.where("_large"), in_slice)
             .withColumn("_at_edge", (place <= reach) | (place > size - reach))
             .where("_at_edge")
         )
@@ -96,7 +109,8 @@ class Slicing:
             *rows.columns, "explode(array_remove(_near, _slice)) AS _slice", "false AS _own"
         )
         padded = sliced.selectExpr(*rows.columns, "_slice", "true AS _own").unionByName(borrowed)
-        return compute(padded, in_slice).where("_own").drop("_slice", "_own")
+        computed = compute(self._first_copies(padded, in_slice), in_slice)
+        return computed.where("_own").drop("_slice", "_own")
 
     def join(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
         """Inner join with a table that has few rows per key, salted by slice for large groups."""
@@ -116,36 +130,52 @@ class Slicing:
             spread = self._sliced(rows).repartition(tasks, *self._keys, "_slice")
         return spread.sortWithinPartitions(*self._keys, *self._order).select(rows.columns)
 
-    def _choose_cuts(self, like: DataFrame) -> tuple[DataFrame | None, int]:
-        """Each large group's sorted cut points, and the most that any group has."""
+    def thin_copies(self, rows: DataFrame) -> DataFrame:
+        """Drop repeated rows if one repeats often enough to overfill a slice, as no cut parts them.
+
+        That takes a partial aggregate and a shuffle of its own, so it is skipped otherwise.
+        """
+        return rows.distinct() if self._cuts and self._cuts.has_large_ties else rows
+
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        """Store costly rows if there are cuts, since sliced windows read their input twice."""
+        return rows if self._cuts is None else materialize(rows)
+
+    def _choose_cuts(self, like: DataFrame) -> _Cuts | None:
         total, smallest_slice = like.count(), _setting(like, SLICE_ROWS)
         if total <= smallest_slice:
-            return None, 0
+            return None
         slice_rows = max(smallest_slice, total // MAX_CUTS)
         step = min(SAMPLES_PER_SLICE, slice_rows)
-        # The sample has about MAX_CUTS * SAMPLES_PER_SLICE rows at most, whatever the input's size.
-        cuts = (
-            like.select(self._group().alias("_group"), self._position().alias("_cut"))
+        # The sample has at most about MAX_CUTS * SAMPLES_PER_SLICE rows, whatever the input's size.
+        per_group = (
+            like.select(self._group.alias("_group"), self._position.alias("_cut"))
             .sample(step / slice_rows, seed=0)
             .selectExpr("*", "row_number() OVER (PARTITION BY _group ORDER BY _cut) AS _place")
             .where(F.col("_place") % step == 0)
             .groupBy("_group")
-            .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
+            .agg(
+                F.expr("sort_array(collect_set(_cut)) AS _cuts"),
+                F.expr("count(*) > size(collect_set(_cut)) AS _tied"),
+            )
         )
-        chosen = cuts.toArrow()
+        chosen = per_group.toArrow()
         if chosen.num_rows == 0:
-            return None, 0
-        most = max(len(of_group) for of_group in chosen["_cuts"])
-        return like.sparkSession.createDataFrame(chosen, cuts.schema), most
+            return None
+        return _Cuts(
+            points=like.sparkSession.createDataFrame(chosen, per_group.schema).drop("_tied"),
+            most_per_group=max(map(len, chosen["_cuts"])),
+            has_large_ties=any(chosen["_tied"].to_pylist()),
+        )
 
     def _with_cuts(self, rows: DataFrame) -> DataFrame:
-        keyed = rows.withColumn("_group", self._group())
-        return keyed.join(F.broadcast(self._cuts), "_group", "left")
+        keyed = rows.withColumn("_group", self._group)
+        return keyed.join(F.broadcast(self._cuts.points), "_group", "left")
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add `_slice`, the number of the group's cuts at or before the row, by binary search."""
-        found = self._with_cuts(rows).withColumns({"_at": self._position(), "_slice": F.lit(0)})
-        for bit in reversed(range(self._most_cuts.bit_length())):
+        found = self._with_cuts(rows).withColumns({"_at": self._position, "_slice": F.lit(0)})
+        for bit in reversed(range(self._cuts.most_per_group.bit_length())):
             ahead = f"_slice + {1 << bit}"
             found = found.withColumn(
                 "_slice", F.expr(f"if(try_element_at(_cuts, {ahead}) <= _at, {ahead}, _slice)")
@@ -158,29 +188,26 @@ class Slicing:
         """Add each wanted aggregate over the group's earlier slices, and give the window to use."""
         if self._cuts is None:
             return rows.withColumns(dict.fromkeys(wanted, F.lit(None))), self._window()
-        sliced = self._sliced(rows).withColumn("_group", self._group())
+        sliced = self._sliced(rows).withColumn("_group", self._group)
         part = ["_group", "_slice"]
-        earlier = Window.partitionBy("_group").orderBy("_slice")
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        by_slice = Window.partitionBy("_group").orderBy("_slice")
+        earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
         # One row per slice of a large group, so the cuts bound this broadcast too.
         carries = (
             sliced.where("_large")
             .groupBy(*part)
-            .agg(*(combine(value).alias(name) for name, (combine, value) in wanted.items()))
-            .withColumns({name: combine(name).over(earlier) for name, (combine, _) in wanted.items()})
+            .agg(*(merge(value).alias(name) for name, (merge, value) in wanted.items()))
+            .withColumns({name: merge(name).over(earlier) for name, (merge, _) in wanted.items()})
         )
         return sliced.join(F.broadcast(carries), part, "left"), self._window("_slice")
 
+    def _first_copies(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
+        is_first = F.rank().over(window) == F.row_number().over(window)
+        return rows.withColumn("_first", is_first).where("_first").drop("_first")
+
     def _window(self, *within: str) -> WindowSpec:
         return Window.partitionBy(*self._keys, *within).orderBy(*self._order)
 
-    def _group(self) -> Column:
-        """The keys as one struct, in which null keys equal each other."""
-        return F.struct(*self._keys)
-
-    def _position(self) -> Column:
-        return F.struct(*(term.alias(f"term_{i}") for i, term in enumerate(self._order)))
-
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop rows with unwanted keys before they are shuffled, if the keys are few enough to broadcast.

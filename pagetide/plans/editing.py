@@ -9,7 +9,7 @@ from pagetide.operators import controls, edits, revisions
 from pagetide.operators.report import listings
 from pagetide.plans.dataset import Dataset
 from pagetide.policy import STUDY_LANG
-from pagetide.sources.storage import work_folder
+from pagetide.sources.storage import materialize, work_folder
 from pagetide.sources.tables import read_table
 
 
@@ -47,8 +47,8 @@ def revision_as_of_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day an English article was listed, the revision readers met when the day began."""
     data = Dataset(spark, data_dir)
     listed = listings(data["referral_history"], [STUDY_LANG]).select("dt", "page_id").distinct()
-    saves = data["page_revisions"].drop("sha1")
-    return revisions.revision_as_of(listed.withColumn("ts", midnight("dt")), saves).select(
+    probes = materialize(listed).withColumn("ts", midnight("dt"))
+    return revisions.revision_as_of(probes, data["page_revisions"].drop("sha1")).select(
         "dt",
         "page_id",
         "revision.rev_id",

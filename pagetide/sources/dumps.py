@@ -16,11 +16,9 @@ from pagetide.sources.storage import materialize
 INSERT_PREFIX = "INSERT INTO `page_restrictions` VALUES "
 
 # Possessive quantifiers let lines of thousands of tuples match without backtracking or recursion.
-_INTEGER = r"-?[0-9]++"
-_TEXT = r"'(?:[^'\\]++|\\(?s:.))*+'"
-_TUPLE = rf"\({_INTEGER},{_TEXT},{_TEXT},{_INTEGER},(?:{_INTEGER}|NULL),(?:{_TEXT}|NULL),{_INTEGER}\)"
-_STATEMENT = rf"\A{re.escape(INSERT_PREFIX)}{_TUPLE}(?:,{_TUPLE})*+;\z"
-_FIELD = f"{_TEXT}|{_INTEGER}|NULL"
+_TEXT = r"'[^'\\]*(?:\\(?s:.)[^'\\]*)*+'"
+_FIELD = f"{_TEXT}|-?[0-9]+|NULL"
+_FIELDS_PER_TUPLE = 7
 
 
 def read_sql_dump(spark: SparkSession, paths: Mapping[date, str]) -> DataFrame:
@@ -47,11 +45,12 @@ def read_sql_dump(spark: SparkSession, paths: Mapping[date, str]) -> DataFrame:
 def dump_tuples(lines: DataFrame) -> DataFrame:
     """One typed row per tuple of the well-formed INSERT lines. A null `expires_at` means never."""
     line = F.col("line")
-    fields = F.col("fields")
+    fields, width = F.col("fields"), _FIELDS_PER_TUPLE
+    tuples = f"transform(sequence(1, size(values), {width}), at -> slice(values, at, {width}))"
     return (
         lines.where(line.startswith(INSERT_PREFIX) & _is_well_formed(line))
-        .select("*", F.posexplode(_find_all(line, _TUPLE)).alias("place", "tuple"))
-        .withColumn("fields", evaluated_once(_find_all(F.col("tuple"), _FIELD)))
+        .withColumn("values", evaluated_once(_find_all(line, _FIELD)))
+        .selectExpr("snapshot_date", "line_no", f"posexplode({tuples}) AS (place, fields)")
         .select(
             "snapshot_date",
             "line_no",
@@ -75,9 +74,15 @@ def rejected_dump_lines(lines: DataFrame) -> DataFrame:
 
 
 def _is_well_formed(line: Column) -> Column:
+    """Up to 18 digits always fit 64 bits, so only lines with longer numbers need the range check."""
     long_numbers = _find_all(F.regexp_replace(line, _TEXT, ""), "-?[0-9]{19,}")
-    overflows = F.exists(long_numbers, lambda number: number.try_cast("bigint").isNull())
-    return line.rlike(_STATEMENT) & ~(line.rlike("[0-9]{19}") & overflows)
+    all_fit = F.forall(long_numbers, lambda number: number.try_cast("bigint").isNotNull())
+    return line.rlike(_statement("-?[0-9]{1,18}+")) | (line.rlike(_statement("-?[0-9]+")) & all_fit)
+
+
+def _statement(integer: str) -> str:
+    row = rf"\({integer},{_TEXT},{_TEXT},{integer},(?:NULL|{integer}),(?:{_TEXT}|NULL),{integer}\)"
+    return rf"\A{re.escape(INSERT_PREFIX)}{row}(?:,{row})*+;\z"
 
 
 def _find_all(text: Column, pattern: str) -> Column:
@@ -86,4 +91,5 @@ def _find_all(text: Column, pattern: str) -> Column:
 
 def _text(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field != "NULL", F.regexp_replace(inner, r"(?s)\\(.)", "$1"))
+    unescaped = F.regexp_replace(inner, r"(?s)\\(.)", "$1")
+    return F.when(field.contains("\\"), unescaped).when(field != "NULL", inner)

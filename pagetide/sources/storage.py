@@ -30,6 +30,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows, f"{work_folder(rows.sparkSession, 'step')}/rows")
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` independent tables side by side."""
+    return concurrently(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
+
+
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return what it holds. An existing one is never overwritten."""
     _writer(rows, partition_by).parquet(path)

@@ -74,6 +74,15 @@ def test_no_window_sees_much_of_a_hot_group(spark):
     assert measured.agg(F.max("place")).first()[0] < 2500
 
 
+def test_copies_are_dropped_before_the_shuffle_only_when_they_are_many(spark):
+    few = spark.range(90_000).selectExpr("id % 3 AS key", "id div 6 AS id")
+    many = spark.range(90_000).selectExpr("id % 3 AS key", "if(id % 3 = 0, 0, id) AS id")
+    with session_settings(spark, {SLICE_ROWS: "1000"}):
+        assert Slicing(few, ["key"], ["id"]).thin_copies(few) is few
+        assert Slicing(many, ["key"], ["id"]).thin_copies(many).count() == 60_001
+        assert Slicing(few, ["key"], ["id"]).with_neighbours(few, 5, look_around).count() == 45_000
+
+
 def test_keys_are_broadcast_only_while_they_are_few(spark):
     rows, wanted = spark.range(100), spark.range(10)
     assert prefilter(rows, wanted, ["id"]).count() == 10
