@@ -17,7 +17,13 @@ from pagetide.arguments import Day, Days, Langs, day_range, parse_days, parse_la
 from pagetide.functions.columns import values_frame
 from pagetide.functions.platforms import PUBLIC_PLATFORMS, Rules
 from pagetide.operators import referrals, report
-from pagetide.policy import PRIVACY_FLOOR, RETENTION_THRESHOLD, SITE_FAMILY, check_privacy_threshold
+from pagetide.policy import (
+    PRIVACY_FLOOR,
+    RETENTION_THRESHOLD,
+    SITE_FAMILY,
+    STUDY_LANG,
+    check_privacy_threshold,
+)
 from pagetide.sources import report_files, storage
 from pagetide.sources.daily_table import DailyTable
 from pagetide.sources.ledger import Ledger
@@ -85,7 +91,7 @@ def export_reports(
     rows = storage.materialize(rows.where(F.col("dt").isin(days)))
     if langs is None:
         # Languages exported earlier are included so that their outdated files are emptied.
-        stored = _languages(needed) or _languages(daily)
+        stored = _languages(needed) or {STUDY_LANG}
         langs = sorted(stored | report_files.exported_languages(spark, folder, days))
     report_files.write_report_tsv(rows, _every_report(spark, days, langs), folder)
     log.info("exported %d days in %d languages to %s", len(days), len(langs), folder)
@@ -119,8 +125,7 @@ def render_report_lines(lines: DataFrame, folder: str, days: Days = None) -> Dat
     rejected = report_files.rejected_lines(lines)
     storage.replace_partitions(rejected, f"{folder}/rejected", ["report_date"])
     entries = report.report_entries(report_files.accepted_lines(lines), tie_breakers=["line_no"])
-    reports = lines.selectExpr("report_date AS dt", "lang").distinct()
-    return _write_pages(entries, reports, f"{folder}/pages")
+    return _write_pages(entries, report_files.reports_in(lines), f"{folder}/pages")
 
 
 def run_daily(
@@ -149,7 +154,6 @@ def run_daily(
         extract_days(inputs, table, pending, langs, retention_threshold)
         ledger.record("extract", pending)
     if pending := ledger.pending("export", days, after="extract"):
-        table.create()
         export_reports(table.read(), page_info, reports, pending, langs, privacy_threshold)
         ledger.record("export", pending)
     if pending := ledger.pending("render", days, after="export"):

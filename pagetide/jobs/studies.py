@@ -111,7 +111,7 @@ def _gather_histories(
 ) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
     """The anchors, the flat history between them, and the tables to export from the two."""
     raw = _raw_cohort(windows.revisions.sparkSession, cohort)
-    anchors = storage.materialize(windows.window_anchors(cohorts.valid_cohort(raw), window))
+    anchors = windows.window_anchors(cohorts.valid_cohort(raw), window)
     history = storage.materialize(windows.history_between(anchors))
     exports = {
         "rejected_cohort": cohorts.rejected_cohort(raw),

@@ -1,6 +1,6 @@
 """Keeping the page lookup, the revision table and the cohort current.
 
-A merge can be stopped or repeated at any point: see `pagetide.sources.keyed_table`.
+A merge can be stopped or repeated at any point: see `pagetide.sources.versioned`.
 """
 
 from collections.abc import Sequence
@@ -13,8 +13,8 @@ from pagetide.operators import cohorts, merges
 from pagetide.operators.report import with_page_defaults
 from pagetide.policy import STUDY_LANG
 from pagetide.sources import storage
-from pagetide.sources.keyed_table import KeyedTable
 from pagetide.sources.schemas import TABLES
+from pagetide.sources.versioned import KeyedTable
 
 LOOKUP_KEY = ["lang", "page_id"]
 LOOKUP_SCHEMA = """

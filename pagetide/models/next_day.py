@@ -5,14 +5,12 @@ Features look only at a listing's own day and the seven before it.
 """
 
 from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import TargetEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.models.training import fit_and_save, report_evaluation
+from pagetide.models.training import fit_and_save, logistic_regression, report_evaluation
 from pagetide.operators.report import SERIES, stored_views
 from pagetide.operators.trends import last_day
 from pagetide.policy import PRIVACY_FLOOR, RETENTION_THRESHOLD
@@ -20,6 +18,8 @@ from pagetide.sources.storage import materialize
 
 HELD_OUT_DAYS = 7
 REGULARISATION = 1e-3
+# A platform enters as its mean outcome, pulled towards the overall mean by this many examples.
+PLATFORM_SMOOTHING = 20.0
 
 FEATURES = {
     "margin": f"ln(sviews / {PRIVACY_FLOOR})",
@@ -67,6 +67,7 @@ def next_day_examples(daily: DataFrame) -> DataFrame:
             *SERIES,
             "sviews",
             "actual",
+            "pmod(hash(source), 1000000) AS platform",
             f"days_left <= {HELD_OUT_DAYS} AS held_out",
             *(f"{formula} AS {name}" for name, formula in FEATURES.items()),
         )
@@ -81,10 +82,8 @@ def predict_listed_next(daily: DataFrame, folder: str) -> DataFrame:
     """
     examples = materialize(next_day_examples(daily))
     examples = examples.withColumn("label", (F.col("actual") > PRIVACY_FLOOR).cast("double"))
-    estimator = LogisticRegression(regParam=REGULARISATION, tol=1e-4)
-    scored = _score_held_out(estimator, examples, folder).withColumn(
-        "probability", vector_to_array("probability")[1]
-    )
+    estimator = logistic_regression("probability", REGULARISATION)
+    scored = _score_held_out(estimator, examples, folder)
     usual = examples.where("NOT held_out").select(F.avg("label")).scalar()
     errors = scored.withColumn("usual", usual).selectExpr(
         "count(*) AS listings",
@@ -117,10 +116,16 @@ def forecast_views(daily: DataFrame, folder: str) -> DataFrame:
 
 def _score_held_out(estimator: Estimator, examples: DataFrame, folder: str) -> DataFrame:
     stages = [
-        FeatureHasher(inputCols=["source"], outputCol="platform", numFeatures=32),
-        VectorAssembler(inputCols=[*FEATURES, "platform"], outputCol="features"),
+        TargetEncoder(
+            inputCol="platform",
+            outputCol="platform_mean",
+            targetType="continuous",
+            smoothing=PLATFORM_SMOOTHING,
+            handleInvalid="keep",
+        ),
+        VectorAssembler(inputCols=[*FEATURES, "platform_mean"], outputCol="features"),
         estimator,
     ]
-    training = examples.where("NOT held_out").select(*FEATURES, "source", "label")
+    training = examples.where("NOT held_out").select(*FEATURES, "platform", "label")
     model = fit_and_save(Pipeline(stages=stages), training, folder)
     return model.transform(examples.where("held_out"))

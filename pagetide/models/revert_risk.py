@@ -1,14 +1,12 @@
 """The risk that a listed article needs a revert in the coming week, to order the patrol queue."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.dates import utc_date
-from pagetide.models.training import fit_and_save, report_evaluation
+from pagetide.models.training import fit_and_save, logistic_regression, report_evaluation
 from pagetide.operators.controls import sum_activity
 from pagetide.operators.report import listings
 from pagetide.operators.revisions import with_reverts
@@ -53,12 +51,11 @@ def score_revert_risk(
     )
     stages = [
         VectorAssembler(inputCols=features, outputCol="features"),
-        LogisticRegression(regParam=0.01, tol=1e-4),
+        logistic_regression("risk", regularisation=0.01),
     ]
     model = fit_and_save(Pipeline(stages=stages), training, folder)
-    scored = model.transform(examples.where(F.col("days_left") < HORIZON_DAYS)).select(
-        "dt", "page_id", "reverted", vector_to_array("probability")[1].alias("risk")
-    )
+    last_week = examples.where(F.col("days_left") < HORIZON_DAYS)
+    scored = model.transform(last_week).select("dt", "page_id", "reverted", "risk")
     report_evaluation(ranking_quality(scored, "risk", "reverted"), folder)
     return scored
 

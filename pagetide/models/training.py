@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,13 @@ from pagetide.sources import storage
 log = logging.getLogger(__name__)
 
 
+def logistic_regression(output: str, regularisation: float) -> GeneralizedLinearRegression:
+    """Predicts a probability. Reweighted least squares needs a tenth of the passes of L-BFGS."""
+    return GeneralizedLinearRegression(
+        family="binomial", predictionCol=output, regParam=regularisation, tol=1e-3
+    )
+
+
 def fit_and_save(pipeline: Pipeline, examples: DataFrame, folder: str) -> PipelineModel:
     """Fit on feature columns and a `label`, save to `folder/model`, and return the saved model.
 

@@ -9,6 +9,7 @@ reduced with `min`, never listed or paired, so a post that links a third of all
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.operators.skew import Slicing
 from pagetide.sources.storage import materialize
 
 POST_MARKER = "/p/"
@@ -23,22 +24,23 @@ def co_promoted_groups(referred: DataFrame) -> DataFrame:
     )
     # Tying a post's pages to the least of them connects them with one edge each.
     hubs = links.groupBy("post").agg(F.min("node").alias("parent"))
-    roots = component_roots(links.join(hubs, "post").select("node", "parent"))
+    tied = Slicing(links, ["post"], ["node"]).join(links, hubs)
+    roots = component_roots(tied.select("node", "parent"))
     sizes = roots.groupBy("root").agg(F.expr("count(*) + 1 AS size"))
-    return (
+    pages = (
         links.groupBy("node")
         .agg(F.count("*").alias("posts"))
         .join(roots, "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
-        .join(sizes, "root", "left")
-        .selectExpr(
-            "node.lang",
-            "node.page_id",
-            "posts",
-            "root.lang AS group_lang",
-            "root.page_id AS group_page_id",
-            "coalesce(size, 1) AS group_pages",
-        )
+    )
+    by_group = Slicing(roots, ["root"], ["node"])
+    return by_group.join(pages, sizes, "left").selectExpr(
+        "node.lang",
+        "node.page_id",
+        "posts",
+        "root.lang AS group_lang",
+        "root.page_id AS group_page_id",
+        "coalesce(size, 1) AS group_pages",
     )
 
 
@@ -51,7 +53,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _only_stars(downward):
-        downward = materialize(_small_star(_large_star(downward)))
+        downward = materialize(_small_star(materialize(_large_star(downward))))
     return downward.withColumnRenamed("parent", "root")
 
 
@@ -59,7 +61,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge's lower end to that end's own least parent."""
     least = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "least")
     return (
-        edges.join(least, "parent", "left")
+        Slicing(edges, ["parent"], ["node"])
+        .join(edges, least, "left")
         .select("node", F.coalesce("least", "parent").alias("parent"))
         .distinct()
     )
@@ -69,7 +72,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Leave every node its least parent only, and tie its other parents to that one."""
     least = edges.groupBy("node").agg(F.min("parent").alias("least"))
     return (
-        edges.join(least, "node")
+        Slicing(edges, ["node"], ["parent"])
+        .join(edges, least)
         .selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
         .distinct()
     )

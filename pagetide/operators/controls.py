@@ -1,10 +1,11 @@
-"""Comparing reported articles with similar ones that were never reported."""
+"""Comparing reported articles with their own past, and with similar ones never reported."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagetide.operators.bootstrap import Bootstrap, estimate_metrics
 from pagetide.operators.report import stored_views
 from pagetide.operators.revisions import daily_edits
 from pagetide.operators.skew import prefilter
@@ -50,6 +51,19 @@ def activity_around(
     return sum_activity(cases, daily_edits(prefilter(revisions, cases, ["page_id"])), **sums)
 
 
+def paired_change(
+    cohort: DataFrame, revisions: DataFrame, bootstrap: Bootstrap = Bootstrap()
+) -> DataFrame:
+    """The mean of each page's own change in edits and in reverts, with its interval.
+
+    Pairing removes the differences between pages, which make separate before and after intervals
+    wide. Both sides are equally long calendar windows, so no anchor revision tilts the comparison.
+    """
+    around = activity_around(cohort.withColumnRenamed("first_date", "dt"), revisions)
+    changes = around.selectExpr(*(f"{name}_after - {name}_before AS {name}" for name in METRICS))
+    return estimate_metrics(changes, METRICS, bootstrap)
+
+
 def near_threshold_comparison(traffic: DataFrame, revisions: DataFrame, band: int = 100) -> DataFrame:
     """Difference in differences between pages that peaked just above and just below the threshold."""
     cases = materialize(

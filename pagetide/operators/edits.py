@@ -79,7 +79,7 @@ class EditWindows:
 
     def page_edit_counts(self, cohort: DataFrame, window: Span = STUDY_WINDOW) -> DataFrame:
         """All steps in turn, from the cohort to its four counts per page."""
-        anchors = materialize(self.window_anchors(cohort, window))
+        anchors = self.window_anchors(cohort, window)
         history = self._slicing.reusable(self.history_between(anchors))
         return self.counts_before_after(anchors, history)
 
@@ -89,7 +89,7 @@ class EditWindows:
         """Mean edits before and after for several window lengths, from the same two scans."""
         choices = [F.struct(F.lit(name), _limits(span)) for name, span in windows.items()]
         cases = cohort.select("*", F.inline(F.array(*choices)).alias("window_name", "limits"))
-        anchors = materialize(self._anchors(cases))
+        anchors = self._anchors(cases)
         pages = anchors.groupBy("window_name").agg(F.count("prior").alias("pages"))
         edits = (
             self.history_between(anchors)
@@ -114,7 +114,7 @@ class EditWindows:
         case = [name for name in cases.columns if name != "limits"]
         candidates = self._slicing.join(self.revisions.drop("sha1"), cases)
         # Adding the bare cases keeps those without any revision, and saves an outer join.
-        return (
+        return materialize(
             candidates.where("ts <= limits.later")
             .unionByName(cases, allowMissingColumns=True)
             .groupBy(*case)

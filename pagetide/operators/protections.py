@@ -60,15 +60,19 @@ def closing_levels(changes: DataFrame) -> DataFrame:
     return latest_settings(level_settings(changes).withColumn("dt", utc_date("changed_at")), "dt")
 
 
-def first_n_changes(log: DataFrame, n: int = 100_000) -> DataFrame:
-    """The first `n` events by page and logged time, numbered, with repeats and dirty rows kept."""
-    order = ["page_id", "log_timestamp", "change_id"]
-    events = log.select(
+def describe_events(log: DataFrame) -> DataFrame:
+    """Events with their time and levels as text, repeats and dirty rows included."""
+    return log.select(
         "change_id",
         "page_id",
         F.col("meta.dt").alias("log_timestamp"),
         state_text("page_restrictions").alias("restrictions"),
     )
+
+
+def first_n_changes(log: DataFrame, n: int = 100_000) -> DataFrame:
+    """The first `n` events by page and logged time. Only those `n` pass through the numbering."""
+    events, order = describe_events(log), ["page_id", "log_timestamp", "change_id"]
     row_no = F.row_number().over(Window.orderBy(*order)).cast("long")
     return events.orderBy(*order).limit(n).select(row_no.alias("row_no"), *events.columns)
 

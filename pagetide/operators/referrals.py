@@ -94,9 +94,9 @@ def retention_threshold(counts: DataFrame, threshold: int = RETENTION_THRESHOLD)
     return counts.where(F.col("requests") > threshold)
 
 
-def distinct_pages(counts: DataFrame) -> DataFrame:
-    """Each day's pages once, however many platforms sent readers to them."""
-    return counts.select(*PAGE_DAY).distinct()
+def distinct_pages(rows: DataFrame) -> DataFrame:
+    """Each page once, however many days and platforms it has rows for."""
+    return rows.select("lang", "page_id").distinct()
 
 
 def hourly_article_views(

@@ -68,11 +68,16 @@ def identity_reverts(revisions: DataFrame, radius: int = REVERT_RADIUS) -> DataF
     return with_reverts(revisions, radius).where("undone IS NOT NULL").drop("sha1")
 
 
+def with_undoing(revisions: DataFrame, radius: int = REVERT_RADIUS) -> DataFrame:
+    """Every revision once, with the columns of `mark_undoing`."""
+    mark = partial(mark_undoing, radius=radius)
+    return by_page(revisions).with_neighbours(revisions, radius + 1, mark)
+
+
 def undone_revisions(revisions: DataFrame, radius: int = REVERT_RADIUS) -> DataFrame:
     """The revisions that a revert undid, and how long that took."""
     return (
-        by_page(revisions)
-        .with_neighbours(revisions, radius + 1, partial(mark_undoing, radius=radius))
+        with_undoing(revisions, radius)
         .where("revert_rev_id IS NOT NULL")
         .select(
             "rev_id",
@@ -149,19 +154,37 @@ def recent_edits(probes: DataFrame, revisions: DataFrame, seconds: int) -> DataF
     `last_edit_at` is the time of the latest of them. `revisions` must be free of repeats. A revision
     enters the page's timeline as +1 and leaves it as -1, so no probe is ever paired with a revision.
     """
-    entering = revisions.selectExpr("page_id", "ts", "1 AS _step", "ts AS _edited_at")
-    just_after = F.timestamp_micros(F.unix_micros("ts") + (seconds * 1_000_000 + 1))
-    leaving = revisions.select("page_id", just_after.alias("ts"), F.lit(-1).alias("_step"))
-    steps = entering.unionByName(leaving, allowMissingColumns=True)
+    gone_at = f"timestamp_micros(unix_micros(ts) + {seconds * 1_000_000 + 1})"
+    steps = revisions.selectExpr(
+        "page_id", "rev_id", f"stack(2, ts, 1, ts, {gone_at}, -1, NULL) AS (ts, _step, _edited_at)"
+    )
     timeline = probes.unionByName(steps, allowMissingColumns=True)
+    # The last term only lets rows of the same instant be cut into slices.
+    order = ["ts", "_step IS NULL", f"xxhash64(rev_id, {', '.join(probes.columns)})"]
     return (
-        Slicing(timeline, ["page_id"], ["ts"])
+        Slicing(timeline, ["page_id"], order)
         .running(timeline, sums={"edits": "_step"}, maxima={"_latest": "_edited_at"})
         .where("_step IS NULL")
         .selectExpr(*probes.columns, "edits", "if(edits > 0, _latest, NULL) AS last_edit_at")
     )
 
 
+def edit_wars(listings: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The listed page-days with a revert that was itself undone: disputes in front of a crowd."""
+    disputed = (
+        with_undoing(revisions)
+        .groupBy(utc_date("ts").alias("dt"), "page_id")
+        .agg(
+            F.expr("count(*) AS edits"),
+            F.expr("count(undone) AS reverts"),
+            F.expr("count_if(undone > 0 AND revert_rev_id IS NOT NULL) AS reverts_undone"),
+        )
+        .where("reverts_undone > 0")
+    )
+    audience = listings.groupBy("dt", "page_id").agg(F.sum("sviews").alias("sviews"))
+    return audience.join(disputed, ["dt", "page_id"])
+
+
 def exposure_to_undone(referred: DataFrame, revisions: DataFrame) -> DataFrame:
     """Per day and platform, the referred readers who were shown a revision that was later undone."""
     readers = (
@@ -169,10 +192,8 @@ def exposure_to_undone(referred: DataFrame, revisions: DataFrame) -> DataFrame:
         .groupBy("page_id", "ts", "dt", "source")
         .agg(F.count("*").alias("readers"))
     )
-    fates = (
-        by_page(revisions)
-        .with_neighbours(revisions, REVERT_RADIUS + 1, mark_undoing)
-        .selectExpr("page_id", "ts", "rev_id", "revert_rev_id IS NOT NULL AS was_undone")
+    fates = with_undoing(revisions).selectExpr(
+        "page_id", "ts", "rev_id", "revert_rev_id IS NOT NULL AS was_undone"
     )
     return (
         revision_as_of(*materialize_all(readers, fates))

@@ -112,14 +112,18 @@ class Slicing:
         computed = compute(self._first_copies(padded, in_slice), in_slice)
         return computed.where("_own").drop("_slice", "_own")
 
-    def join(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
-        """Inner join with a table that has few rows per key, salted by slice for large groups."""
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Inner or left join with a table of few rows per key, salted by slice for large groups.
+
+        Adaptive execution does not split a skewed join whose other side is an aggregate on the same
+        key, nor one whose output is grouped by that key. This works in both cases.
+        """
         if self._cuts is None:
-            return rows.join(lookup, self._keys)
+            return rows.join(lookup, self._keys, how)
         copies = self._with_cuts(lookup).selectExpr(
             *lookup.columns, "explode(sequence(0, coalesce(array_size(_cuts), 0))) AS _slice"
         )
-        return self._sliced(rows).join(copies, [*self._keys, "_slice"]).drop("_slice", "_large")
+        return self._sliced(rows).join(copies, [*self._keys, "_slice"], how).drop("_slice", "_large")
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Shuffle and sort for writing: a small group goes to one task, a large one to many."""

@@ -84,6 +84,19 @@ def referrals_to_undone_revisions(spark: SparkSession, data_dir: str) -> DataFra
     return revisions.exposure_to_undone(data.referred_requests([STUDY_LANG]), data["page_revisions"])
 
 
+def listed_edit_wars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a listed English article's reverts were themselves reverted."""
+    data = Dataset(spark, data_dir)
+    listed = listings(data["referral_history"], [STUDY_LANG])
+    return revisions.edit_wars(listed, data["page_revisions"])
+
+
+def paired_edit_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort articles' mean change in edits and reverts from before to after, with 99% intervals."""
+    data = Dataset(spark, data_dir)
+    return controls.paired_change(data.cohort(), data["page_revisions"])
+
+
 def near_threshold_control_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change in editing of barely listed articles against those just below the threshold."""
     data = Dataset(spark, data_dir)

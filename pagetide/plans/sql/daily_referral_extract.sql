@@ -1,5 +1,5 @@
--- uses: referral_counts, daily_totals
+-- uses: count_by_device, daily_totals
 SELECT source, lang, page_id, sviews_desktop, sviews_mobile, total_views,
     year(dt)::INT AS year, month(dt)::INT AS month, day(dt)::INT AS day
-FROM referral_counts LEFT JOIN daily_totals USING (dt, lang, page_id)
+FROM count_by_device LEFT JOIN daily_totals USING (dt, lang, page_id)
 WHERE requests > 100

@@ -1,10 +1,10 @@
--- uses: referral_counts, daily_totals, logged_days
+-- uses: count_by_device, daily_totals, logged_days
 WITH calendar AS (
     SELECT unnest(generate_series(min(dt), max(dt), INTERVAL 1 DAY))::DATE AS dt, min(dt) AS start
     FROM logged_days
 ),
 stored AS (
-    SELECT * FROM referral_counts LEFT JOIN daily_totals USING (dt, lang, page_id)
+    SELECT * FROM count_by_device LEFT JOIN daily_totals USING (dt, lang, page_id)
     WHERE requests > 20
 )
 SELECT dt, if(dt - start < 3, 1, 2) AS run_no,

@@ -1,4 +1,4 @@
--- uses: report_table_rows
+-- uses: format_report_row
 SELECT report_date, lang, count(rank) AS n_rows,
     'Traffic report for ' || report_date AS summary,
     concat_ws(
@@ -14,5 +14,5 @@ SELECT report_date, lang, count(rank) AS n_rows,
         '|}'
     ) AS page_text
 FROM (SELECT DISTINCT report_date, lang FROM report_lines)
-LEFT JOIN report_table_rows USING (report_date, lang)
+LEFT JOIN format_report_row USING (report_date, lang)
 GROUP BY report_date, lang

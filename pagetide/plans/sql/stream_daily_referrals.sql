@@ -1,2 +1,2 @@
--- uses: referral_counts
-SELECT * FROM referral_counts WHERE requests > 100
+-- uses: count_by_device
+SELECT * FROM count_by_device WHERE requests > 100

@@ -1,4 +1,4 @@
--- uses: referral_counts
+-- uses: count_by_device
 SELECT lang, threshold,
     count(*) FILTER (requests > threshold) AS retained_rows,
     count(*) FILTER (sviews > threshold) AS published_rows,
@@ -7,6 +7,6 @@ SELECT lang, threshold,
     published_views / nullif(sum(sviews), 0) AS view_share
 FROM (
     SELECT *, sviews_desktop + sviews_mobile AS sviews, unnest([20, 100, 500, 1000]) AS threshold
-    FROM referral_counts
+    FROM count_by_device
 )
 GROUP BY lang, threshold

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetide.sources.storage import make_folder, materialize
+from pagetide.sources.storage import is_folder, make_folder, materialize
 from pagetide.sources.tables import days_present, scan_days
 
 PARTITION_COLUMNS = ["year", "month", "day"]
@@ -53,7 +53,9 @@ class DailyTable:
             self.spark.catalog.recoverPartitions(self.name)
 
     def read(self) -> DataFrame:
-        """Every stored row."""
+        """Every stored row. A location that another catalog's table wrote is taken over first."""
+        if self.location is not None and is_folder(self.spark, self.location):
+            self.create()
         return self.spark.table(self.name)
 
     def overwrite_days(self, rows: DataFrame, days: Sequence[date]) -> None:
@@ -62,7 +64,7 @@ class DailyTable:
         Other days are not touched, whatever `rows` holds for them.
         """
         self.create()
-        rows = scan_days(rows, days).select(self.read().columns)
+        rows = scan_days(rows, days).select(self.spark.table(self.name).columns)
         outdated = self._stored_days() & set(days)
         if outdated:
             # A dynamic overwrite only replaces days that get rows, so the others are emptied by name.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.columns import evaluated_once
 from pagetide.functions.dates import compact_timestamp
 from pagetide.operators.skew import Slicing
+from pagetide.sources.schemas import TABLES
 from pagetide.sources.storage import materialize
 
 INSERT_PREFIX = "INSERT INTO `page_restrictions` VALUES "
@@ -24,7 +25,7 @@ _FIELDS_PER_TUPLE = 7
 def read_sql_dump(spark: SparkSession, paths: Mapping[date, str]) -> DataFrame:
     """The lines of each snapshot's plain or gzipped files, with a `line_no` that rises in file order.
 
-    A gzip file is read by a single task, so its lines are spread out here, before they are parsed.
+    A gzip file is read by a single task, so its lines are stored in splittable form first.
     """
     snapshots = [
         spark.read.text(path).select(
@@ -36,10 +37,14 @@ def read_sql_dump(spark: SparkSession, paths: Mapping[date, str]) -> DataFrame:
         )
         for day, path in paths.items()
     ]
-    lines = materialize(reduce(DataFrame.union, snapshots).withColumn("dumps", F.lit(0)))
-    in_order = Slicing(lines, ["dumps"], ["snapshot_date", "file", "block", "place"])
-    numbered = in_order.row_numbers(lines.drop("line"), "line_no")
-    return lines.join(numbered, ["snapshot_date", "place"]).select("line_no", "snapshot_date", "line")
+    if not snapshots:
+        return spark.createDataFrame([], TABLES["restriction_dump"])
+    lines = materialize(reduce(DataFrame.union, snapshots).withColumn("all_dumps", F.lit(0)))
+    in_order = Slicing(lines, ["all_dumps"], ["snapshot_date", "file", "block", "place"])
+    # Lines run to megabytes, so only their positions are sorted.
+    numbers = in_order.row_numbers(lines.drop("line"), "line_no")
+    numbered = lines.join(numbers, ["snapshot_date", "place"])
+    return numbered.select("line_no", "snapshot_date", "line")
 
 
 def dump_tuples(lines: DataFrame) -> DataFrame:

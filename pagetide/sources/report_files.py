@@ -74,6 +74,11 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return broken.withColumn("fields", F.split("line", "\t")).selectExpr(*lines.columns, reason)
 
 
+def reports_in(lines: DataFrame) -> DataFrame:
+    """The `(dt, lang)` of every file that the lines come from, also those without an accepted one."""
+    return lines.selectExpr("report_date AS dt", "lang").distinct()
+
+
 def write_report_tsv(rows: DataFrame, reports: DataFrame, folder: str) -> None:
     """Replace the files of every `(dt, lang)` in `reports`; one without rows gets just the header.
 

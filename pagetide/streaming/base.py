@@ -1,12 +1,12 @@
 """What all streaming jobs share: one folder for their tables and checkpoints, and how they start."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pagetide.sources.keyed_table import KeyedTable
+from pagetide.sources.versioned import AppendOnlyTable, KeyedTable
 
 
 class StreamJob(ABC):
@@ -41,16 +41,14 @@ class StreamJob(ABC):
     ) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, partition_by)
 
+    def _log(self, name: str, schema: str) -> AppendOnlyTable:
+        return AppendOnlyTable(self.spark, f"{self.folder}/{name}", schema)
+
     def _set_aside(self, rows: DataFrame) -> DataStreamWriter:
         """Append rows that the job cannot use to the Parquet table `folder/rejected`."""
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/rejected")
 
 
-def each_batch(rows: DataFrame, update: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Hand every batch of new rows, and its id, to `update`."""
-    return rows.writeStream.foreachBatch(update)
-
-
 def upsert_updates(aggregates: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Write the groups that each batch changed in a streaming aggregation to a table."""
 

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pagetide.functions.dates import SECONDS_PER_DAY, utc_date
+from pagetide.functions.dates import SECONDS_PER_DAY, add_seconds, utc_date
 from pagetide.functions.states import is_protecting
 from pagetide.operators import protections
 from pagetide.operators.revisions import by_page, mark_reverts, recent_edits
+from pagetide.operators.skew import prefilter
 from pagetide.policy import REVERT_RADIUS, ProtectionScope
 from pagetide.sources import storage
 from pagetide.sources.schemas import TABLES
-from pagetide.streaming.base import StreamJob, each_batch, upsert_updates
+from pagetide.streaming.base import StreamJob, upsert_updates
 
 
 class ProtectionState(StreamJob):
@@ -50,63 +51,64 @@ class RevertCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        revision_schema = f"{TABLES['page_revisions']}, is_revert BOOLEAN"
-        count_schema = "page_id BIGINT, dt DATE, edits BIGINT, reverts BIGINT"
-        self._revisions = self._table("revisions", revision_schema, ["rev_id"])
-        self._counts = self._table("counts", count_schema, ["page_id", "dt"])
+        schema = "page_id BIGINT, dt DATE, edits BIGINT, reverts BIGINT"
+        self._counts = self._table("counts", schema, ["page_id", "dt"])
+        self._seen = self._log("revisions", TABLES["page_revisions"])
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
     def _writers(self, revisions: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"counts": each_batch(revisions, self._update)}
+        return {"counts": revisions.writeStream.foreachBatch(self._update)}
 
     def _update(self, arrived: DataFrame, batch_id: int) -> None:
-        changed = storage.materialize(_new_verdicts(arrived, self._revisions.read(before=batch_id)))
+        stretch = storage.materialize(_affected_stretch(arrived, self._seen.read(before=batch_id)))
         counts = (
-            changed.groupBy("page_id", utc_date("ts").alias("dt"))
-            .agg(
-                F.expr("count_if(was_revert IS NULL) AS new_edits"),
-                F.expr("count_if(is_revert) - count_if(was_revert) AS new_reverts"),
-            )
+            _count_corrections(stretch)
             .join(self._counts.read(before=batch_id), ["page_id", "dt"], "left")
             .selectExpr(
                 "page_id",
                 "dt",
-                "zeroifnull(edits) + new_edits AS edits",
-                "zeroifnull(reverts) + new_reverts AS reverts",
+                "zeroifnull(edits) + more_edits AS edits",
+                "zeroifnull(reverts) + more_reverts AS reverts",
             )
         )
         storage.concurrently(
             self.spark,
-            lambda: self._revisions.upsert(changed, batch_id),
+            lambda: self._seen.append(stretch.where("is_new"), batch_id),
             lambda: self._counts.upsert(counts, batch_id),
         )
 
 
-def _new_verdicts(arrived: DataFrame, seen: DataFrame) -> DataFrame:
-    """The revisions that are new (`was_revert` is null) or whose `is_revert` the new ones overturn."""
-    reach = REVERT_RADIUS + 1
-    fresh = storage.materialize(arrived.distinct().join(seen, "rev_id", "left_anti"))
-    histories = by_page(fresh.unionByName(seen.drop("is_revert")))
-    starts = fresh.groupBy("page_id").agg(F.min("rev_id").alias("first_new"))
-    touched = histories.join(seen, starts).selectExpr(
-        *fresh.columns, "is_revert AS was_revert", "rev_id < first_new AS settled"
-    )
+def _affected_stretch(arrived: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each touched page's revisions from its earliest arrival on, and those a revert can reach."""
+    starts = arrived.groupBy("page_id").agg(F.min("rev_id").alias("start"))
+    touched = by_page(seen).join(seen, starts)
     # Spark applies this rank limit before the shuffle, so a long history stays spread out.
     newest_first = Window.partitionBy("page_id").orderBy(F.desc("rev_id"))
-    context = (
-        touched.where("settled")
+    within_reach = (
+        touched.where("rev_id < start")
         .withColumn("place", F.row_number().over(newest_first))
-        .where(F.col("place") <= reach)
+        .where(F.col("place") <= REVERT_RADIUS + 1)
         .drop("place")
     )
-    stretch = fresh.unionByName(context.union(touched.where("NOT settled")), allowMissingColumns=True)
     return (
-        histories.with_neighbours(stretch, reach, mark_reverts)
-        .withColumn("is_revert", F.col("undone").isNotNull())
-        .where("settled IS NOT TRUE AND NOT is_revert <=> was_revert")
-        .select(*seen.columns, "was_revert")
+        within_reach.union(touched.where("rev_id >= start"))
+        .unionByName(arrived, allowMissingColumns=True)
+        .groupBy(*seen.columns)
+        .agg(F.expr("count(start) = 0 AS is_new"))
+    )
+
+
+def _count_corrections(stretch: DataFrame) -> DataFrame:
+    """Per page and day, the stretch's counts with its new revisions minus those without them."""
+    both = stretch.withColumn("sign", F.expr("explode(if(is_new, array(1), array(1, -1)))"))
+    return (
+        by_page(stretch)
+        .with_neighbours(both, REVERT_RADIUS + 1, mark_reverts, within=["sign"])
+        .groupBy("page_id", utc_date("ts").alias("dt"))
+        .agg(F.expr("sum(sign) AS more_edits"), F.expr("sum(nvl2(undone, sign, 0)) AS more_reverts"))
+        .where("more_edits != 0 OR more_reverts != 0")
     )
 
 
@@ -114,7 +116,7 @@ class EditsBeforeProtection(StreamJob):
     """Each edit protection with the edits of the 24 hours before it. Either side may arrive first.
 
     A stream-stream join would pair every protection of a busy page with each of its edits. Instead a
-    batch recounts just the protections that are new or lie within a day of a new edit.
+    batch recounts just the protections that are new or that its edits could precede.
     """
 
     def __init__(self, spark: SparkSession, folder: str, wiki_db: str = ProtectionScope.wiki_db):
@@ -124,7 +126,7 @@ class EditsBeforeProtection(StreamJob):
             change_id BIGINT, page_id BIGINT, protected_at TIMESTAMP, edit_level STRING, edits BIGINT,
             last_edit_at TIMESTAMP"""
         self._protections = self._table("protections", schema, ["change_id"])
-        self._edits = self._table("edits", "rev_id BIGINT, page_id BIGINT, ts TIMESTAMP", ["rev_id"])
+        self._edits = self._log("edits", "rev_id BIGINT, page_id BIGINT, ts TIMESTAMP")
 
     def result(self) -> DataFrame:
         return self._protections.read()
@@ -138,29 +140,27 @@ class EditsBeforeProtection(StreamJob):
             .where(is_protecting(F.col("edit_level")))
         )
         events = protecting.unionByName(revisions.drop("sha1"), allowMissingColumns=True)
-        return {"protections": each_batch(events, self._update)}
+        return {"protections": events.writeStream.foreachBatch(self._update)}
 
     def _update(self, events: DataFrame, batch_id: int) -> None:
-        events = storage.materialize(events.distinct())
+        events = storage.materialize(events)
         new_edits = events.where("rev_id IS NOT NULL")
         known = self._protections.read(before=batch_id).withColumnRenamed("protected_at", "ts")
         columns = ["change_id", "page_id", "ts", "edit_level"]
-        outdated = _near(known, new_edits, days_apart=1).select(*columns)
-        to_count = events.where("change_id IS NOT NULL").select(*columns).union(outdated).distinct()
+        arrived = events.where("change_id IS NOT NULL").select(columns)
+        outdated = _within_a_day(known, new_edits).select(columns)
         to_count, _ = storage.concurrently(
             self.spark,
-            lambda: storage.materialize(to_count),
-            lambda: self._edits.upsert(new_edits, batch_id),
+            lambda: storage.materialize(arrived.union(outdated).distinct()),
+            lambda: self._edits.append(new_edits, batch_id),
         )
-        edits = storage.materialize(_near(self._edits.read(), to_count, days_apart=-1))
+        edits = storage.materialize(_within_a_day(self._edits.read(), to_count).distinct())
         counted = recent_edits(to_count, edits, SECONDS_PER_DAY)
         self._protections.upsert(counted.withColumnRenamed("ts", "protected_at"), batch_id)
 
 
-def _near(rows: DataFrame, others: DataFrame, days_apart: int) -> DataFrame:
-    """The rows on the same page as one of `others`, on its UTC day or `days_apart` from it."""
-    day = utc_date("ts")
-    page_days = others.select(
-        "page_id", F.explode(F.array(day, F.date_add(day, days_apart))).alias("dt")
-    ).distinct()
-    return rows.withColumn("dt", day).join(page_days, ["page_id", "dt"], "left_semi").drop("dt")
+def _within_a_day(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Narrow rows, without a shuffle, towards those near one of `others` in page and time."""
+    earliest = others.select(add_seconds(F.min("ts"), -SECONDS_PER_DAY)).scalar()
+    latest = others.select(add_seconds(F.max("ts"), SECONDS_PER_DAY)).scalar()
+    return prefilter(rows.where(F.col("ts").between(earliest, latest)), others, ["page_id"])

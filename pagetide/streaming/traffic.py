@@ -15,8 +15,8 @@ from pagetide.operators.referrals import IS_MOBILE, IS_VIEW, REFERRAL_KEY
 from pagetide.operators.report import SERIES
 from pagetide.policy import PRIVACY_FLOOR, RETENTION_THRESHOLD, check_privacy_threshold
 from pagetide.sources import storage
-from pagetide.sources.keyed_table import DELETED
-from pagetide.streaming.base import StreamJob, each_batch, upsert_updates
+from pagetide.sources.versioned import DELETED
+from pagetide.streaming.base import StreamJob, upsert_updates
 
 MAX_DELAY_SECONDS = SECONDS_PER_DAY
 WINDOW_SECONDS = 60 * 60
@@ -66,7 +66,7 @@ class ThresholdAlerts(StreamJob):
         self._rules = rules
         self._threshold = threshold
         alert_schema = f"{_GROUP_SCHEMA}, alerted_at TIMESTAMP, after_day BOOLEAN"
-        self._alerts = self._table("alerts", alert_schema, REFERRAL_KEY)
+        self._alerts = self._log("alerts", alert_schema)
         self._totals = self._table("totals", f"{_GROUP_SCHEMA}, sviews BIGINT", REFERRAL_KEY, ["dt"])
 
     def result(self) -> DataFrame:
@@ -75,7 +75,8 @@ class ThresholdAlerts(StreamJob):
     def _writers(self, requests: DataFrame) -> dict[str, DataStreamWriter]:
         referred = referrals.referred_requests(requests, self._rules)
         views = referred.where(f"page_id IS NOT NULL AND {IS_VIEW}")
-        return {"alerts": each_batch(views.select(*REFERRAL_KEY, "loaded_at"), self._update)}
+        loads = views.select(*REFERRAL_KEY, "loaded_at")
+        return {"alerts": loads.writeStream.foreachBatch(self._update)}
 
     def _update(self, views: DataFrame, batch_id: int) -> None:
         loads = storage.materialize(
@@ -94,7 +95,7 @@ class ThresholdAlerts(StreamJob):
         totals = running.groupBy(*REFERRAL_KEY).agg(F.max("sviews").alias("sviews"))
         storage.concurrently(
             self.spark,
-            lambda: self._alerts.upsert(alerts, batch_id),
+            lambda: self._alerts.append(alerts, batch_id),
             lambda: self._totals.upsert(totals, batch_id),
         )
 
@@ -169,7 +170,7 @@ class ReferralBursts(StreamJob):
     def _writers(self, requests: DataFrame) -> dict[str, DataStreamWriter]:
         referred = referrals.referred_requests(requests, self._rules)
         usable = referred.where(is_timely()).where("page_id IS NOT NULL")
-        return {"bursts": each_batch(usable.select(*SERIES, "ts"), self._update)}
+        return {"bursts": usable.select(*SERIES, "ts").writeStream.foreachBatch(self._update)}
 
     def _update(self, requests: DataFrame, batch_id: int) -> None:
         # No pause inside a slot as long as the gap can end a burst, so slots are merged whole.

@@ -89,6 +89,16 @@ class TestBootstrap:
             [(values,)] = select(f"list({metric}{suffix})", definition, "", data_dir)
             assert_plausible_estimate(values, *numbers)
 
+    @DATA_DIRS
+    def test_paired_change(self, spark, request, folder):
+        data_dir = request.getfixturevalue(folder)
+        per_page = f"LEFT JOIN ({sql_definition('daily_edits')}) USING (page_id) GROUP BY page_id"
+        side = "if(dt - first_date BETWEEN -14 AND 13, if(dt < first_date, -1, 1), 0)"
+        for metric, *numbers, _ in rows_of(editing.paired_edit_change(spark, data_dir)):
+            change = f"coalesce(sum({side} * {metric}), 0)"
+            values = [value for (value,) in select(change, "cohort_pages", per_page, data_dir)]
+            assert_plausible_estimate(values, *numbers)
+
     @DATA_DIRS
     def test_platform_means(self, spark, request, folder):
         data_dir = request.getfixturevalue(folder)
@@ -127,7 +137,7 @@ class TestSketches:
     def test_quantiles(self, spark, request, folder):
         data_dir = request.getfixturevalue(folder)
         per_source = "WHERE page_id IS NOT NULL GROUP BY source"
-        exact = dict(select("source, list(requests)", "referral_counts", per_source, data_dir))
+        exact = dict(select("source, list(requests)", "count_by_device", per_source, data_dir))
         estimates = rows_of(traffic.approx_page_view_quantiles(spark, data_dir))
         assert len(estimates) == len(exact)
         for source, page_days, *quantiles, largest in estimates:

@@ -7,8 +7,8 @@ from pyspark.errors import StreamingQueryException
 
 from pagetide.functions.platforms import PUBLIC_PLATFORMS
 from pagetide.plans.definitions import sql_definition
-from pagetide.sources.keyed_table import KeyedTable
 from pagetide.sources.tables import read_rules
+from pagetide.sources.versioned import KeyedTable
 from pagetide.streaming import editing, traffic
 from pagetide.streaming.base import StreamJob
 from pagetide.streaming.feeds import Replay, landing_stream

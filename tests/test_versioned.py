@@ -1,4 +1,4 @@
-"""Upserts on Parquet: what they write, and what a stopped or repeated one leaves behind."""
+"""Appends and upserts: what they write, and what a stopped or repeated one leaves behind."""
 
 from random import Random
 
@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from pagetide.sources.keyed_table import KeyedTable
+from pagetide.sources.versioned import AppendOnlyTable, KeyedTable
 from tests.support import frame, rows_of
 
 SCHEMA = "part INT, id BIGINT, value STRING"
@@ -48,3 +48,11 @@ def test_repeated_version_is_ignored_and_an_older_one_refused(spark, tmp_path):
     assert rows_of(table.read()) == [(1, 1, "first")]
     with pytest.raises(ValueError, match="version 4"):
         table.upsert(frame(spark, SCHEMA, []), version=3)
+
+
+def test_repeated_append_adds_nothing(spark, tmp_path):
+    table = AppendOnlyTable(spark, str(tmp_path), SCHEMA)
+    assert rows_of(table.read()) == []
+    for version in (0, 1, 1):
+        table.append(frame(spark, SCHEMA, [(1, 1, "row")]), version)
+    assert (table.read(before=1).count(), table.read().count()) == (1, 2)
