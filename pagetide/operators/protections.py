@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.columns import evaluated_once
 from pagetide.functions.dates import iso_timestamp, midnight, utc_date
 from pagetide.functions.states import state_text
-from pagetide.operators.skew import Slicing
+from pagetide.operators.skew import Slicing, first_rows
 from pagetide.policy import ProtectionScope
 from pagetide.sources.storage import materialize
 
@@ -74,7 +74,7 @@ def first_n_changes(log: DataFrame, n: int = 100_000) -> DataFrame:
     """The first `n` events by page and logged time. Only those `n` pass through the numbering."""
     events, order = describe_events(log), ["page_id", "log_timestamp", "change_id"]
     row_no = F.row_number().over(Window.orderBy(*order)).cast("long")
-    return events.orderBy(*order).limit(n).select(row_no.alias("row_no"), *events.columns)
+    return first_rows(events, order, n).select(row_no.alias("row_no"), *events.columns)
 
 
 def last_tuples(tuples: DataFrame, *per: str) -> DataFrame:

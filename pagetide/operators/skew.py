@@ -25,6 +25,7 @@ DEFAULTS = {SLICE_ROWS: 100_000, BROADCAST_KEYS: 1_000_000}
 # Slices grow with the input so that it never needs more cuts than this, which bounds the broadcast.
 MAX_CUTS = 20_000
 SAMPLES_PER_SLICE = 20
+BOUND_SAMPLES = 500
 
 
 class _Cuts(NamedTuple):
@@ -127,7 +128,7 @@ class Slicing:
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Shuffle and sort for writing: a small group goes to one task, a large one to many."""
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(rows)
         if self._cuts is None:
             spread = rows.repartition(tasks, *self._keys)
         else:
@@ -224,5 +225,27 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
 
 
+def first_rows(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
+    """The first `n` rows in ascending order.
+
+    A plain limit sends every partition's own first `n` rows to one task, which is most of the table
+    when `n` is large. So a sample picks a bound a little past the n-th row, and only the rows up to
+    it compete, provided that there really are enough of them.
+    """
+    if rows.count() > 2 * max(n, _setting(rows, SLICE_ROWS)):
+        position = F.struct(*order)
+        sampled = rows.sample(min(1.0, BOUND_SAMPLES / (1.25 * n)), seed=0)
+        bound = sampled.orderBy(*order).limit(BOUND_SAMPLES).select(F.max(position)).scalar()
+        candidates = materialize(rows.where(position <= bound))
+        if candidates.count() >= n:
+            rows = candidates
+    return rows.orderBy(*order).limit(n)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's shuffle width. Naming it keeps many small files from going to one writer."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(DEFAULTS[name])))

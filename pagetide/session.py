@@ -15,6 +15,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No job waits for a watermark to emit, so empty batches would only write empty commits.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # State that never expires has to live on disk rather than in executor memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

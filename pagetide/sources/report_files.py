@@ -7,7 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.operators.skew import Slicing
+from pagetide.operators.skew import Slicing, shuffle_partitions
 from pagetide.sources.storage import glob
 
 FIELDS = {
@@ -121,7 +121,8 @@ def write_pages(sections: DataFrame, folder: str) -> None:
 
     The writing task only streams finished sections to its file, and never holds the whole page.
     """
-    in_order = sections.repartition(*FILE_KEY).sortWithinPartitions(*FILE_KEY, "section")
+    tasks = shuffle_partitions(sections)
+    in_order = sections.repartition(tasks, *FILE_KEY).sortWithinPartitions(*FILE_KEY, "section")
     _replacing(in_order.select(*FILE_KEY, "text")).text(folder)
 
 

@@ -2,16 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+Materialize = Callable[[DataFrame], DataFrame]
+
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under `spark.checkpoint.dir` that lasts until the application ends."""
@@ -35,9 +38,21 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return concurrently(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Materialize]:
+    """A `materialize` whose results last only as long as the block, for jobs that never end."""
+    folder = work_folder(spark, "scratch")
+    try:
+        yield lambda rows: save(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return what it holds. An existing one is never overwritten."""
-    _writer(rows, partition_by).parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
@@ -50,8 +65,8 @@ def save_all(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFram
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions of a Parquet table that `rows` fall in, and leave the others."""
-    writer = _writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite")
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -93,13 +108,6 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-    if not partition_by:
-        return rows.write
-    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-
-
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,11 +1,12 @@
 """What all streaming jobs share: one folder for their tables and checkpoints, and how they start."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pagetide.sources.storage import Materialize, scratch
 from pagetide.sources.versioned import AppendOnlyTable, KeyedTable
 
 
@@ -49,6 +50,18 @@ class StreamJob(ABC):
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/rejected")
 
 
+def each_batch(
+    rows: DataFrame, update: Callable[[DataFrame, int, Materialize], None]
+) -> DataStreamWriter:
+    """Hand `update` every batch of new rows, its id, and a way to store results for that batch."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with scratch(batch.sparkSession) as materialize:
+            update(batch, batch_id, materialize)
+
+    return rows.writeStream.foreachBatch(process)
+
+
 def upsert_updates(aggregates: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Write the groups that each batch changed in a streaming aggregation to a table."""
 

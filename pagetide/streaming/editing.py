@@ -14,9 +14,9 @@ from pagetide.operators import protections
 from pagetide.operators.revisions import by_page, mark_reverts, recent_edits
 from pagetide.operators.skew import prefilter
 from pagetide.policy import REVERT_RADIUS, ProtectionScope
-from pagetide.sources import storage
 from pagetide.sources.schemas import TABLES
-from pagetide.streaming.base import StreamJob, upsert_updates
+from pagetide.sources.storage import Materialize, concurrently
+from pagetide.streaming.base import StreamJob, each_batch, upsert_updates
 
 
 class ProtectionState(StreamJob):
@@ -59,10 +59,10 @@ class RevertCounts(StreamJob):
         return self._counts.read()
 
     def _writers(self, revisions: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"counts": revisions.writeStream.foreachBatch(self._update)}
+        return {"counts": each_batch(revisions, self._update)}
 
-    def _update(self, arrived: DataFrame, batch_id: int) -> None:
-        stretch = storage.materialize(_affected_stretch(arrived, self._seen.read(before=batch_id)))
+    def _update(self, arrived: DataFrame, batch_id: int, materialize: Materialize) -> None:
+        stretch = materialize(_affected_stretch(arrived, self._seen.read(before=batch_id)))
         counts = (
             _count_corrections(stretch)
             .join(self._counts.read(before=batch_id), ["page_id", "dt"], "left")
@@ -73,7 +73,7 @@ class RevertCounts(StreamJob):
                 "zeroifnull(reverts) + more_reverts AS reverts",
             )
         )
-        storage.concurrently(
+        concurrently(
             self.spark,
             lambda: self._seen.append(stretch.where("is_new"), batch_id),
             lambda: self._counts.upsert(counts, batch_id),
@@ -140,21 +140,21 @@ class EditsBeforeProtection(StreamJob):
             .where(is_protecting(F.col("edit_level")))
         )
         events = protecting.unionByName(revisions.drop("sha1"), allowMissingColumns=True)
-        return {"protections": events.writeStream.foreachBatch(self._update)}
+        return {"protections": each_batch(events, self._update)}
 
-    def _update(self, events: DataFrame, batch_id: int) -> None:
-        events = storage.materialize(events)
+    def _update(self, events: DataFrame, batch_id: int, materialize: Materialize) -> None:
+        events = materialize(events)
         new_edits = events.where("rev_id IS NOT NULL")
         known = self._protections.read(before=batch_id).withColumnRenamed("protected_at", "ts")
         columns = ["change_id", "page_id", "ts", "edit_level"]
         arrived = events.where("change_id IS NOT NULL").select(columns)
         outdated = _within_a_day(known, new_edits).select(columns)
-        to_count, _ = storage.concurrently(
+        to_count, _ = concurrently(
             self.spark,
-            lambda: storage.materialize(arrived.union(outdated).distinct()),
+            lambda: materialize(arrived.union(outdated).distinct()),
             lambda: self._edits.append(new_edits, batch_id),
         )
-        edits = storage.materialize(_within_a_day(self._edits.read(), to_count).distinct())
+        edits = materialize(_within_a_day(self._edits.read(), to_count).distinct())
         counted = recent_edits(to_count, edits, SECONDS_PER_DAY)
         self._protections.upsert(counted.withColumnRenamed("ts", "protected_at"), batch_id)
 

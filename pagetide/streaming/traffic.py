@@ -14,9 +14,9 @@ from pagetide.operators import referrals
 from pagetide.operators.referrals import IS_MOBILE, IS_VIEW, REFERRAL_KEY
 from pagetide.operators.report import SERIES
 from pagetide.policy import PRIVACY_FLOOR, RETENTION_THRESHOLD, check_privacy_threshold
-from pagetide.sources import storage
+from pagetide.sources.storage import Materialize, concurrently
 from pagetide.sources.versioned import DELETED
-from pagetide.streaming.base import StreamJob, upsert_updates
+from pagetide.streaming.base import StreamJob, each_batch, upsert_updates
 
 MAX_DELAY_SECONDS = SECONDS_PER_DAY
 WINDOW_SECONDS = 60 * 60
@@ -76,10 +76,10 @@ class ThresholdAlerts(StreamJob):
         referred = referrals.referred_requests(requests, self._rules)
         views = referred.where(f"page_id IS NOT NULL AND {IS_VIEW}")
         loads = views.select(*REFERRAL_KEY, "loaded_at")
-        return {"alerts": loads.writeStream.foreachBatch(self._update)}
+        return {"alerts": each_batch(loads, self._update)}
 
-    def _update(self, views: DataFrame, batch_id: int) -> None:
-        loads = storage.materialize(
+    def _update(self, views: DataFrame, batch_id: int, materialize: Materialize) -> None:
+        loads = materialize(
             views.groupBy(*REFERRAL_KEY, "loaded_at").agg(F.count("*").alias("added"))
         )
         days = [row.dt for row in loads.select("dt").distinct().collect()]
@@ -93,7 +93,7 @@ class ThresholdAlerts(StreamJob):
             {"alerted_at": F.col("loaded_at"), "after_day": F.col("loaded_at") > end_of_day("dt")}
         )
         totals = running.groupBy(*REFERRAL_KEY).agg(F.max("sviews").alias("sviews"))
-        storage.concurrently(
+        concurrently(
             self.spark,
             lambda: self._alerts.append(alerts, batch_id),
             lambda: self._totals.upsert(totals, batch_id),
@@ -170,12 +170,12 @@ class ReferralBursts(StreamJob):
     def _writers(self, requests: DataFrame) -> dict[str, DataStreamWriter]:
         referred = referrals.referred_requests(requests, self._rules)
         usable = referred.where(is_timely()).where("page_id IS NOT NULL")
-        return {"bursts": usable.select(*SERIES, "ts").writeStream.foreachBatch(self._update)}
+        return {"bursts": each_batch(usable.select(*SERIES, "ts"), self._update)}
 
-    def _update(self, requests: DataFrame, batch_id: int) -> None:
+    def _update(self, requests: DataFrame, batch_id: int, materialize: Materialize) -> None:
         # No pause inside a slot as long as the gap can end a burst, so slots are merged whole.
         slot = F.floor(F.unix_seconds("ts") / BURST_GAP_SECONDS).alias("slot")
-        slots = storage.materialize(
+        slots = materialize(
             requests.groupBy(*SERIES, slot)
             .agg(
                 F.expr("min(ts) AS started_at"),

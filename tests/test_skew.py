@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pagetide.operators.skew import BROADCAST_KEYS, SLICE_ROWS, Slicing, prefilter
+from pagetide.operators.skew import BROADCAST_KEYS, SLICE_ROWS, Slicing, first_rows, prefilter
 from tests.support import frame, plan_of, rows_of, session_settings
 
 
@@ -56,10 +56,16 @@ class TestSameAsPlain:
         plain = look_around(sparse, Window.partitionBy("key", "side").orderBy("id"))
         assert rows_of(sliced) == rows_of(plain)
 
-    def test_join(self, spark, rows):
+    @pytest.mark.parametrize("how", ["inner", "left"])
+    def test_join(self, spark, rows, how):
         lookup = frame(spark, "key INT, tag STRING", [(1, "a"), (1, "b"), (5, "c"), (None, "d")])
-        sliced = Slicing(rows, ["key"], ["id"]).join(rows, lookup)
-        assert rows_of(sliced) == rows_of(rows.join(lookup, "key"))
+        sliced = Slicing(rows, ["key"], ["id"]).join(rows, lookup, how)
+        assert rows_of(sliced) == rows_of(rows.join(lookup, "key", how))
+
+    @pytest.mark.parametrize("n", [3, 700])
+    def test_first_rows(self, rows, n):
+        order = ["key", "at", "id"]
+        assert rows_of(first_rows(rows, order, n)) == rows_of(rows.orderBy(order).limit(n))
 
 
 def test_no_window_sees_much_of_a_hot_group(spark):
