@@ -37,7 +37,9 @@ OPTIONS = {
     "langs": {"nargs": "+", "help": "languages (default: all)"},
     "lang": {"default": STUDY_LANG, "help": "language of the studied wiki"},
     "family": {"default": SITE_FAMILY, "help": "site family whose views are counted"},
-    "retention-threshold": {"type": int, "default": RETENTION_THRESHOLD, "help": "store above this"},
+    "retention-threshold": {
+        "type": int, "default": RETENTION_THRESHOLD, "help": "store above this"
+    },
     "privacy-threshold": {"type": int, "default": PRIVACY_FLOOR, "help": "publish above this"},
     "redo": {"action": "store_true", "help": "start finished days over"},
     "ledger": {"required": True, "help": "folder that records the finished days"},
@@ -52,7 +54,9 @@ OPTIONS = {
     "alpha": {"type": float, "default": Bootstrap.alpha, "help": "intervals cover 1 - alpha"},
     "resamples": {"type": int, "default": Bootstrap.resamples, "help": "bootstrap resamples"},
     "seed": {"type": int, "default": Bootstrap.seed, "help": "bootstrap seed"},
-    "name": {"required": True, "choices": sorted(QUERIES), "metavar": "NAME", "help": "%(choices)s"},
+    "name": {
+        "required": True, "choices": sorted(QUERIES), "metavar": "NAME", "help": "%(choices)s"
+    },
     "output": {"help": "save the result as Parquet in this new folder"},
 }
 
@@ -113,7 +117,9 @@ def edit_study(spark: SparkSession, args: Namespace) -> None:
     """Estimate edits and reverts before and after articles were first reported."""
     data = Dataset(spark, args.data)
     cohort, window = args.cohort or data["study_cohort"], Span(days=args.window_days)
-    result = studies.edit_study(cohort, data["page_revisions"], args.folder, window, _bootstrap(args))
+    result = studies.edit_study(
+        cohort, data["page_revisions"], args.folder, window, _bootstrap(args)
+    )
     result.show(truncate=False)
 
 

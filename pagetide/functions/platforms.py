@@ -20,7 +20,7 @@ class Rule(NamedTuple):
 
 Rules = Sequence[Rule]
 
-# The public platforms' hosts and URL fragments, in order of precedence, for use without a rule table.
+# Hosts and URL fragments of the public platforms, by precedence, for use without a rule table.
 PUBLIC_PLATFORMS: Rules = (
     Rule("suffix", "facebook.com", "Facebook"),
     Rule("suffix", "youtube.com", "YouTube"),
@@ -69,7 +69,7 @@ def classify_platform(host: Column, rules: Rules) -> Column:
 
 
 def is_lookalike(host: Column, rules: Rules) -> Column:
-    """Whether the host is counted by a suffix without being that domain or one of its subdomains."""
+    """Whether the host is counted by a suffix without being that domain or a subdomain of it."""
     dotted = F.concat(F.lit("."), host)
     foreign = _by_first_match(host, rules, lambda rule: ~dotted.endswith("." + rule.pattern))
     return F.coalesce(foreign, F.lit(False))

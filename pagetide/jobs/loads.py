@@ -59,7 +59,7 @@ def load_revisions(api_responses: DataFrame, folder: str, lang: str = STUDY_LANG
 
 
 def load_protection_intervals(change_log: DataFrame, folder: str) -> DataFrame:
-    """Store the log's level history in `folder/intervals`, unreadable events in `folder/rejected`."""
+    """Store the level history in `folder/intervals`, unreadable events in `folder/rejected`."""
     tables = {
         "intervals": protections.level_intervals(protections.readable_changes(change_log)),
         "rejected": protections.unreadable_changes(change_log),

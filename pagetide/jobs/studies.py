@@ -28,8 +28,11 @@ def export_study_tables(
 
     `cohort` holds raw cohort rows, or is the path of a cohort file.
     """
-    _, _, exports = _gather_histories(cohort, edits.EditWindows(revisions), window)
-    return storage.save_all(folder, exports)["histories"]
+    raw = _raw_cohort(revisions.sparkSession, cohort)
+    windows = edits.EditWindows(cohorts.valid_cohort(raw), revisions)
+    anchors = windows.window_anchors(window)
+    tables = _history_exports(raw, anchors, windows.history_between(anchors))
+    return storage.save_all(folder, tables)["histories"]
 
 
 def edit_study(
@@ -44,13 +47,15 @@ def edit_study(
     Saves the tables of `export_study_tables`, each page's `counts`, and the `order_violations`:
     revisions whose time runs against their id. Those are reported but do not stop the study.
     """
-    windows = edits.EditWindows(revisions)
-    anchors, history, exports = _gather_histories(cohort, windows, window)
+    raw = _raw_cohort(revisions.sparkSession, cohort)
+    windows = edits.EditWindows(cohorts.valid_cohort(raw), revisions)
+    anchors = windows.window_anchors(window)
+    history = storage.materialize(windows.history_between(anchors))
     results = {
         "counts": windows.counts_before_after(anchors, history),
         "order_violations": history_order_violations(history).where("problem = 'time_backwards'"),
     }
-    saved = storage.save_all(folder, exports | results)
+    saved = storage.save_all(folder, _history_exports(raw, anchors, history) | results)
     if not saved["order_violations"].isEmpty():
         log.warning("some histories run backwards in time; see %s/order_violations", folder)
     estimates = estimate_metrics(saved["counts"], edits.EDIT_METRICS, bootstrap)
@@ -106,19 +111,14 @@ def watcher_study(
     return storage.save(watchers.watcher_estimates(deltas, bootstrap), f"{folder}/estimates")
 
 
-def _gather_histories(
-    cohort: DataFrame | str, windows: edits.EditWindows, window: Span
-) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
-    """The anchors, the flat history between them, and the tables to export from the two."""
-    raw = _raw_cohort(windows.revisions.sparkSession, cohort)
-    anchors = windows.window_anchors(cohorts.valid_cohort(raw), window)
-    history = storage.materialize(windows.history_between(anchors))
-    exports = {
-        "rejected_cohort": cohorts.rejected_cohort(raw),
+def _history_exports(
+    raw_cohort: DataFrame, anchors: DataFrame, history: DataFrame
+) -> dict[str, DataFrame]:
+    return {
+        "rejected_cohort": cohorts.rejected_cohort(raw_cohort),
         "anchors": edits.anchor_table(anchors),
         "histories": edits.history_table(anchors, history),
     }
-    return anchors, history, exports
 
 
 def _raw_cohort(spark: SparkSession, cohort: DataFrame | str) -> DataFrame:

@@ -32,7 +32,7 @@ def page_lookup(spark: SparkSession, path: str, initial: DataFrame | None = None
 
 
 def revision_table(spark: SparkSession, path: str, initial: DataFrame | None = None) -> KeyedTable:
-    """The revisions stored at `path`, which start from the rows of `initial` if the table is new."""
+    """The revision table stored at `path`, which starts from the rows of `initial` if it is new."""
     table = KeyedTable(spark, path, TABLES["page_revisions"], ["rev_id"])
     if initial is not None and table.is_new():
         table.upsert(initial.distinct())
@@ -55,8 +55,8 @@ def cohort_table(spark: SparkSession, path: str, initial: DataFrame | None = Non
 def merge_page_info(lookup: KeyedTable, api_responses: DataFrame, run_folder: str) -> DataFrame:
     """Merge each page's latest answer into the lookup, unless the lookup is at least as recent.
 
-    Returns the merged lookup with each page's `outcome`. The answers, the rejected responses and the
-    changes are kept in `run_folder`.
+    Returns the merged lookup with each page's `outcome`. The answers, the rejected responses and
+    the changes are kept in `run_folder`.
     """
     fetched = loads.load_page_info(api_responses, run_folder)
     return _apply(lookup, merges.newer_pages(lookup.read(), fetched), LOOKUP_KEY, run_folder)
@@ -75,7 +75,7 @@ def merge_revisions(
 
 
 def merge_appearances(cohort: KeyedTable, reports: DataFrame, origin: str) -> None:
-    """Add the pages of `(page_id, dt)` report rows to the cohort. A date only ever moves earlier."""
+    """Add the pages of `(page_id, dt)` report rows to the cohort. Dates only ever move earlier."""
     cohort.upsert(merges.earlier_appearances(cohort.read(), reports, origin))
 
 

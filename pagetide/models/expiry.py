@@ -1,4 +1,4 @@
-"""When logged protections ran out. The log holds no expiries, so durations are learnt from the dumps.
+"""When logged protections ran out. The log has no expiries, so durations are learnt from the dumps.
 
 The first dump after a protection was set either holds it, which gives its exact duration, or lacks
 it, which shows only that it had run out by then. Using just the first kind would overstate
@@ -21,9 +21,9 @@ INDEFINITE = 2**31 - 1
 def estimate_expiries(tuples: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per logged protection of one wiki, with its estimated `expires_at`, null for never.
 
-    `basis` tells how it is known: `dumped` if a dump states it, `bounded` if it was gone by the next
-    dump (the median among durations that short), and `typical` if no dump saw it (the median for its
-    level). `ended_at` is the earlier of the expiry and the next logged change.
+    `basis` tells how it is known: `dumped` if a dump states it, `bounded` if it was gone by the
+    next dump (the median among durations that short), and `typical` if no dump saw it (the median
+    for its level). `ended_at` is the earlier of the expiry and the next logged change.
     """
     seen = materialize(_observations(tuples, changes))
     limits = seen.withColumn("days", F.expr(f"if(basis = 'bounded', days, {INDEFINITE})"))
@@ -54,14 +54,20 @@ def estimate_expiries(tuples: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _observations(tuples: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each protection with what the next dump says: its `basis`, and its duration or bound in `days`."""
+    """Each protection with what the next dump says: a `basis`, and a duration or bound, `days`."""
 
     def mark_next(rows: DataFrame, history: WindowSpec) -> DataFrame:
         return rows.withColumn("superseded_at", F.lead("changed_at").over(history))
 
-    settings = materialize(protections.latest_settings(protections.level_settings(changes), "changed_at"))
+    settings = materialize(
+        protections.latest_settings(protections.level_settings(changes), "changed_at")
+    )
     dumped = materialize(protections.last_tuples(tuples)).selectExpr(
-        "snapshot_date", "page_id", "pr_type", "pr_level AS dumped_level", "expires_at AS dumped_expiry"
+        "snapshot_date",
+        "page_id",
+        "pr_type",
+        "pr_level AS dumped_level",
+        "expires_at AS dumped_expiry",
     )
     in_force = F.filter(
         "snapshots",
@@ -69,10 +75,11 @@ def _observations(tuples: DataFrame, changes: DataFrame) -> DataFrame:
         & F.coalesce(midnight(day) <= F.col("superseded_at"), F.lit(True)),
     )
     basis = """
-        CASE WHEN dumped_level = pr_level AND (dumped_expiry > protected_at) IS NOT FALSE THEN 'dumped'
+        CASE WHEN dumped_expiry <= protected_at THEN 'typical'
+             WHEN dumped_level = pr_level THEN 'dumped'
              WHEN dumped_level IS NULL AND snapshot_date IS NOT NULL THEN 'bounded'
              ELSE 'typical' END"""
-    end = F.when(F.col("basis") == "bounded", midnight("snapshot_date")).otherwise(F.col("dumped_expiry"))
+    end = F.nvl2("dumped_level", "dumped_expiry", midnight("snapshot_date"))
     days = F.ceil(seconds_between("protected_at", end) / SECONDS_PER_DAY)
     return (
         Slicing(settings, protections.PROTECTION_KEY, ["changed_at"])
@@ -101,7 +108,9 @@ def _median_durations(seen: DataFrame) -> DataFrame:
         .groupBy("pr_level", "days")
         .agg(F.expr("count(*) AS protections"), F.expr("count_if(basis = 'dumped') AS exact"))
         .withColumn("share_at_limit", F.col("exact") / at_most)
-        .withColumn("share", F.coalesce(F.product(1 - F.col("share_at_limit")).over(longer), F.lit(1)))
+        .withColumn(
+            "share", F.coalesce(F.product(1 - F.col("share_at_limit")).over(longer), F.lit(1))
+        )
     )
     # Every level needs the indefinite limit, also one that was never seen without an expiry.
     no_limit = f"struct({INDEFINITE}L AS days, 1D AS share, 0D AS share_at_limit)"
@@ -109,7 +118,9 @@ def _median_durations(seen: DataFrame) -> DataFrame:
         curve.groupBy("pr_level")
         .agg(F.expr("sort_array(collect_list(struct(days, share, share_at_limit))) AS curve"))
         .withColumn("limits", F.expr(f"array_max(curve.days) = {INDEFINITE}"))
-        .selectExpr("pr_level", "curve", f"inline(if(limits, curve, array_append(curve, {no_limit})))")
+        .selectExpr(
+            "pr_level", "curve", f"inline(if(limits, curve, array_append(curve, {no_limit})))"
+        )
         .selectExpr(
             "pr_level",
             "days",

@@ -53,8 +53,8 @@ def fit_censored_lognormal(
     """Maximum-likelihood mu and sigma, and the mean below `limit`, from the shown values' logs.
 
     The unknown is `z`, the limit in standard units. For a given `z`, the likelihood equation of mu
-    fixes `reach`, the number of sigmas from the limit to the shown mean; that of sigma then tells on
-    which side the solution lies.
+    fixes `reach`, the number of sigmas from the limit to the shown mean; that of sigma then tells
+    on which side the solution lies.
     """
     gap = mean - math.log(limit)
     low, high = -gap / math.sqrt(variance) - 1, 40.0

@@ -1,10 +1,10 @@
 """The effect of being reported on edits and reverts, by regression discontinuity.
 
 Traffic alone decides whether an article is reported, so no control has the same traffic as a listed
-one. What can be estimated is the jump at the threshold: activity after the index day is regressed on
-traffic on either side of it, with pages weighted by their closeness to it, and adjusted for watchers,
-edit protection and activity before. Spark sums the normal equations; only that small system is
-solved locally.
+one. What can be estimated is the jump at the threshold: activity after the index day is regressed
+on traffic on either side of it, with pages weighted by their closeness to it, and adjusted for
+watchers, edit protection and activity before. Spark sums the normal equations; only that small
+system is solved locally.
 
 The estimate holds for articles near the threshold. Watchers come from the current lookup, so any
 watchers that the report itself attracted are adjusted away with the rest.
@@ -45,8 +45,8 @@ def study_pages(
     start_tuples: DataFrame,
     changes: DataFrame,
 ) -> DataFrame:
-    """One wiki's pages on their index day: the first listed day, or else the day of most traffic."""
-    first_listing = f"min(if(sviews > {PRIVACY_FLOOR}, struct(dt, -sviews, sviews), NULL)) AS listing"
+    """One wiki's pages on their index day: the first listed day, or else the busiest one."""
+    first_listing = f"min(if(sviews > {PRIVACY_FLOOR}, struct(dt, -sviews, sviews), NULL)) listing"
     cases = materialize(
         traffic.groupBy("lang", "page_id")
         .agg(F.expr(first_listing), F.expr("min(struct(-sviews, dt, sviews)) AS peak"))

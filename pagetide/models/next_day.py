@@ -36,7 +36,7 @@ FEATURES = {
 
 
 def next_day_examples(daily: DataFrame) -> DataFrame:
-    """Every listing whose next day is in the table: its features, the `actual` views then, `held_out`.
+    """Every listing whose next day is in the table, with features and that day's `actual` views.
 
     A day without a stored row counts as the retention threshold, and so does any lower count.
     """
@@ -102,7 +102,8 @@ def forecast_views(daily: DataFrame, folder: str) -> DataFrame:
     """
     examples = materialize(next_day_examples(daily))
     examples = examples.withColumn("label", F.expr("ln(actual / sviews)"))
-    scored = _score_held_out(LinearRegression(regParam=REGULARISATION), examples, folder).withColumn(
+    estimator = LinearRegression(regParam=REGULARISATION)
+    scored = _score_held_out(estimator, examples, folder).withColumn(
         "forecast", F.expr(f"greatest(sviews * exp(prediction), {RETENTION_THRESHOLD})")
     )
     errors = scored.selectExpr(

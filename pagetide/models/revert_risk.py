@@ -63,8 +63,8 @@ def score_revert_risk(
 def _daily_activity(revisions: DataFrame) -> DataFrame:
     """Per page and day: `edits`, `reverts`, and `repeats` of content that the page has had before.
 
-    Whether an edit is a revert can hinge on a revision with a lower id but a later time. Repeats are
-    judged by time alone, so features use them instead and cannot see the future.
+    Whether an edit is a revert can hinge on a revision with a lower id but a later time. Repeats
+    are judged by time alone, so features use them instead and cannot see the future.
     """
     versions = (
         with_reverts(revisions)

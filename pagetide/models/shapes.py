@@ -14,11 +14,13 @@ from pagetide.sources import storage
 SHAPE_DAYS = 7
 
 
-def cluster_shapes(daily: DataFrame, folder: str, clusters: int = 4, restarts: int = 3) -> DataFrame:
-    """Assign every series with a whole first week to a cluster, with its distance from the mean shape.
+def cluster_shapes(
+    daily: DataFrame, folder: str, clusters: int = 4, restarts: int = 3
+) -> DataFrame:
+    """Assign every series with a whole first week to a cluster, and measure how far it lies off.
 
-    A shape is the week's daily views divided by their sum. Each cluster's `mean_shape` and number of
-    `series` are saved in `folder/clusters`.
+    A shape is the week's daily views divided by their sum. Each cluster's `mean_shape` and number
+    of `series` are saved in `folder/clusters`.
     """
     shapes = storage.materialize(
         opening_views(daily, SHAPE_DAYS)
@@ -52,5 +54,7 @@ def _assign(shapes: DataFrame, clusters: int, restarts: int) -> DataFrame:
         KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_no")
         for seed in range(restarts)
     ]
-    fits = storage.concurrently(shapes.sparkSession, *(partial(start.fit, points) for start in starts))
+    fits = storage.concurrently(
+        shapes.sparkSession, *(partial(start.fit, points) for start in starts)
+    )
     return min(fits, key=lambda model: model.summary.trainingCost).transform(points)

@@ -1,10 +1,10 @@
 """Percentile-bootstrap intervals of means, for any number of groups at once.
 
 Drawing n rows with replacement gives each distinct value a multinomial number of picks. So the rows
-are first tallied by value, and a resample costs as much as the distinct values rather than the rows.
-The tally is dealt into blocks of bounded size. Every block derives the same split of the n draws
-over the blocks from the group's seed, then draws its own part, so no task sees a whole group and
-each resample still has exactly n rows.
+are first tallied by value, and a resample costs as much as the distinct values rather than the
+rows. The tally is dealt into blocks of bounded size. Every block derives the same split of the n
+draws over the blocks from the group's seed, then draws its own part, so no task sees a whole group
+and each resample still has exactly n rows.
 """
 
 import math
@@ -28,7 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """An interval covers `1 - alpha`. The same settings give the same intervals in any row order."""
+    """Intervals cover `1 - alpha`. The same settings give the same intervals in any row order."""
 
     alpha: float = 0.01
     resamples: int = 1000
@@ -45,12 +45,14 @@ class Bootstrap:
 def bootstrap_mean_ci(
     values: DataFrame, keys: Sequence[str], settings: Bootstrap = Bootstrap()
 ) -> DataFrame:
-    """Per group, the count (`pages`) and `mean` of the column `value`, and its interval `lo` to `hi`.
+    """Per group, the count (`pages`) and `mean` of `value`, and the interval from `lo` to `hi`.
 
     Null values are drawn but left out of means. Resamples of nothing but nulls are ignored.
     """
     tally = materialize(
-        values.groupBy(*keys, F.expr("double(value)").alias("value")).agg(F.count("*").alias("rows"))
+        values.groupBy(*keys, F.expr("double(value)").alias("value")).agg(
+            F.count("*").alias("rows")
+        )
     )
     point = tally.groupBy(*keys).agg(
         F.expr("sum(if(value IS NULL, 0, rows)) AS pages"),
@@ -92,7 +94,9 @@ def _resample_means(tally: DataFrame, keys: Sequence[str], settings: Bootstrap)
         .agg(F.expr("sum(rows) AS rows"))
         .groupBy(*keys)
         .agg(F.expr("sort_array(collect_list(struct(block, rows))) AS layout"))
-        .selectExpr(*keys, "layout.rows AS block_rows", "posexplode(layout.block) AS (place, block)")
+        .selectExpr(
+            *keys, "layout.rows AS block_rows", "posexplode(layout.block) AS (place, block)"
+        )
     )
     resamples = settings.resamples
 
@@ -104,7 +108,9 @@ def _resample_means(tally: DataFrame, keys: Sequence[str], settings: Bootstrap)
     seed = F.xxhash64(F.lit(settings.seed), *keys)
     return (
         blocks.join(layouts, [*keys, "block"])
-        .select(*keys, draw(seed, "block_rows", "place", "tally.value", "tally.rows").alias("drawn"))
+        .select(
+            *keys, draw(seed, "block_rows", "place", "tally.value", "tally.rows").alias("drawn")
+        )
         .selectExpr(*keys, "posexplode(arrays_zip(drawn.total, drawn.known)) AS (resample, part)")
         .groupBy(*keys, "resample")
         .agg(F.expr("try_divide(sum(part.total), sum(part.known)) AS mean"))

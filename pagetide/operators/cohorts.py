@@ -18,7 +18,7 @@ def rejected_cohort(raw: DataFrame) -> DataFrame:
 
 
 def check_study_inputs(raw_cohort: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Every page of the cohort or the watcher baseline, with the first reason it is unfit for study."""
+    """Every page of the cohort or the watcher baseline, with the first fault found, or `ok`."""
     cohort = raw_cohort.select(
         "page_id",
         cohort_date(F.col("first_date")).alias("first_date"),
@@ -30,7 +30,8 @@ def check_study_inputs(raw_cohort: DataFrame, baseline: DataFrame) -> DataFrame:
              WHEN in_baseline IS NULL THEN 'no_baseline'
              WHEN watchers IS NULL OR visitingwatchers IS NULL THEN 'no_counts'
              ELSE 'ok' END AS status"""
-    return cohort.join(baseline.withColumn("in_baseline", F.lit(True)), "page_id", "full").selectExpr(
+    counts = baseline.withColumn("in_baseline", F.lit(True))
+    return cohort.join(counts, "page_id", "full").selectExpr(
         "page_id", "first_date", "watchers", "visitingwatchers", status
     )
 

@@ -45,10 +45,12 @@ def co_promoted_groups(referred: DataFrame) -> DataFrame:
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
-    """From two-column edges, each `node` that is not its component's least, with that least `root`."""
+    """From two-column edges, each `node` with the least of its component, unless it is that one."""
     first, second = edges.columns
     downward = materialize(
-        edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("parent"))
+        edges.select(
+            F.greatest(first, second).alias("node"), F.least(first, second).alias("parent")
+        )
         .where("node != parent")
         .distinct()
     )

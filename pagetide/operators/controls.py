@@ -43,7 +43,7 @@ def sum_activity(cases: DataFrame, activity: DataFrame, **sums: tuple[str, int,
 def activity_around(
     cases: DataFrame, revisions: DataFrame, metrics: Sequence[str] = METRICS, days: int = STUDY_DAYS
 ) -> DataFrame:
-    """Add `<metric>_before` for the days before each case's day, and `<metric>_after` from it on."""
+    """Add `<metric>_before` for the days before a case's day, and `<metric>_after` from it on."""
     sums = {}
     for metric in metrics:
         sums[f"{metric}_before"] = (metric, -days, -1)
@@ -64,13 +64,15 @@ def paired_change(
     return estimate_metrics(changes, METRICS, bootstrap)
 
 
-def near_threshold_comparison(traffic: DataFrame, revisions: DataFrame, band: int = 100) -> DataFrame:
-    """Difference in differences between pages that peaked just above and just below the threshold."""
+def near_threshold_comparison(
+    traffic: DataFrame, revisions: DataFrame, band: int = 100
+) -> DataFrame:
+    """Difference in differences between pages that peaked just above and below the threshold."""
     cases = materialize(
         traffic.groupBy("page_id")
         .agg(
             F.max("sviews").alias("peak"),
-            F.coalesce(first_day_above(PRIVACY_FLOOR), first_day_above(PRIVACY_FLOOR - band)).alias("dt"),
+            F.coalesce(*map(first_day_above, (PRIVACY_FLOOR, PRIVACY_FLOOR - band))).alias("dt"),
         )
         .where(F.col("peak").between(PRIVACY_FLOOR - band + 1, PRIVACY_FLOOR + band))
         .select("page_id", "dt", (F.col("peak") > PRIVACY_FLOOR).alias("listed"))
@@ -97,7 +99,7 @@ def near_threshold_comparison(traffic: DataFrame, revisions: DataFrame, band: in
 
 
 def matched_controls(traffic: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Give each listed page the never-listed page with traffic that day and the closest prior edits.
+    """Give each listed page the never-listed one with traffic that day and the closest prior edits.
 
     Pages are never compared in pairs. All candidates of a day with the same number of edits are
     represented by the lowest page id, and each number looks at its neighbours in sorted order.

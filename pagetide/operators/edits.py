@@ -28,28 +28,29 @@ ALTERNATIVE_WINDOWS = {
 
 
 class EditWindows:
-    """The steps of the before-and-after comparison over one revision table.
+    """The steps of the before-and-after comparison for one cohort.
 
-    The table is measured for heavily edited pages once, and every join and window reuses that.
+    The revisions are measured for heavily edited pages once, and every join and window reuses that.
     """
 
-    def __init__(self, revisions: DataFrame):
+    def __init__(self, cohort: DataFrame, revisions: DataFrame):
+        self._cohort = cohort
         self._slicing = by_page(revisions)
-        self.revisions = self._slicing.thin_copies(revisions)
+        self._revisions = self._slicing.thin_copies(prefilter(revisions, cohort, ["page_id"]))
 
-    def window_anchors(self, cohort: DataFrame, window: Span = STUDY_WINDOW) -> DataFrame:
-        """Add `prior` and `later`: the `(ts, rev_id)` in force at either end of the window, or null."""
-        return self._anchors(cohort.withColumn("limits", _limits(window)))
+    def window_anchors(self, window: Span = STUDY_WINDOW) -> DataFrame:
+        """The cohort with `prior` and `later`: the `(ts, rev_id)` in force at the window's ends."""
+        return self._anchors(self._cohort.withColumn("limits", _limits(window)))
 
-    def history_between(self, anchors: DataFrame) -> DataFrame:
-        """Each page's revisions from its prior through its later anchor, marked `is_before` or not.
+    def history_between(self, anchors: DataFrame, include_anchor: bool = True) -> DataFrame:
+        """Each page's revisions from its prior through its later anchor, and which `is_before`.
 
-        The prior anchor is included however old it is, which adds one to every page's edits before.
+        Including the prior anchor, however old it is, adds one to every page's edits before.
         """
-        ranges = anchors.where("prior IS NOT NULL")
+        after_start = "rev_id >= prior.rev_id" if include_anchor else "rev_id > prior.rev_id"
         return (
-            self._slicing.join(self.revisions, ranges)
-            .where("rev_id BETWEEN prior.rev_id AND later.rev_id")
+            self._slicing.join(self._revisions, anchors.where("prior IS NOT NULL"))
+            .where(f"{after_start} AND rev_id <= later.rev_id")
             .withColumn("is_before", F.col("ts") < midnight("first_date"))
             .drop("prior", "later", "first_date")
             .distinct()
@@ -77,27 +78,29 @@ class EditWindows:
             *(f"if(prior IS NULL, NULL, coalesce({name}, 0)) AS {name}" for name in EDIT_METRICS),
         )
 
-    def page_edit_counts(self, cohort: DataFrame, window: Span = STUDY_WINDOW) -> DataFrame:
+    def page_edit_counts(
+        self, window: Span = STUDY_WINDOW, include_anchor: bool = True
+    ) -> DataFrame:
         """All steps in turn, from the cohort to its four counts per page."""
-        anchors = self.window_anchors(cohort, window)
-        history = self._slicing.reusable(self.history_between(anchors))
+        anchors = self.window_anchors(window)
+        history = self._slicing.reusable(self.history_between(anchors, include_anchor))
         return self.counts_before_after(anchors, history)
 
-    def window_sensitivity(
-        self, cohort: DataFrame, windows: Mapping[str, Span] = ALTERNATIVE_WINDOWS
-    ) -> DataFrame:
+    def window_sensitivity(self, windows: Mapping[str, Span] = ALTERNATIVE_WINDOWS) -> DataFrame:
         """Mean edits before and after for several window lengths, from the same two scans."""
         choices = [F.struct(F.lit(name), _limits(span)) for name, span in windows.items()]
-        cases = cohort.select("*", F.inline(F.array(*choices)).alias("window_name", "limits"))
+        cases = self._cohort.select("*", F.inline(F.array(*choices)).alias("window_name", "limits"))
         anchors = self._anchors(cases)
         pages = anchors.groupBy("window_name").agg(F.count("prior").alias("pages"))
         edits = (
             self.history_between(anchors)
             .groupBy("window_name")
-            .agg(F.expr("count_if(is_before) AS earlier"), F.expr("count_if(NOT is_before) AS later"))
+            .agg(
+                F.expr("count_if(is_before) AS earlier"), F.expr("count_if(NOT is_before) AS later")
+            )
         )
         return (
-            values_frame(cohort.sparkSession, "window_name", list(windows))
+            values_frame(cases.sparkSession, "window_name", list(windows))
             .join(pages, "window_name", "left")
             .join(edits, "window_name", "left")
             .fillna(0)
@@ -112,7 +115,7 @@ class EditWindows:
     def _anchors(self, cases: DataFrame) -> DataFrame:
         """Replace each case's `limits` by the revisions in force at them."""
         case = [name for name in cases.columns if name != "limits"]
-        candidates = self._slicing.join(self.revisions.drop("sha1"), cases)
+        candidates = self._slicing.join(self._revisions.drop("sha1"), cases)
         # Adding the bare cases keeps those without any revision, and saves an outer join.
         return materialize(
             candidates.where("ts <= limits.later")
@@ -148,12 +151,16 @@ def history_table(anchors: DataFrame, history: DataFrame) -> DataFrame:
     flat = anchor_table(anchors)
     return (
         flat.join(nested, "page_id", "left")
-        .selectExpr("*", "nvl2(revid_two_weeks_prior, coalesce(revisions, array()), NULL) AS history")
+        .selectExpr(
+            "*", "nvl2(revid_two_weeks_prior, coalesce(revisions, array()), NULL) AS history"
+        )
         .selectExpr(*flat.columns, "bigint(array_size(history)) AS n_revisions", "history")
     )
 
 
-def edits_by_day_offset(cohort: DataFrame, revisions: DataFrame, days: int = STUDY_DAYS) -> DataFrame:
+def edits_by_day_offset(
+    cohort: DataFrame, revisions: DataFrame, days: int = STUDY_DAYS
+) -> DataFrame:
     """The cohort's edits and reverts on each day around the first report, which is day 0."""
     counts = (
         daily_edits(prefilter(revisions, cohort, ["page_id"]))

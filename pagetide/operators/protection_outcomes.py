@@ -32,7 +32,7 @@ def describe_states(states: DataFrame) -> DataFrame:
 
 
 def protection_direction(states: DataFrame) -> DataFrame:
-    """How many pages ended with as many, more or fewer protection types than at their first report."""
+    """How many pages ended with as many, more or fewer protection types than they began with."""
     counts = states.selectExpr(
         "count(*) AS cohort",
         "count_if(size(after) = size(before)) AS same",

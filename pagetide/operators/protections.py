@@ -19,7 +19,7 @@ PROTECTION_KEY = ["wiki_db", "page_id", "pr_type"]
 
 
 def scope_change_log(log: DataFrame, scope: ProtectionScope = ProtectionScope()) -> DataFrame:
-    """One wiki's events, filed from the month of the start dump through the year of the end dump."""
+    """One wiki's events, filed from the start dump's month through the end dump's year."""
     year, month = F.col("year"), F.col("month")
     return log.where(
         (F.col("wiki_db") == scope.wiki_db)
@@ -50,7 +50,9 @@ def level_settings(changes: DataFrame) -> DataFrame:
 def latest_settings(settings: DataFrame, *per: str) -> DataFrame:
     """The last setting of each page and type, and of each value of the columns in `per`."""
     key = [*PROTECTION_KEY, *per]
-    latest = settings.groupBy(*key).agg(F.expr("max(struct(changed_at, change_id, pr_level)) AS last"))
+    latest = settings.groupBy(*key).agg(
+        F.expr("max(struct(changed_at, change_id, pr_level)) AS last")
+    )
     fields = [name for name in ("pr_level", "changed_at", "change_id") if name not in per]
     return latest.select(*key, *(f"last.{name}" for name in fields))
 
@@ -89,7 +91,7 @@ def last_tuples(tuples: DataFrame, *per: str) -> DataFrame:
 
 
 def cohort_restrictions(tuples: DataFrame, cohort: DataFrame) -> DataFrame:
-    """The cohort's tuples with the page's `first_date`, keeping the last of those that expire alike."""
+    """The cohort's tuples with their page's `first_date`; of those that expire alike, the last."""
     by_expiry = last_tuples(tuples.withColumn("expires_on", utc_date("expires_at")), "expires_on")
     return by_expiry.join(cohort, "page_id")
 

@@ -104,7 +104,9 @@ def hourly_article_views(
 ) -> DataFrame:
     """The hourly counts of people's article views, with `project` reduced to its language."""
     project, suffix = F.col("project"), f".{family}"
-    wanted = project.endswith(suffix) if langs is None else project.isin([x + suffix for x in langs])
+    wanted = project.endswith(suffix) if langs is None else project.isin(
+        [x + suffix for x in langs]
+    )
     return (
         hourly.where(wanted)
         .where("page_id IS NOT NULL AND namespace_id = 0 AND agent_type = 'user'")

@@ -157,7 +157,9 @@ def render_sections(
     return (
         reports.join(sizes, REPORT_KEY, "left")
         .fillna({"entries": 0})
-        .selectExpr("*", f"explode(sequence(0, greatest(entries - 1, 0) div {section_rows})) section")
+        .selectExpr(
+            "*", f"explode(sequence(0, greatest(entries - 1, 0) div {section_rows})) section"
+        )
         .join(bodies, [*REPORT_KEY, "section"], "left")
         .fillna({"n_rows": 0})
         .select(*REPORT_KEY, "section", "n_rows", text.alias("text"))

@@ -91,7 +91,7 @@ def undone_revisions(revisions: DataFrame, radius: int = REVERT_RADIUS) -> DataF
 
 
 def history_order_violations(revisions: DataFrame) -> DataFrame:
-    """One row per revision and problem: a time earlier than its predecessor's, or no content hash."""
+    """One row per revision and problem: a time before its predecessor's, or no content hash."""
     problems = {"time_backwards": F.expr("ts < previous_ts"), "no_hash": F.expr("sha1 IS NULL")}
     paired = by_page(revisions).with_neighbours(revisions, 1, mark_previous)
     return paired.select(
@@ -151,8 +151,9 @@ def revision_as_of(probes: DataFrame, revisions: DataFrame) -> DataFrame:
 def recent_edits(probes: DataFrame, revisions: DataFrame, seconds: int) -> DataFrame:
     """Add to each `(page_id, ts)` probe the page's `edits` in the seconds up to it, ends included.
 
-    `last_edit_at` is the time of the latest of them. `revisions` must be free of repeats. A revision
-    enters the page's timeline as +1 and leaves it as -1, so no probe is ever paired with a revision.
+    `last_edit_at` is the time of the latest of them. `revisions` must be free of repeats. A
+    revision enters the page's timeline as +1 and leaves it as -1, so no probe is ever paired with a
+    revision.
     """
     gone_at = f"timestamp_micros(unix_micros(ts) + {seconds * 1_000_000 + 1})"
     steps = revisions.selectExpr(
@@ -186,7 +187,7 @@ def edit_wars(listings: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def exposure_to_undone(referred: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Per day and platform, the referred readers who were shown a revision that was later undone."""
+    """Per day and platform, the referred readers who saw a revision that was later undone."""
     readers = (
         referred.where("page_id IS NOT NULL AND ts IS NOT NULL")
         .groupBy("page_id", "ts", "dt", "source")

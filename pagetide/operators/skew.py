@@ -124,7 +124,8 @@ class Slicing:
         copies = self._with_cuts(lookup).selectExpr(
             *lookup.columns, "explode(sequence(0, coalesce(array_size(_cuts), 0))) AS _slice"
         )
-        return self._sliced(rows).join(copies, [*self._keys, "_slice"], how).drop("_slice", "_large")
+        joined = self._sliced(rows).join(copies, [*self._keys, "_slice"], how)
+        return joined.drop("_slice", "_large")
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Shuffle and sort for writing: a small group goes to one task, a large one to many."""
@@ -215,7 +216,7 @@ class Slicing:
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop rows with unwanted keys before they are shuffled, if the keys are few enough to broadcast.
+    """Drop rows with unwanted keys before any shuffle, if the keys are few enough to broadcast.
 
     With more keys than that all rows are returned, so callers must still join with `wanted` after
     aggregating. A shuffled join at this point would send a hot key's raw rows to one task.

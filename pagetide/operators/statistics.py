@@ -40,7 +40,7 @@ def survival_curve(durations: DataFrame) -> DataFrame:
 
 
 def ranking_quality(scored: DataFrame, score: str, outcome: str) -> DataFrame:
-    """One row with the exact `auc`: how often a positive outscores a negative, ties counting half."""
+    """The exact `auc`: how often a positive outscores a negative, with ties counting half."""
     tally = (
         scored.groupBy(score)
         .agg(F.count_if(outcome).alias("positives"), F.count_if(~F.col(outcome)).alias("negatives"))

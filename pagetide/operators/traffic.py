@@ -15,7 +15,7 @@ CANDIDATE_THRESHOLDS = (20, 100, 500, 1000)
 
 
 def filter_funnel(requests: DataFrame, rules: Rules, family: str = SITE_FAMILY) -> DataFrame:
-    """Per day, how many requests fail each test of the extract first, and how many pass them all."""
+    """Per day, how many requests fail each test of the extract first, and how many pass all."""
     tests = {
         **referrals.article_view_tests(family),
         "not_external": referrals.is_external(),
@@ -39,7 +39,7 @@ def filter_funnel(requests: DataFrame, rules: Rules, family: str = SITE_FAMILY)
 
 
 def host_audit(eligible: DataFrame, rules: Rules) -> DataFrame:
-    """Per host that the URL screen or a host rule accepts: its platform and where the two disagree."""
+    """Per host that the URL screen or a host rule accepts: its platform and where they disagree."""
     passes = F.coalesce(referrer_prefilter(F.col("referer"), rules), F.lit(False))
     return (
         referrals.with_platform(eligible.withColumn("passes", passes), rules)
@@ -61,7 +61,9 @@ def device_mix(counts: DataFrame) -> DataFrame:
             F.expr("sum(requests - sviews_desktop - sviews_mobile) AS other_access"),
             F.expr("count(page_id) AS pages"),
         )
-        .selectExpr("*", "try_divide(sviews_mobile, sviews_desktop + sviews_mobile) AS mobile_share")
+        .selectExpr(
+            "*", "try_divide(sviews_mobile, sviews_desktop + sviews_mobile) AS mobile_share"
+        )
     )
 
 

@@ -45,7 +45,9 @@ def weekly_top_pages(daily: DataFrame, page_info: DataFrame, top: int = 10) -> D
 def day_over_day(daily: DataFrame) -> DataFrame:
     """Each listing's views and rank beside those of the day before, if it was listed then."""
     return (
-        report.rank_report(report.listings(daily).select("dt", "lang", "source", "page_id", "sviews"))
+        report.rank_report(
+            report.listings(daily).select("dt", "lang", "source", "page_id", "sviews")
+        )
         .withColumns(
             {
                 "previous_sviews": report.on_previous_day("sviews"),
@@ -77,7 +79,7 @@ def streaks(daily: DataFrame) -> DataFrame:
 
 
 def turnover(daily: DataFrame) -> DataFrame:
-    """Per language and calendar day, the pages that enter, stay in, return to and leave the report."""
+    """Per language and day, the pages that enter, stay in, return to and leave the report."""
     listed = report.listings(daily).select("lang", "page_id", "dt")
     counts = (
         listed.groupBy("lang", "page_id")
@@ -116,8 +118,13 @@ def platform_spread(daily: DataFrame) -> DataFrame:
     arrivals = report.listings(daily).groupBy(*SERIES).agg(F.expr("min(dt) AS dt"))
     profiles = (
         arrivals.groupBy("lang", "page_id")
-        .agg(F.expr("sort_array(collect_list(struct(source, dt))) AS seen"), F.expr("min(dt) AS start"))
-        .selectExpr("transform(seen, s -> struct(s.source AS source, datediff(s.dt, start) AS day)) seen")
+        .agg(
+            F.expr("sort_array(collect_list(struct(source, dt))) AS seen"),
+            F.expr("min(dt) AS start"),
+        )
+        .selectExpr(
+            "transform(seen, s -> struct(s.source AS source, datediff(s.dt, start) AS day)) seen"
+        )
         .groupBy("seen")
         .agg(F.expr("count(*) AS pages"))
     )
@@ -155,7 +162,9 @@ def spikes(daily: DataFrame, factor: int = 10, days: int = 7) -> DataFrame:
     return (
         report.stored_views(daily)
         .where("page_id IS NOT NULL")
-        .select("dt", *SERIES, "sviews", baseline.alias("baseline"), stored_days.alias("stored_days"))
+        .select(
+            "dt", *SERIES, "sviews", baseline.alias("baseline"), stored_days.alias("stored_days")
+        )
         .where(F.col("sviews") > PRIVACY_FLOOR)
         .where(F.col("sviews") >= F.col("baseline") * factor)
         .where(F.col("dt") >= F.date_add(first_day(daily), days))
@@ -188,7 +197,7 @@ def opening_views(daily: DataFrame, days: int) -> DataFrame:
 
 
 def decay_curve(daily: DataFrame, days: int = 14) -> DataFrame:
-    """Per platform and day since a first listing, the share of that first day's views still coming."""
+    """Per platform and day since a first listing, the share of that day's views still coming."""
     point = ["source", "day_offset"]
     ratios = materialize(
         opening_views(daily, days + 1)

@@ -15,7 +15,7 @@ PAGES_PER_FETCH = 50
 
 
 def load_completeness(referred: DataFrame) -> DataFrame:
-    """Per day, the share of its referred requests that was loaded within so many hours of its end."""
+    """Per day, the share of its referred requests loaded within so many hours of its end."""
     hours = F.greatest(F.ceil(seconds_between(end_of_day("dt"), "loaded_at") / 3600), F.lit(0))
     of_day = Window.partitionBy("dt")
     loaded = F.sum("requests").over(of_day.orderBy("hours_after"))
@@ -96,6 +96,8 @@ def lookup_fetch_batches(
         .groupBy("lang", F.ceil(F.col("place") / batch_size).alias("batch_no"))
         .agg(
             F.expr("count(*) AS pages"),
-            F.expr("array_join(CAST(sort_array(collect_list(page_id)) AS ARRAY<STRING>), '|') page_ids"),
+            F.expr(
+                "array_join(CAST(sort_array(collect_list(page_id)) AS ARRAY<STRING>), '|') page_ids"
+            ),
         )
     )

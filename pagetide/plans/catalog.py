@@ -20,7 +20,9 @@ from pagetide.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (daily, upkeep, ingestion, traffic, reports, editing, guarding, streams, estimates, steps)
+_MODULES = (
+    daily, upkeep, ingestion, traffic, reports, editing, guarding, streams, estimates, steps
+)
 
 QUERIES: dict[str, Query] = {
     name: function

@@ -47,7 +47,7 @@ def report_page_render(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranked, masked entries published by running all three stages on the request log's days."""
+    """The ranked, masked entries that all three stages publish for the request log's days."""
     inputs = daily.TrafficInputs.read(spark, data_dir)
     days, folder = days_present(inputs.requests), work_folder(spark, "daily-run")
     with _new_daily_table(spark, read_table(spark, data_dir, "referral_history")) as table:
@@ -65,7 +65,7 @@ def referral_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def referral_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, what a backfill stored and in which run, when its first run ends after three days."""
+    """Per day, what a backfill stored and in which run, if its first run ends after three days."""
     inputs = daily.TrafficInputs.read(spark, data_dir)
     ledger = work_folder(spark, "ledger")
     with _new_daily_table(spark) as table:

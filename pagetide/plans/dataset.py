@@ -58,7 +58,9 @@ class Dataset:
 
     def study_changes(self) -> DataFrame:
         """The studied wiki's readable protection changes since the start dump."""
-        return protections.readable_changes(protections.scope_change_log(self["restriction_changes"]))
+        return protections.readable_changes(
+            protections.scope_change_log(self["restriction_changes"])
+        )
 
     def protection_states(self) -> DataFrame:
         """Each cohort page's protections at its first report and afterwards."""
@@ -69,4 +71,6 @@ class Dataset:
     def watcher_deltas(self) -> DataFrame:
         """Each baseline page's change in watchers, by its latest stored answer."""
         answers = responses.info_responses(self["api_responses"]).where(F.col("lang") == STUDY_LANG)
-        return watchers.watcher_deltas(self["watcher_baseline"], responses.flatten_page_info(answers))
+        return watchers.watcher_deltas(
+            self["watcher_baseline"], responses.flatten_page_info(answers)
+        )

@@ -1,7 +1,7 @@
 """What the queries return, stated a second time as plain single-machine SQL in DuckDB's dialect.
 
-The statements in `sql/` share no logic with the Spark code, and the tests compare the two. A file may
-begin with `-- uses: a, b` to refer to the results of other files by name.
+The statements in `sql/` share no logic with the Spark code, and the tests compare the two. A file
+may begin with `-- uses: a, b` to refer to the results of other files by name.
 """
 
 from importlib import resources

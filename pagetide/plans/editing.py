@@ -14,7 +14,7 @@ from pagetide.sources.tables import read_table
 
 
 def edit_impact_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean edits and reverts in the two weeks before and after a first report, with 99% intervals."""
+    """Mean edits and reverts in the two weeks before and after a first report, with intervals."""
     data, folder = Dataset(spark, data_dir), work_folder(spark, "edit-study")
     return studies.edit_study(data["study_cohort"], data["page_revisions"], folder)
 
@@ -26,15 +26,15 @@ def edit_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_edit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cohort article's edits and reverts in the two weeks before and after its first report."""
+    """Each cohort article's edits and reverts in the two weeks either side of its first report."""
     data = Dataset(spark, data_dir)
-    return edits.EditWindows(data["page_revisions"]).page_edit_counts(data.cohort())
+    return edits.EditWindows(data.cohort(), data["page_revisions"]).page_edit_counts()
 
 
 def edit_window_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The before-and-after comparison of edits with shorter and longer windows."""
     data = Dataset(spark, data_dir)
-    return edits.EditWindows(data["page_revisions"]).window_sensitivity(data.cohort())
+    return edits.EditWindows(data.cohort(), data["page_revisions"]).window_sensitivity()
 
 
 def edits_by_day_offset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,9 @@ def undone_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def referrals_to_undone_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referred readers of English articles who were shown a version that was later reverted."""
     data = Dataset(spark, data_dir)
-    return revisions.exposure_to_undone(data.referred_requests([STUDY_LANG]), data["page_revisions"])
+    return revisions.exposure_to_undone(
+        data.referred_requests([STUDY_LANG]), data["page_revisions"]
+    )
 
 
 def listed_edit_wars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +94,7 @@ def listed_edit_wars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paired_edit_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cohort articles' mean change in edits and reverts from before to after, with 99% intervals."""
+    """Cohort articles' mean change in edits and reverts from before to after, with intervals."""
     data = Dataset(spark, data_dir)
     return controls.paired_change(data.cohort(), data["page_revisions"])
 

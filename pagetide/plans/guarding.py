@@ -23,7 +23,9 @@ def protection_impact_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_snapshot_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort article's protections in each dump, without those expired by its first report."""
     data = Dataset(spark, data_dir)
-    return protections.snapshot_state(protections.snapshot_levels(data.dump_tuples(), data.cohort()))
+    return protections.snapshot_state(
+        protections.snapshot_levels(data.dump_tuples(), data.cohort())
+    )
 
 
 def snapshot_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,12 +87,14 @@ def unguarded_listed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def impact_by_protection_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edits, reverts and watcher growth of cohort articles, by whether editing was protected."""
     data = Dataset(spark, data_dir)
-    counts = EditWindows(data["page_revisions"]).page_edit_counts(data.cohort())
-    return protection_outcomes.impact_by_status(data.protection_states(), counts, data.watcher_deltas())
+    counts = EditWindows(data.cohort(), data["page_revisions"]).page_edit_counts()
+    return protection_outcomes.impact_by_status(
+        data.protection_states(), counts, data.watcher_deltas()
+    )
 
 
 def watcher_impact_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean change in watchers and visiting watchers since a first report, with 99% intervals."""
+    """The mean change in watchers and visiting watchers since a first report, with intervals."""
     data, folder = Dataset(spark, data_dir), work_folder(spark, "watcher-study")
     return studies.watcher_study(data["watcher_baseline"], data["api_responses"], folder)
 

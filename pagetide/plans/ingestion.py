@@ -1,4 +1,4 @@
-"""Raw report lines, dumps and API responses, loaded into typed tables or merged into stored ones."""
+"""Raw report lines, dumps and API responses, loaded into tables or merged into stored ones."""
 
 from pyspark.sql import DataFrame, SparkSession
 

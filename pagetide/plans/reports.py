@@ -11,7 +11,9 @@ from pagetide.sources.tables import read_table
 
 def report_ranked_masked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every past report ranked across platforms, with labels in place of withheld counts."""
-    entries = report.report_entries(Dataset(spark, data_dir).report_rows(), tie_breakers=["line_no"])
+    entries = report.report_entries(
+        Dataset(spark, data_dir).report_rows(), tie_breakers=["line_no"]
+    )
     return entries.withColumnRenamed("dt", "report_date")
 
 

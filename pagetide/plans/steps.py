@@ -33,7 +33,9 @@ def previous_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_report_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wiki markup of each single entry in past reports."""
-    entries = report.report_entries(Dataset(spark, data_dir).report_rows(), tie_breakers=["line_no"])
+    entries = report.report_entries(
+        Dataset(spark, data_dir).report_rows(), tie_breakers=["line_no"]
+    )
     row_text = formats.format_report_row().alias("row_text")
     return entries.select(F.col("dt").alias("report_date"), "lang", "rank", row_text)
 
@@ -41,15 +43,15 @@ def format_report_row(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revisions in force two weeks before and after each cohort article's first report."""
     data = Dataset(spark, data_dir)
-    windows = edits.EditWindows(data["page_revisions"])
-    return edits.anchor_table(windows.window_anchors(data.cohort()))
+    windows = edits.EditWindows(data.cohort(), data["page_revisions"])
+    return edits.anchor_table(windows.window_anchors())
 
 
 def history_between(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per revision between a cohort article's anchors, with the side that it counts on."""
     data = Dataset(spark, data_dir)
-    windows = edits.EditWindows(data["page_revisions"])
-    return windows.history_between(windows.window_anchors(data.cohort()))
+    windows = edits.EditWindows(data.cohort(), data["page_revisions"])
+    return windows.history_between(windows.window_anchors())
 
 
 def drop_expired(spark: SparkSession, data_dir: str) -> DataFrame:

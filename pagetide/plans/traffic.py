@@ -67,7 +67,7 @@ def approx_heavy_referrer_hosts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_page_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of daily referrals per article, to judge where the thresholds cut."""
+    """The distribution of daily referrals per article, to see where the thresholds cut."""
     return sketches.request_quantiles(Dataset(spark, data_dir).referral_counts())
 
 

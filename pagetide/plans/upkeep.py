@@ -10,7 +10,7 @@ from pagetide.sources.tables import days_present, scan_days
 
 
 def request_load_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How complete each day was in the hours after it ended, to choose the time of the daily run."""
+    """How complete each day was in the hours after it ended, to choose when to run the extract."""
     return upkeep.load_completeness(Dataset(spark, data_dir).referred_requests())
 
 
@@ -32,6 +32,6 @@ def report_continuity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_lookup_fetch_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batches of 50 listed pages whose title and watchers are unknown or older than their listing."""
+    """Batches of 50 listed pages whose title and watchers are unknown or outdated."""
     data = Dataset(spark, data_dir)
     return upkeep.lookup_fetch_batches(listings(data["referral_history"]), data["page_info"])

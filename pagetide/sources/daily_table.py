@@ -29,7 +29,8 @@ CREATE_TABLE = """
     PARTITIONED BY (year, month, day)"""
 
 EMPTY_DAY = """
-    INSERT OVERWRITE TABLE IDENTIFIER(:name) PARTITION (year = {0.year}, month = {0.month}, day = {0.day})
+    INSERT OVERWRITE TABLE IDENTIFIER(:name)
+    PARTITION (year = {0.year}, month = {0.month}, day = {0.day})
     SELECT NULL, NULL, NULL, NULL, NULL, NULL WHERE false"""
 
 
@@ -67,7 +68,7 @@ class DailyTable:
         rows = scan_days(rows, days).select(self.spark.table(self.name).columns)
         outdated = self._stored_days() & set(days)
         if outdated:
-            # A dynamic overwrite only replaces days that get rows, so the others are emptied by name.
+            # A dynamic overwrite replaces only days that get rows, so the rest are emptied by name.
             rows = materialize(rows)
             for day in outdated.difference(days_present(rows)):
                 self._sql(EMPTY_DAY.format(day))
@@ -84,7 +85,7 @@ class DailyTable:
 
 @contextmanager
 def _dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
-    """Protect a table that was created elsewhere, without the option, from a wholesale overwrite."""
+    """Keep a table that was created elsewhere, without the option, from being wholly replaced."""
     before = spark.conf.get(OVERWRITE_MODE)
     spark.conf.set(OVERWRITE_MODE, "dynamic")
     try:

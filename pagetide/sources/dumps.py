@@ -23,7 +23,7 @@ _FIELDS_PER_TUPLE = 7
 
 
 def read_sql_dump(spark: SparkSession, paths: Mapping[date, str]) -> DataFrame:
-    """The lines of each snapshot's plain or gzipped files, with a `line_no` that rises in file order.
+    """The lines of each snapshot's plain or gzipped files, with `line_no` rising in file order.
 
     A gzip file is read by a single task, so its lines are stored in splittable form first.
     """
@@ -79,7 +79,7 @@ def rejected_dump_lines(lines: DataFrame) -> DataFrame:
 
 
 def _is_well_formed(line: Column) -> Column:
-    """Up to 18 digits always fit 64 bits, so only lines with longer numbers need the range check."""
+    """Up to 18 digits always fit 64 bits, so only lines with longer numbers get a range check."""
     long_numbers = _find_all(F.regexp_replace(line, _TEXT, ""), "-?[0-9]{19,}")
     all_fit = F.forall(long_numbers, lambda number: number.try_cast("bigint").isNotNull())
     return line.rlike(_statement("-?[0-9]{1,18}+")) | (line.rlike(_statement("-?[0-9]+")) & all_fit)

@@ -44,7 +44,7 @@ _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
-    """Raw report lines as typed rows, with their file's day as `dt`. Headers and broken lines drop out."""
+    """Raw report lines as typed rows, with their day as `dt`. Headers and broken lines drop out."""
     _, *numbers, _ = FIELDS
     return (
         lines.where(F.col("line").rlike(_VALID_LINE))
@@ -75,7 +75,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def reports_in(lines: DataFrame) -> DataFrame:
-    """The `(dt, lang)` of every file that the lines come from, also those without an accepted one."""
+    """The `(dt, lang)` of every file that the lines come from, also of those without entries."""
     return lines.selectExpr("report_date AS dt", "lang").distinct()
 
 
@@ -126,7 +126,9 @@ def write_pages(sections: DataFrame, folder: str) -> None:
     _replacing(in_order.select(*FILE_KEY, "text")).text(folder)
 
 
-def _day_folders(spark: SparkSession, folder: str, days: Sequence[date], below: str = "") -> list[str]:
+def _day_folders(
+    spark: SparkSession, folder: str, days: Sequence[date], below: str = ""
+) -> list[str]:
     return glob(spark, f"{folder}/dt={{{','.join(map(str, days))}}}{below}")
 
 

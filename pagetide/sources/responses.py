@@ -51,7 +51,7 @@ def flatten_page_info(responses: DataFrame) -> DataFrame:
 
 
 def flatten_revisions(responses: DataFrame) -> DataFrame:
-    """One row per revision, wholly from its latest entry, however the history was cut into answers."""
+    """One row per revision, wholly from its latest entry, however the answers were paginated."""
     revisions = F.try_variant_get("page", "$.revisions", "array<variant>")
     entry = F.struct(
         _integer("revision", "revid").alias("rev_id"),
@@ -71,7 +71,7 @@ def flatten_revisions(responses: DataFrame) -> DataFrame:
 
 
 def fetch_gaps(responses: DataFrame, stored_revisions: DataFrame) -> DataFrame:
-    """The revisions that an unfinished answer announced as coming next, but that no answer holds."""
+    """The revisions that an unfinished answer announced as next, but that no answer holds."""
     token = F.try_variant_get("continuation", "$.rvcontinue", "string")
     next_rev_id = F.regexp_extract(token, r"\A[0-9]+\|([0-9]{1,18})\z", 1).try_cast("bigint")
     missing = materialize(
@@ -99,8 +99,8 @@ def fetch_gaps(responses: DataFrame, stored_revisions: DataFrame) -> DataFrame:
 def _parsed(responses: DataFrame) -> DataFrame:
     """Add `pages`, which is null for a rejected body, and `continuation`.
 
-    Spark's parser ignores whatever follows the first JSON value. So the body is wrapped in an object
-    whose last field the parser reaches only if the body is exactly one complete value.
+    Spark's parser ignores whatever follows the first JSON value. So the body is wrapped in an
+    object whose last field the parser reaches only if the body is exactly one complete value.
     """
     wrapped = F.concat(F.lit('{"answer":'), "body", F.lit(',"complete":true}'))
     parsed = F.from_json(wrapped, f"answer {ANSWER_SCHEMA}, complete BOOLEAN", STRICT_JSON)

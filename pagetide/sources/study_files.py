@@ -8,7 +8,7 @@ from pagetide.sources.schemas import TABLES
 
 
 def read_cohort_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless lines of page id and first report date. The date stays text, to be checked later."""
+    """Headerless lines of page id and first report date, which stays text until it is checked."""
     reader = spark.read.schema(TABLES["study_cohort"]).options(**TSV_OPTIONS)
     return reader.csv(path, multiLine=True).select("page_id", "first_date")
 
@@ -30,12 +30,14 @@ def read_watchers_tsv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_cohort_tsv(cohort: DataFrame, folder: str) -> None:
     """Write each language's cohort under `folder/lang=...`, in the form `read_cohort_tsv` takes."""
-    lines = cohort.select("lang", "page_id", F.date_format("first_date", "yyyy_MM_dd").alias("date"))
+    lines = cohort.select(
+        "lang", "page_id", F.date_format("first_date", "yyyy_MM_dd").alias("date")
+    )
     _by_language(lines).csv(folder)
 
 
 def write_watchers_tsv(baseline: DataFrame, folder: str) -> None:
-    """Write each language's baseline under `folder/lang=...`, in the form `read_watchers_tsv` takes."""
+    """Write each language's baseline under `folder/lang=...`, as `read_watchers_tsv` takes it."""
     lines = baseline.select("lang", F.col("page_id").alias(""), "watchers", "visitingwatchers")
     _by_language(lines).csv(folder, header=True)
 

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: one folder for their tables and checkpoints, and how they start."""
+"""What all streaming jobs share: a folder for their tables and checkpoints, and how they start."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence

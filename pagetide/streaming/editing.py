@@ -44,7 +44,7 @@ class ProtectionState(StreamJob):
 
 
 class RevertCounts(StreamJob):
-    """Edits and reverts per article and day, corrected when a late revision changes what is a revert.
+    """Edits and reverts per article and day, corrected when a late revision changes a verdict.
 
     A batch judges each touched page again only from its earliest new revision on.
     """
@@ -107,7 +107,9 @@ def _count_corrections(stretch: DataFrame) -> DataFrame:
         by_page(stretch)
         .with_neighbours(both, REVERT_RADIUS + 1, mark_reverts, within=["sign"])
         .groupBy("page_id", utc_date("ts").alias("dt"))
-        .agg(F.expr("sum(sign) AS more_edits"), F.expr("sum(nvl2(undone, sign, 0)) AS more_reverts"))
+        .agg(
+            F.expr("sum(sign) AS more_edits"), F.expr("sum(nvl2(undone, sign, 0)) AS more_reverts")
+        )
         .where("more_edits != 0 OR more_reverts != 0")
     )
 
@@ -115,16 +117,16 @@ def _count_corrections(stretch: DataFrame) -> DataFrame:
 class EditsBeforeProtection(StreamJob):
     """Each edit protection with the edits of the 24 hours before it. Either side may arrive first.
 
-    A stream-stream join would pair every protection of a busy page with each of its edits. Instead a
-    batch recounts just the protections that are new or that its edits could precede.
+    A stream-stream join would pair every protection of a busy page with each of its edits. Instead
+    a batch recounts just the protections that are new or that its edits could precede.
     """
 
     def __init__(self, spark: SparkSession, folder: str, wiki_db: str = ProtectionScope.wiki_db):
         super().__init__(spark, folder)
         self._wiki_db = wiki_db
         schema = """
-            change_id BIGINT, page_id BIGINT, protected_at TIMESTAMP, edit_level STRING, edits BIGINT,
-            last_edit_at TIMESTAMP"""
+            change_id BIGINT, page_id BIGINT, protected_at TIMESTAMP, edit_level STRING,
+            edits BIGINT, last_edit_at TIMESTAMP"""
         self._protections = self._table("protections", schema, ["change_id"])
         self._edits = self._log("edits", "rev_id BIGINT, page_id BIGINT, ts TIMESTAMP")
 
@@ -135,7 +137,10 @@ class EditsBeforeProtection(StreamJob):
         protecting = (
             protections.readable_changes(change_log.where(F.col("wiki_db") == self._wiki_db))
             .selectExpr(
-                "change_id", "page_id", "changed_at AS ts", "page_restrictions['edit'] AS edit_level"
+                "change_id",
+                "page_id",
+                "changed_at AS ts",
+                "page_restrictions['edit'] AS edit_level",
             )
             .where(is_protecting(F.col("edit_level")))
         )

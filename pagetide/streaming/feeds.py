@@ -23,14 +23,18 @@ class Replay:
     That is the order of `loaded_at` where the table has it, and else the order within its files.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, table: str, deliveries: int = DELIVERIES):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, table: str, deliveries: int = DELIVERIES
+    ):
         self._spark = spark
         self._folder = storage.work_folder(spark, "replay")
         self._waiting = [f"delivery-{number}" for number in range(deliveries)]
         rows = read_table(spark, data_dir, table)
         parts = [rows.where(part) for part in _arrival_ranges(rows, deliveries)]
         storage.save_all(self._folder, dict(zip(self._waiting, parts, strict=True)))
-        self.stream = landing_stream(spark, storage.make_folder(spark, f"{self._folder}/landed"), table)
+        self.stream = landing_stream(
+            spark, storage.make_folder(spark, f"{self._folder}/landed"), table
+        )
 
     def deliver(self) -> bool:
         """Let the next delivery land. False if there is none left."""
@@ -61,7 +65,8 @@ def _arrival_ranges(rows: DataFrame, count: int) -> list[Column]:
     """Filters that cut the span of arrivals into equal, consecutive parts."""
     by_load = "loaded_at" in rows.columns
     arrival = F.col("loaded_at" if by_load else "_metadata.row_index")
-    first, last = rows.select(F.min(arrival).cast("long"), F.max(arrival).cast("long")).fillna(0).first()
+    span = rows.select(F.min(arrival).cast("long"), F.max(arrival).cast("long"))
+    first, last = span.fillna(0).first()
     cuts = [F.lit(first + (last - first) * part // count) for part in range(1, count)]
     reached = [arrival >= cut.cast("timestamp" if by_load else "long") for cut in cuts]
     starts, ends = [F.lit(True), *reached], [*reached, F.lit(False)]

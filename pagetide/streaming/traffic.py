@@ -56,18 +56,22 @@ class DailyReferrals(StreamJob):
 class ThresholdAlerts(StreamJob):
     """One alert per day, platform and article, at the load that takes its views past the threshold.
 
-    Requests must arrive in `loaded_at` order. Running totals are kept by day, and a batch reads only
-    the days it touches.
+    Requests must arrive in `loaded_at` order. Running totals are kept by day, and a batch reads
+    only the days it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: Rules, threshold: int = PRIVACY_FLOOR):
+    def __init__(
+        self, spark: SparkSession, folder: str, rules: Rules, threshold: int = PRIVACY_FLOOR
+    ):
         check_privacy_threshold(threshold)
         super().__init__(spark, folder)
         self._rules = rules
         self._threshold = threshold
         alert_schema = f"{_GROUP_SCHEMA}, alerted_at TIMESTAMP, after_day BOOLEAN"
         self._alerts = self._log("alerts", alert_schema)
-        self._totals = self._table("totals", f"{_GROUP_SCHEMA}, sviews BIGINT", REFERRAL_KEY, ["dt"])
+        self._totals = self._table(
+            "totals", f"{_GROUP_SCHEMA}, sviews BIGINT", REFERRAL_KEY, ["dt"]
+        )
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -127,11 +131,11 @@ class PlatformWindows(StreamJob):
         referred = referrals.referred_requests(requests, self._rules)
         # One request dated in the future would drag the watermark past everyone else's. Such a
         # request is windowed by its load time instead, and moved ahead by whole slides afterwards.
-        slides = "floor(unix_seconds(ts) / {0}) - floor(unix_seconds(clock) / {0})".format(SLIDE_SECONDS)
+        slides = _time_slot("ts", SLIDE_SECONDS) - _time_slot("clock", SLIDE_SECONDS)
         windows = (
             referred.where(is_timely())
             .withColumn("clock", F.least("ts", "loaded_at"))
-            .withColumn("seconds_ahead", F.expr(slides) * SLIDE_SECONDS)
+            .withColumn("seconds_ahead", slides * SLIDE_SECONDS)
             .select("clock", "seconds_ahead", "source", "lang", "access_method")
             .withWatermark("clock", f"{MAX_DELAY_SECONDS} seconds")
             .groupBy(
@@ -143,16 +147,21 @@ class PlatformWindows(StreamJob):
             .agg(F.expr("count(*) AS requests"), F.expr(f"count_if({IS_MOBILE}) AS sviews_mobile"))
             .withColumn("window_start", add_seconds("window.start", F.col("seconds_ahead")))
         )
-        untimely = referred.where(~is_timely()).select(*REFERRAL_KEY, "access_method", "ts", "loaded_at")
-        return {"windows": upsert_updates(windows, self._windows), "rejected": self._set_aside(untimely)}
+        untimely = referred.where(~is_timely()).select(
+            *REFERRAL_KEY, "access_method", "ts", "loaded_at"
+        )
+        return {
+            "windows": upsert_updates(windows, self._windows),
+            "rejected": self._set_aside(untimely),
+        }
 
 
 class ReferralBursts(StreamJob):
     """Bursts of requests from a platform to an article, ended only by a pause of over 30 minutes.
 
-    Spark's session windows appear only once the watermark has closed them, a day later here. So each
-    batch is merged into the stored bursts instead, which shows them while they last and lets a late
-    request extend one or join two.
+    Spark's session windows appear only once the watermark has closed them, a day later here. So
+    each batch is merged into the stored bursts instead, which shows them while they last and lets a
+    late request extend one or join two.
     """
 
     def __init__(
@@ -174,7 +183,7 @@ class ReferralBursts(StreamJob):
 
     def _update(self, requests: DataFrame, batch_id: int, materialize: Materialize) -> None:
         # No pause inside a slot as long as the gap can end a burst, so slots are merged whole.
-        slot = F.floor(F.unix_seconds("ts") / BURST_GAP_SECONDS).alias("slot")
+        slot = _time_slot("ts", BURST_GAP_SECONDS).alias("slot")
         slots = materialize(
             requests.groupBy(*SERIES, slot)
             .agg(
@@ -211,3 +220,7 @@ def _merge_bursts(slots: DataFrame, stored: DataFrame) -> DataFrame:
         .withColumn("started_at", F.expr("explode(array_union(array(start), absorbed))"))
         .withColumn(DELETED, F.expr("started_at != start"))
     )
+
+
+def _time_slot(instant: str, seconds: int) -> Column:
+    return F.floor(F.unix_seconds(instant) / seconds)

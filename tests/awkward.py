@@ -5,17 +5,20 @@ lists of boundary cases, so that ties, repeats and exact thresholds occur all th
 """
 
 import json
+from collections.abc import Iterator
 from datetime import date, datetime, timedelta
 from random import Random
 
+from pagetide.sources.dumps import INSERT_PREFIX
+from pagetide.sources.report_files import HEADER_LINE
 from tests.support import utc
 
 PAGES = [7, 7, 7, 7, -3, 0, 1, 2, 3, 4, 5, 6, 8, 9, 10, 11, 2**40, 2**63 - 1]
 LANGS = ["en", "en", "en", "de", "", "007", "zh/é=x"]
 SOURCES = ["Alpha", "Beta", "alpha", "Émile", "Ａ", "😀"]
 TITLES = [
-    "Plain", '"Quoted"', 'In"ner', '"', '""', "back\\slash\\", '\\"', "NaN", "Null", "0047", " pad ",
-    "a,b", "é かな 😀", "#hash", "100%s %1$s", "--", "pipe|]]",
+    *("Plain", "NaN", "Null", "0047", "--", " pad ", "a,b", "#hash", "pipe|]]", "100%s %1$s"),
+    *('"Quoted"', 'In"ner', '"', '""', "back\\slash\\", '\\"', "é かな 😀"),
 ]
 TYPES = ["edit", "edit", "move", "upload", "edit-x", "Edit", ""]
 LEVELS = ["sysop", "autoconfirmed", "", None, "a=b;c"]
@@ -34,27 +37,37 @@ RULES = [
     (5, "contains", "dotted", "Beta"),
 ]
 REFERERS = [
-    None, "", "-", "::", "https://", "alpha.test/share", "//alpha.test/", "://alpha.test/",
-    "https://alpha.test", "https://notalpha.test/", "https://video.alpha.test/", "https://ab.test#x",
-    "https://q.test", "https://q.test/", "https://faq.test/", "https://ALPHA.TEST/?alpha",
-    "https://guest@alpha.test/", "https://a:b@c@m.alpha.test:80/x@y", "https://alpha.test:/",
-    "https://alpha.test:x/", "https://alpha.test@other.test/", "https://m_x.alpha.test/",
-    "https://alpha.test./", " https://alpha.test/", "https://alpha.test/a b", "https://alpha.test/\n",
-    "https://alpha.test/ ", "https://é.alpha.test/", "app+x-1://alpha.test?é",
-    "https://other.test/?u=https://alpha.test/", "https://unscreened.test/", "https://other.test/",
-    "https://unscreened.test/%_'\\", "https://x.dotted.test/", "https://[::1]/alpha",
-    "https://alpha.test/" + "x" * 9000, *(f"https://alpha.test/p/{post}" for post in range(4)),
+    *(None, "", "-", "::", "https://", "alpha.test/share", "//alpha.test/", "://alpha.test/"),
+    *("https://alpha.test", "https://notalpha.test/", "https://video.alpha.test/"),
+    *("https://q.test", "https://q.test/", "https://faq.test/", "https://ab.test#x"),
+    *("https://guest@alpha.test/", "https://a:b@c@m.alpha.test:80/x@y", "https://alpha.test:/"),
+    *("https://alpha.test:x/", "https://alpha.test@other.test/", "https://[::1]/alpha"),
+    *("https://m_x.alpha.test/", "https://alpha.test./", "https://ALPHA.TEST/?alpha"),
+    *(" https://alpha.test/", "https://alpha.test/a b", "https://alpha.test/\n"),
+    *("https://alpha.test/\N{NO-BREAK SPACE}", "https://é.alpha.test/", "app+x-1://alpha.test?é"),
+    *("https://other.test/?u=https://alpha.test/", "https://other.test/", "https://x.dotted.test/"),
+    *("https://unscreened.test/", "https://unscreened.test/%_'\\"),
+    "https://alpha.test/" + "x" * 9000,
+    *(f"https://alpha.test/p/{post}" for post in range(4)),
 ]
 BAD_TIMES = [
-    None, "", "-", "2020-04-31T10:00:00Z", "2020-04-01T24:00:00Z", "2020-04-01T10:00:60Z",
-    "2020-04-01 10:00:00", "2020-4-1T10:00:00Z", "2020-04-01T10:00:00Z\n", "2020-04-01T10:00:00.5Z",
+    *(None, "", "-", "2020-04-31T10:00:00Z", "2020-04-01T24:00:00Z", "2020-04-01T10:00:60Z"),
+    *("2020-04-01 10:00:00", "2020-4-1T10:00:00Z"),
+    *("2020-04-01T10:00:00Z\n", "2020-04-01T10:00:00.5Z"),
+]
+BAD_DATES = [
+    *(None, "", "2020_02_30", "2020-03-12", "2020_3_5"),
+    *(" 2020_03_05", "2020_03_05\n", '"x\ty'),
 ]
-BAD_DATES = [None, "", "2020_02_30", "2020-03-12", "2020_3_5", " 2020_03_05", "2020_03_05\n", '"x\ty']
 BROKEN_BODIES = [
-    None, "", "<html>busy</html>", '{"error":{"code":"busy"}}', '{"query":{"pages":{"7":{}}}}',
-    '{"query":{"pages":[{"pageid":7}]', '{"query":{"pages":[{"pageid":7}]}} trailing', "null",
-    "{'query':{'pages':[{'pageid':7}]}}", '[{"query":{"pages":[{"pageid":7}]}}]',
+    *(None, "", "null", "<html>busy</html>"),
+    '{"error":{"code":"busy"}}',
+    '{"query":{"pages":{"7":{}}}}',
+    '{"query":{"pages":[{"pageid":7}]',
     '{"query":{"pages":[{"pageid":7}]}}}',
+    '{"query":{"pages":[{"pageid":7}]}} trailing',
+    '[{"query":{"pages":[{"pageid":7}]}}]',
+    "{'query':{'pages':[{'pageid':7}]}}",
 ]
 
 
@@ -64,15 +77,17 @@ def tables(seed: int) -> dict[str, list[tuple]]:
     pages = sorted(set(PAGES))
     days = ["2020_03_01", "2020_03_15", "2020_03_31", "2020_02_29", "2020_04_20"]
     counts = [None, 0, 29, 30, 31, 500]
+    titles = [*TITLES, None, "", "tab\there", "two\nlines", "cr\r\nlf\r"]
     return {
         "request_log": _requests(random),
         "platform_rules": RULES,
         "hourly_views": _hourly_views(random),
         "referral_history": _history(random),
         "page_info": [
-            (page, lang, random.choice([*TITLES, None, "", "tab\there", "two\nlines", "cr\r\nlf\r"]),
-             random.choice(counts), random.choice(counts), _fetch_time(random))
-            for page in pages for lang in sorted(set(LANGS)) if random.random() < 0.85
+            (page, lang, random.choice(titles), *random.choices(counts, k=2), _fetch_time(random))
+            for page in pages
+            for lang in sorted(set(LANGS))
+            if random.random() < 0.85
         ],
         "report_lines": _report_lines(random),
         "study_cohort": [(page, random.choice(days)) for page in [*pages[2:], 99]]
@@ -97,69 +112,85 @@ def _fetch_time(random: Random) -> datetime:
     return utc("2020-06-01") + timedelta(days=random.randrange(3))
 
 
-def _requests(random: Random) -> list[tuple]:
-    def request(day: datetime, page: int | None, lang: str | None, referer: str | None) -> list:
-        ts = day + timedelta(minutes=30 * random.randrange(48), seconds=random.choice([0, 0, 0, 1]))
-        loaded = ts.replace(minute=0, second=0) + timedelta(hours=random.choice([1] * 20 + [24, 25, 70]))
-        ts = random.choice([ts] * 60 + [None, ts + timedelta(days=400, microseconds=5)])
-        method = random.choice(["desktop", "mobile web"])
-        return [page, ts, referer, "external", (lang, "encyclopedia"), 0, method, "user", True,
-                loaded, day.year, day.month, day.day]
+def _request(random: Random, day: datetime, page: int | None, lang: str, referer: str) -> list:
+    ts = day + timedelta(minutes=30 * random.randrange(48), seconds=random.choice([0, 0, 0, 1]))
+    delay = timedelta(hours=random.choice([1] * 20 + [24, 25, 70]))
+    loaded_at = ts.replace(minute=0, second=0) + delay
+    ts = random.choice([ts] * 60 + [None, ts + timedelta(days=400, microseconds=5)])
+    method = random.choice(["desktop", "mobile web"])
+    view = ["external", (lang, "encyclopedia"), 0, method, "user", True]
+    return [page, ts, referer, *view, loaded_at, day.year, day.month, day.day]
+
 
+def _requests(random: Random) -> list[tuple]:
     days = [utc(day) for day in ("2020-04-29", "2020-04-30", "2020-05-01", "2020-05-03")]
-    rows = []
+    daily_requests = {7: 1001, 1: 500, 2: 501, 3: 100, 4: 101, None: 620, 2**40: 21}
+    odd_values_by_column = {
+        3: [None, "internal"],
+        4: [None, ("en", "dictionary"), ("en", None), (None, "encyclopedia")],
+        5: [None, 1],
+        6: [None, "mobile app", "Desktop"],
+        7: [None, "spider"],
+        8: [None, False],
+    }
+    rows = [_request(random, utc("2020-05-04"), 7, "en", "-")]
     for day in days:
-        for page, size in zip([7, 1, 2, 3, 4, None, 2**40], [1001, 500, 501, 100, 101, 620, 21], strict=True):
-            rows += [request(day, page, "en", "https://m.b.test/") for _ in range(size)]
-        rows += [request(day, 7, random.choice(LANGS[3:5]), "https://alpha.test/") for _ in range(1030)]
-    spoilers = {3: [None, "internal"], 4: [None, ("en", "dictionary"), ("en", None)], 5: [None, 1],
-                6: [None, "mobile app", "Desktop"], 7: [None, "spider"], 8: [None, False]}
+        for page, count in daily_requests.items():
+            rows += [_request(random, day, page, "en", "https://m.b.test/") for _ in range(count)]
+        for lang in random.choices(["de", ""], k=1030):
+            rows.append(_request(random, day, 7, lang, "https://alpha.test/"))
     for _ in range(2500):
-        page, lang = random.choice([None, 5, 6, 7, 8, -3]), random.choice([*LANGS, None])
-        row = request(random.choice(days), page, lang, random.choice(REFERERS))
-        for column, values in spoilers.items():
+        choices = (days, [None, 5, 6, 7, 8, -3], LANGS, REFERERS)
+        row = _request(random, *map(random.choice, choices))
+        for column, values in odd_values_by_column.items():
             if random.random() < 0.08:
                 row[column] = random.choice(values)
         rows.append(row)
-    rows.append(request(utc("2020-05-04"), 7, "en", None))
     random.shuffle(rows)
     return [tuple(row) for row in rows]
 
 
 def _hourly_views(random: Random) -> list[tuple]:
-    projects = [f"{lang}.encyclopedia" for lang in LANGS] + ["en.dictionary", "encyclopedia"]
+    columns = (
+        [*PAGES, None],
+        [*(f"{lang}.encyclopedia" for lang in LANGS), "en.dictionary", "encyclopedia"],
+        [0, 0, 0, 1, None],
+        ["user", "user", "user", "spider", None],
+        [0, 1, 700, 2**33],
+    )
     days = [(4, 29), (4, 30), (5, 1), (5, 2), (5, 3)]
     return [
-        (random.choice([*PAGES, None]), random.choice(projects), random.choice([0, 0, 0, 1, None]),
-         random.choice(["user", "user", "user", "spider", None]), random.choice([0, 1, 700, 2**33]),
-         2020, *random.choice(days), random.randrange(2))
+        (*map(random.choice, columns), 2020, *random.choice(days), random.randrange(2))
         for _ in range(500)
     ]
 
 
+def _series(random: Random, ceiling: int) -> Iterator[tuple]:
+    sizes = (0, 50, 101, 400, 401, 500, 501, 501, 600, 1000, 5010, 2**33)
+    density = random.choice([0.1, 0.5, 1.0])
+    for offset in range(22):
+        if offset != 9 and random.random() < density:
+            day = date(2020, 4, 12) + timedelta(days=offset)
+            views = random.choice([size for size in sizes if size <= ceiling])
+            total = random.choice([None, 0, 9000])
+            yield views // 3, views - views // 3, total, day.year, day.month, day.day
+
+
 def _history(random: Random) -> list[tuple]:
     rows = []
     for page in [*sorted(set(PAGES)), None]:
         ceiling = random.choice([400, 500, 500, 600, 2**40, 2**40])
-        sizes = [size for size in (0, 50, 101, 400, 401, 500, 501, 501, 600, 1000, 5010, 2**33) if size <= ceiling]
         for lang in sorted(set(LANGS)):
             for source in random.sample(SOURCES, 3 if lang == "en" else 1):
-                density = random.choice([0.1, 0.5, 1.0])
-                for offset in range(22):
-                    day, views = date(2020, 4, 12) + timedelta(days=offset), random.choice(sizes)
-                    if offset != 9 and random.random() < density:
-                        total = random.choice([None, 0, 9000])
-                        rows.append((source, lang, page, views // 3, views - views // 3, total,
-                                     day.year, day.month, day.day))
+                rows += [(source, lang, page, *day) for day in _series(random, ceiling)]
     return rows
 
 
 def _report_lines(random: Random) -> list[tuple]:
-    header = "source\tpage_id\tsviews\tsviewsyesterday\ttotal_views\twatchers\tvisitingwatchers\tpage_title"
     numbers = ["0", "0.0", "007", "7", "30", "500", "501", "501.0", "900", "9" * 18]
     odd_numbers = ["", "", "", "-1", "1.5", "1.00", ".0", " 7", "٣", "n/a", "9" * 19, "7\n"]
-    files = [(date(2020, month, day), lang) for month, day in [(1, 1), (3, 1), (4, 20)] for lang in LANGS]
-    lines = [(date(2020, 3, 2), "en", header), (date(2020, 3, 3), "de", "")]
+    days = [date(2020, 1, 1), date(2020, 2, 29), date(2020, 3, 1), date(2020, 4, 20)]
+    lines = [(date(2020, 4, 19), "en", HEADER_LINE), (date(2020, 3, 3), "de", "")]
     for _ in range(700):
         fields = [
             random.choice([*SOURCES, ""]),
@@ -167,7 +198,8 @@ def _report_lines(random: Random) -> list[tuple]:
             random.choice([*TITLES, "", '"a ""b"" c"', '""""', "line end\r"]),
         ]
         line = "\t".join(fields)
-        lines.append((*random.choice(files), random.choice([line] * 15 + [header, "", line + "\t", line[:9]])))
+        written = random.choice([line] * 15 + [HEADER_LINE, "", line + "\t", line[:9]])
+        lines.append((random.choice(days), random.choice(LANGS), written))
     lines += random.sample(lines, 40)
     return [(3 * place - 50, *line) for place, line in enumerate(lines)]
 
@@ -177,7 +209,9 @@ def _revisions(random: Random) -> list[tuple]:
     rows = []
     for place, ts in enumerate(times):
         page = random.choice([7] * 10 + PAGES[:-3] + [2**63 - 1, 777])
-        ts -= random.choice([timedelta(0)] * 12 + [timedelta(days=30), timedelta(microseconds=300_000)])
+        ts -= random.choice(
+            [timedelta(0)] * 12 + [timedelta(days=30), timedelta(microseconds=300_000)]
+        )
         sha1 = random.choice([None, "", *"aAbcdefghijkl"[: 13 if page == 7 else 3]])
         rows.append((place * 2**33 - 5, page, ts, sha1))
     rows += random.sample(rows, 60) + [rows[400]] * 80
@@ -185,67 +219,91 @@ def _revisions(random: Random) -> list[tuple]:
     return rows
 
 
-def _responses(random: Random, rev_ids: list[int]) -> list[tuple]:
-    def some(**choices: list) -> dict:
-        return {key: random.choice(values) for key, values in choices.items() if random.random() < 0.9}
+def _some(random: Random, choices: dict[str, list]) -> dict:
+    """A JSON object with most of the keys."""
+    return {key: random.choice(values) for key, values in choices.items() if random.random() < 0.9}
 
+
+def _answered_page(random: Random, rev_ids: list[int]) -> object:
     not_integers = [None, "7", 7.5, 7.0, True, [7]]
-    ids = [*rev_ids[:40], *range(1, 40)]
-    times = ["2020-06-04T07:47:43Z", "2020-02-29T23:59:59Z"] * 12 + BAD_TIMES
-    rows = []
+    revision = {
+        "revid": rev_ids + not_integers,
+        "timestamp": ["2020-06-04T07:47:43Z", "2020-02-29T23:59:59Z"] * 12 + BAD_TIMES,
+        "sha1": ["a", "b", None],
+    }
+    entries = [_some(random, revision) for _ in range(random.randrange(5))]
+    counts = [0, 30, 31, 45, 2**40] * 2 + not_integers
+    page = {
+        "pageid": PAGES * 2 + not_integers,
+        "title": [*TITLES, None, "", "a\tb\n"],
+        "watchers": counts,
+        "visitingwatchers": counts,
+        "revisions": [entries] * 6 + [[*entries, 5, None], None, {"revid": 1}],
+        "extra": [{"pageid": 1}],
+    }
+    return random.choice([_some(random, page)] * 12 + [None, 7, "page", []])
+
+
+def _responses(random: Random, stored_ids: list[int]) -> list[tuple]:
+    rev_ids = [*stored_ids[:40], *range(1, 40)]
+    unknown_page = json.dumps({"query": {"pages": [{"pageid": 555, "watchers": 31}]}})
+    rows = [(1000, "en", "info", _fetch_time(random), unknown_page)]
     for response_id in random.sample(range(-50, 500), 160):
-        prop = random.choice(["info", "revisions"])
-        pages: list = []
-        for _ in range(random.randrange(4)):
-            counts = [0, 30, 31, 45, 2**40] * 2 + not_integers
-            page = some(pageid=PAGES * 2 + not_integers, title=[*TITLES, None, "", "a\tb\n"],
-                        watchers=counts, visitingwatchers=counts, extra=[{"pageid": 1}])
-            if prop == "revisions":
-                entries = [some(revid=ids + not_integers, timestamp=times, sha1=["a", "b", None])
-                           for _ in range(random.randrange(5))]
-                page |= some(revisions=[entries] * 6 + [[*entries, 5, None], None, {"revid": 1}])
-            pages.append(random.choice([page] * 12 + [None, 7, "page", []]))
-        tokens = [f"20200606134624|{random.choice(ids + rev_ids[40:60])}"] * 6 + ["|5", "1|2|3", 5, "1|" + "9" * 19]
-        answer = {"query": {"pages": pages}} | some(**{"continue": [some(rvcontinue=tokens)] * 5 + [5]})
-        body = json.dumps(answer, ensure_ascii=random.random() < 0.5, indent=random.choice([None, 1]))
+        token = f"20200606134624|{random.choice(rev_ids + stored_ids[40:60])}"
+        more = _some(random, {"rvcontinue": [token] * 6 + ["|5", "1|2|3", 5, "1|" + "9" * 19]})
+        pages = [_answered_page(random, rev_ids) for _ in range(random.randrange(4))]
+        answer = {"query": {"pages": pages}} | _some(random, {"continue": [more] * 5 + [5]})
+        body = json.dumps(answer, ensure_ascii=response_id % 2, indent=random.choice([None, 1]))
         body = random.choice(BROKEN_BODIES) if random.random() < 0.2 else body
-        rows.append((response_id, random.choice(LANGS[:5]), prop, _fetch_time(random), body))
+        lang, prop = random.choice(LANGS[:5]), random.choice(["info", "revisions"])
+        rows.append((response_id, lang, prop, _fetch_time(random), body))
     return rows
 
 
+def _dump_tuple(random: Random) -> str:
+    levels = [
+        *("sysop", "sysop", "autoconfirmed", "", "NULL", "9" * 25),
+        *(r"it\'s", "\\\\", "),(", r"a\nb", "x\ny"),
+    ]
+    expiries = [
+        *("infinity", "0", "", "NULL", "20200230000000", "2020031500000", "00000000000000"),
+        *("20200314235959", "20200315000000", "20200420000000"),
+        *("20200430235959", "20200501000000", "99991231235959"),
+    ]
+    quoted = ["NULL", *(f"'{expiry}'" for expiry in expiries)]
+    fields = ([*PAGES, 4242], TYPES, levels, ["NULL", "-12"], quoted, range(99))
+    return "({},'{}','{}',0,{},{},{})".format(*map(random.choice, fields))
+
+
 def _dump_lines(random: Random) -> list[tuple]:
-    prefix = "INSERT INTO `page_restrictions` VALUES "
-    levels = ["sysop", "sysop", "autoconfirmed", "", "NULL", r"it\'s", "\\\\", "),(", r"a\nb", "x\ny", "9" * 25]
-    expiries = ["NULL", "'infinity'", "'0'", "''", "'NULL'", "'20200230000000'", "'20200314235959'",
-                "'20200315000000'", "'20200420000000'", "'20200430235959'", "'20200501000000'",
-                "'99991231235959'", "'2020031500000'", "'00000000000000'"]
-    lines = []
-    for _ in range(70):
-        tuples = ",".join(
-            f"({random.choice([*PAGES, 4242])},'{random.choice(TYPES)}','{random.choice(levels)}',0,"
-            f"{random.choice(['NULL', '-12'])},{random.choice(expiries)},{random.randrange(99)})"
-            for _ in range(random.randrange(1, 6))
-        )
-        line = f"{prefix}{tuples};"
-        broken = ["", "-- comment", line[:-1], line[:-9], line + " ", " " + line, prefix + ";",
-                  line.replace(",0,", ", 0,"), line.replace("ns`", "ns_old`"), line.replace(",0,", ",NULL,"),
-                  line.replace(",0,", f",{2**63},", 1), line.replace(",0,", ",0,0,"), line[:-1] + ",;"]
-        day = random.choice([date(2020, 3, 1), date(2020, 3, 1), date(2020, 5, 1), date(2020, 4, 1)])
-        lines.append((day, line if random.random() < 0.7 else random.choice(broken)))
-    return [(2 * place + 1, *line) for place, line in enumerate(lines)]
+    days = [date(2020, 3, 1), date(2020, 3, 1), date(2020, 4, 1), date(2020, 5, 1)]
+    rows = []
+    for line_no in range(1, 140, 2):
+        tuples = ",".join(_dump_tuple(random) for _ in range(random.randrange(1, 6)))
+        line = f"{INSERT_PREFIX}{tuples};"
+        broken = [
+            *("", "-- comment", f"{INSERT_PREFIX};", line.replace("ns`", "ns_old`")),
+            *(line[:-1], line[:-9], line[:-1] + ",;", line + " ", " " + line),
+            *(line.replace(",0,", f",{odd},", 1) for odd in (" 0", "NULL", 2**63, "0,0")),
+        ]
+        written = line if random.random() < 0.7 else random.choice(broken)
+        rows.append((line_no, random.choice(days), written))
+    return rows
 
 
 def _changes(random: Random) -> list[tuple]:
+    months = [(2020, 3), (2020, 4), (2020, 12)] * 3 + [(2020, 2), (2019, 12), (2021, 5)]
     rows = []
     for change_id in random.sample(range(-100, 5000), 400):
         moment = _moment(random, "2020-02-20", 80).strftime("%Y-%m-%dT%H:%M:%SZ")
-        meta = random.choice([(moment,)] * 12 + [None, (random.choice(BAD_TIMES),)])
         levels = {random.choice(TYPES): random.choice(LEVELS) for _ in range(random.randrange(3))}
-        rows.append((
-            change_id, random.choice([7] * 25 + PAGES + [None]), meta,
-            random.choice([list(levels.items())] * 15 + [None]), random.choice(["enwiki"] * 5 + ["dewiki"]),
-            *random.choice([(2020, 3), (2020, 4), (2020, 12)] * 3 + [(2020, 2), (2019, 12), (2021, 5)]),
-        ))
+        columns = (
+            [7] * 25 + PAGES + [None],
+            [(moment,)] * 12 + [None, (random.choice(BAD_TIMES),)],
+            [list(levels.items())] * 15 + [None],
+            ["enwiki"] * 5 + ["dewiki"],
+        )
+        rows.append((change_id, *map(random.choice, columns), *random.choice(months)))
     rows += random.sample(rows, 30) + [rows[0]] * 40
     random.shuffle(rows)
     return rows

@@ -28,7 +28,9 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
     assert _columns(actual) == _columns(expected)
     got, wanted = Counter(_rows(actual)), Counter(_rows(expected))
-    extra, missing = (sorted(rows.elements(), key=_sort_key) for rows in (got - wanted, wanted - got))
+    extra, missing = (
+        sorted(rows.elements(), key=_sort_key) for rows in (got - wanted, wanted - got)
+    )
     assert len(extra) == len(missing), f"unexpected: {extra[:3]}, missing: {missing[:3]}"
     for row, other in zip(extra, missing, strict=True):
         assert all(map(_close, row, other)), f"got {row}, expected {other}"

@@ -42,7 +42,7 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def files_in(folder: Path) -> dict[str, str]:
-    """The text in each folder below `folder`, with that folder's part files joined in name order."""
+    """The text in each folder below `folder`, its part files joined in name order."""
     texts: dict[str, str] = {}
     for path in sorted(folder.rglob("part-*")):
         name = str(path.parent.relative_to(folder))

@@ -35,7 +35,9 @@ def inputs(spark, request_rows: list, hourly_rows: list = ()) -> daily.TrafficIn
 
 
 def lookup(spark, *titles: str | None):
-    rows = [(page, "en", title, 45, None, utc("2020-03-01")) for page, title in enumerate(titles, 1)]
+    rows = [
+        (page, "en", title, 45, None, utc("2020-03-01")) for page, title in enumerate(titles, 1)
+    ]
     return frame(spark, "page_info", rows)
 
 
@@ -80,7 +82,8 @@ class TestArguments:
 class TestExtract:
     def test_threshold_is_strict_and_counts_every_access_method(self, spark, table):
         log = requests(FEB_29, 100, page=1) + requests(FEB_29, 101, page=2, site="t.co")
-        log += requests(FEB_29, 40, 2) + requests(FEB_29, 30, 2, "mobile web") + requests(FEB_29, 31, 2, None)
+        for count, method in [(40, "desktop"), (30, "mobile web"), (31, None)]:
+            log += requests(FEB_29, count, page=2, method=method)
         hourly = [(2, "en.encyclopedia", 0, "user", views, 2020, 2, 29, 5) for views in (700, 800)]
         daily.extract_days(inputs(spark, log, hourly), table, FEB_29, "en")
         assert rows_of(table.read()) == [
@@ -172,7 +175,8 @@ class TestRender:
             "Last updated on ~~~~~",
             "",
             '{| class="wikitable sortable"',
-            *("!Rank", "!Platform", "!Article", "!Platform traffic 03-01", "!Platform traffic 02-29"),
+            *("!Rank", "!Platform", "!Article"),
+            *("!Platform traffic 03-01", "!Platform traffic 02-29"),
             *("!All traffic 03-01", "!Watchers", "!Visiting watchers"),
             *("|-", "|1", "|Reddit", "|[[w:A|B|A|B]]", "|600", "|< 500", "|", "|45", "|< 30"),
             "|}",
@@ -182,7 +186,9 @@ class TestRender:
 
     @pytest.mark.parametrize("count", [0, 3, 7])
     def test_sections_add_up_to_the_same_page(self, spark, count):
-        history = frame(spark, "referral_history", [stored(MAR_1, 600, page) for page in range(count)])
+        history = frame(
+            spark, "referral_history", [stored(MAR_1, 600, page) for page in range(count)]
+        )
         entries = report.report_entries(report.daily_report(history, lookup(spark)))
         reports = frame(spark, "dt DATE, lang STRING", [(MAR_1, "en")])
         whole, cut = (report.render_sections(entries, reports, rows) for rows in (100, 3))
@@ -215,14 +221,18 @@ class TestResume:
         run(700)
         assert data_files(tmp_path) == finished
 
-    def test_backfill_skips_finished_days_and_redoes_an_unrecorded_one(self, spark, table, tmp_path):
-        log, ledger = inputs(spark, requests(FEB_28, 101) + requests(MAR_1, 103)), f"{tmp_path}/ledger"
+    def test_backfill_skips_finished_days_and_redoes_an_unrecorded_one(
+        self, spark, table, tmp_path
+    ):
+        log = inputs(spark, requests(FEB_28, 101) + requests(MAR_1, 103))
+        ledger = f"{tmp_path}/ledger"
         assert daily.backfill(log, table, ledger, FEB_28, MAR_1, stop_after=1) == [FEB_28]
         half_written = frame(spark, "referral_history", [stored(FEB_29, 999), stored(MAR_1, 999)])
         table.overwrite_days(half_written, [FEB_29, MAR_1])
 
         reopened = DailyTable(spark, f"{table.name}_again", table.location)
-        assert daily.backfill(log, reopened, ledger, FEB_28, MAR_1, days_per_step=1) == [FEB_29, MAR_1]
+        resumed = daily.backfill(log, reopened, ledger, FEB_28, MAR_1, days_per_step=1)
+        assert resumed == [FEB_29, MAR_1]
         assert rows_of(reopened.read()) == [stored(FEB_28, 101), stored(MAR_1, 103)]
         finished = data_files(tmp_path)
         assert daily.backfill(log, reopened, ledger, FEB_28, MAR_1) == []

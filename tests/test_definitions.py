@@ -1,4 +1,4 @@
-"""Every query that SQL can state is compared with that SQL, on ordinary, awkward and empty tables."""
+"""Every query is run, and compared with its SQL if it has any, on three sets of tables."""
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor

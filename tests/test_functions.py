@@ -13,7 +13,9 @@ from pagetide.functions.platforms import PUBLIC_PLATFORMS
 from tests.support import frame, rows_of, session_settings, utc
 
 
-def check(spark: SparkSession, function: Callable[[Column], Column], cases: dict, kind: str = "STRING"):
+def check(
+    spark: SparkSession, function: Callable[[Column], Column], cases: dict, kind: str = "STRING"
+):
     inputs = frame(spark, f"place INT, value {kind}", list(enumerate(cases)))
     results = rows_of(inputs.select("place", function(F.col("value")).alias("result")))
     assert dict(zip(cases, (result for _, result in results), strict=True)) == cases
@@ -46,7 +48,9 @@ def test_suffixes_are_case_sensitive_and_need_no_dot(spark):
         "": None,
     }
     check(spark, lambda host: platforms.classify_platform(host, PUBLIC_PLATFORMS), cases)
-    lookalikes = {"notfacebook.com": True, "facebook.com": False, "t.co": False, "other.test": False}
+    lookalikes = {
+        "notfacebook.com": True, "facebook.com": False, "t.co": False, "other.test": False
+    }
     check(spark, lambda host: platforms.is_lookalike(host, PUBLIC_PLATFORMS), lookalikes)
 
 
@@ -73,7 +77,9 @@ def test_shifted_dates_are_cut_back_to_midnight(spark, day, span, expected):
 def test_date_formats_agree_in_any_session_zone(spark, zone):
     day = date(2020, 3, 8)
     cases = dict.fromkeys(["2020_03_08", "2020-03-08T23:59:59Z", "20200308023000"], day)
-    cases |= dict.fromkeys(["2020_02_30", "2020-03-08", "20200230000000", "infinity", "0", "", None])
+    cases |= dict.fromkeys(
+        ["2020_02_30", "2020-03-08", "20200230000000", "infinity", "0", "", None]
+    )
     with session_settings(spark, {"spark.sql.session.timeZone": zone}):
         check(spark, dates.normalize_dates, cases)
 

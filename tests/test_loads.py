@@ -31,14 +31,16 @@ def test_accepted_rejected_and_header_lines_add_up(spark, data, tmp_path):
     accepted = loads.load_report_lines(lines, str(tmp_path))
     rejected = spark.read.parquet(str(tmp_path / "rejected"))
     parts = [accepted, rejected, lines.where(lines.line == HEADER_LINE)]
-    assert sorted(row for part in parts for row in rows_of(part, "line_no")) == rows_of(lines, "line_no")
+    numbers = [row for part in parts for row in rows_of(part, "line_no")]
+    assert sorted(numbers) == rows_of(lines, "line_no")
     reasons = {reason for (reason,) in rows_of(rejected, "reason")}
     assert reasons == {"blank", "field_count", "missing_value", "bad_number"}
 
 
 def test_dump_text_is_data_and_a_bad_line_is_rejected_whole(spark, tmp_path):
     lines = [
-        dumps.INSERT_PREFIX + r"(2,'mo),(ve','it\'s NULL',0,NULL,NULL,8),(3,'a','',0,4,'20200320000000',9);",
+        dumps.INSERT_PREFIX
+        + r"(2,'mo),(ve','it\'s NULL',0,NULL,NULL,8),(3,'a','',0,4,'20200320000000',9);",
         insert(4, 5)[:-4],
         insert(6, 2**63),
         "DROP TABLE made_up_for_this_test;",
@@ -54,7 +56,9 @@ def test_dump_text_is_data_and_a_bad_line_is_rejected_whole(spark, tmp_path):
 
 def test_dump_line_of_a_megabyte_is_read_whole(spark):
     dump = frame(spark, "restriction_dump", [(1, MARCH, insert(*range(30_000)))])
-    assert rows_of(dumps.dump_tuples(dump), "tuple_no", "pr_page") == list(enumerate(range(30_000), 1))
+    assert rows_of(dumps.dump_tuples(dump), "tuple_no", "pr_page") == list(
+        enumerate(range(30_000), 1)
+    )
 
 
 @pytest.mark.usefixtures("tiny_limits")
@@ -66,7 +70,9 @@ def test_dump_files_keep_their_order_when_gzipped_or_split(spark, tmp_path):
     (tmp_path / "may.sql").write_text("\n".join(lines[200:]))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         read = dumps.read_sql_dump(spark, {MAY: f"{tmp_path}/may.sql", MARCH: f"{tmp_path}/march"})
-    assert rows_of(read) == [(no, MARCH if no <= 200 else MAY, line) for no, line in enumerate(lines, 1)]
+    assert rows_of(read) == [
+        (no, MARCH if no <= 200 else MAY, line) for no, line in enumerate(lines, 1)
+    ]
 
 
 def test_study_files_are_checked_against_each_other(spark, tmp_path):
@@ -103,7 +109,9 @@ def test_built_study_files_read_back_unchanged(spark, data, tmp_path):
 )
 def test_merging_again_changes_nothing(spark, data, tmp_path, open_table, merge, initial):
     first, second = (
-        rows_of(merge(open_table(spark, f"{tmp_path}/table", data[initial]), data["api_responses"], run))
+        rows_of(
+            merge(open_table(spark, f"{tmp_path}/table", data[initial]), data["api_responses"], run)
+        )
         for run in (f"{tmp_path}/first", f"{tmp_path}/second")
     )
     assert {row[-1] for row in first} == {"inserted", "updated", "kept"}
@@ -115,7 +123,9 @@ def test_merging_again_changes_nothing(spark, data, tmp_path, open_table, merge,
 def test_cohort_dates_only_move_earlier(spark, tmp_path):
     initial = frame(spark, "study_cohort", [(1, "2020_03_01"), (2, "2020_05_01"), (3, "soon")])
     cohort = upserts.cohort_table(spark, str(tmp_path), initial)
-    reports = frame(spark, "page_id BIGINT, dt DATE", [(1, MARCH), (2, MARCH), (4, MAY), (None, MAY)])
+    reports = frame(
+        spark, "page_id BIGINT, dt DATE", [(1, MARCH), (2, MARCH), (4, MAY), (None, MAY)]
+    )
     for origin in ("first", "repeat"):
         upserts.merge_appearances(cohort, reports, origin)
     assert rows_of(cohort.read()) == [(1, MARCH, "cohort"), (2, MARCH, "first"), (4, MAY, "first")]

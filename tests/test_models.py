@@ -1,4 +1,4 @@
-"""Fitted models: accuracy on held-out rows, no sight of the future, and recovery of planted truths."""
+"""Fitted models: held-out accuracy, no sight of the future, and recovery of planted truths."""
 
 import math
 from datetime import date, timedelta
@@ -67,12 +67,15 @@ class TestNextDay:
         errors = [np.abs(np.log(guess / actual)).mean() for guess in (forecast, today)]
         assert forecast.min() >= 100
         assert errors[0] < 0.9 * errors[1]
-        assert list(spark.read.parquet(f"{tmp_path}/evaluation").first()[1:]) == pytest.approx(errors)
+        evaluation = spark.read.parquet(f"{tmp_path}/evaluation").first()
+        assert [evaluation.log_error, evaluation.baseline_log_error] == pytest.approx(errors)
 
     def test_later_days_change_no_forecast(self, data, last, tmp_path):
         cutoff, history = last - timedelta(days=7), data["referral_history"]
         as_is, altered = (
-            rows_of(next_day.forecast_views(rows, f"{tmp_path}/{name}").where(F.col("dt") == cutoff))
+            rows_of(
+                next_day.forecast_views(rows, f"{tmp_path}/{name}").where(F.col("dt") == cutoff)
+            )
             for name, rows in [("as-is", history), ("altered", with_other_future(history, cutoff))]
         )
         assert as_is
@@ -91,7 +94,9 @@ def test_revert_risk_ranks_well_without_seeing_the_future(data, views, last, tmp
 
     cutoff = last - timedelta(days=6)
     known = revisions.where(F.col("ts") < utc(str(cutoff + timedelta(days=1))))
-    blind = revert_risk.score_revert_risk(with_other_future(history, cutoff), known, f"{tmp_path}/blind")
+    blind = revert_risk.score_revert_risk(
+        with_other_future(history, cutoff), known, f"{tmp_path}/blind"
+    )
     assert [row[3] for row in rows_of(blind) if row[0] == cutoff] == pytest.approx(
         [row[3] for row in scored if row[0] == cutoff]
     )
@@ -104,7 +109,7 @@ def test_shape_clusters_are_tight_and_settled(spark, data, views, last, tmp_path
         series: day for series, day in starts.items() if (last - day).days >= 6
     }
     weeks = np.array(
-        [[views.get((row[3] + timedelta(days=day), *row[:3]), 0) for day in range(7)] for row in rows]
+        [[views.get((row[3] + timedelta(day), *row[:3]), 0) for day in range(7)] for row in rows]
     )
     points, cluster = weeks / weeks.sum(axis=1, keepdims=True), np.array([row[5] for row in rows])
     means = np.array([points[cluster == number].mean(axis=0) for number in range(4)])
@@ -148,7 +153,11 @@ class TestHiddenWatchers:
         assert fits.pop("nothing shown") == (2, 2, None, None, None)
         for lang, (_, _, mu, sigma, hidden_mean) in fits.items():
             steps = [step * sigma for step in (-1e-4, 0, 1e-4)]
-            nearby = [self.log_likelihood(languages[lang], mu + a, sigma + b) for a in steps for b in steps]
+            nearby = [
+                self.log_likelihood(languages[lang], mu + a, sigma + b)
+                for a in steps
+                for b in steps
+            ]
             assert max(nearby) == self.log_likelihood(languages[lang], mu, sigma)
             assert 0 < hidden_mean < 30
         _, _, mu, sigma, hidden_mean = fits["drawn"]
@@ -163,26 +172,30 @@ class TestListingEffect:
 
     @pytest.fixture
     def pages(self) -> list[tuple]:
-        """Listing adds two edits and no reverts. Traffic and watchers add more, and go with listing."""
+        """Listing adds two edits and no reverts. Traffic and watchers confound that."""
         random, size = np.random.default_rng(3), 6000
         traffic = random.uniform(-1.6, 1.6, size)
         listed, protected = traffic > 0, random.random(size) < 0.3
         watchers = (30 * np.exp(random.uniform(0, 1, size) + listed)).astype(int)
         before = random.poisson(3, size)
-        after = random.poisson(8 + 2 * listed + 3 * traffic + np.log(watchers / 30) - protected + before)
+        after = random.poisson(
+            8 + 2 * listed + 3 * traffic + np.log(watchers / 30) - protected + before
+        )
         reverts = random.poisson(1, size), random.poisson(2 + traffic)
         columns = (listed, traffic, watchers, protected, before, after, *reverts)
         return list(zip(*(column.tolist() for column in columns), strict=True))
 
     def test_planted_effect_is_recovered(self, spark, pages):
-        edits, reverts = listing_effect.estimate_listing_effect(frame(spark, self.SCHEMA, pages)).collect()
+        estimates = listing_effect.estimate_listing_effect(frame(spark, self.SCHEMA, pages))
+        edits, reverts = estimates.collect()
         assert edits.lo < 2 < edits.hi < edits.unadjusted
         assert reverts.lo < 0 < reverts.hi < reverts.unadjusted
         assert 0.1 < edits.std_error < 0.4
 
     def test_no_effect_is_claimed_without_controls(self, spark, pages):
         listed = frame(spark, self.SCHEMA, [page for page in pages if page[0]])
-        assert rows_of(listing_effect.estimate_listing_effect(listed), "effect") == [(None,), (None,)]
+        estimates = listing_effect.estimate_listing_effect(listed)
+        assert rows_of(estimates, "effect") == [(None,), (None,)]
 
 
 def test_expiry_estimate_allows_for_protections_that_no_dump_caught(spark):
@@ -191,12 +204,16 @@ def test_expiry_estimate_allows_for_protections_that_no_dump_caught(spark):
     for page in range(600):
         set_at = dump_day + timedelta(days=20 - page // 5, hours=12)
         ends = true_expiry[page] = None if page % 5 == 0 else set_at + timedelta(days=7)
-        events.append((page, page, (f"{set_at:%Y-%m-%dT%H:%M:%SZ}",), [("edit", "semi")], "enwiki", 2020, 3))
+        events.append(
+            (page, page, (f"{set_at:%Y-%m-%dT%H:%M:%SZ}",), [("edit", "semi")], "enwiki", 2020, 3)
+        )
         if set_at < dump_day and (ends is None or ends > dump_day):
             text = f"{ends:%Y%m%d%H%M%S}" if ends else "infinity"
             tuples.append(f"({page},'edit','semi',0,NULL,'{text}',1)")
     events.append((999, 0, ("2020-05-22T00:00:00Z",), [("edit", "")], "enwiki", 2020, 5))
-    dump = frame(spark, "restriction_dump", [(1, dump_day.date(), f"{INSERT_PREFIX}{','.join(tuples)};")])
+    dump = frame(
+        spark, "restriction_dump", [(1, dump_day.date(), f"{INSERT_PREFIX}{','.join(tuples)};")]
+    )
     changes = readable_changes(frame(spark, "restriction_changes", events * 2))
 
     estimates = expiry.estimate_expiries(dump_tuples(dump), changes).toArrow().to_pylist()

@@ -34,7 +34,9 @@ def slice_rows(request, spark):
 
 
 def look_around(rows: DataFrame, window: WindowSpec) -> DataFrame:
-    return rows.withColumns({"back": F.lag("id", 5).over(window), "on": F.lead("id", 5).over(window)})
+    return rows.withColumns(
+        {"back": F.lag("id", 5).over(window), "on": F.lead("id", 5).over(window)}
+    )
 
 
 @pytest.mark.usefixtures("slice_rows")
@@ -47,7 +49,9 @@ class TestSameAsPlain:
     def test_running_totals_with_ties(self, rows):
         sliced = Slicing(rows, ["key"], ["at"]).running(rows, {"sum": "value"}, {"max": "value"})
         window = Window.partitionBy("key").orderBy("at")
-        plain = {"sum": F.zeroifnull(F.sum("value").over(window)), "max": F.max("value").over(window)}
+        plain = {
+            "sum": F.zeroifnull(F.sum("value").over(window)), "max": F.max("value").over(window)
+        }
         assert rows_of(sliced) == rows_of(rows.withColumns(plain))
 
     def test_neighbours_across_short_and_empty_slices(self, rows):

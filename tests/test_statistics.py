@@ -67,7 +67,9 @@ class TestBootstrap:
 
     def test_blocks_together_draw_exactly_the_group_size(self):
         sizes = np.array([5, 10**12, 40])
-        drawn = [draw_block(-9, sizes, place, np.ones(1), sizes[[place]], 50)[1] for place in range(3)]
+        drawn = [
+            draw_block(-9, sizes, place, np.ones(1), sizes[[place]], 50)[1] for place in range(3)
+        ]
         assert (sum(drawn) == sizes.sum()).all()
 
     @pytest.mark.parametrize("settings", [{"alpha": 0}, {"alpha": 1}, {"resamples": 0}])
@@ -106,7 +108,9 @@ class TestBootstrap:
         estimates = rows_of(reports.bootstrap_platform_means(spark, data_dir))
         assert {row[:2] for row in estimates} == {row[:2] for row in sums}
         for source, lang, *numbers, _ in estimates:
-            assert_plausible_estimate([row[2] for row in sums if row[:2] == (source, lang)], *numbers)
+            assert_plausible_estimate(
+                [row[2] for row in sums if row[:2] == (source, lang)], *numbers
+            )
 
 
 @DATA_DIRS
@@ -129,7 +133,9 @@ class TestSketches:
         exact = Counter(dict(select("host, count(*)", "parsed_requests", uncovered, data_dir)))
         total = exact.total()
         reported = rows_of(traffic.approx_heavy_referrer_hosts(spark, data_dir))
-        assert {row[0] for row in reported} >= {host for host in exact if exact[host] > 0.005 * total}
+        assert {row[0] for row in reported} >= {
+            host for host in exact if exact[host] > 0.005 * total
+        }
         for host, *numbers in reported:
             assert exact[host] >= 0.004 * total
             assert numbers == [pytest.approx(exact[host], abs=0.001 * total), total]
@@ -152,7 +158,9 @@ class TestComponents:
     def test_long_chain_large_star_and_random_edges(self, spark):
         random = Random(4)
         chain = random.sample(range(1000), 1000)
-        edges = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(2000, 2500)), (9000, 9000)]
+        edges = [
+            *zip(chain, chain[1:]), *((5000, leaf) for leaf in range(2000, 2500)), (9000, 9000)
+        ]
         edges += [(random.randrange(6000, 6400), random.randrange(6000, 6400)) for _ in range(220)]
         roots = rows_of(component_roots(frame(spark, "a INT, b INT", edges * 2)))
         least = {node: min(group) for node, group in groups_of(edges).items()}

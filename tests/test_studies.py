@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pagetide.functions.dates import Span
 from pagetide.jobs import studies
 from pagetide.operators import protections, revisions
+from pagetide.operators.edits import EditWindows
 from pagetide.policy import ProtectionScope
 from pagetide.sources.dumps import INSERT_PREFIX
 from tests.support import frame, rows_of, utc
@@ -41,10 +42,19 @@ def test_edit_war_undoes_reverts_too(spark):
     assert rows_of(undone, "rev_id", "revert_rev_id", "was_revert") == [(1, 2, False), (2, 3, True)]
 
 
+def test_old_anchor_counts_as_an_edit_unless_left_out(spark):
+    cohort = frame(spark, "page_id BIGINT, first_date DATE", [(1, date(2020, 3, 20))])
+    windows = EditWindows(cohort, frame(spark, "page_revisions", [(1, 1, utc("2004-01-01"), "a")]))
+    assert rows_of(windows.page_edit_counts(), "edits_before") == [(1,)]
+    assert rows_of(windows.page_edit_counts(include_anchor=False), "edits_before") == [(0,)]
+
+
 def test_edit_study_from_a_cohort_file(spark, tmp_path):
     cohort = tmp_path / "cohort.tsv"
     cohort.write_text("1\t2020_03_20\n2\t2020_03_20\n3\tunknown\n")
-    saves = zip(["01-05", "02-01", "03-10", "03-21", "03-20", "04-02", "04-03"], "zabacad", strict=True)
+    saves = zip(
+        ["01-05", "02-01", "03-10", "03-21", "03-20", "04-02", "04-03"], "zabacad", strict=True
+    )
     rows = [(no, 1, utc(f"2020-{day}T12:00"), sha1) for no, (day, sha1) in enumerate(saves)]
     table = frame(spark, "page_revisions", [*rows, (9, 2, utc("2020-03-15"), "a")])
 

@@ -14,18 +14,24 @@ SCHEMA = "part INT, id BIGINT, value STRING"
 
 @pytest.mark.parametrize("partition_by", [[], ["part"]])
 def test_behaves_like_a_dictionary_across_rewrites(spark, tmp_path, partition_by):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["part", "id"], partition_by, commits_per_rewrite=3)
+    table = KeyedTable(
+        spark, str(tmp_path), SCHEMA, ["part", "id"], partition_by, commits_per_rewrite=3
+    )
     keys = [(part, row_id) for part in (1, 2) for row_id in (None, 1, 2)]
     random, model, history = Random(5), {}, []
     for version in range(8):
         history.append({(*key, value) for key, value in model.items()})
-        changes = [(*key, f"v{version}", random.random() < 0.3) for key in random.sample(keys, version % 5)]
+        changes = [
+            (*key, f"v{version}", random.random() < 0.3) for key in random.sample(keys, version % 5)
+        ]
         table.upsert(frame(spark, f"{SCHEMA}, _deleted BOOLEAN", changes))
         for part, row_id, value, deleted in changes:
             model[part, row_id] = value
             if deleted:
                 del model[part, row_id]
-        assert sorted(map(repr, rows_of(table.read()))) == sorted(repr((*k, v)) for k, v in model.items())
+        assert sorted(map(repr, rows_of(table.read()))) == sorted(
+            repr((*k, v)) for k, v in model.items()
+        )
     for version in (0, 3, 5):
         assert set(rows_of(table.read(before=version))) == history[version]
 
@@ -33,7 +39,9 @@ def test_behaves_like_a_dictionary_across_rewrites(spark, tmp_path, partition_by
 def test_stopped_upsert_leaves_the_table_readable(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     table.upsert(frame(spark, SCHEMA, [(1, 1, "old")]))
-    failing = spark.range(8).select(F.lit(1).alias("part"), "id", F.raise_error("lost").alias("value"))
+    failing = spark.range(8).select(
+        F.lit(1).alias("part"), "id", F.raise_error("lost").alias("value")
+    )
     with pytest.raises(PySparkException):
         table.upsert(failing)
     assert rows_of(table.read()) == [(1, 1, "old")]
