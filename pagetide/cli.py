@@ -24,7 +24,7 @@ from pagetide.policy import (
 from pagetide.session import get_session
 from pagetide.sources.daily_table import DailyTable
 from pagetide.sources.dumps import read_sql_dump
-from pagetide.sources.storage import save
+from pagetide.storage import save
 
 OPTIONS = {
     "data": {"required": True, "help": "folder of input tables"},

@@ -13,6 +13,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide import storage
 from pagetide.arguments import Day, Days, Langs, day_range, parse_days, parse_langs
 from pagetide.functions.columns import values_frame
 from pagetide.functions.platforms import PUBLIC_PLATFORMS, Rules
@@ -24,7 +25,7 @@ from pagetide.policy import (
     STUDY_LANG,
     check_privacy_threshold,
 )
-from pagetide.sources import report_files, storage
+from pagetide.sources import report_files
 from pagetide.sources.daily_table import DailyTable
 from pagetide.sources.ledger import Ledger
 from pagetide.sources.tables import read_rules, read_table, scan_days
@@ -143,6 +144,7 @@ def run_daily(
 
     Finished stages are recorded in `folder/ledger`, so calling this again after a stop carries on
     where it ended. `redo` starts finished days over, to pick up late requests or new settings.
+    Include the day after them too if it is already published, since it shows their counts.
     """
     spark, days, langs = table.spark, parse_days(days), parse_langs(langs)
     check_privacy_threshold(privacy_threshold)

@@ -6,9 +6,10 @@ silently, and returns the accepted rows.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagetide import storage
 from pagetide.operators import cohorts, protections
 from pagetide.policy import STUDY_LANG
-from pagetide.sources import dumps, report_files, responses, storage, study_files
+from pagetide.sources import dumps, report_files, responses, study_files
 
 COHORT_VIEW = "valid_cohort"
 

@@ -10,13 +10,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide import storage
 from pagetide.functions.dates import Span
 from pagetide.jobs import loads
 from pagetide.operators import cohorts, edits, protection_outcomes, protections, watchers
 from pagetide.operators.bootstrap import Bootstrap, estimate_metrics
 from pagetide.operators.revisions import history_order_violations
 from pagetide.policy import STUDY_LANG, ProtectionScope
-from pagetide.sources import storage, study_files
+from pagetide.sources import study_files
 
 log = logging.getLogger(__name__)
 

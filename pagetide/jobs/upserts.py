@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide import storage
 from pagetide.jobs import loads
 from pagetide.operators import cohorts, merges
 from pagetide.operators.report import with_page_defaults
 from pagetide.policy import STUDY_LANG
-from pagetide.sources import storage
 from pagetide.sources.schemas import TABLES
 from pagetide.sources.versioned import KeyedTable
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.dates import SECONDS_PER_DAY, add_seconds, midnight, seconds_between
 from pagetide.operators import protections
 from pagetide.operators.skew import Slicing
-from pagetide.sources.storage import materialize
+from pagetide.storage import materialize
 
 # The duration, in days, that stands for a protection without an expiry.
 INDEFINITE = 2**31 - 1

@@ -20,7 +20,7 @@ from pagetide.functions.states import is_protecting
 from pagetide.operators.controls import METRICS, activity_around
 from pagetide.operators.protections import with_edit_level
 from pagetide.policy import PRIVACY_FLOOR, RETENTION_THRESHOLD, WATCHER_FLOOR
-from pagetide.sources.storage import materialize
+from pagetide.storage import materialize
 
 # Weights fall to zero at this distance in log views, where the stored controls end.
 BANDWIDTH = math.log(PRIVACY_FLOOR / RETENTION_THRESHOLD)

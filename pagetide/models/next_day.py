@@ -14,7 +14,7 @@ from pagetide.models.training import fit_and_save, logistic_regression, report_e
 from pagetide.operators.report import SERIES, stored_views
 from pagetide.operators.trends import last_day
 from pagetide.policy import PRIVACY_FLOOR, RETENTION_THRESHOLD
-from pagetide.sources.storage import materialize
+from pagetide.storage import materialize
 
 HELD_OUT_DAYS = 7
 REGULARISATION = 1e-3

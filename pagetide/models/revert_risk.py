@@ -14,7 +14,7 @@ from pagetide.operators.skew import prefilter
 from pagetide.operators.statistics import ranking_quality
 from pagetide.operators.trends import last_day
 from pagetide.policy import STUDY_LANG
-from pagetide.sources.storage import materialize
+from pagetide.storage import materialize
 
 HORIZON_DAYS = 7
 LOOK_BACK_DAYS = (3, 14, 90)

@@ -7,9 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetide import storage
 from pagetide.operators.report import SERIES
 from pagetide.operators.trends import opening_views
-from pagetide.sources import storage
 
 SHAPE_DAYS = 7
 

@@ -7,8 +7,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetide import storage
 from pagetide.functions.columns import values_frame
-from pagetide.sources import storage
 
 log = logging.getLogger(__name__)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.columns import values_frame
 from pagetide.functions.formats import format_estimates
-from pagetide.sources.storage import materialize
+from pagetide.storage import materialize
 
 # Executors receive the sampling code itself, so they need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

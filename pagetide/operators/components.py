@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.operators.skew import Slicing
-from pagetide.sources.storage import materialize
+from pagetide.storage import materialize
 
 POST_MARKER = "/p/"
 

@@ -10,7 +10,7 @@ from pagetide.operators.report import stored_views
 from pagetide.operators.revisions import daily_edits
 from pagetide.operators.skew import prefilter
 from pagetide.policy import PRIVACY_FLOOR, STUDY_DAYS, STUDY_LANG
-from pagetide.sources.storage import materialize
+from pagetide.storage import materialize
 
 METRICS = ("edits", "reverts")
 

@@ -15,7 +15,7 @@ from pagetide.functions.dates import Span, midnight, shift_date
 from pagetide.operators.revisions import by_page, daily_edits, mark_reverts
 from pagetide.operators.skew import prefilter
 from pagetide.policy import REVERT_RADIUS, STUDY_DAYS
-from pagetide.sources.storage import materialize
+from pagetide.storage import materialize
 
 STUDY_WINDOW = Span(days=STUDY_DAYS)
 EDIT_METRICS = ("edits_before", "edits_after", "reverts_before", "reverts_after")

@@ -13,7 +13,7 @@ from pagetide.functions.dates import iso_timestamp, midnight, utc_date
 from pagetide.functions.states import state_text
 from pagetide.operators.skew import Slicing, first_rows
 from pagetide.policy import ProtectionScope
-from pagetide.sources.storage import materialize
+from pagetide.storage import materialize
 
 PROTECTION_KEY = ["wiki_db", "page_id", "pr_type"]
 

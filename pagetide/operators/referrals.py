@@ -16,7 +16,7 @@ from pagetide.functions.dates import partition_day
 from pagetide.functions.platforms import Rules, classify_platform, referrer_host, referrer_prefilter
 from pagetide.operators.skew import prefilter
 from pagetide.policy import RETENTION_THRESHOLD, SITE_FAMILY
-from pagetide.sources.storage import materialize
+from pagetide.storage import materialize
 
 PAGE_DAY = ["dt", "lang", "page_id"]
 REFERRAL_KEY = ["dt", "source", "lang", "page_id"]

@@ -11,7 +11,7 @@ from pagetide.functions.dates import partition_day
 from pagetide.operators.referrals import in_languages
 from pagetide.operators.skew import Slicing
 from pagetide.policy import PRIVACY_FLOOR, WATCHER_FLOOR, check_privacy_threshold
-from pagetide.sources.storage import materialize
+from pagetide.storage import materialize
 
 # A series has at most one row per day, so a window over it is bounded by the calendar.
 SERIES = ["source", "lang", "page_id"]

@@ -13,7 +13,7 @@ from pagetide.functions.columns import labels_that_apply
 from pagetide.functions.dates import seconds_between, utc_date
 from pagetide.operators.skew import Slicing
 from pagetide.policy import REVERT_RADIUS
-from pagetide.sources.storage import materialize_all
+from pagetide.storage import materialize_all
 
 
 def by_page(revisions: DataFrame) -> Slicing:

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pagetide.sources.storage import materialize
+from pagetide.storage import materialize
 
 # Session settings: the smallest slice worth a task of its own, and the most keys to broadcast.
 SLICE_ROWS = "spark.pagetide.sliceRows"
@@ -48,7 +48,9 @@ class Slicing:
         # As structs, null keys equal each other and positions compare in sort order.
         self._group = F.struct(*keys)
         self._position = F.struct(*(term.alias(f"term_{i}") for i, term in enumerate(self._order)))
-        self._cuts = self._choose_cuts(like)
+        self._total = like.count()
+        self._slice_rows = max(_setting(like, SLICE_ROWS), self._total // MAX_CUTS)
+        self._cuts = self._choose_cuts(like) if self._total > self._slice_rows else None
 
     def row_numbers(self, rows: DataFrame, name: str) -> DataFrame:
         """Number the rows of each group from 1."""
@@ -129,7 +131,9 @@ class Slicing:
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Shuffle and sort for writing: a small group goes to one task, a large one to many."""
-        tasks = shuffle_partitions(rows)
+        # A fixed number of tasks, or adaptive execution would leave all small files to one writer.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, self._total // self._slice_rows)
         if self._cuts is None:
             spread = rows.repartition(tasks, *self._keys)
         else:
@@ -148,15 +152,11 @@ class Slicing:
         return rows if self._cuts is None else materialize(rows)
 
     def _choose_cuts(self, like: DataFrame) -> _Cuts | None:
-        total, smallest_slice = like.count(), _setting(like, SLICE_ROWS)
-        if total <= smallest_slice:
-            return None
-        slice_rows = max(smallest_slice, total // MAX_CUTS)
-        step = min(SAMPLES_PER_SLICE, slice_rows)
+        step = min(SAMPLES_PER_SLICE, self._slice_rows)
         # The sample has at most about MAX_CUTS * SAMPLES_PER_SLICE rows, whatever the input's size.
         per_group = (
             like.select(self._group.alias("_group"), self._position.alias("_cut"))
-            .sample(step / slice_rows, seed=0)
+            .sample(step / self._slice_rows, seed=0)
             .selectExpr("*", "row_number() OVER (PARTITION BY _group ORDER BY _cut) AS _place")
             .where(F.col("_place") % step == 0)
             .groupBy("_group")
@@ -243,10 +243,5 @@ def first_rows(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
     return rows.orderBy(*order).limit(n)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's shuffle width. Naming it keeps many small files from going to one writer."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(DEFAULTS[name])))

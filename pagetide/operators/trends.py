@@ -11,7 +11,7 @@ from pagetide.operators import report
 from pagetide.operators.report import SERIES
 from pagetide.operators.statistics import weighted_median
 from pagetide.policy import PRIVACY_FLOOR, RETENTION_THRESHOLD
-from pagetide.sources.storage import materialize
+from pagetide.storage import materialize
 
 
 def first_day(daily: DataFrame) -> Column:

@@ -8,7 +8,7 @@ from pagetide.operators.referrals import REFERRAL_KEY, distinct_pages
 from pagetide.operators.report import REPORT_KEY, stored_views
 from pagetide.operators.skew import Slicing
 from pagetide.policy import PRIVACY_FLOOR
-from pagetide.sources.storage import materialize
+from pagetide.storage import materialize
 
 # The most pages that the wiki's API describes in one answer.
 PAGES_PER_FETCH = 50

@@ -15,8 +15,8 @@ from pagetide.sources.daily_table import DailyTable
 from pagetide.sources.ledger import Ledger
 from pagetide.sources.report_files import read_report_tsv
 from pagetide.sources.schemas import TABLES
-from pagetide.sources.storage import work_folder
 from pagetide.sources.tables import days_present, days_spanned, read_table
+from pagetide.storage import work_folder
 
 BACKFILL_THRESHOLD = 20
 FIRST_SLOT_DAYS = 3

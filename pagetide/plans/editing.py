@@ -9,8 +9,8 @@ from pagetide.operators import controls, edits, revisions
 from pagetide.operators.report import listings
 from pagetide.plans.dataset import Dataset
 from pagetide.policy import STUDY_LANG
-from pagetide.sources.storage import materialize, work_folder
 from pagetide.sources.tables import read_table
+from pagetide.storage import materialize, work_folder
 
 
 def edit_impact_study(spark: SparkSession, data_dir: str) -> DataFrame:

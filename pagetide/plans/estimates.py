@@ -8,8 +8,8 @@ from pagetide.operators.controls import page_traffic
 from pagetide.operators.protections import readable_changes
 from pagetide.plans.dataset import Dataset
 from pagetide.policy import ProtectionScope
-from pagetide.sources.storage import work_folder
 from pagetide.sources.tables import read_table
+from pagetide.storage import work_folder
 
 
 def hidden_watcher_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pagetide.operators.edits import EditWindows
 from pagetide.operators.report import listings
 from pagetide.plans.dataset import Dataset
 from pagetide.policy import STUDY_LANG
-from pagetide.sources.storage import work_folder
 from pagetide.sources.tables import read_table
+from pagetide.storage import work_folder
 
 
 def protection_impact_study(spark: SparkSession, data_dir: str) -> DataFrame:

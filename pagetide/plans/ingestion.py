@@ -9,8 +9,8 @@ from pagetide.operators.revisions import by_page
 from pagetide.plans.dataset import Dataset
 from pagetide.policy import STUDY_LANG
 from pagetide.sources import responses
-from pagetide.sources.storage import work_folder
 from pagetide.sources.tables import read_table
+from pagetide.storage import work_folder
 
 
 def report_export_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetide.sources.storage import work_folder
 from pagetide.sources.tables import read_rules
+from pagetide.storage import work_folder
 from pagetide.streaming import editing, traffic
 from pagetide.streaming.feeds import replay
 

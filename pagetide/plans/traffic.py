@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.operators import components, referrals, sketches, traffic
 from pagetide.plans.dataset import Dataset
-from pagetide.sources.storage import save, work_folder
+from pagetide.storage import save, work_folder
 
 
 def referral_classification(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-"""Readers and writers: input tables, raw files, stored tables and the shared work folder."""
+"""Readers and writers: input tables, raw files and the tables that jobs keep."""

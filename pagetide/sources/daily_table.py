@@ -6,8 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetide.sources.storage import is_folder, make_folder, materialize
 from pagetide.sources.tables import days_present, scan_days
+from pagetide.storage import is_folder, make_folder, materialize
 
 PARTITION_COLUMNS = ["year", "month", "day"]
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"

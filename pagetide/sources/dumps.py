@@ -12,7 +12,7 @@ from pagetide.functions.columns import evaluated_once
 from pagetide.functions.dates import compact_timestamp
 from pagetide.operators.skew import Slicing
 from pagetide.sources.schemas import TABLES
-from pagetide.sources.storage import materialize
+from pagetide.storage import materialize
 
 INSERT_PREFIX = "INSERT INTO `page_restrictions` VALUES "
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.columns import values_frame
-from pagetide.sources.storage import make_folder
+from pagetide.storage import make_folder
 
 SCHEMA = "stage STRING, dt DATE, run_no INT"
 

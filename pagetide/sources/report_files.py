@@ -7,8 +7,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.operators.skew import Slicing, shuffle_partitions
-from pagetide.sources.storage import glob
+from pagetide.operators.skew import Slicing
+from pagetide.storage import glob
 
 FIELDS = {
     "source": "STRING",
@@ -121,7 +121,7 @@ def write_pages(sections: DataFrame, folder: str) -> None:
 
     The writing task only streams finished sections to its file, and never holds the whole page.
     """
-    tasks = shuffle_partitions(sections)
+    tasks = sections.sparkSession.sparkContext.defaultParallelism
     in_order = sections.repartition(tasks, *FILE_KEY).sortWithinPartitions(*FILE_KEY, "section")
     _replacing(in_order.select(*FILE_KEY, "text")).text(folder)
 

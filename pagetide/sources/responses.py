@@ -8,7 +8,7 @@ from pagetide.functions.dates import iso_timestamp
 from pagetide.operators.report import with_page_defaults
 from pagetide.operators.skew import prefilter
 from pagetide.policy import STUDY_LANG
-from pagetide.sources.storage import materialize
+from pagetide.storage import materialize
 
 # List elements are declared as variants so that one odd element cannot spoil its neighbours.
 ANSWER_SCHEMA = "STRUCT<query: STRUCT<pages: ARRAY<VARIANT>>, `continue`: VARIANT>"

@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, LongType, StringType, StructType
 
 from pagetide.sources.report_files import TSV_OPTIONS
 from pagetide.sources.schemas import TABLES
 
+# Reading the counts as decimals also accepts whole numbers written as floats, such as 45.0.
+BASELINE_COUNTS = {"watchers": DecimalType(19), "visitingwatchers": DecimalType(19)}
+
 
 def read_cohort_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Headerless lines of page id and first report date, which stays text until it is checked."""
@@ -14,18 +18,17 @@ def read_cohort_tsv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_watchers_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Page id, watchers and visiting watchers, under a header whose first cell is blank."""
-    reader = spark.read.schema("page_id BIGINT, watchers DECIMAL(19), visitingwatchers DECIMAL(19)")
-    # Reading the counts as decimals also accepts whole numbers written as floats, such as 45.0.
-    return (
-        reader.options(**TSV_OPTIONS)
-        .csv(path, header=True)
-        .selectExpr(
-            "page_id",
-            "try_cast(watchers AS BIGINT) AS watchers",
-            "try_cast(visitingwatchers AS BIGINT) AS visitingwatchers",
-        )
-    )
+    """Page ids under a blank first header cell, and the two watcher counts under their names.
+
+    Any other columns are ignored.
+    """
+    _, *named = spark.read.options(**TSV_OPTIONS).csv(path, header=True).columns
+    schema = StructType().add("page_id", LongType())
+    for name in named:
+        schema.add(name, BASELINE_COUNTS.get(name, StringType()))
+    rows = spark.read.schema(schema).options(**TSV_OPTIONS).csv(path, header=True)
+    counts = (F.col(name).try_cast("bigint").alias(name) for name in BASELINE_COUNTS)
+    return rows.select("page_id", *counts)
 
 
 def write_cohort_tsv(cohort: DataFrame, folder: str) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagetide.sources.storage import glob, materialize
+from pagetide.storage import glob, materialize
 
 DELETED = "_deleted"
 

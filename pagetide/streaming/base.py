@@ -6,8 +6,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pagetide.sources.storage import Materialize, scratch
 from pagetide.sources.versioned import AppendOnlyTable, KeyedTable
+from pagetide.storage import Materialize, scratch
 
 
 class StreamJob(ABC):

@@ -15,7 +15,7 @@ from pagetide.operators.revisions import by_page, mark_reverts, recent_edits
 from pagetide.operators.skew import prefilter
 from pagetide.policy import REVERT_RADIUS, ProtectionScope
 from pagetide.sources.schemas import TABLES
-from pagetide.sources.storage import Materialize, concurrently
+from pagetide.storage import Materialize, concurrently
 from pagetide.streaming.base import StreamJob, each_batch, upsert_updates
 
 

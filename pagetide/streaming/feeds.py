@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.sources import storage
+from pagetide import storage
 from pagetide.sources.schemas import TABLES
 from pagetide.sources.tables import read_table
 from pagetide.streaming.base import StreamJob

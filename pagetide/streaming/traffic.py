@@ -14,8 +14,8 @@ from pagetide.operators import referrals
 from pagetide.operators.referrals import IS_MOBILE, IS_VIEW, REFERRAL_KEY
 from pagetide.operators.report import SERIES
 from pagetide.policy import PRIVACY_FLOOR, RETENTION_THRESHOLD, check_privacy_threshold
-from pagetide.sources.storage import Materialize, concurrently
 from pagetide.sources.versioned import DELETED
+from pagetide.storage import Materialize, concurrently
 from pagetide.streaming.base import StreamJob, each_batch, upsert_updates
 
 MAX_DELAY_SECONDS = SECONDS_PER_DAY

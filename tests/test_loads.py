@@ -89,6 +89,12 @@ def test_study_files_are_checked_against_each_other(spark, tmp_path):
     assert rows_of(spark.sql("SELECT page_id FROM pages")) == [(1,), (3,), (4,)]
 
 
+def test_baseline_counts_are_found_by_name(spark, tmp_path):
+    baseline = tmp_path / "baseline.tsv"
+    baseline.write_text("\tvisitingwatchers\ttitle\twatchers\n7\t31\tAny\t45\n")
+    assert rows_of(study_files.read_watchers_tsv(spark, str(baseline))) == [(7, 45, 31)]
+
+
 def test_built_study_files_read_back_unchanged(spark, data, tmp_path):
     cohort = loads.build_cohort(data["report_lines"], f"{tmp_path}/cohort")
     read = valid_cohort(study_files.read_cohort_tsv(spark, f"{tmp_path}/cohort/lang=en"))

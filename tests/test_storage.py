@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from pagetide.sources import storage
+from pagetide import storage
 
 
 def stored_at(rows) -> Path:
