@@ -32,7 +32,11 @@ def export_study_tables(
     raw = _raw_cohort(revisions.sparkSession, cohort)
     windows = edits.EditWindows(cohorts.valid_cohort(raw), revisions)
     anchors = windows.window_anchors(window)
-    tables = _history_exports(raw, anchors, windows.history_between(anchors))
+    tables = {
+        "rejected_cohort": cohorts.rejected_cohort(raw),
+        "anchors": edits.anchor_table(anchors),
+        "histories": edits.history_table(anchors, windows.history_between(anchors)),
+    }
     return storage.save_all(folder, tables)["histories"]
 
 
@@ -45,18 +49,21 @@ def edit_study(
 ) -> DataFrame:
     """Estimate mean edits and reverts in the window before and after the first report.
 
-    Saves the tables of `export_study_tables`, each page's `counts`, and the `order_violations`:
-    revisions whose time runs against their id. Those are reported but do not stop the study.
+    Saves each page's `anchors`, its `history` as ordered rows and its `counts`. Revisions whose
+    time runs against their id are listed in `order_violations`, but do not stop the study.
     """
     raw = _raw_cohort(revisions.sparkSession, cohort)
     windows = edits.EditWindows(cohorts.valid_cohort(raw), revisions)
     anchors = windows.window_anchors(window)
-    history = storage.materialize(windows.history_between(anchors))
-    results = {
+    in_order = windows.history_between(anchors).orderBy("page_id", "rev_id")
+    history = storage.save(in_order, f"{folder}/history")
+    tables = {
+        "rejected_cohort": cohorts.rejected_cohort(raw),
+        "anchors": edits.anchor_table(anchors),
         "counts": windows.counts_before_after(anchors, history),
         "order_violations": history_order_violations(history).where("problem = 'time_backwards'"),
     }
-    saved = storage.save_all(folder, _history_exports(raw, anchors, history) | results)
+    saved = storage.save_all(folder, tables)
     if not saved["order_violations"].isEmpty():
         log.warning("some histories run backwards in time; see %s/order_violations", folder)
     estimates = estimate_metrics(saved["counts"], edits.EDIT_METRICS, bootstrap)
@@ -112,15 +119,5 @@ def watcher_study(
     return storage.save(watchers.watcher_estimates(deltas, bootstrap), f"{folder}/estimates")
 
 
-def _history_exports(
-    raw_cohort: DataFrame, anchors: DataFrame, history: DataFrame
-) -> dict[str, DataFrame]:
-    return {
-        "rejected_cohort": cohorts.rejected_cohort(raw_cohort),
-        "anchors": edits.anchor_table(anchors),
-        "histories": edits.history_table(anchors, history),
-    }
-
-
 def _raw_cohort(spark: SparkSession, cohort: DataFrame | str) -> DataFrame:
     return study_files.read_cohort_tsv(spark, cohort) if isinstance(cohort, str) else cohort

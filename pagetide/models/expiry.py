@@ -103,24 +103,21 @@ def _median_durations(seen: DataFrame) -> DataFrame:
     by_level = Window.partitionBy("pr_level")
     longer = by_level.orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, -1)
     at_most = F.sum("protections").over(by_level.orderBy("days"))
-    curve = (
+    share_up_to = F.product(1 - F.col("share_at_limit")).over(longer)
+    points = (
         seen.where("basis != 'typical'")
         .groupBy("pr_level", "days")
         .agg(F.expr("count(*) AS protections"), F.expr("count_if(basis = 'dumped') AS exact"))
         .withColumn("share_at_limit", F.col("exact") / at_most)
-        .withColumn(
-            "share", F.coalesce(F.product(1 - F.col("share_at_limit")).over(longer), F.lit(1))
-        )
+        .withColumn("share", F.coalesce(share_up_to, F.lit(1)))
     )
     # Every level needs the indefinite limit, also one that was never seen without an expiry.
     no_limit = f"struct({INDEFINITE}L AS days, 1D AS share, 0D AS share_at_limit)"
+    limits = f"if(array_max(curve.days) = {INDEFINITE}, curve, array_append(curve, {no_limit}))"
     return (
-        curve.groupBy("pr_level")
+        points.groupBy("pr_level")
         .agg(F.expr("sort_array(collect_list(struct(days, share, share_at_limit))) AS curve"))
-        .withColumn("limits", F.expr(f"array_max(curve.days) = {INDEFINITE}"))
-        .selectExpr(
-            "pr_level", "curve", f"inline(if(limits, curve, array_append(curve, {no_limit})))"
-        )
+        .selectExpr("pr_level", "curve", f"inline({limits})")
         .selectExpr(
             "pr_level",
             "days",

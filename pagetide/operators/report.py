@@ -18,7 +18,7 @@ SERIES = ["source", "lang", "page_id"]
 REPORT_KEY = ["dt", "lang"]
 RANK_ORDER = ["-sviews", "source", "page_id IS NULL", "page_id"]
 
-SECTION_ROWS = 50_000
+SECTION_ROWS = 5_000
 
 
 def stored_views(daily: DataFrame) -> DataFrame:
@@ -154,12 +154,11 @@ def render_sections(
         "body",
         F.when(is_last, formats.PAGE_FOOTER),
     )
+    last_section = F.expr(f"greatest(entries - 1, 0) div {section_rows}")
     return (
         reports.join(sizes, REPORT_KEY, "left")
         .fillna({"entries": 0})
-        .selectExpr(
-            "*", f"explode(sequence(0, greatest(entries - 1, 0) div {section_rows})) section"
-        )
+        .withColumn("section", F.explode(F.sequence(F.lit(0), last_section)))
         .join(bodies, [*REPORT_KEY, "section"], "left")
         .fillna({"n_rows": 0})
         .select(*REPORT_KEY, "section", "n_rows", text.alias("text"))

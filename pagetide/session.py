@@ -1,6 +1,7 @@
 """A Spark session with the settings the jobs run best under. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,8 +14,6 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # No job waits for a watermark to emit, so empty batches would only write empty commits.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # State that never expires has to live on disk rather than in executor memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,3 +27,19 @@ def get_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master and resources come from spark-submit or `overrides`."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("pagetide").config(map=settings).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, and then put back what was there."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,16 +1,17 @@
 """The stored daily table: a catalog table in Parquet, partitioned by year, month and day."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagetide.session import session_settings
 from pagetide.sources.tables import days_present, scan_days
 from pagetide.storage import is_folder, make_folder, materialize
 
 PARTITION_COLUMNS = ["year", "month", "day"]
-OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+# Without this, a table created elsewhere, lacking the option below, would be replaced as a whole.
+DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 
 CREATE_TABLE = """
     CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) (
@@ -72,7 +73,7 @@ class DailyTable:
             rows = materialize(rows)
             for day in outdated.difference(days_present(rows)):
                 self._sql(EMPTY_DAY.format(day))
-        with _dynamic_overwrite(self.spark):
+        with session_settings(self.spark, DYNAMIC_OVERWRITE):
             rows.hint("rebalance", *PARTITION_COLUMNS).write.insertInto(self.name, overwrite=True)
 
     def _stored_days(self) -> set[date]:
@@ -81,14 +82,3 @@ class DailyTable:
 
     def _sql(self, statement: str, **arguments: str) -> DataFrame:
         return self.spark.sql(statement, args={"name": self.name, **arguments})
-
-
-@contextmanager
-def _dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
-    """Keep a table that was created elsewhere, without the option, from being wholly replaced."""
-    before = spark.conf.get(OVERWRITE_MODE)
-    spark.conf.set(OVERWRITE_MODE, "dynamic")
-    try:
-        yield
-    finally:
-        spark.conf.set(OVERWRITE_MODE, before)

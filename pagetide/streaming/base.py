@@ -6,9 +6,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pagetide.session import session_settings
 from pagetide.sources.versioned import AppendOnlyTable, KeyedTable
 from pagetide.storage import Materialize, scratch
 
+# No job waits for a watermark to emit, so batches without rows would only write empty commits.
+NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 class StreamJob(ABC):
     """A job that keeps tables in `folder` current, and resumes from there after a stop.
@@ -24,9 +28,10 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, **trigger: object) -> list[StreamingQuery]:
         """Start the job. Keywords choose the trigger, such as `availableNow=True`."""
         queries = []
-        for name, writer in self._writers(*streams).items():
-            writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-            queries.append((writer.trigger(**trigger) if trigger else writer).start())
+        with session_settings(self.spark, NO_EMPTY_BATCHES):
+            for name, writer in self._writers(*streams).items():
+                writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+                queries.append((writer.trigger(**trigger) if trigger else writer).start())
         return queries
 
     @abstractmethod

@@ -11,10 +11,13 @@ from pagetide.streaming.base import StreamJob
 DELIVERIES = 3
 
 
-def landing_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The rows of the named input table, as its Parquet files land anywhere below `folder`."""
+def landing_stream(spark: SparkSession, folder: str, table: str, **options: object) -> DataFrame:
+    """The rows of the named input table, as its Parquet files land anywhere below `folder`.
+
+    `options` go to Spark's file source, such as `maxFilesPerTrigger` to pace a backlog.
+    """
     reader = spark.readStream.schema(TABLES[table])
-    return reader.option("recursiveFileLookup", True).parquet(folder)
+    return reader.options(recursiveFileLookup=True, **options).parquet(folder)
 
 
 class Replay:

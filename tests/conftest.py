@@ -6,9 +6,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from pagetide.session import session_settings
 from pagetide.session import get_session
 from tests import awkward
-from tests.support import TINY_LIMITS, session_settings, write_tables
+from tests.support import TINY_LIMITS, write_tables
 
 
 @pytest.fixture(scope="session")

@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 
 from pagetide.plans.catalog import QUERIES
 from pagetide.plans.definitions import has_definition, sql_definition
+from pagetide.session import session_settings
 from tests.comparison import assert_matches_sql
-from tests.support import TINY_LIMITS, plan_of, session_settings
+from tests.support import TINY_LIMITS, plan_of
 
 # The awkward tables also go through the skew-proof paths, in a zone with daylight saving.
 SETTINGS = {

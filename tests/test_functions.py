@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pagetide.functions import dates, formats, platforms, states
 from pagetide.functions.dates import Span
 from pagetide.functions.platforms import PUBLIC_PLATFORMS
-from tests.support import frame, rows_of, session_settings, utc
+from pagetide.session import session_settings
+from tests.support import frame, rows_of, utc
 
 
 def check(

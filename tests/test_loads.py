@@ -8,10 +8,11 @@ import pytest
 from pagetide.jobs import loads, upserts
 from pagetide.operators.cohorts import valid_cohort
 from pagetide.plans.dataset import Dataset
+from pagetide.session import session_settings
 from pagetide.sources import dumps, study_files
 from pagetide.sources.report_files import HEADER_LINE
 from tests.awkward import BROKEN_BODIES
-from tests.support import files_in, frame, rows_of, session_settings, utc
+from tests.support import files_in, frame, rows_of, utc
 
 MARCH, MAY = date(2020, 3, 1), date(2020, 5, 1)
 

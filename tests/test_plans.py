@@ -6,9 +6,10 @@ import pytest
 
 from pagetide.operators import referrals, revisions, trends
 from pagetide.plans.dataset import Dataset
+from pagetide.session import session_settings
 from pagetide.sources import responses
 from pagetide.sources.tables import scan_days
-from tests.support import plan_of, session_settings
+from tests.support import plan_of
 
 
 @pytest.fixture

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pagetide.operators.skew import BROADCAST_KEYS, SLICE_ROWS, Slicing, first_rows, prefilter
-from tests.support import frame, plan_of, rows_of, session_settings
+from pagetide.session import session_settings
+from tests.support import frame, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")

@@ -70,7 +70,7 @@ def test_edit_study_from_a_cohort_file(spark, tmp_path):
         return rows_of(spark.read.parquet(f"{tmp_path}/study/{name}"), *columns)
 
     assert saved("anchors", "revid_two_weeks_prior", "revid_two_weeks_later") == [(None, 9), (1, 5)]
-    assert saved("histories", "page_id", "n_revisions") == [(1, 5), (2, None)]
+    assert saved("history", "rev_id", "is_before") == [(no, no <= 2) for no in range(1, 6)]
     assert saved("order_violations", "rev_id") == [(4,)]
     assert saved("rejected_cohort") == [(3, "unknown")]
 
