@@ -1,6 +1,7 @@
 """From a referring URL to the social platform behind it."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 from string import ascii_letters, digits
@@ -37,6 +38,10 @@ PUBLIC_PLATFORMS: Rules = (
     Rule("contains", "youtu", "YouTube"),
 )
 
+# Up to this many rules of a kind become one branch each in generated code. More would make that
+# code too large for the JVM to compile, so they are looped over as an array instead.
+MAX_INLINED_RULES = 40
+
 # scheme://[user@]host[:port][rest]. This runs on every request, and Java matches a class of listed
 # characters faster than one of ranges.
 _URL = (
@@ -59,27 +64,40 @@ def referrer_host(referer: Column) -> Column:
 
 def referrer_prefilter(referer: Column, rules: Rules) -> Column:
     """Whether the URL holds any `contains` pattern: a cheap screen ahead of parsing it."""
-    tests = (referer.contains(rule.pattern) for rule in rules if rule.match_kind == "contains")
-    return reduce(or_, tests, F.lit(False))
+    screens = [rule for rule in rules if rule.match_kind == "contains"]
+    if len(screens) > MAX_INLINED_RULES:
+        return F.exists(_rule_array(screens), lambda rule: referer.contains(rule["pattern"]))
+    return reduce(or_, (referer.contains(rule.pattern) for rule in screens), F.lit(False))
 
 
 def classify_platform(host: Column, rules: Rules) -> Column:
     """The platform of the first rule matching the host, else null. Suffixes need no leading dot."""
-    return _by_first_match(host, rules, lambda rule: rule.source).cast("string")
+    return _of_first_match(host, rules, "source")
 
 
 def is_lookalike(host: Column, rules: Rules) -> Column:
     """Whether the host is counted by a suffix without being that domain or a subdomain of it."""
-    dotted = F.concat(F.lit("."), host)
-    foreign = _by_first_match(host, rules, lambda rule: ~dotted.endswith("." + rule.pattern))
-    return F.coalesce(foreign, F.lit(False))
-
-
-def _by_first_match(host: Column, rules: Rules, outcome: Callable[[Rule], Column | str]) -> Column:
-    cases = F.when(host == "", None)
-    for rule in rules:
-        if rule.match_kind == "suffix":
-            cases = cases.when(host.endswith(rule.pattern), outcome(rule))
-        elif rule.match_kind == "exact":
-            cases = cases.when(host == rule.pattern, outcome(rule))
+    domain = F.concat(F.lit("."), _of_first_match(host, rules, "pattern"))
+    return F.coalesce(~F.concat(F.lit("."), host).endswith(domain), F.lit(False))
+
+
+def _of_first_match(host: Column, rules: Rules, field: str) -> Column:
+    host_rules = [rule for rule in rules if rule.match_kind in ("suffix", "exact")]
+    cases = F.when(host == "", F.lit(None).cast("string"))
+    if len(host_rules) > MAX_INLINED_RULES:
+        matching = F.filter(
+            _rule_array(host_rules),
+            lambda rule: host.endswith(rule["pattern"])
+            & ((rule["match_kind"] == "suffix") | (host == rule["pattern"])),
+        )
+        return cases.otherwise(F.get(matching, 0)[field])
+    for rule in host_rules:
+        is_exact = rule.match_kind == "exact"
+        matches = host == rule.pattern if is_exact else host.endswith(rule.pattern)
+        cases = cases.when(matches, getattr(rule, field))
     return cases
+
+
+def _rule_array(rules: Rules) -> Column:
+    as_json = F.lit(json.dumps([rule._asdict() for rule in rules]))
+    return F.from_json(as_json, "ARRAY<STRUCT<match_kind STRING, pattern STRING, source STRING>>")

@@ -11,7 +11,7 @@ from pagetide.arguments import day_range
 from pagetide.functions.platforms import Rule, Rules
 from pagetide.sources.schemas import TABLES
 
-MAX_RULES = 1_000
+MAX_RULES = 10_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -22,6 +22,16 @@ def check(
     assert dict(zip(cases, (result for _, result in results), strict=True)) == cases
 
 
+@pytest.fixture(params=[0, 1000], ids=["few rules", "many rules"])
+def rules(request) -> platforms.Rules:
+    unrelated = [
+        platforms.Rule(kind, f"site{number}.test", "Other")
+        for number in range(request.param)
+        for kind in ("suffix", "contains")
+    ]
+    return [*unrelated, *PUBLIC_PLATFORMS, platforms.Rule("exact", "l.facebook.com", "Outranked")]
+
+
 def test_host_is_taken_without_user_and_port(spark):
     cases = {
         "https://WWW.Site.test/a?b#c": "WWW.Site.test",
@@ -38,7 +48,7 @@ def test_host_is_taken_without_user_and_port(spark):
     check(spark, platforms.referrer_host, cases)
 
 
-def test_suffixes_are_case_sensitive_and_need_no_dot(spark):
+def test_suffixes_are_case_sensitive_and_need_no_dot(spark, rules):
     cases = {
         "l.facebook.com": "Facebook",
         "notfacebook.com": "Facebook",
@@ -48,16 +58,16 @@ def test_suffixes_are_case_sensitive_and_need_no_dot(spark):
         "t.co": "Twitter",
         "": None,
     }
-    check(spark, lambda host: platforms.classify_platform(host, PUBLIC_PLATFORMS), cases)
+    check(spark, lambda host: platforms.classify_platform(host, rules), cases)
     lookalikes = {
         "notfacebook.com": True, "facebook.com": False, "t.co": False, "other.test": False
     }
-    check(spark, lambda host: platforms.is_lookalike(host, PUBLIC_PLATFORMS), lookalikes)
+    check(spark, lambda host: platforms.is_lookalike(host, rules), lookalikes)
 
 
-def test_screen_looks_at_the_whole_url(spark):
+def test_screen_looks_at_the_whole_url(spark, rules):
     cases = {"https://t.co/x": True, "https://t.co": False, "https://site.test/?u=reddit.com": True}
-    check(spark, lambda url: platforms.referrer_prefilter(url, PUBLIC_PLATFORMS), cases)
+    check(spark, lambda url: platforms.referrer_prefilter(url, rules), cases)
 
 
 @pytest.mark.parametrize(
