@@ -12,7 +12,6 @@ from pagetide.storage import materialize
 
 # List elements are declared as variants so that one odd element cannot spoil its neighbours.
 ANSWER_SCHEMA = "STRUCT<query: STRUCT<pages: ARRAY<VARIANT>>, `continue`: VARIANT>"
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def info_responses(responses: DataFrame) -> DataFrame:
@@ -26,7 +25,10 @@ def revision_responses(responses: DataFrame, lang: str = STUDY_LANG) -> DataFram
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
-    """The responses whose body is not complete JSON with a list at `query.pages`."""
+    """The responses whose body is not complete JSON with a list at `query.pages`.
+
+    An object that repeats a key is ambiguous, and counts as broken too.
+    """
     return _parsed(responses).where("pages IS NULL").select(responses.columns)
 
 
@@ -99,15 +101,17 @@ def fetch_gaps(responses: DataFrame, stored_revisions: DataFrame) -> DataFrame:
 def _parsed(responses: DataFrame) -> DataFrame:
     """Add `pages`, which is null for a rejected body, and `continuation`.
 
-    Spark's parser ignores whatever follows the first JSON value. So the body is wrapped in an
-    object whose last field the parser reaches only if the body is exactly one complete value.
+    `from_json` would recover from syntax errors, so the body goes through the strict variant parser
+    and is then cast to the schema. That parser ignores whatever follows the first value. Hence the
+    list around the body, whose second element is the marker only if the body is exactly one value.
     """
-    wrapped = F.concat(F.lit('{"answer":'), "body", F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"answer {ANSWER_SCHEMA}, complete BOOLEAN", STRICT_JSON)
-    return responses.withColumn("parsed", evaluated_once(parsed)).selectExpr(
-        *responses.columns,
-        "if(parsed.complete, parsed.answer.query.pages, NULL) AS pages",
-        "parsed.answer.continue AS continuation",
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"end of body"]')))
+    is_complete = F.try_variant_get("wrapped", "$[1]", "string") == "end of body"
+    answer = F.when(is_complete, F.try_variant_get("wrapped", "$[0]", ANSWER_SCHEMA))
+    return (
+        responses.withColumn("wrapped", evaluated_once(wrapped))
+        .withColumn("answer", evaluated_once(answer))
+        .selectExpr(*responses.columns, "answer.query.pages", "answer.continue AS continuation")
     )
 
 

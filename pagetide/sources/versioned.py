@@ -2,12 +2,12 @@
 
 Each write goes to a new folder, which counts once Spark has marked it `_SUCCESS`. So its cost
 follows the change and not the table, and a stopped write leaves the table as it was. Writing the
-last version again does nothing, so a stream can pass its batch id and retry freely. Superseded
-folders are left for the storage's retention rules to expire. A table takes one writer at a time.
+last version again does nothing, so a stream can pass its batch id and retry freely. Nothing is ever
+deleted here, and a table takes one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagetide.storage import glob, materialize
+from pagetide.storage import glob, scratch
 
 DELETED = "_deleted"
 
@@ -34,7 +34,7 @@ class _VersionedTable:
 
     def is_new(self) -> bool:
         """Whether no write has finished yet."""
-        return not self._commits()
+        return self._last_version() < 0
 
     def has_version(self, version: int) -> bool:
         """Whether that is the last version written. One that the table has passed is refused."""
@@ -44,7 +44,7 @@ class _VersionedTable:
         return version == last
 
     def _last_version(self) -> int:
-        return max((commit.version for commit in self._commits()), default=-1)
+        return next((commit.version for commit in self._commits()), -1)
 
     def _typed_columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in self._schema]
@@ -53,13 +53,20 @@ class _VersionedTable:
         kind = "full" if is_full else "change"
         return f"{self._path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}"
 
-    def _commits(self, before: int | None = None) -> list[_Commit]:
-        commits = []
-        for marker in glob(self._spark, f"{self._path}/[0-9]*-*-*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
+    def _attempts(self) -> list[_Commit]:
+        """Every write that was begun, newest first."""
+        attempts = []
+        for folder in reversed(glob(self._spark, f"{self._path}/[0-9]*-*-*")):
             version, kind, _ = folder.rsplit("/", 1)[1].split("-")
-            commits.append(_Commit(int(version), kind == "full", folder))
-        return [commit for commit in commits if before is None or commit.version < before]
+            attempts.append(_Commit(int(version), kind == "full", folder))
+        return attempts
+
+    def _commits(self, before: int | None = None) -> Iterator[_Commit]:
+        """The finished writes, newest first. Markers are checked only as far back as is read."""
+        for attempt in self._attempts():
+            in_range = before is None or attempt.version < before
+            if in_range and glob(self._spark, f"{attempt.path}/_SUCCESS"):
+                yield attempt
 
 
 class AppendOnlyTable(_VersionedTable):
@@ -112,13 +119,21 @@ class KeyedTable(_VersionedTable):
         stamp = F.lit(version).cast("long").alias("_version")
         rows = rows.select(*self._typed_columns(), stamp, deleted.alias(DELETED))
         depth = len(self._live_commits())
-        is_full = depth == 0 or depth >= self._commits_per_rewrite
         if depth == 0:
-            rows = rows.where(~F.col(DELETED))
-        elif is_full:
+            self._write(rows.where(~F.col(DELETED)), version, is_full=True)
+        elif depth < self._commits_per_rewrite:
+            self._write(rows, version, is_full=False)
+        else:
             full, *changes = self._layers()
-            rows = self._overlay(full, [*changes, materialize(rows)])
-        rows.write.parquet(self._new_folder(version, is_full), partitionBy=self._partition_by)
+            with scratch(self._spark) as materialize:
+                merged = self._overlay(full, [*changes, materialize(rows)])
+                self._write(merged, version, is_full=True)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither a new reader nor a retry of the last version needs."""
+        needed = self._live_commits(before=self._last_version())
+        oldest = needed[0].version if needed else 0
+        return [attempt.path for attempt in self._attempts() if attempt.version < oldest]
 
     def _overlay(self, full: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
         """An anti join, so that the full table is not shuffled while the changes are small."""
@@ -132,6 +147,9 @@ class KeyedTable(_VersionedTable):
             changed = changed.withColumn("_last", last).where("_version = _last").drop("_last")
         return untouched.unionByName(changed.where(~F.col(DELETED)))
 
+    def _write(self, rows: DataFrame, version: int, is_full: bool) -> None:
+        rows.write.parquet(self._new_folder(version, is_full), partitionBy=self._partition_by)
+
     def _layers(self, before: int | None = None) -> list[DataFrame]:
         return [self._load(commit.path) for commit in self._live_commits(before)]
 
@@ -139,7 +157,10 @@ class KeyedTable(_VersionedTable):
         return self._spark.read.schema(self._stored_schema).parquet(*folders)
 
     def _live_commits(self, before: int | None = None) -> list[_Commit]:
-        """The last full commit and those after it."""
-        commits = self._commits(before)
-        start = max((place for place, commit in enumerate(commits) if commit.is_full), default=0)
-        return commits[start:]
+        """The last full commit and those after it, oldest first."""
+        live = []
+        for commit in self._commits(before):
+            live.insert(0, commit)
+            if commit.is_full:
+                break
+        return live

@@ -66,6 +66,8 @@ BROKEN_BODIES = [
     '{"query":{"pages":[{"pageid":7}]',
     '{"query":{"pages":[{"pageid":7}]}}}',
     '{"query":{"pages":[{"pageid":7}]}} trailing',
+    '{"query":{"pages":[{"pageid":7}]}},"more":1',
+    '{"query":{"pages":[{"pageid":7}]},"continue":{"rvcontinue":}',
     '[{"query":{"pages":[{"pageid":7}]}}]',
     "{'query':{'pages':[{'pageid':7}]}}",
 ]

@@ -9,7 +9,7 @@ from pagetide.jobs import loads, upserts
 from pagetide.operators.cohorts import valid_cohort
 from pagetide.plans.dataset import Dataset
 from pagetide.session import session_settings
-from pagetide.sources import dumps, study_files
+from pagetide.sources import dumps, responses, study_files
 from pagetide.sources.report_files import HEADER_LINE
 from tests.awkward import BROKEN_BODIES
 from tests.support import files_in, frame, rows_of, utc
@@ -76,6 +76,14 @@ def test_dump_files_keep_their_order_when_gzipped_or_split(spark, tmp_path):
     ]
 
 
+def test_body_cut_off_anywhere_is_rejected(spark):
+    body = '{"query":{"pages":[{"pageid":7,"title":"a\\"b"}]},"continue":{"rvcontinue":"1|2"}}'
+    cuts = range(len(body) + 1)
+    rows = [(cut, "en", "info", utc("2020-06-01"), body[:cut]) for cut in cuts]
+    rejected = responses.rejected_responses(frame(spark, "api_responses", rows))
+    assert rows_of(rejected, "response_id") == [(cut,) for cut in cuts[:-1]]
+
+
 def test_study_files_are_checked_against_each_other(spark, tmp_path):
     cohort, baseline = tmp_path / "cohort.tsv", tmp_path / "baseline.tsv"
     cohort.write_text("1\t2020_03_20\n2\t2020_02_30\n3\t2020_03_01\n4\t2020_03_01\n")

@@ -34,7 +34,7 @@ def test_reverts_take_one_shuffle(data):
 
 
 def test_each_response_is_parsed_once(data):
-    assert plan_of(responses.flatten_revisions(data["api_responses"])).count("from_json") == 1
+    assert plan_of(responses.flatten_revisions(data["api_responses"])).count("parseJson") == 1
 
 
 def test_top_pages_are_cut_before_their_shuffle(data):

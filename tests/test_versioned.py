@@ -1,5 +1,6 @@
 """Appends and upserts: what they write, and what a stopped or repeated one leaves behind."""
 
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -34,6 +35,8 @@ def test_behaves_like_a_dictionary_across_rewrites(spark, tmp_path, partition_by
         )
     for version in (0, 3, 5):
         assert set(rows_of(table.read(before=version))) == history[version]
+    superseded = [int(Path(folder).name.split("-")[0]) for folder in table.superseded_folders()]
+    assert superseded == [5, 4, 3, 2, 1, 0]
 
 
 def test_stopped_upsert_leaves_the_table_readable(spark, tmp_path):
