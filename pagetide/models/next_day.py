@@ -20,6 +20,8 @@ HELD_OUT_DAYS = 7
 REGULARISATION = 1e-3
 # A platform enters as its mean outcome, pulled towards the overall mean by this many examples.
 PLATFORM_SMOOTHING = 20.0
+# Keeps a model that was fitted on very little history from extrapolating without limit.
+MAX_GROWTH = 1000.0
 
 FEATURES = {
     "margin": f"ln(sviews / {PRIVACY_FLOOR})",
@@ -103,9 +105,9 @@ def forecast_views(daily: DataFrame, folder: str) -> DataFrame:
     examples = materialize(next_day_examples(daily))
     examples = examples.withColumn("label", F.expr("ln(actual / sviews)"))
     estimator = LinearRegression(regParam=REGULARISATION)
-    scored = _score_held_out(estimator, examples, folder).withColumn(
-        "forecast", F.expr(f"greatest(sviews * exp(prediction), {RETENTION_THRESHOLD})")
-    )
+    growth = F.least(F.exp("prediction"), F.lit(MAX_GROWTH))
+    forecast = F.greatest(F.col("sviews") * growth, F.lit(RETENTION_THRESHOLD))
+    scored = _score_held_out(estimator, examples, folder).withColumn("forecast", forecast)
     errors = scored.selectExpr(
         "count(*) AS listings",
         "avg(abs(ln(forecast / actual))) AS log_error",

@@ -47,8 +47,9 @@ def cluster_shapes(
 
 def _assign(shapes: DataFrame, clusters: int, restarts: int) -> DataFrame:
     """Add `cluster_no` from the best of several starts, since one can settle in a poor optimum."""
-    if shapes.isEmpty():
-        return shapes.withColumn("cluster_no", F.lit(None).cast("int"))
+    # Spark's k-means fails unless there are two different points.
+    if not shapes.selectExpr("min(shape) < max(shape)").first()[0]:
+        return storage.materialize(shapes.withColumn("cluster_no", F.lit(0)))
     points = shapes.withColumn("features", array_to_vector("shape"))
     starts = [
         KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_no")

@@ -88,22 +88,38 @@ class ThresholdAlerts(StreamJob):
         )
         days = [row.dt for row in loads.select("dt").distinct().collect()]
         known = self._totals.read(before=batch_id).where(F.col("dt").isin(days))
-        by_load = Window.partitionBy(*REFERRAL_KEY).orderBy("loaded_at")
-        running = loads.join(known, REFERRAL_KEY, "left").withColumn(
-            "sviews", F.zeroifnull("sviews") + F.sum("added").over(by_load)
+        totals = (
+            loads.groupBy(*REFERRAL_KEY)
+            .agg(F.sum("added").alias("added"))
+            .join(known, REFERRAL_KEY, "left")
+            .withColumn("sviews", F.zeroifnull("sviews") + F.col("added"))
         )
-        after, before = F.col("sviews"), F.col("sviews") - F.col("added")
-        alerts = running.where((before <= self._threshold) & (after > self._threshold)).withColumns(
-            {"alerted_at": F.col("loaded_at"), "after_day": F.col("loaded_at") > end_of_day("dt")}
-        )
-        totals = running.groupBy(*REFERRAL_KEY).agg(F.max("sviews").alias("sviews"))
         concurrently(
             self.spark,
-            lambda: self._alerts.append(alerts, batch_id),
+            lambda: self._alerts.append(_crossings(loads, known, self._threshold), batch_id),
             lambda: self._totals.upsert(totals, batch_id),
         )
 
 
+def _crossings(loads: DataFrame, known: DataFrame, threshold: int) -> DataFrame:
+    """The loads whose `added` views take a group's known total past the threshold."""
+    by_load = Window.partitionBy(*REFERRAL_KEY).orderBy("loaded_at")
+    after = F.zeroifnull("sviews") + F.col("so_far")
+    # Every load adds a view, so no later one can be the crossing. Spark cuts before the shuffle.
+    return (
+        loads.withColumn("place", F.row_number().over(by_load))
+        .where(F.col("place") <= threshold + 1)
+        .withColumn("so_far", F.sum("added").over(by_load))
+        .join(known, REFERRAL_KEY, "left")
+        .where((after - F.col("added") <= threshold) & (after > threshold))
+        .select(
+            *REFERRAL_KEY,
+            F.col("loaded_at").alias("alerted_at"),
+            (F.col("loaded_at") > end_of_day("dt")).alias("after_day"),
+        )
+    )
+
+
 class PlatformWindows(StreamJob):
     """Each platform's requests per language, in one-hour windows that start every quarter hour.
 

@@ -12,8 +12,11 @@ from pagetide.functions.dates import partition_day
 from pagetide.models import expiry, hidden_watchers, listing_effect, next_day, revert_risk, shapes
 from pagetide.operators.protections import readable_changes
 from pagetide.operators.report import SERIES, stored_views
+from pagetide.plans import estimates
 from pagetide.plans.dataset import Dataset
+from pagetide.plans.definitions import sql_definition
 from pagetide.sources.dumps import INSERT_PREFIX, dump_tuples
+from tests.comparison import assert_matches_sql
 from tests.support import frame, rows_of, utc
 
 
@@ -102,6 +105,47 @@ def test_revert_risk_ranks_well_without_seeing_the_future(data, views, last, tmp
     )
 
 
+class TestOnAwkwardRows:
+    """Gaps, zeros, huge counts and null pages: the outcomes stay exact and the scores usable."""
+
+    LAST_DAY = "(SELECT max(make_date(year, month, day)) FROM referral_history)"
+    NEXT_DAYS = f"""
+        WITH stored AS ({sql_definition("stored_views")})
+        SELECT t.dt, source, lang, page_id, t.sviews, greatest(n.sviews, 100) AS actual
+        FROM stored t
+        LEFT JOIN (SELECT * REPLACE (dt - 1 AS dt) FROM stored) n USING (dt, source, lang, page_id)
+        WHERE t.sviews > 500 AND page_id IS NOT NULL AND {LAST_DAY} - t.dt BETWEEN 1 AND 7"""
+
+    def test_listing_model(self, spark, awkward_dir):
+        scored = estimates.next_day_listing_model(spark, awkward_dir)
+        usable = scored.where("probability BETWEEN 0 AND 1").drop("probability")
+        outcomes = "dt, source, lang, page_id, actual > 500 AS listed_next"
+        assert_matches_sql(usable, f"SELECT {outcomes} FROM ({self.NEXT_DAYS})", awkward_dir)
+
+    def test_forecast(self, spark, awkward_dir):
+        scored = estimates.next_day_views_forecast(spark, awkward_dir)
+        usable = scored.where("forecast BETWEEN 100 AND 1e30").drop("forecast")
+        assert_matches_sql(usable, self.NEXT_DAYS, awkward_dir)
+
+    def test_revert_risk(self, spark, awkward_dir):
+        scored = estimates.revert_risk_model(spark, awkward_dir)
+        outcomes = f"""
+            SELECT DISTINCT dt, page_id, EXISTS (
+                SELECT 1 FROM ({sql_definition("identity_reverts")}) r
+                WHERE r.page_id = l.page_id AND ts::DATE - dt BETWEEN 1 AND 7
+            ) AS reverted
+            FROM ({sql_definition("listings")}) l
+            WHERE lang = 'en' AND {self.LAST_DAY} - dt <= 6"""
+        assert_matches_sql(scored.where("risk BETWEEN 0 AND 1").drop("risk"), outcomes, awkward_dir)
+
+
+def test_fewer_shapes_than_clusters(spark, tmp_path):
+    rows = [("Alpha", "en", page, 600 * page, 0, None, 2020, 4, 1) for page in (1, 2, 3)]
+    history = frame(spark, "referral_history", [*rows, ("Alpha", "en", None, 0, 0, 0, 2020, 4, 7)])
+    clustered = shapes.cluster_shapes(history, str(tmp_path))
+    assert rows_of(clustered, "first_day_share", "cluster_no", "distance") == [(1.0, 0, 0.0)] * 3
+
+
 def test_shape_clusters_are_tight_and_settled(spark, data, views, last, tmp_path):
     rows = rows_of(shapes.cluster_shapes(data["referral_history"], str(tmp_path)))
     starts = {key[1:]: key[0] for key in sorted(views, reverse=True) if views[key] > 500}
@@ -186,16 +230,16 @@ class TestListingEffect:
         return list(zip(*(column.tolist() for column in columns), strict=True))
 
     def test_planted_effect_is_recovered(self, spark, pages):
-        estimates = listing_effect.estimate_listing_effect(frame(spark, self.SCHEMA, pages))
-        edits, reverts = estimates.collect()
+        results = listing_effect.estimate_listing_effect(frame(spark, self.SCHEMA, pages))
+        edits, reverts = results.collect()
         assert edits.lo < 2 < edits.hi < edits.unadjusted
         assert reverts.lo < 0 < reverts.hi < reverts.unadjusted
         assert 0.1 < edits.std_error < 0.4
 
     def test_no_effect_is_claimed_without_controls(self, spark, pages):
         listed = frame(spark, self.SCHEMA, [page for page in pages if page[0]])
-        estimates = listing_effect.estimate_listing_effect(listed)
-        assert rows_of(estimates, "effect") == [(None,), (None,)]
+        results = listing_effect.estimate_listing_effect(listed)
+        assert rows_of(results, "effect") == [(None,), (None,)]
 
 
 def test_expiry_estimate_allows_for_protections_that_no_dump_caught(spark):
@@ -216,10 +260,10 @@ def test_expiry_estimate_allows_for_protections_that_no_dump_caught(spark):
     )
     changes = readable_changes(frame(spark, "restriction_changes", events * 2))
 
-    estimates = expiry.estimate_expiries(dump_tuples(dump), changes).toArrow().to_pylist()
-    assert len(estimates) == 600
-    assert {row["basis"] for row in estimates} == {"dumped", "bounded", "typical"}
-    for row in estimates:
+    results = expiry.estimate_expiries(dump_tuples(dump), changes).toArrow().to_pylist()
+    assert len(results) == 600
+    assert {row["basis"] for row in results} == {"dumped", "bounded", "typical"}
+    for row in results:
         if row["basis"] == "typical":
             assert row["expires_at"] - row["protected_at"] == timedelta(days=7)
             assert row["indefinite_chance"] == pytest.approx(0.2)
