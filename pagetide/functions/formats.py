@@ -34,8 +34,8 @@ def format_estimates(mean: Column, lo: Column, hi: Column) -> Column:
 
 
 def format_share(count: Column, share: Column) -> Column:
-    """`count (share)` to three decimals, null if the share is."""
-    return F.concat(count.cast("string"), F.lit(" ("), _decimals(share), F.lit(")"))
+    """`count (share)` to three decimals, exact halves going to the even digit; null if share is."""
+    return F.concat(count.cast("string"), F.lit(" ("), _decimals(F.bround(share, 3)), F.lit(")"))
 
 
 def report_dates(day: Column) -> list[Column]:
@@ -71,5 +71,4 @@ def _cell(name: str) -> Column:
 
 
 def _decimals(number: Column) -> Column:
-    """Three decimals, with exact halves going to the even digit."""
-    return F.when(number.isNotNull(), F.format_string("%.3f", F.bround(number, 3)))
+    return F.call_function("format_number", number, F.lit("0.000"))

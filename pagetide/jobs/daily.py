@@ -5,17 +5,15 @@ yesterday and languages to all.
 """
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from itertools import batched
+from itertools import batched, product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide import storage
 from pagetide.arguments import Day, Days, Langs, day_range, parse_days, parse_langs
-from pagetide.functions.columns import values_frame
 from pagetide.functions.platforms import PUBLIC_PLATFORMS, Rules
 from pagetide.operators import referrals, report
 from pagetide.policy import (
@@ -91,11 +89,13 @@ def export_reports(
     rows = report.daily_report(needed, page_info, langs, privacy_threshold)
     rows = storage.materialize(rows.where(F.col("dt").isin(days)))
     if langs is None:
-        # Languages exported earlier are included so that their outdated files are emptied.
-        stored = _languages(needed) or {STUDY_LANG}
-        langs = sorted(stored | report_files.exported_languages(spark, folder, days))
-    report_files.write_report_tsv(rows, _every_report(spark, days, langs), folder)
-    log.info("exported %d days in %d languages to %s", len(days), len(langs), folder)
+        # Reports exported earlier are included so that their outdated files are emptied.
+        reports = set(product(days, _languages(needed) or {STUDY_LANG}))
+        reports |= report_files.exported_reports(spark, folder, days)
+    else:
+        reports = set(product(days, langs))
+    report_files.write_report_tsv(rows, report_files.report_keys(spark, reports), folder)
+    log.info("exported %d reports to %s", len(reports), folder)
 
 
 def render_report_files(
@@ -106,15 +106,21 @@ def render_report_files(
     langs: Langs = None,
     privacy_threshold: int = PRIVACY_FLOOR,
 ) -> DataFrame:
-    """Render the exported reports as text documents, and return the pages. Nothing is posted."""
+    """Render the exported reports as text documents, and return the pages. Nothing is posted.
+
+    A report that was never exported is refused, since it would pass for a day without traffic.
+    """
     days, langs = parse_days(days), parse_langs(langs)
     check_privacy_threshold(privacy_threshold)
-    report_files.require_exports(spark, report_folder, days)
-    if langs is None:
-        langs = sorted(report_files.exported_languages(spark, report_folder, days))
+    exported = report_files.exported_reports(spark, report_folder, days)
+    reports = exported if langs is None else set(product(days, langs))
+    missing = {day for day, _ in reports - exported} | (set(days) - {day for day, _ in exported})
+    if missing:
+        raise FileNotFoundError(f"{report_folder} lacks a report for {min(missing)}")
+
     rows = referrals.in_languages(report_files.read_report_tsv(spark, report_folder, days), langs)
     entries = report.report_entries(rows, privacy_threshold)
-    return _write_pages(entries, _every_report(spark, days, langs), page_folder)
+    return _write_pages(entries, report_files.report_keys(spark, reports), page_folder)
 
 
 def render_report_lines(lines: DataFrame, folder: str, days: Days = None) -> DataFrame:
@@ -194,10 +200,5 @@ def _write_pages(entries: DataFrame, reports: DataFrame, folder: str) -> DataFra
     return report.render_reports(sections)
 
 
-def _every_report(spark: SparkSession, days: Sequence[date], langs: Sequence[str]) -> DataFrame:
-    calendar = values_frame(spark, "dt", [str(day) for day in days]).selectExpr("date(dt) AS dt")
-    return calendar.withColumn("lang", F.explode(F.lit(list(langs)).cast("array<string>")))
-
-
 def _languages(daily: DataFrame) -> set[str]:
     return {row.lang for row in daily.select("lang").distinct().collect()}

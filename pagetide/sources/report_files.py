@@ -1,15 +1,18 @@
 """Report files: tab-separated, one folder per day and language, `dt=2020-04-01/lang=en`."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.operators.skew import Slicing
 from pagetide.storage import glob
 
+Report = tuple[date, str]
+
 FIELDS = {
     "source": "STRING",
     "page_id": "BIGINT",
@@ -103,17 +106,20 @@ def read_report_tsv(spark: SparkSession, folder: str, days: Sequence[date]) -> D
     return rows.fillna({"lang": ""}).select(*FILE_KEY, *FIELDS)
 
 
-def require_exports(spark: SparkSession, folder: str, days: Sequence[date]) -> None:
-    """Refuse days that were never exported, which would otherwise pass for days without traffic."""
-    exported = {path.rsplit("/dt=", 1)[1] for path in _day_folders(spark, folder, days)}
-    if missing := [str(day) for day in days if str(day) not in exported]:
-        raise FileNotFoundError(f"{folder} holds no report for {', '.join(missing)}")
+def exported_reports(spark: SparkSession, folder: str, days: Sequence[date]) -> set[Report]:
+    """The reports of the given days that have a file."""
+    reports = set()
+    for path in _day_folders(spark, folder, days, "/lang=*"):
+        day, lang = (part.partition("=")[2] for part in path.split("/")[-2:])
+        reports.add((date.fromisoformat(day), "" if lang == _EMPTY_PARTITION else unquote(lang)))
+    return reports
 
 
-def exported_languages(spark: SparkSession, folder: str, days: Sequence[date]) -> set[str]:
-    """The languages that have a report file on any of the given days."""
-    names = {path.rsplit("/lang=", 1)[1] for path in _day_folders(spark, folder, days, "/lang=*")}
-    return {"" if name == _EMPTY_PARTITION else unquote(name) for name in names}
+def report_keys(spark: SparkSession, reports: Collection[Report]) -> DataFrame:
+    """Reports as `(dt, lang)` rows."""
+    days = pa.array([day for day, _ in reports], pa.date32())
+    langs = pa.array([lang for _, lang in reports], pa.string())
+    return spark.createDataFrame(pa.table([days, langs], FILE_KEY))
 
 
 def write_pages(sections: DataFrame, folder: str) -> None:

@@ -14,9 +14,14 @@ from pagetide.sources.schemas import TABLES
 MAX_RULES = 10_000
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where an input table lies. It may be one file or a partitioned directory."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table `<folder>/<name>.parquet`, which may be one file or a partitioned directory."""
-    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    """An input table with its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
 def read_rules(spark: SparkSession, folder: str) -> Rules:

@@ -67,6 +67,8 @@ class _VersionedTable:
             in_range = before is None or attempt.version < before
             if in_range and glob(self._spark, f"{attempt.path}/_SUCCESS"):
                 yield attempt
+                # An abandoned attempt may still finish after its retry, but only one may count.
+                before = attempt.version
 
 
 class AppendOnlyTable(_VersionedTable):

@@ -28,8 +28,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a work folder and read them from there.
 
-    Unlike a cache this survives lost executors, cuts the lineage, and gives the planner a true
-    size.
+    Unlike a cache this survives lost executors, cuts the lineage and tells the planner the size.
     """
     return save(rows, f"{work_folder(rows.sparkSession, 'step')}/rows")
 

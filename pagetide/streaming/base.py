@@ -21,6 +21,8 @@ class StreamJob(ABC):
     most once, so a batch that is retried after a failure neither loses nor repeats anything.
     """
 
+    needs_load_order = False
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder

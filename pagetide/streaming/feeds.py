@@ -5,23 +5,24 @@ from pyspark.sql import functions as F
 
 from pagetide import storage
 from pagetide.sources.schemas import TABLES
-from pagetide.sources.tables import read_table
+from pagetide.sources.tables import read_table, table_path
 from pagetide.streaming.base import StreamJob
 
 DELIVERIES = 3
+# By default Spark's file source skips files that are a week older than the newest it has seen.
+ANY_AGE = "36500d"
 
 
 def landing_stream(spark: SparkSession, folder: str, table: str, **options: object) -> DataFrame:
-    """The rows of the named input table, as its Parquet files land anywhere below `folder`.
+    """The rows of the named input table, as Parquet files land in `folder` or its partitions.
 
     `options` go to Spark's file source, such as `maxFilesPerTrigger` to pace a backlog.
     """
-    reader = spark.readStream.schema(TABLES[table])
-    return reader.options(recursiveFileLookup=True, **options).parquet(folder)
+    return spark.readStream.schema(TABLES[table]).options(**options).parquet(folder)
 
 
 class Replay:
-    """A stored table cut into deliveries, which land one at a time in the order its rows arrived.
+    """A copy of a stored table in deliveries, which land one at a time in order of arrival.
 
     That is the order of `loaded_at` where the table has it, and else the order within its files.
     """
@@ -35,9 +36,8 @@ class Replay:
         rows = read_table(spark, data_dir, table)
         parts = [rows.where(part) for part in _arrival_ranges(rows, deliveries)]
         storage.save_all(self._folder, dict(zip(self._waiting, parts, strict=True)))
-        self.stream = landing_stream(
-            spark, storage.make_folder(spark, f"{self._folder}/landed"), table
-        )
+        landed = storage.make_folder(spark, f"{self._folder}/landed")
+        self.stream = landing_stream(spark, landed, table, recursiveFileLookup=True)
 
     def deliver(self) -> bool:
         """Let the next delivery land. False if there is none left."""
@@ -49,9 +49,21 @@ class Replay:
 
 
 def replay(job: StreamJob, data_dir: str, *tables: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Run a streaming job over stored input tables to their end, and return its result."""
-    feeds = [Replay(job.spark, data_dir, table, deliveries) for table in tables]
-    queries = job.start(*(feed.stream for feed in feeds))
+    """Run a streaming job over stored input tables to their end, and return its result.
+
+    A table is streamed from where it lies, a part of its files at a time. It is copied into
+    deliveries only if it has too few files for that, or if the job needs its rows in order.
+    """
+    streams, feeds = [], []
+    for table in tables:
+        files_per_batch = len(read_table(job.spark, data_dir, table).inputFiles()) // deliveries
+        if files_per_batch == 0 or job.needs_load_order:
+            feeds.append(Replay(job.spark, data_dir, table, deliveries))
+            streams.append(feeds[-1].stream)
+        else:
+            pace = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_AGE}
+            streams.append(landing_stream(job.spark, table_path(data_dir, table), table, **pace))
+    queries = job.start(*streams)
     try:
         for _ in range(deliveries):
             for feed in feeds:

@@ -60,6 +60,8 @@ class ThresholdAlerts(StreamJob):
     only the days it touches.
     """
 
+    needs_load_order = True
+
     def __init__(
         self, spark: SparkSession, folder: str, rules: Rules, threshold: int = PRIVACY_FLOOR
     ):
@@ -127,6 +129,8 @@ class PlatformWindows(StreamJob):
     the watermark only frees state and never decides what is counted.
     """
 
+    needs_load_order = True
+
     def __init__(self, spark: SparkSession, folder: str, rules: Rules):
         super().__init__(spark, folder)
         self._rules = rules

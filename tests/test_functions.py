@@ -105,6 +105,12 @@ def test_halves_go_to_the_even_digit(spark):
     check(spark, lambda share: formats.format_share(F.lit(1), share), cases, "DOUBLE")
 
 
+def test_estimates_print_as_python_would(spark):
+    numbers = [1284.375, 2365.3125, 1e9, -0.0001, *(whole / 80 for whole in range(-80, 400))]
+    cases = {number: "{0:.3f} [{0:.3f}-{0:.3f}]".format(number) for number in numbers}
+    check(spark, lambda number: formats.format_estimates(number, number, number), cases, "DOUBLE")
+
+
 def test_changed_level_is_both_added_and_removed(spark):
     before = [("move", "sysop"), ("edit", "autoconfirmed")]
     after = [("move", "sysop"), ("edit-x", ""), ("edit", "sysop")]

@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pagetide.functions.platforms import PUBLIC_PLATFORMS
+from pagetide.plans.catalog import QUERIES
 from pagetide.plans.definitions import sql_definition
-from pagetide.sources.tables import read_rules
+from pagetide.sources.tables import read_rules, read_table, table_path
 from pagetide.sources.versioned import KeyedTable
 from pagetide.streaming import editing, traffic
 from pagetide.streaming.base import StreamJob
@@ -30,6 +31,21 @@ JOBS = {
 NOON = utc("2020-03-01T12:00")
 
 
+@pytest.fixture(scope="module")
+def partitioned_dir(spark, awkward_dir, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("partitioned"))
+    layouts = {
+        "platform_rules": [],
+        "page_revisions": [],
+        "request_log": ["year", "month", "day"],
+        "restriction_changes": ["year", "month"],
+    }
+    for table, partition_by in layouts.items():
+        rows = read_table(spark, awkward_dir, table).repartition(3)
+        rows.write.parquet(table_path(folder, table), partitionBy=partition_by)
+    return folder
+
+
 def catch_up(job: StreamJob, *streams) -> None:
     """Start the job, let it process what has landed, and let it stop."""
     queries = job.start(*streams, availableNow=True)
@@ -81,6 +97,11 @@ def test_batch_that_fails_after_writing_is_not_counted_twice(spark, awkward_dir,
     assert_matches_sql(restart().result(), sql_definition(name), awkward_dir)
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_partitioned_tables_of_many_unordered_files(spark, partitioned_dir, awkward_dir, name):
+    assert_matches_sql(QUERIES[name](spark, partitioned_dir), sql_definition(name), awkward_dir)
+
+
 def test_late_request_joins_two_bursts(spark, tmp_path):
     job = traffic.ReferralBursts(spark, str(tmp_path), PUBLIC_PLATFORMS, threshold=0)
     land(job, "request_log", [request(0), request(60), request(91)])

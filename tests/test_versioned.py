@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from random import Random
+from shutil import copytree
 
 import pytest
 from pyspark.errors import PySparkException
@@ -67,3 +68,11 @@ def test_repeated_append_adds_nothing(spark, tmp_path):
     for version in (0, 1, 1):
         table.append(frame(spark, SCHEMA, [(1, 1, "row")]), version)
     assert (table.read(before=1).count(), table.read().count()) == (1, 2)
+
+
+def test_version_that_finished_twice_counts_once(spark, tmp_path):
+    table = AppendOnlyTable(spark, str(tmp_path), SCHEMA)
+    table.append(frame(spark, SCHEMA, [(1, 1, "row")]), version=0)
+    [folder] = tmp_path.iterdir()
+    copytree(folder, f"{folder}again")
+    assert table.read().count() == 1
