@@ -46,14 +46,8 @@ def co_promoted_groups(referred: DataFrame) -> DataFrame:
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """From two-column edges, each `node` with the least of its component, unless it is that one."""
-    first, second = edges.columns
-    downward = materialize(
-        edges.select(
-            F.greatest(first, second).alias("node"), F.least(first, second).alias("parent")
-        )
-        .where("node != parent")
-        .distinct()
-    )
+    ends = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("parent")
+    downward = materialize(edges.select(*ends).where("node != parent").distinct())
     while not _only_stars(downward):
         downward = materialize(_small_star(materialize(_large_star(downward))))
     return downward.withColumnRenamed("parent", "root")

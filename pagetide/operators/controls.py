@@ -68,12 +68,10 @@ def near_threshold_comparison(
     traffic: DataFrame, revisions: DataFrame, band: int = 100
 ) -> DataFrame:
     """Difference in differences between pages that peaked just above and below the threshold."""
+    index_day = F.coalesce(first_day_above(PRIVACY_FLOOR), first_day_above(PRIVACY_FLOOR - band))
     cases = materialize(
         traffic.groupBy("page_id")
-        .agg(
-            F.max("sviews").alias("peak"),
-            F.coalesce(*map(first_day_above, (PRIVACY_FLOOR, PRIVACY_FLOOR - band))).alias("dt"),
-        )
+        .agg(F.max("sviews").alias("peak"), index_day.alias("dt"))
         .where(F.col("peak").between(PRIVACY_FLOOR - band + 1, PRIVACY_FLOOR + band))
         .select("page_id", "dt", (F.col("peak") > PRIVACY_FLOOR).alias("listed"))
     )
@@ -115,7 +113,7 @@ def matched_controls(traffic: DataFrame, revisions: DataFrame) -> DataFrame:
     )
     pages = materialize(activity_around(cases, revisions, ["edits"]))
     candidate = "min(if(listed, NULL, struct(page_id, edits_before, edits_after))) AS candidate"
-    # k different counts take k * (k - 1) / 2 edits, so a day has few rows in these windows.
+    # It takes k * (k - 1) / 2 edits to make k different counts, so these windows stay small.
     upward = Window.partitionBy("dt").orderBy("edits_before")
     downward = Window.partitionBy("dt").orderBy(F.desc("edits_before"))
     nearest = """

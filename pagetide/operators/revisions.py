@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from pagetide.functions.columns import labels_that_apply
-from pagetide.functions.dates import seconds_between, utc_date
-from pagetide.operators.skew import Slicing
+from pagetide.functions.dates import midnight, seconds_between, utc_date
+from pagetide.operators.skew import Slicing, prefilter
 from pagetide.policy import REVERT_RADIUS
-from pagetide.storage import materialize_all
+from pagetide.storage import materialize, materialize_all
 
 
 def by_page(revisions: DataFrame) -> Slicing:
@@ -135,19 +135,33 @@ def revision_as_of(probes: DataFrame, revisions: DataFrame) -> DataFrame:
 
     The struct `revision` holds the revision's columns, and is null if there is none yet. Probes and
     revisions are merged into one timeline per page instead of being joined, so the cost is their
-    sum and not their product. Probes must be free of repeats.
+    sum and not their product.
     """
     others = [name for name in revisions.columns if name not in ("page_id", "ts", "rev_id")]
     saves = revisions.select("page_id", "ts", F.struct("ts", "rev_id", *others).alias("_saved"))
-    timeline = probes.unionByName(saves, allowMissingColumns=True)
-    by_time = Slicing(timeline, ["page_id"], ["ts", "_saved IS NULL", "_saved.rev_id"])
+    merged_with = partial(probes.unionByName, allowMissingColumns=True)
+    by_time = Slicing(merged_with(saves), ["page_id"], ["ts", "_saved IS NULL", "_saved.rev_id"])
+    timeline = merged_with(by_time.thin_copies(saves))
     return (
-        by_time.running(by_time.thin_copies(timeline), maxima={"revision": "_saved"})
+        by_time.running(timeline, maxima={"revision": "_saved"})
         .where("_saved IS NULL")
         .drop("_saved")
     )
 
 
+def revisions_at_midnight(page_days: DataFrame, revisions: DataFrame) -> DataFrame:
+    """For each distinct `(dt, page_id)`, the revision in force when the day began, and its age."""
+    probes = materialize(page_days.select("dt", "page_id").distinct())
+    saves = prefilter(revisions.drop("sha1"), probes, ["page_id"])
+    return revision_as_of(probes.withColumn("ts", midnight("dt")), saves).select(
+        "dt",
+        "page_id",
+        "revision.rev_id",
+        F.col("revision.ts").alias("rev_ts"),
+        seconds_between("revision.ts", "ts").alias("age_seconds"),
+    )
+
+
 def recent_edits(probes: DataFrame, revisions: DataFrame, seconds: int) -> DataFrame:
     """Add to each `(page_id, ts)` probe the page's `edits` in the seconds up to it, ends included.
 
@@ -173,7 +187,7 @@ def recent_edits(probes: DataFrame, revisions: DataFrame, seconds: int) -> DataF
 def edit_wars(listings: DataFrame, revisions: DataFrame) -> DataFrame:
     """The listed page-days with a revert that was itself undone: disputes in front of a crowd."""
     disputed = (
-        with_undoing(revisions)
+        with_undoing(prefilter(revisions, listings, ["page_id"]))
         .groupBy(utc_date("ts").alias("dt"), "page_id")
         .agg(
             F.expr("count(*) AS edits"),

@@ -1,16 +1,14 @@
 """Questions about edits and reverts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pagetide.functions.dates import midnight, seconds_between
 from pagetide.jobs import studies
 from pagetide.operators import controls, edits, revisions
 from pagetide.operators.report import listings
 from pagetide.plans.dataset import Dataset
 from pagetide.policy import STUDY_LANG
 from pagetide.sources.tables import read_table
-from pagetide.storage import materialize, work_folder
+from pagetide.storage import work_folder
 
 
 def edit_impact_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,15 +44,8 @@ def edits_by_day_offset(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_as_of_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day an English article was listed, the revision readers met when the day began."""
     data = Dataset(spark, data_dir)
-    listed = listings(data["referral_history"], [STUDY_LANG]).select("dt", "page_id").distinct()
-    probes = materialize(listed).withColumn("ts", midnight("dt"))
-    return revisions.revision_as_of(probes, data["page_revisions"].drop("sha1")).select(
-        "dt",
-        "page_id",
-        "revision.rev_id",
-        F.col("revision.ts").alias("rev_ts"),
-        seconds_between("revision.ts", "ts").alias("age_seconds"),
-    )
+    listed = listings(data["referral_history"], [STUDY_LANG])
+    return revisions.revisions_at_midnight(listed, data["page_revisions"])
 
 
 def first_revision(spark: SparkSession, data_dir: str) -> DataFrame:
