@@ -39,17 +39,20 @@ class Slicing:
 
     `like` is measured once, on construction. It may be the rows to be processed, or anything
     cheaper to scan that has the same large groups. `order` holds SQL expressions that sort
-    ascending with nulls first.
+    ascending with nulls first. `slice_rows` replaces the session's setting, for rows that are
+    unusually large or costly.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self, like: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int = 0
+    ):
         self._keys = list(keys)
         self._order = [F.expr(term) for term in order]
         # As structs, null keys equal each other and positions compare in sort order.
         self._group = F.struct(*keys)
         self._position = F.struct(*(term.alias(f"term_{i}") for i, term in enumerate(self._order)))
         self._total = like.count()
-        self._slice_rows = max(_setting(like, SLICE_ROWS), self._total // MAX_CUTS)
+        self._slice_rows = max(slice_rows or _setting(like, SLICE_ROWS), self._total // MAX_CUTS)
         self._cuts = self._choose_cuts(like) if self._total > self._slice_rows else None
 
     def row_numbers(self, rows: DataFrame, name: str) -> DataFrame:
