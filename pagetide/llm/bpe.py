@@ -5,24 +5,26 @@ distinct words, and its layout says which of them stands at each position. The l
 and shuffled by word, so that even the commonest word travels once per block. Each distinct word is
 encoded, its ids are joined back, and every block reassembles its documents by position.
 
-Decoding explodes the ids, joins the table of token bytes and puts each document together again.
+Decoding is a broadcast join of the ids with the table of token bytes. It is done on whole columns
+inside each task, because a row per token costs several times as much as all the rest.
 """
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
 
-from pagetide.llm.arrays import Batches, bounds_of, from_binary, nest, portions, unnest
-from pagetide.llm.corpus import free_name, steps
+from pagetide.llm.arrays import Batches, bounds_of, nest, portions, unnest
+from pagetide.llm.corpus import steps
 from pagetide.llm.pretokens import pretokenize
 from pagetide.llm.text import text_portions
 from pagetide.storage import materialize
@@ -36,6 +38,7 @@ BLOCK_BYTES = 36 << 20
 WORD_SLICES = 3
 
 _WORDS_AT_ONCE = 250_000
+_IDS_AT_ONCE = 1_000_000
 _WIDTHS = [np.dtype("<u1"), np.dtype("<u2"), np.dtype("<u4")]
 _BLOCKS = "doc_ids array<long>, n_words array<long>, layout array<binary>, words array<string>"
 _SPELLINGS = "block long, slots array<binary>, lengths array<binary>, ids array<binary>"
@@ -95,25 +98,26 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     Null or empty ids give no bytes. An id that is null or not in the vocabulary gives U+FFFD.
     """
     _check(ranks)
-    token_bytes = encoded.sparkSession.createDataFrame(
-        pa.table({"id": list(ranks.values()), "bytes": list(ranks)})
+    token_bytes = encoded.sparkSession.sparkContext.broadcast(
+        pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
     )
-    rest = encoded.withColumn("ids", F.coalesce("ids", F.array())).drop("decoded")
-    row = F.struct("*").withField("ids", F.lit(0)).alias("row")
-    name = free_name(rest, "bytes")
-    # Neither the explode nor the broadcast join moves rows, so a document's tokens stay in order.
-    tokens = (
-        rest.select(row, "ids")
-        .select("row", F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(token_bytes), "id", "left")
-        .selectExpr(
-            "if(position > 0, NULL, row) AS row",
-            f"coalesce(bytes, if(position IS NULL, X'', X'EFBFBD')) AS {name}",
-        )
-    )
-    schema = StructType([tokens.schema["row"], StructField(name, BinaryType())])
-    whole = tokens.mapInArrow(_concatenate, schema)
-    return whole.select("row.*", F.col(name).alias("decoded")).drop("ids")
+
+    def joined_bytes(lists: pa.Array) -> pa.Array:
+        (ids, bounds), table = unnest(lists), token_bytes.value
+        pieces = table["bytes"].take(pc.index_in(ids, table["id"])).fill_null("\ufffd".encode())
+        return pc.binary_join(nest(pieces, bounds), b"")
+
+    return encoded.withColumn("decoded", _per_list(joined_bytes, "binary")("ids")).drop("ids")
+
+
+def ids_digest(ids: Column) -> Column:
+    """The SHA-256 of the decimal ids joined by spaces, in hex, to compare tokenizations by."""
+
+    def digests(lists: pa.Array) -> pa.Array:
+        texts = pc.binary_join(lists.cast(pa.list_(pa.string())), " ").fill_null("")
+        return pa.array([sha256(text.as_buffer()).hexdigest() for text in texts])
+
+    return _per_list(digests, "string")(ids)
 
 
 def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:
@@ -213,26 +217,14 @@ def _by_slot(spellings: list[dict]) -> pa.ListArray:
     return nest(ids, bounds_of(lengths)).take(np.argsort(slots))
 
 
-def _concatenate(batches: Batches) -> Batches:
-    """Join up the bytes of each document. Its first token carries its row, and no other does."""
-    open_row, pieces = None, []
+def _per_list(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[..., Column]:
+    """A column function that hands `compute` a bounded number of ids at a time."""
 
-    def closed(rows: pa.Array, texts: list[bytes]) -> pa.RecordBatch:
-        return pa.record_batch([rows, pa.array(texts, pa.binary())], batch.schema.names)
+    def apply(lists: pa.Array) -> pa.Array:
+        parts = portions(lists.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE)
+        return pa.concat_arrays([compute(lists[part]) for part in parts])
 
-    for batch in batches:
-        rows, (data, bounds) = batch.column(0), from_binary(batch.column(1))
-        starts = bounds[:-1][rows.is_valid().to_numpy(zero_copy_only=False)]
-        continued, *begun = (piece.tobytes() for piece in np.split(data, starts))
-        pieces.append(continued)
-        if begun:
-            rows, texts = rows.drop_null(), begun[:-1]
-            if open_row is not None:
-                rows, texts = pa.concat_arrays([open_row, rows]), [b"".join(pieces), *texts]
-            yield closed(rows[:-1], texts)
-            open_row, pieces = rows[-1:], begun[-1:]
-    if open_row is not None:
-        yield closed(open_row, [b"".join(pieces)])
+    return F.arrow_udf(apply, result_type)
 
 
 def _pack(values: np.ndarray) -> list[bytes]:

@@ -1,5 +1,7 @@
 """Byte-level BPE against the tiktoken library, and back."""
 
+from hashlib import sha256
+
 import pyarrow as pa
 import pytest
 import regex
@@ -55,6 +57,12 @@ def test_blocks_without_words_and_bytes_that_are_not_text(spark, ranks, library)
     assert rows_of(bpe.encode(corrupt, ranks)) == [(1, library.encode_ordinary("a\ufffd"))]
 
 
+def test_digest_is_that_of_the_decimal_ids(spark):
+    ids = frame(spark, "ids array<int>", [([],), ([0, 50255, 7],)])
+    digests = rows_of(ids.withColumn("digest", bpe.ids_digest(F.col("ids"))))
+    assert [row[1] for row in digests] == [sha256(t).hexdigest() for t in (b"", b"0 50255 7")]
+
+
 def test_unknown_ids_decode_to_the_replacement_character(spark, ranks):
     ids = frame(spark, "id long, ids array<int>", [(1, None), (2, [ranks[b"a"], None, -7])])
     assert rows_of(bpe.decode(ids, ranks)) == [(1, b""), (2, "a\ufffd\ufffd".encode())]

@@ -5,7 +5,6 @@ from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
