@@ -79,16 +79,18 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> Dat
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     with steps(spark) as store:
         split = texts.mapInArrow(lambda batches: _split(batches, block_bytes), _BLOCKS)
-        blocks = materialize(split.withColumn("block", F.monotonically_increasing_id()))
+        blocks = store(split.withColumn("block", F.monotonically_increasing_id()))
         uses = blocks.select("block", F.posexplode("words").alias("slot", "word"))
         word_slice = F.pmod(F.xxhash64("word"), F.lit(WORD_SLICES))
         slices = [materialize(spell(uses.where(word_slice == n))) for n in range(WORD_SLICES)]
+        # The word lists have done their work, and go with the block's other steps.
+        layouts = materialize(blocks.drop("words"))
     spellings = (
         reduce(DataFrame.union, slices)
         .groupBy("block")
         .agg(F.collect_list(F.struct("slots", "lengths", "ids")).alias("spellings"))
     )
-    joined = blocks.drop("words").join(spellings.hint("merge"), "block", "left")
+    joined = layouts.join(spellings.hint("merge"), "block", "left")
     return joined.mapInArrow(_reassemble, "doc_id long, ids array<int>")
 
 
@@ -228,11 +230,15 @@ def _per_list(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Call
 
 
 def _pack(values: np.ndarray) -> list[bytes]:
-    """Compress numbers that are mostly small. Each width holds what overflowed the one before."""
+    """Compress numbers that are mostly small. Each width holds what overflowed the one before.
+
+    Bytes of equal significance are kept together, since they have a distribution of their own.
+    """
     streams = []
     for width in _WIDTHS:
         most = np.uint32(np.iinfo(width).max)
-        streams.append(zstandard.compress(np.minimum(values, most).astype(width).tobytes(), 1))
+        digits = np.minimum(values, most).astype(width).view(np.uint8)
+        streams.append(zstandard.compress(digits.reshape(-1, width.itemsize).T.tobytes(), 1))
         values = values[values >= most] - most
     return streams
 
@@ -240,7 +246,8 @@ def _pack(values: np.ndarray) -> list[bytes]:
 def _unpack(streams: list[bytes]) -> np.ndarray:
     overflow = np.zeros(0, np.int32)
     for width, stream in zip(reversed(_WIDTHS), reversed(streams), strict=True):
-        values = np.frombuffer(zstandard.decompress(stream), width).astype(np.int32)
+        planes = np.frombuffer(zstandard.decompress(stream), np.uint8).reshape(width.itemsize, -1)
+        values = planes.T.ravel().view(width).astype(np.int32)
         values[values == np.iinfo(width).max] += overflow
         overflow = values
     return overflow
