@@ -11,7 +11,7 @@ inside each task, because a row per token costs several times as much as all the
 
 import base64
 import heapq
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 from hashlib import sha256
 from itertools import pairwise
@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.arrays import Batches, bounds_of, nest, portions, unnest
@@ -57,41 +57,8 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> Dat
     A null text has no ids, and bytes that are not UTF-8 are read as U+FFFD. Repeated rows and rows
     without an id are encoded like any others.
     """
-    _check(ranks)
-    spark = docs.sparkSession
-    shared_ranks = spark.sparkContext.broadcast(ranks)
-
-    @F.arrow_udf("array<int>")
-    def word_ids(words: pa.Array) -> pa.Array:
-        table, words = shared_ranks.value, words.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return pa.array([merge_bytes(word, table) for word in words], pa.list_(pa.int32()))
-
-    def spell(uses: DataFrame) -> DataFrame:
-        vocabulary = uses.select("word").distinct().withColumn("ids", word_ids("word"))
-        return (
-            uses.join(store(vocabulary), "word")
-            .select("block", "slot", "ids")
-            .repartition("block")
-            .sortWithinPartitions("block")
-            .mapInArrow(_pack_spellings, _SPELLINGS)
-        )
-
-    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    with steps(spark) as store:
-        split = texts.mapInArrow(lambda batches: _split(batches, block_bytes), _BLOCKS)
-        blocks = store(split.withColumn("block", F.monotonically_increasing_id()))
-        uses = blocks.select("block", F.posexplode("words").alias("slot", "word"))
-        word_slice = F.pmod(F.xxhash64("word"), F.lit(WORD_SLICES))
-        slices = [materialize(spell(uses.where(word_slice == n))) for n in range(WORD_SLICES)]
-        # The word lists have done their work, and go with the block's other steps.
-        layouts = materialize(blocks.drop("words"))
-    spellings = (
-        reduce(DataFrame.union, slices)
-        .groupBy("block")
-        .agg(F.collect_list(F.struct("slots", "lengths", "ids")).alias("spellings"))
-    )
-    joined = layouts.join(spellings.hint("merge"), "block", "left")
-    return joined.mapInArrow(_reassemble, "doc_id long, ids array<int>")
+    blocks = _spelled_blocks(docs, ranks, block_bytes)
+    return blocks.mapInArrow(_reassemble, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -99,27 +66,37 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
 
     Null or empty ids give no bytes. An id that is null or not in the vocabulary gives U+FFFD.
     """
-    _check(ranks)
-    token_bytes = encoded.sparkSession.sparkContext.broadcast(
-        pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
-    )
+    table = encoded.sparkSession.sparkContext.broadcast(_token_bytes(ranks))
 
-    def joined_bytes(lists: pa.Array) -> pa.Array:
-        (ids, bounds), table = unnest(lists), token_bytes.value
-        pieces = table["bytes"].take(pc.index_in(ids, table["id"])).fill_null("\ufffd".encode())
-        return pc.binary_join(nest(pieces, bounds), b"")
+    @F.arrow_udf("binary")
+    def decoded(lists: pa.Array) -> pa.Array:
+        parts = portions(lists.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE)
+        return pa.concat_arrays([_join_bytes(lists[part], table.value) for part in parts])
 
-    return encoded.withColumn("decoded", _per_list(joined_bytes, "binary")("ids")).drop("ids")
+    return encoded.withColumn("decoded", decoded("ids")).drop("ids")
 
 
-def ids_digest(ids: Column) -> Column:
-    """The SHA-256 of the decimal ids joined by spaces, in hex, to compare tokenizations by."""
+def round_trip(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """`encode` and then `decode` within one task, to audit a tokenization without storing it.
 
-    def digests(lists: pa.Array) -> pa.Array:
-        texts = pc.binary_join(lists.cast(pa.list_(pa.string())), " ").fill_null("")
-        return pa.array([sha256(text.as_buffer()).hexdigest() for text in texts])
+    Returns `doc_id`, `n_tokens`, `ids_sha256` of the decimal ids joined by spaces, and `decoded`.
+    """
+    table = docs.sparkSession.sparkContext.broadcast(_token_bytes(ranks))
 
-    return _per_list(digests, "string")(ids)
+    def audit(blocks: Batches) -> Batches:
+        for encoded in _reassemble(blocks):
+            decimals = pc.binary_join(encoded["ids"].cast(pa.list_(pa.string())), " ")
+            yield pa.record_batch(
+                {
+                    "doc_id": encoded["doc_id"],
+                    "n_tokens": encoded["ids"].value_lengths().cast(pa.int64()),
+                    "ids_sha256": [sha256(text.as_buffer()).hexdigest() for text in decimals],
+                    "decoded": _join_bytes(encoded["ids"], table.value),
+                }
+            )
+
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded binary"
+    return _spelled_blocks(docs, ranks, block_bytes).mapInArrow(audit, schema)
 
 
 def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:
@@ -144,6 +121,44 @@ def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:
     return [ranks[word[at:end]] for at, end in enumerate(after[:size]) if end > 0]
 
 
+def _spelled_blocks(docs: DataFrame, ranks: Ranks, block_bytes: int) -> DataFrame:
+    """Each block's layout with its `spellings`, the ids of its words."""
+    _check(ranks)
+    spark = docs.sparkSession
+    shared_ranks = spark.sparkContext.broadcast(ranks)
+
+    @F.arrow_udf("array<int>")
+    def word_ids(words: pa.Array) -> pa.Array:
+        table, words = shared_ranks.value, words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        return pa.array([merge_bytes(word, table) for word in words], pa.list_(pa.int32()))
+
+    def spell(uses: DataFrame) -> DataFrame:
+        vocabulary = uses.select("word").distinct().withColumn("ids", word_ids("word"))
+        return (
+            uses.join(store(vocabulary), "word")
+            .select("block", "slot", "ids")
+            .repartition("block")
+            .sortWithinPartitions("block")
+            .mapInArrow(_pack_spellings, _SPELLINGS)
+        )
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    with steps(spark) as store:
+        split = texts.mapInArrow(lambda batches: _split(batches, block_bytes), _BLOCKS)
+        blocks = store(split.withColumn("block", F.monotonically_increasing_id()))
+        uses = blocks.select("block", F.posexplode("words").alias("slot", "word"))
+        word_slice = F.pmod(F.xxhash64("word"), F.lit(WORD_SLICES))
+        slices = [materialize(spell(uses.where(word_slice == n))) for n in range(WORD_SLICES)]
+        # The word lists have done their work, and go with the block's other steps.
+        layouts = materialize(blocks.drop("words"))
+    spellings = (
+        reduce(DataFrame.union, slices)
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("slots", "lengths", "ids")).alias("spellings"))
+    )
+    return layouts.join(spellings.hint("merge"), "block", "left")
+
+
 def _check(ranks: Ranks) -> None:
     if len(ranks) > MAX_VOCABULARY:
         raise ValueError(f"the vocabulary has more than {MAX_VOCABULARY} tokens")
@@ -154,8 +169,10 @@ def _check(ranks: Ranks) -> None:
 def _split(batches: Batches, block_bytes: int) -> Batches:
     for block in _blocks(batches, block_bytes):
         words, slots, bounds = pretokenize([batch["text"] for batch in block])
+        pa.default_memory_pool().release_unused()
         # Frequent words get the small slots, which pack into single bytes.
-        by_count = np.argsort(-np.bincount(slots), kind="stable")
+        counts = sum(np.bincount(part, minlength=len(words)) for part in np.array_split(slots, 8))
+        by_count = np.argsort(-counts, kind="stable")
         layout = _pack(np.argsort(by_count).astype(np.uint32)[slots])
         doc_ids = pa.concat_arrays([batch["doc_id"] for batch in block])
         yield pa.record_batch(
@@ -219,14 +236,15 @@ def _by_slot(spellings: list[dict]) -> pa.ListArray:
     return nest(ids, bounds_of(lengths)).take(np.argsort(slots))
 
 
-def _per_list(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[..., Column]:
-    """A column function that hands `compute` a bounded number of ids at a time."""
+def _token_bytes(ranks: Ranks) -> pa.RecordBatch:
+    _check(ranks)
+    return pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
 
-    def apply(lists: pa.Array) -> pa.Array:
-        parts = portions(lists.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE)
-        return pa.concat_arrays([compute(lists[part]) for part in parts])
 
-    return F.arrow_udf(apply, result_type)
+def _join_bytes(lists: pa.Array, table: pa.RecordBatch) -> pa.BinaryArray:
+    ids, bounds = unnest(lists)
+    pieces = table["bytes"].take(pc.index_in(ids, table["id"])).fill_null("\ufffd".encode())
+    return pc.binary_join(nest(pieces, bounds), b"")
 
 
 def _pack(values: np.ndarray) -> list[bytes]:

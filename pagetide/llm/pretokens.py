@@ -35,10 +35,12 @@ def pretokenize(columns: list[pa.Array]) -> tuple[pa.StringArray, np.ndarray, np
     chunks, chunks_per_text = zip(*(_chunks(Texts(column)) for column in columns), strict=True)
     coded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
     matches, match_bounds = unnest(_matches(coded.dictionary))
+    del chunks
+    pa.default_memory_pool().release_unused()
     words = matches.dictionary_encode()
-    slots, chunk_bounds = unnest(nest(words.indices, match_bounds).take(coded.indices))
-    bounds = chunk_bounds[bounds_of(np.concatenate(chunks_per_text))]
-    return words.dictionary, slots.to_numpy(), bounds
+    slots = nest(words.indices, match_bounds).take(coded.indices)
+    bounds = slots.offsets.to_numpy()[bounds_of(np.concatenate(chunks_per_text))]
+    return words.dictionary, slots.values.to_numpy(), bounds.astype(np.int64)
 
 
 def _chunks(texts: Texts) -> tuple[pa.StringArray, np.ndarray]:

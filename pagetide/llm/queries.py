@@ -84,11 +84,8 @@ def similarity_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes that those ids decode to."""
     ranks = bpe.read_ranks(vocabulary_file(RANKS_FILE))
-    encoded = bpe.encode(_texts(spark, sf_dir), ranks).withColumns(
-        {"n_tokens": F.size("ids").cast("long"), "ids_sha256": bpe.ids_digest(F.col("ids"))}
-    )
-    decoded = bpe.decode(encoded, ranks).withColumn("decoded_sha256", F.sha2("decoded", 256))
-    return decoded.drop("decoded")
+    audited = bpe.round_trip(_texts(spark, sf_dir), ranks)
+    return audited.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -57,10 +57,13 @@ def test_blocks_without_words_and_bytes_that_are_not_text(spark, ranks, library)
     assert rows_of(bpe.encode(corrupt, ranks)) == [(1, library.encode_ordinary("a\ufffd"))]
 
 
-def test_digest_is_that_of_the_decimal_ids(spark):
-    ids = frame(spark, "ids array<int>", [([],), ([0, 50255, 7],)])
-    digests = rows_of(ids.withColumn("digest", bpe.ids_digest(F.col("ids"))))
-    assert [row[1] for row in digests] == [sha256(t).hexdigest() for t in (b"", b"0 50255 7")]
+def test_audit_describes_the_ids_and_their_bytes(spark, ranks, library):
+    expected = []
+    for doc_id, text in odd_rows():
+        ids = library.encode_ordinary(text or "")
+        digest = sha256(" ".join(map(str, ids)).encode()).hexdigest()
+        expected.append((doc_id, len(ids), digest, (text or "").encode()))
+    assert rows_of(bpe.round_trip(documents(spark, odd_rows()), ranks)) == in_order(expected)
 
 
 def test_unknown_ids_decode_to_the_replacement_character(spark, ranks):
