@@ -13,7 +13,6 @@ segments. A logistic curve turns the evidence into a probability.
 """
 
 from collections.abc import Iterable
-from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -32,7 +31,7 @@ BUCKETS = 1 << 20
 STEM_CHARACTERS = 5
 MAX_E_VALUE = 0.05
 
-_PRIOR_DOCUMENTS = 1.0
+_PRIOR_USES = 1.0
 # A term counts once its likelihood-ratio statistic reaches this, as one in 25,000 does by chance.
 _SIGNIFICANT = 15.5
 _NEUTRAL_SCORE = -0.1
@@ -44,8 +43,9 @@ _SCANNED = "n_terms long, segments array<struct<start long, length long, score d
 class ToxicityModel(NamedTuple):
     """What `fit_toxicity` learns. Its size does not depend on the data.
 
-    `counts[kind, label, bucket]` is the number of training documents with a term (kind 0) or a stem
-    (kind 1). Clean text has `rate * exp(-decay * s)` segments per term that score above s.
+    `counts[kind, label, bucket]` is the number of training documents that use a term (kind 0), or
+    its sum over the terms of a stem (kind 1). Clean text has `rate * exp(-decay * s)` segments per
+    term that score above s.
     """
 
     counts: np.ndarray
@@ -147,37 +147,54 @@ def _count_partition(batches: Batches) -> Batches:
     counts = np.zeros((2, 2, BUCKETS), np.int64)
     for batch in text_portions(batches):
         terms = Texts(batch["text"]).terms()
-        codes, buckets = _vocabulary(terms)
-        label = batch["label"].cast(pa.int8()).to_numpy()
+        _, row, buckets = _uses(terms, *_vocabulary(terms))
+        label = batch["label"].cast(pa.int8()).to_numpy()[row]
         for kind, bucket in enumerate(buckets):
-            row, held = np.divmod(pc.unique(terms.owners() * BUCKETS + bucket[codes]), BUCKETS)
-            np.add.at(counts[kind], (label[row], held), 1)
+            np.add.at(counts[kind], (label, bucket), 1)
     cells = np.flatnonzero(counts)
     yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
 
 
-def _vocabulary(terms: Spans) -> tuple[np.ndarray, list[np.ndarray]]:
+def _vocabulary(terms: Spans) -> tuple[np.ndarray, np.ndarray]:
     """Which distinct term each term is, and the buckets of the distinct terms and their stems."""
     coded = terms.strings().dictionary_encode()
     readable = [term.decode(errors="replace") for term in coded.dictionary.to_numpy(False)]
     words = pc.utf8_trim(pc.utf8_lower(pa.array(readable, pa.string())), _QUOTES)
     stems = pc.utf8_slice_codeunits(words, 0, STEM_CHARACTERS)
-    buckets = [(hash_strings(each) % np.uint64(BUCKETS)).view(np.int64) for each in (words, stems)]
-    return coded.indices.to_numpy(), buckets
+    buckets = np.stack([hash_strings(words), hash_strings(stems)]) % np.uint64(BUCKETS)
+    return coded.indices.to_numpy(), buckets.view(np.int64)
 
 
-def _log_odds(counts: np.ndarray, buckets: list[np.ndarray], own: tuple[int, int]) -> np.ndarray:
-    """The score of each term, after `own` documents of each label are taken from its counts."""
-    totals = counts.sum(axis=2) + 1
-    base = totals[:, 1] / totals.sum(axis=1)
-    share, significant = base[0], False
-    for kind in (1, 0):
-        clean, toxic = (np.maximum(counts[kind, y][buckets[kind]] - own[y], 0) for y in (0, 1))
-        posterior = (toxic + _PRIOR_DOCUMENTS * share) / (clean + toxic + _PRIOR_DOCUMENTS)
-        significant = significant | (_surprise(toxic, clean, base[kind]) >= _SIGNIFICANT)
-        share = np.where(significant, posterior, base[0])
-    odds_ratio = share / (1 - share) * (1 - base[0]) / base[0]
-    return np.where(significant, np.log(odds_ratio), _NEUTRAL_SCORE)
+def _uses(terms: Spans, codes: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Which use each term is, and each use's text and buckets. A text uses a term only once."""
+    row = terms.owners()
+    _, first, use = np.unique(row * BUCKETS + buckets[0, codes], True, True)
+    return use, row[first], buckets[:, codes[first]]
+
+
+def _term_scores(terms: Spans, counts: np.ndarray, own_label: pa.Array | None) -> np.ndarray:
+    """The score of each term. Training texts, whose label is given, leave out their own uses."""
+    codes, buckets = _vocabulary(terms)
+    if own_label is not None:
+        codes, row, buckets = _uses(terms, codes, buckets)
+    seen = np.take_along_axis(counts, buckets[:, None], axis=2)
+    if own_label is not None:
+        label = own_label.cast(pa.int8()).to_numpy()[row]
+        for kind, bucket in enumerate(buckets):
+            _, use, own = np.unique(row * BUCKETS + bucket, False, True, True)
+            seen[kind, label, np.arange(len(row))] -= own[use]
+    return _log_odds(seen, counts.sum(axis=2)[0] + 1)[codes]
+
+
+def _log_odds(seen: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Scores from the clean and toxic uses of terms and their stems, and of all terms."""
+    share = base = totals[1] / totals.sum()
+    significant = False
+    for clean, toxic in reversed(seen):
+        posterior = (toxic + _PRIOR_USES * share) / (clean + toxic + _PRIOR_USES)
+        significant = significant | (_surprise(toxic, clean, base) >= _SIGNIFICANT)
+        share = np.where(significant, posterior, base)
+    return np.where(significant, np.log(share / (1 - share) * (1 - base) / base), _NEUTRAL_SCORE)
 
 
 def _surprise(toxic: np.ndarray, clean: np.ndarray, base: float) -> np.ndarray:
@@ -192,15 +209,8 @@ def _surprise(toxic: np.ndarray, clean: np.ndarray, base: float) -> np.ndarray:
 
 def _scan(texts: Texts, counts: np.ndarray, own_label: pa.Array | None = None) -> dict:
     terms = texts.terms()
-    codes, buckets = _vocabulary(terms)
-    log_odds = partial(_log_odds, counts, buckets)
-    if own_label is None:
-        scores = log_odds((0, 0))[codes]
-    else:
-        toxic = own_label.to_numpy(zero_copy_only=False)[terms.owners()]
-        scores = np.where(toxic, log_odds((0, 1))[codes], log_odds((1, 0))[codes])
     # Whole multiples of a power of two add up exactly, so a text scores the same in any batch.
-    scores = np.round(scores * 1024) / 1024
+    scores = np.round(_term_scores(terms, counts, own_label) * 1024) / 1024
     totals, rises = np.cumsum(scores), np.flatnonzero(scores > 0)
     steps_up = list(zip(rises.tolist(), (totals - scores)[rises], totals[rises], strict=True))
     found = [maximal_segments(steps_up[a:b]) for a, b in pairwise(rises.searchsorted(terms.bounds))]
