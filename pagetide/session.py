@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -14,14 +15,13 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # State that never expires has to live on disk rather than in executor memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
+# Per session and setting, the values of the open blocks, latest first, and then the original one.
+_held: dict[tuple[SparkSession, str], list[str | None]] = {}
+_lock = Lock()
+
 
 def get_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master and resources come from spark-submit or `overrides`."""
@@ -31,15 +31,24 @@ def get_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block, and then put back what was there."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply settings for the length of a block, and then put back what was there.
+
+    Blocks may overlap in different threads. A setting is put back when the last of them ends.
+    """
+    with _lock:
+        for name, value in settings.items():
+            _held.setdefault((spark, name), [spark.conf.get(name, None)]).insert(0, value)
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _lock:
+            for name, value in settings.items():
+                values = _held[spark, name]
+                values.remove(value)
+                if values[0] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, values[0])
+                if len(values) == 1:
+                    del _held[spark, name]
