@@ -6,8 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from pagetide.session import session_settings
-from pagetide.session import get_session
+from pagetide.session import get_session, session_settings
 from tests import awkward
 from tests.support import TINY_LIMITS, write_tables
 
@@ -36,6 +35,8 @@ def tiny_limits(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

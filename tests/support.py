@@ -1,12 +1,14 @@
 """Building small inputs and reading small results."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -53,6 +55,19 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans(inspect: Callable[[str], None]) -> Iterator[None]:
+    """Hand `inspect` the plan of everything that is written within the block."""
+    begin = DataFrameWriter.__init__
+
+    def begin_inspected(writer: DataFrameWriter, rows: DataFrame) -> None:
+        inspect(plan_of(rows))
+        begin(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", begin_inspected):
+        yield
+
+
 def _arrow(schema: str, rows: Sequence[tuple]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(TABLES.get(schema, schema)))
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)

@@ -10,7 +10,7 @@ from pagetide.plans.catalog import QUERIES
 from pagetide.plans.definitions import has_definition, sql_definition
 from pagetide.session import session_settings
 from tests.comparison import assert_matches_sql
-from tests.support import TINY_LIMITS, plan_of
+from tests.support import TINY_LIMITS, plan_of, written_plans
 
 # The awkward tables also go through the skew-proof paths, in a zone with daylight saving.
 SETTINGS = {
@@ -21,10 +21,13 @@ SETTINGS = {
 SLOW_OPERATORS = ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
+def check_plan(plan: str) -> None:
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+
+
 def check_query(spark: SparkSession, name: str, data_dir: str) -> None:
     result = QUERIES[name](spark, data_dir)
-    plan = plan_of(result)
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    check_plan(plan_of(result))
     if has_definition(name):
         assert_matches_sql(result, sql_definition(name), data_dir)
     else:
@@ -40,7 +43,8 @@ def checks(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict
         for item in request.session.items
         if item.function is test_query and item.callspec.params["checks"] == request.param
     ]
-    with session_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+    settings = session_settings(spark, SETTINGS[request.param])
+    with settings, written_plans(check_plan), ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(check_query, spark, name, data_dir) for name in selected}
         pool.shutdown(cancel_futures=True)
 
