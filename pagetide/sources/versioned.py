@@ -1,36 +1,65 @@
 """Repeatable appends and upserts on plain Parquet, for clusters without a transactional format.
 
-Each write goes to a new folder, which counts once Spark has marked it `_SUCCESS`. So its cost
-follows the change and not the table, and a stopped write leaves the table as it was. Writing the
-last version again does nothing, so a stream can pass its batch id and retry freely. Nothing is ever
-deleted here, and a table takes one writer at a time.
+Each write goes to a new folder, which counts once Spark has marked it `_SUCCESS`, so a stopped
+write leaves the table as it was. Writing the last version again does nothing, so a stream can pass
+its batch id and retry freely. Nothing is ever deleted here, and a table takes one writer at a time.
+
+A write adds a layer to each partition that it touches, and merges the layers of those that have too
+many. Other partitions are neither read nor written, so its cost follows the change.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagetide.storage import glob, scratch
 
 DELETED = "_deleted"
+UNPARTITIONED = "'all'"
 
 
-class _Commit(NamedTuple):
-    version: int
-    is_full: bool
+class _Layer(NamedTuple):
+    partition: str
+    is_merged: bool
     path: str
 
 
 class _VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str = UNPARTITIONED,
+        max_layers: int = 16,
+    ):
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema)
+        self._stored_schema = f"{schema}, _version BIGINT, {DELETED} BOOLEAN"
+        self._partition_by = partition_by
+        self._partition = F.expr(f"coalesce(string({partition_by}), 'null')")
+        self._max_layers = max_layers
+        # A finished write never changes, so its folder is listed only once.
+        self._finished: dict[str, list[_Layer]] = {}
+
+    def read(
+        self, before: int | None = None, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows of all or some partitions, now or before the given version was written."""
+        return self._overlay(*self._load(before, partitions)).select(self._schema.names)
+
+    def partitions(self) -> set[str]:
+        """The partitions that have been written to."""
+        return set(self._layers())
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that the rows would fall in."""
+        return {name for (name,) in rows.select(self._partition).distinct().collect()}
 
     def is_new(self) -> bool:
         """Whether no write has finished yet."""
@@ -43,53 +72,95 @@ class _VersionedTable:
             raise ValueError(f"{self._path} is at version {last}, past version {version}")
         return version == last
 
-    def _last_version(self) -> int:
-        return next((commit.version for commit in self._commits()), -1)
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither a new reader nor a retry of the last version needs."""
+        last = self._last_version()
+        needed = {path.rsplit("/", 2)[0] for each in self._layers(last).values() for path in each}
+        older = [folder for folder in self._attempts() if _version(folder) < last]
+        return sorted(set(older) - needed, reverse=True)
 
-    def _typed_columns(self) -> list[Column]:
-        return [F.col(field.name).cast(field.dataType) for field in self._schema]
+    def _overlay(self, bases: DataFrame, changes: DataFrame | None) -> DataFrame:
+        return bases if changes is None else bases.unionByName(changes)
 
-    def _new_folder(self, version: int, is_full: bool) -> str:
-        kind = "full" if is_full else "change"
-        return f"{self._path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+    def _commit(self, rows: DataFrame, version: int) -> None:
+        if self.has_version(version):
+            return
+        rows = rows.select(
+            *(F.col(field.name).cast(field.dataType) for field in self._schema),
+            F.lit(version).cast("long").alias("_version"),
+            (F.col(DELETED) if DELETED in rows.columns else F.lit(False)).alias(DELETED),
+        )
+        deep = {name for name, paths in self._layers().items() if len(paths) >= self._max_layers}
+        with scratch(self._spark) as materialize:
+            if deep:
+                rows = materialize(rows)
+                deep &= self.partitions_of(rows)
+            merging = self._partition.isin(sorted(deep))
+            if deep:
+                bases, changes = self._load(None, deep)
+                changes = rows.where(merging).unionByName(changes or bases.limit(0))
+                # The deletions stay, so that a partition that loses every row still gets its layer.
+                rest = rows.where(~merging | F.col(DELETED))
+                rows = self._overlay(bases, changes).unionByName(rest)
+            rows = rows.withColumns({"_merged": merging, "_partition": self._partition})
+            if self._partition_by != UNPARTITIONED:
+                rows = rows.hint("rebalance", "_partition")
+            folder = f"{self._path}/{version:010d}-{uuid.uuid4().hex[:8]}"
+            rows.write.parquet(folder, partitionBy=["_merged", "_partition"])
+
+    def _load(
+        self, before: int | None, partitions: Collection[str] | None
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """The first layers of the partitions, and all their later ones if there are any."""
+        layers = self._layers(before)
+        wanted = [layers[name] for name in layers if partitions is None or name in partitions]
+        later = [path for paths in wanted for path in paths[1:]]
+        read = self._spark.read.schema(self._stored_schema).parquet
+        return read(*(paths[0] for paths in wanted)), read(*later) if later else None
+
+    def _layers(self, before: int | None = None) -> dict[str, list[str]]:
+        """The folders that make up each partition, oldest first."""
+        layers: dict[str, list[str]] = {}
+        for version, written in self._commits().items():
+            for layer in written if before is None or version < before else ():
+                below = [] if layer.is_merged else layers.get(layer.partition, [])
+                layers[layer.partition] = [*below, layer.path]
+        return layers
+
+    def _last_version(self) -> int:
+        return max(self._commits(), default=-1)
 
-    def _attempts(self) -> list[_Commit]:
-        """Every write that was begun, newest first."""
-        attempts = []
-        for folder in reversed(glob(self._spark, f"{self._path}/[0-9]*-*-*")):
-            version, kind, _ = folder.rsplit("/", 1)[1].split("-")
-            attempts.append(_Commit(int(version), kind == "full", folder))
-        return attempts
+    def _commits(self) -> dict[int, list[_Layer]]:
+        """What each version wrote. If an abandoned attempt finished as well, only one counts."""
+        attempts = self._attempts()
+        for folder in attempts - self._finished.keys():
+            if glob(self._spark, f"{folder}/_SUCCESS"):
+                self._finished[folder] = [
+                    _Layer(path.rpartition("=")[2], "/_merged=true/" in path, path)
+                    for path in glob(self._spark, f"{folder}/_merged=*/_partition=*")
+                ]
+        finished = sorted(attempts & self._finished.keys())
+        return {_version(folder): self._finished[folder] for folder in finished}
 
-    def _commits(self, before: int | None = None) -> Iterator[_Commit]:
-        """The finished writes, newest first. Markers are checked only as far back as is read."""
-        for attempt in self._attempts():
-            in_range = before is None or attempt.version < before
-            if in_range and glob(self._spark, f"{attempt.path}/_SUCCESS"):
-                yield attempt
-                # An abandoned attempt may still finish after its retry, but only one may count.
-                before = attempt.version
+    def _attempts(self) -> set[str]:
+        return set(glob(self._spark, f"{self._path}/[0-9]*-*"))
 
 
 class AppendOnlyTable(_VersionedTable):
-    """The table in the folder `path`, to which rows are only ever added."""
+    """The table in the folder `path`, to which rows are only ever added.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those that were there before the given version was written."""
-        folders = [commit.path for commit in self._commits(before)]
-        return self._spark.read.schema(self._schema).parquet(*folders)
+    `partition_by` is an SQL expression with a bounded number of dates or integers as values.
+    """
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add the rows, unless this version has been written already."""
-        if not self.has_version(version):
-            rows.select(self._typed_columns()).write.parquet(self._new_folder(version, False))
+        self._commit(rows, version)
 
 
 class KeyedTable(_VersionedTable):
     """The table in the folder `path`, with one row per value of `keys`, null included.
 
-    Readers lay the later writes over the last full one. Every `commits_per_rewrite` writes the
-    table is written in full again, which bounds that work.
+    `partition_by` is as for `AppendOnlyTable`, and must be the same for rows with the same key.
     """
 
     def __init__(
@@ -98,71 +169,26 @@ class KeyedTable(_VersionedTable):
         path: str,
         schema: str,
         keys: Sequence[str],
-        partition_by: Sequence[str] = (),
-        commits_per_rewrite: int = 16,
+        partition_by: str = UNPARTITIONED,
+        max_layers: int = 16,
     ):
-        super().__init__(spark, path, schema)
-        self._stored_schema = f"{schema}, _version BIGINT, {DELETED} BOOLEAN"
+        super().__init__(spark, path, schema, partition_by, max_layers)
         self._keys = list(keys)
-        self._partition_by = list(partition_by)
-        self._commits_per_rewrite = commits_per_rewrite
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the given version was written."""
-        full, *changes = self._layers(before) or [self._load()]
-        return self._overlay(full, changes).select(self._schema.names)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Add or replace rows by key. Rows whose optional `_deleted` column is true are removed."""
-        version = self._last_version() + 1 if version is None else version
-        if self.has_version(version):
-            return
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        stamp = F.lit(version).cast("long").alias("_version")
-        rows = rows.select(*self._typed_columns(), stamp, deleted.alias(DELETED))
-        depth = len(self._live_commits())
-        if depth == 0:
-            self._write(rows.where(~F.col(DELETED)), version, is_full=True)
-        elif depth < self._commits_per_rewrite:
-            self._write(rows, version, is_full=False)
-        else:
-            full, *changes = self._layers()
-            with scratch(self._spark) as materialize:
-                merged = self._overlay(full, [*changes, materialize(rows)])
-                self._write(merged, version, is_full=True)
+        self._commit(rows, self._last_version() + 1 if version is None else version)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that neither a new reader nor a retry of the last version needs."""
-        needed = self._live_commits(before=self._last_version())
-        oldest = needed[0].version if needed else 0
-        return [attempt.path for attempt in self._attempts() if attempt.version < oldest]
-
-    def _overlay(self, full: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
-        """An anti join, so that the full table is not shuffled while the changes are small."""
-        if not changes:
-            return full
-        changed = reduce(DataFrame.unionByName, changes)
-        keys = changed.select(F.struct(*self._keys).alias("_key"))
-        untouched = full.join(keys, F.struct(*self._keys) == F.col("_key"), "left_anti")
-        if len(changes) > 1:
+    def _overlay(self, bases: DataFrame, changes: DataFrame | None) -> DataFrame:
+        """An anti join, so that the bases are not shuffled while the changes are small."""
+        if changes is not None:
+            keys = changes.select(F.struct(*self._keys).alias("_key"))
+            untouched = bases.join(keys, F.struct(*self._keys) == F.col("_key"), "left_anti")
             last = F.max("_version").over(Window.partitionBy(*self._keys))
-            changed = changed.withColumn("_last", last).where("_version = _last").drop("_last")
-        return untouched.unionByName(changed.where(~F.col(DELETED)))
-
-    def _write(self, rows: DataFrame, version: int, is_full: bool) -> None:
-        rows.write.parquet(self._new_folder(version, is_full), partitionBy=self._partition_by)
-
-    def _layers(self, before: int | None = None) -> list[DataFrame]:
-        return [self._load(commit.path) for commit in self._live_commits(before)]
-
-    def _load(self, *folders: str) -> DataFrame:
-        return self._spark.read.schema(self._stored_schema).parquet(*folders)
-
-    def _live_commits(self, before: int | None = None) -> list[_Commit]:
-        """The last full commit and those after it, oldest first."""
-        live = []
-        for commit in self._commits(before):
-            live.insert(0, commit)
-            if commit.is_full:
-                break
-        return live
+            latest = changes.withColumn("_last", last).where("_version = _last").drop("_last")
+            bases = untouched.unionByName(latest)
+        return bases.where(~F.col(DELETED))
+
+
+def _version(folder: str) -> int:
+    return int(folder.rpartition("/")[2].partition("-")[0])

@@ -10,15 +10,23 @@ from pagetide.session import session_settings
 from pagetide.sources.versioned import AppendOnlyTable, KeyedTable
 from pagetide.storage import Materialize, scratch
 
-# No job waits for a watermark to emit, so batches without rows would only write empty commits.
-NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+STREAM_SETTINGS = {
+    # No job waits for a watermark to emit, so batches without rows would only write empty commits.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # State that never expires has to live on disk rather than in executor memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
     """A job that keeps tables in `folder` current, and resumes from there after a stop.
 
     Tables are versioned by batch id. A batch reads them as they were before it and writes each at
-    most once, so a batch that is retried after a failure neither loses nor repeats anything.
+    most once, so a batch that is retried after a failure neither loses nor repeats anything. They
+    are partitioned, and a batch reads and writes only the partitions that its rows bear on.
     """
 
     needs_load_order = False
@@ -29,8 +37,16 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger: object) -> list[StreamingQuery]:
         """Start the job. Keywords choose the trigger, such as `availableNow=True`."""
+        return self.start_narrowed(*map(self.narrow, streams), **trigger)
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows and columns of an input that the job uses, whether it is a stream or a table."""
+        return rows
+
+    def start_narrowed(self, *streams: DataFrame, **trigger: object) -> list[StreamingQuery]:
+        """Start the job on streams that have been through `narrow`."""
         queries = []
-        with session_settings(self.spark, NO_EMPTY_BATCHES):
+        with session_settings(self.spark, STREAM_SETTINGS):
             for name, writer in self._writers(*streams).items():
                 writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
                 queries.append((writer.trigger(**trigger) if trigger else writer).start())
@@ -44,13 +60,11 @@ class StreamJob(ABC):
     def _writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's streaming queries by name, ready to start."""
 
-    def _table(
-        self, name: str, schema: str, keys: Sequence[str], partition_by: Sequence[str] = ()
-    ) -> KeyedTable:
+    def _table(self, name: str, schema: str, keys: Sequence[str], partition_by: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, partition_by)
 
-    def _log(self, name: str, schema: str) -> AppendOnlyTable:
-        return AppendOnlyTable(self.spark, f"{self.folder}/{name}", schema)
+    def _log(self, name: str, schema: str, partition_by: str) -> AppendOnlyTable:
+        return AppendOnlyTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
 
     def _set_aside(self, rows: DataFrame) -> DataStreamWriter:
         """Append rows that the job cannot use to the Parquet table `folder/rejected`."""

@@ -18,6 +18,12 @@ from pagetide.sources.schemas import TABLES
 from pagetide.storage import Materialize, concurrently
 from pagetide.streaming.base import StreamJob, each_batch, upsert_updates
 
+# Tables with rows of any age per page are split by a hash of the page. A job's folder keeps the
+# number it was started with, and a large wiki wants enough for a batch to miss most of them.
+PAGE_BUCKETS = 16
+# Tables that are looked up by time are split into spans of this many days.
+SPAN_DAYS = 30
+
 
 class ProtectionState(StreamJob):
     """Every page's current level per protection type. An older event never overwrites a newer one.
@@ -25,12 +31,12 @@ class ProtectionState(StreamJob):
     Events without a page or a readable time go to `folder/rejected`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = PAGE_BUCKETS):
         super().__init__(spark, folder)
         schema = """
             wiki_db STRING, page_id BIGINT, pr_type STRING, pr_level STRING, changed_at TIMESTAMP,
             change_id BIGINT"""
-        self._levels = self._table("levels", schema, protections.PROTECTION_KEY)
+        self._levels = self._table("levels", schema, protections.PROTECTION_KEY, _bucket(buckets))
 
     def result(self) -> DataFrame:
         return self._levels.read()
@@ -49,11 +55,11 @@ class RevertCounts(StreamJob):
     A batch judges each touched page again only from its earliest new revision on.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = PAGE_BUCKETS):
         super().__init__(spark, folder)
         schema = "page_id BIGINT, dt DATE, edits BIGINT, reverts BIGINT"
-        self._counts = self._table("counts", schema, ["page_id", "dt"])
-        self._seen = self._log("revisions", TABLES["page_revisions"])
+        self._counts = self._table("counts", schema, ["page_id", "dt"], _bucket(buckets))
+        self._seen = self._log("revisions", TABLES["page_revisions"], _bucket(buckets))
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -62,10 +68,16 @@ class RevertCounts(StreamJob):
         return {"counts": each_batch(revisions, self._update)}
 
     def _update(self, arrived: DataFrame, batch_id: int, materialize: Materialize) -> None:
-        stretch = materialize(_affected_stretch(arrived, self._seen.read(before=batch_id)))
+        starts = materialize(arrived.groupBy("page_id").agg(F.min("rev_id").alias("start")))
+        buckets = self._seen.partitions_of(starts)
+        seen, known = (
+            prefilter(table.read(batch_id, buckets), starts, ["page_id"])
+            for table in (self._seen, self._counts)
+        )
+        stretch = materialize(_affected_stretch(arrived, starts, materialize(seen)))
         counts = (
             _count_corrections(stretch)
-            .join(self._counts.read(before=batch_id), ["page_id", "dt"], "left")
+            .join(known, ["page_id", "dt"], "left")
             .selectExpr(
                 "page_id",
                 "dt",
@@ -80,9 +92,8 @@ class RevertCounts(StreamJob):
         )
 
 
-def _affected_stretch(arrived: DataFrame, seen: DataFrame) -> DataFrame:
+def _affected_stretch(arrived: DataFrame, starts: DataFrame, seen: DataFrame) -> DataFrame:
     """Each touched page's revisions from its earliest arrival on, and those a revert can reach."""
-    starts = arrived.groupBy("page_id").agg(F.min("rev_id").alias("start"))
     touched = by_page(seen).join(seen, starts)
     # Spark applies this rank limit before the shuffle, so a long history stays spread out.
     newest_first = Window.partitionBy("page_id").orderBy(F.desc("rev_id"))
@@ -127,8 +138,8 @@ class EditsBeforeProtection(StreamJob):
         schema = """
             change_id BIGINT, page_id BIGINT, protected_at TIMESTAMP, edit_level STRING,
             edits BIGINT, last_edit_at TIMESTAMP"""
-        self._protections = self._table("protections", schema, ["change_id"])
-        self._edits = self._log("edits", "rev_id BIGINT, page_id BIGINT, ts TIMESTAMP")
+        self._protections = self._table("protections", schema, ["change_id"], _span("protected_at"))
+        self._edits = self._log("edits", "rev_id BIGINT, page_id BIGINT, ts TIMESTAMP", _span("ts"))
 
     def result(self) -> DataFrame:
         return self._protections.read()
@@ -150,7 +161,8 @@ class EditsBeforeProtection(StreamJob):
     def _update(self, events: DataFrame, batch_id: int, materialize: Materialize) -> None:
         events = materialize(events)
         new_edits = events.where("rev_id IS NOT NULL")
-        known = self._protections.read(before=batch_id).withColumnRenamed("protected_at", "ts")
+        known = self._protections.read(batch_id, self._spans_near(new_edits))
+        known = known.withColumnRenamed("protected_at", "ts")
         columns = ["change_id", "page_id", "ts", "edit_level"]
         arrived = events.where("change_id IS NOT NULL").select(columns)
         outdated = _within_a_day(known, new_edits).select(columns)
@@ -159,10 +171,24 @@ class EditsBeforeProtection(StreamJob):
             lambda: materialize(arrived.union(outdated).distinct()),
             lambda: self._edits.append(new_edits, batch_id),
         )
-        edits = materialize(_within_a_day(self._edits.read(), to_count).distinct())
+        nearby = self._edits.read(partitions=self._spans_near(to_count))
+        edits = materialize(_within_a_day(nearby, to_count).distinct())
         counted = recent_edits(to_count, edits, SECONDS_PER_DAY)
         self._protections.upsert(counted.withColumnRenamed("ts", "protected_at"), batch_id)
 
+    def _spans_near(self, rows: DataFrame) -> set[str]:
+        """The partitions of either table that lie within a day of one of the rows."""
+        ends = F.array(*(add_seconds("ts", days * SECONDS_PER_DAY) for days in (-1, 1)))
+        return self._edits.partitions_of(rows.select(F.explode(ends).alias("ts")))
+
+
+def _bucket(buckets: int) -> str:
+    return f"pmod(xxhash64(page_id), {buckets})"
+
+
+def _span(instant: str) -> str:
+    return f"floor(unix_seconds({instant}) / {SPAN_DAYS * SECONDS_PER_DAY})"
+
 
 def _within_a_day(rows: DataFrame, others: DataFrame) -> DataFrame:
     """Narrow rows, without a shuffle, towards those near one of `others` in page and time."""

@@ -1,6 +1,9 @@
 """Streams of the input tables: live from a landing folder, or replayed from a stored table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+from itertools import accumulate, groupby
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide import storage
@@ -8,7 +11,10 @@ from pagetide.sources.schemas import TABLES
 from pagetide.sources.tables import read_table, table_path
 from pagetide.streaming.base import StreamJob
 
+# A replay has at least this many batches, and more if one would exceed these rows or files.
 DELIVERIES = 3
+BATCH_ROWS = 1_000_000_000
+BATCH_FILES = 2_000
 # By default Spark's file source skips files that are a week older than the newest it has seen.
 ANY_AGE = "36500d"
 
@@ -16,58 +22,81 @@ ANY_AGE = "36500d"
 def landing_stream(spark: SparkSession, folder: str, table: str, **options: object) -> DataFrame:
     """The rows of the named input table, as Parquet files land in `folder` or its partitions.
 
-    `options` go to Spark's file source, such as `maxFilesPerTrigger` to pace a backlog.
+    A file counts however old its modification time is. `options` go to Spark's file source, such as
+    `maxFilesPerTrigger` to pace a backlog.
     """
-    return spark.readStream.schema(TABLES[table]).options(**options).parquet(folder)
+    reader = spark.readStream.schema(TABLES[table]).option("maxFileAge", ANY_AGE)
+    return reader.options(**options).parquet(folder)
 
 
 class Replay:
-    """A copy of a stored table in deliveries, which land one at a time in order of arrival.
+    """What `narrow` keeps of a stored table, in deliveries that land one at a time.
 
-    That is the order of `loaded_at` where the table has it, and else the order within its files.
+    They follow the hour of `loaded_at` if that is kept, and else the order within the files.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, table: str, deliveries: int = DELIVERIES
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        table: str,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        deliveries: int = DELIVERIES,
     ):
         self._spark = spark
         self._folder = storage.work_folder(spark, "replay")
-        self._waiting = [f"delivery-{number}" for number in range(deliveries)]
-        rows = read_table(spark, data_dir, table)
-        parts = [rows.where(part) for part in _arrival_ranges(rows, deliveries)]
-        storage.save_all(self._folder, dict(zip(self._waiting, parts, strict=True)))
+        stored = read_table(spark, data_dir, table)
+        rows, total = narrow(stored), stored.count()
+        deliveries = max(deliveries, -(-total // BATCH_ROWS))
+        if "loaded_at" in rows.columns:
+            hour = F.floor(F.unix_seconds("loaded_at") / 3600)
+            staged = self._stage(rows.withColumn("arrival", hour).hint("rebalance", "arrival"))
+            self._waiting = _even_runs(staged.groupBy("arrival").count().collect(), deliveries)
+        else:
+            part = F.expr(f"_metadata.row_index * {deliveries} div {max(total, 1)}")
+            self._stage(rows.withColumn("arrival", part))
+            self._waiting = [[number] for number in range(deliveries)]
         landed = storage.make_folder(spark, f"{self._folder}/landed")
-        self.stream = landing_stream(spark, landed, table, recursiveFileLookup=True)
+        reader = spark.readStream.schema(rows.schema).option("maxFileAge", ANY_AGE)
+        self.stream = reader.parquet(landed, recursiveFileLookup=True)
 
     def deliver(self) -> bool:
-        """Let the next delivery land. False if there is none left."""
+        """Let the next delivery land, all at once. False if there is none left."""
         if not self._waiting:
             return False
-        name = self._waiting.pop(0)
-        storage.move(self._spark, f"{self._folder}/{name}", f"{self._folder}/landed/{name}")
+        arrivals = self._waiting.pop(0)
+        parcel = storage.make_folder(self._spark, f"{self._folder}/parcel")
+        pattern = f"{self._folder}/staged/arrival={{{','.join(map(str, arrivals))}}}/part-*"
+        for number, file in enumerate(storage.glob(self._spark, pattern)):
+            storage.move(self._spark, file, f"{parcel}/part-{number}.parquet")
+        storage.move(self._spark, parcel, f"{self._folder}/landed/from-{arrivals[0]}")
         return True
 
+    def _stage(self, rows: DataFrame) -> DataFrame:
+        return storage.save(rows, f"{self._folder}/staged", ["arrival"])
+
 
 def replay(job: StreamJob, data_dir: str, *tables: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Run a streaming job over stored input tables to their end, and return its result.
 
-    A table is streamed from where it lies, a part of its files at a time. It is copied into
-    deliveries only if it has too few files for that, or if the job needs its rows in order.
+    A table is streamed from where it lies, a part of its files at a time. What the job needs of it
+    is copied into deliveries only if it has too few files for that, or if the order matters.
     """
     streams, feeds = [], []
     for table in tables:
         files_per_batch = len(read_table(job.spark, data_dir, table).inputFiles()) // deliveries
         if files_per_batch == 0 or job.needs_load_order:
-            feeds.append(Replay(job.spark, data_dir, table, deliveries))
+            feeds.append(Replay(job.spark, data_dir, table, job.narrow, deliveries))
             streams.append(feeds[-1].stream)
         else:
-            pace = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_AGE}
-            streams.append(landing_stream(job.spark, table_path(data_dir, table), table, **pace))
-    queries = job.start(*streams)
+            pace = {"maxFilesPerTrigger": min(files_per_batch, BATCH_FILES)}
+            stream = landing_stream(job.spark, table_path(data_dir, table), table, **pace)
+            streams.append(job.narrow(stream))
+    queries = job.start_narrowed(*streams)
     try:
-        for _ in range(deliveries):
-            for feed in feeds:
-                feed.deliver()
+        delivered = True
+        while delivered:
+            delivered = sum(feed.deliver() for feed in feeds)
             for query in queries:
                 query.processAllAvailable()
     finally:
@@ -76,13 +105,9 @@ def replay(job: StreamJob, data_dir: str, *tables: str, deliveries: int = DELIVE
     return job.result()
 
 
-def _arrival_ranges(rows: DataFrame, count: int) -> list[Column]:
-    """Filters that cut the span of arrivals into equal, consecutive parts."""
-    by_load = "loaded_at" in rows.columns
-    arrival = F.col("loaded_at" if by_load else "_metadata.row_index")
-    span = rows.select(F.min(arrival).cast("long"), F.max(arrival).cast("long"))
-    first, last = span.fillna(0).first()
-    cuts = [F.lit(first + (last - first) * part // count) for part in range(1, count)]
-    reached = [arrival >= cut.cast("timestamp" if by_load else "long") for cut in cuts]
-    starts, ends = [F.lit(True), *reached], [*reached, F.lit(False)]
-    return [start & ~end for start, end in zip(starts, ends, strict=True)]
+def _even_runs(counts: list[tuple[int, int]], runs: int) -> list[list[int]]:
+    """Divide the keys of (key, count) pairs into consecutive runs with about equal counts."""
+    counts, total = sorted(counts), sum(count for _, count in counts)
+    placed = zip(counts, accumulate((count for _, count in counts), initial=0), strict=False)
+    by_run = groupby(placed, lambda entry: entry[1] * runs // total)
+    return [[key for (key, _), _ in entries] for _, entries in by_run]

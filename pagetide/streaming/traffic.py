@@ -42,13 +42,16 @@ class DailyReferrals(StreamJob):
         self._rules = rules
         self._threshold = threshold
         schema = f"{_GROUP_SCHEMA}, requests BIGINT, sviews_desktop BIGINT, sviews_mobile BIGINT"
-        self._counts = self._table("counts", schema, REFERRAL_KEY, partition_by=["dt"])
+        self._counts = self._table("counts", schema, REFERRAL_KEY, "dt")
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
-    def _writers(self, requests: DataFrame) -> dict[str, DataStreamWriter]:
-        totals = referrals.count_by_device(referrals.referred_requests(requests, self._rules))
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        return referrals.referred_requests(rows, self._rules).select(*REFERRAL_KEY, "access_method")
+
+    def _writers(self, referred: DataFrame) -> dict[str, DataStreamWriter]:
+        totals = referrals.count_by_device(referred)
         retained = referrals.retention_threshold(totals, self._threshold)
         return {"counts": upsert_updates(retained, self._counts)}
 
@@ -70,26 +73,25 @@ class ThresholdAlerts(StreamJob):
         self._rules = rules
         self._threshold = threshold
         alert_schema = f"{_GROUP_SCHEMA}, alerted_at TIMESTAMP, after_day BOOLEAN"
-        self._alerts = self._log("alerts", alert_schema)
-        self._totals = self._table(
-            "totals", f"{_GROUP_SCHEMA}, sviews BIGINT", REFERRAL_KEY, ["dt"]
-        )
+        self._alerts = self._log("alerts", alert_schema, "dt")
+        self._totals = self._table("totals", f"{_GROUP_SCHEMA}, sviews BIGINT", REFERRAL_KEY, "dt")
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
-    def _writers(self, requests: DataFrame) -> dict[str, DataStreamWriter]:
-        referred = referrals.referred_requests(requests, self._rules)
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        referred = referrals.referred_requests(rows, self._rules)
         views = referred.where(f"page_id IS NOT NULL AND {IS_VIEW}")
-        loads = views.select(*REFERRAL_KEY, "loaded_at")
-        return {"alerts": each_batch(loads, self._update)}
+        return views.select(*REFERRAL_KEY, "loaded_at")
+
+    def _writers(self, views: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"alerts": each_batch(views, self._update)}
 
     def _update(self, views: DataFrame, batch_id: int, materialize: Materialize) -> None:
         loads = materialize(
             views.groupBy(*REFERRAL_KEY, "loaded_at").agg(F.count("*").alias("added"))
         )
-        days = [row.dt for row in loads.select("dt").distinct().collect()]
-        known = self._totals.read(before=batch_id).where(F.col("dt").isin(days))
+        known = self._totals.read(batch_id, self._totals.partitions_of(loads))
         totals = (
             loads.groupBy(*REFERRAL_KEY)
             .agg(F.sum("added").alias("added"))
@@ -138,7 +140,7 @@ class PlatformWindows(StreamJob):
             window_start TIMESTAMP, source STRING, lang STRING, seconds_ahead BIGINT,
             requests BIGINT, sviews_mobile BIGINT"""
         key = ["window_start", "source", "lang", "seconds_ahead"]
-        self._windows = self._table("windows", schema, key)
+        self._windows = self._table("windows", schema, key, _day_number("window_start"))
 
     def result(self) -> DataFrame:
         return (
@@ -147,8 +149,11 @@ class PlatformWindows(StreamJob):
             .agg(F.expr("sum(requests) AS requests"), F.expr("sum(sviews_mobile) AS sviews_mobile"))
         )
 
-    def _writers(self, requests: DataFrame) -> dict[str, DataStreamWriter]:
-        referred = referrals.referred_requests(requests, self._rules)
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        referred = referrals.referred_requests(rows, self._rules)
+        return referred.select(*REFERRAL_KEY, "access_method", "ts", "loaded_at")
+
+    def _writers(self, referred: DataFrame) -> dict[str, DataStreamWriter]:
         # One request dated in the future would drag the watermark past everyone else's. Such a
         # request is windowed by its load time instead, and moved ahead by whole slides afterwards.
         slides = _time_slot("ts", SLIDE_SECONDS) - _time_slot("clock", SLIDE_SECONDS)
@@ -167,12 +172,9 @@ class PlatformWindows(StreamJob):
             .agg(F.expr("count(*) AS requests"), F.expr(f"count_if({IS_MOBILE}) AS sviews_mobile"))
             .withColumn("window_start", add_seconds("window.start", F.col("seconds_ahead")))
         )
-        untimely = referred.where(~is_timely()).select(
-            *REFERRAL_KEY, "access_method", "ts", "loaded_at"
-        )
         return {
             "windows": upsert_updates(windows, self._windows),
-            "rejected": self._set_aside(untimely),
+            "rejected": self._set_aside(referred.where(~is_timely())),
         }
 
 
@@ -181,7 +183,8 @@ class ReferralBursts(StreamJob):
 
     Spark's session windows appear only once the watermark has closed them, a day later here. So
     each batch is merged into the stored bursts instead, which shows them while they last and lets a
-    late request extend one or join two.
+    late request extend one or join two. Bursts are kept by the day on which they ended, and those
+    of days before the batch's first request are closed as far as it is concerned, and not read.
     """
 
     def __init__(
@@ -191,14 +194,17 @@ class ReferralBursts(StreamJob):
         self._rules = rules
         self._threshold = threshold
         schema = f"{_SERIES_SCHEMA}, started_at TIMESTAMP, ended_at TIMESTAMP, requests BIGINT"
-        self._bursts = self._table("bursts", schema, [*SERIES, "started_at"])
+        key = [*SERIES, "started_at", "ended_at"]
+        self._bursts = self._table("bursts", schema, key, _day_number("ended_at"))
 
     def result(self) -> DataFrame:
         return self._bursts.read().where(F.col("requests") > self._threshold)
 
-    def _writers(self, requests: DataFrame) -> dict[str, DataStreamWriter]:
-        referred = referrals.referred_requests(requests, self._rules)
-        usable = referred.where(is_timely()).where("page_id IS NOT NULL")
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        timely = referrals.referred_requests(rows, self._rules).where(is_timely())
+        return timely.where("page_id IS NOT NULL").select(*SERIES, "ts", "loaded_at")
+
+    def _writers(self, usable: DataFrame) -> dict[str, DataStreamWriter]:
         return {"bursts": each_batch(usable.select(*SERIES, "ts"), self._update)}
 
     def _update(self, requests: DataFrame, batch_id: int, materialize: Materialize) -> None:
@@ -213,15 +219,19 @@ class ReferralBursts(StreamJob):
             )
             .drop("slot")
         )
-        horizon = slots.select(add_seconds(F.min("started_at"), -BURST_GAP_SECONDS)).scalar()
-        within_reach = self._bursts.read(before=batch_id).where(F.col("ended_at") >= horizon)
+        horizon = slots.select(F.unix_seconds(F.min("started_at")) - BURST_GAP_SECONDS).first()[0]
+        if horizon is None:
+            return
+        days = [day for day in self._bursts.partitions() if int(day) >= horizon // SECONDS_PER_DAY]
+        recent = self._bursts.read(batch_id, days)
+        within_reach = recent.where(F.unix_seconds("ended_at") >= horizon)
         self._bursts.upsert(_merge_bursts(slots, within_reach), batch_id)
 
 
 def _merge_bursts(slots: DataFrame, stored: DataFrame) -> DataFrame:
     """The bursts that new slots start or change, and deletions for the stored ones they absorb."""
     parts = slots.unionByName(
-        stored.withColumn("stored_start", F.col("started_at")), allowMissingColumns=True
+        stored.withColumn("stored", F.struct("started_at", "ended_at")), allowMissingColumns=True
     )
     by_time = Window.partitionBy(*SERIES).orderBy("started_at")
     busy_until = F.max("ended_at").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
@@ -230,17 +240,20 @@ def _merge_bursts(slots: DataFrame, stored: DataFrame) -> DataFrame:
         .withColumn("burst", F.count_if("breaks").over(by_time))
         .groupBy(*SERIES, "burst")
         .agg(
-            F.expr("min(started_at) AS start"),
-            F.expr("max(ended_at) AS ended_at"),
+            F.expr("struct(min(started_at) AS started_at, max(ended_at) AS ended_at) AS merged"),
             F.expr("sum(requests) AS requests"),
-            F.expr("collect_list(stored_start) AS absorbed"),
-            F.expr("any(stored_start IS NULL) AS changed"),
+            F.expr("collect_list(stored) AS absorbed"),
+            F.expr("any(stored IS NULL) AS changed"),
         )
         .where("changed")
-        .withColumn("started_at", F.expr("explode(array_union(array(start), absorbed))"))
-        .withColumn(DELETED, F.expr("started_at != start"))
+        .withColumn("span", F.expr("explode(array_union(array(merged), absorbed))"))
+        .selectExpr(*SERIES, "span.*", "requests", f"span != merged AS {DELETED}")
     )
 
 
+def _day_number(instant: str) -> str:
+    return f"floor(unix_seconds({instant}) / {SECONDS_PER_DAY})"
+
+
 def _time_slot(instant: str, seconds: int) -> Column:
     return F.floor(F.unix_seconds(instant) / seconds)

@@ -1,5 +1,7 @@
 """Streaming jobs give the batch answer through stops, failed batches and late rows."""
 
+import os
+import time
 from datetime import date, timedelta
 
 import pytest
@@ -14,7 +16,7 @@ from pagetide.streaming import editing, traffic
 from pagetide.streaming.base import StreamJob
 from pagetide.streaming.feeds import Replay, landing_stream
 from tests.comparison import assert_matches_sql
-from tests.support import frame, rows_of, utc
+from tests.support import frame, rows_of, utc, written_plans
 
 JOBS = {
     "stream_daily_referrals": (traffic.DailyReferrals, ["request_log"]),
@@ -102,6 +104,49 @@ def test_partitioned_tables_of_many_unordered_files(spark, partitioned_dir, awkw
     assert_matches_sql(QUERIES[name](spark, partitioned_dir), sql_definition(name), awkward_dir)
 
 
+def test_file_with_an_old_modification_time_is_counted(spark, tmp_path):
+    job = traffic.DailyReferrals(spark, str(tmp_path), PUBLIC_PLATFORMS)
+    landing = tmp_path / "landing"
+    for count, days_back in (150, 0), (50, 8), (7, 0):
+        earlier = set(landing.glob("*"))
+        frame(spark, "request_log", [request(0)] * count).write.parquet(str(landing), mode="append")
+        for file in set(landing.glob("*")) - earlier:
+            os.utime(file, (time.time() - days_back * 86400,) * 2)
+        catch_up(job, landing_stream(spark, str(landing), "request_log"))
+    assert rows_of(job.result(), "requests") == [(207,)]
+    assert "RocksDB" in (tmp_path / "checkpoints/counts/offsets/0").read_text()
+
+
+def test_small_batch_leaves_a_long_history_alone(spark, tmp_path):
+    job = traffic.ReferralBursts(spark, str(tmp_path), PUBLIC_PLATFORMS, threshold=0)
+    batches = [[request(day * 1440 + n, day * 24) for day in (0, 3)] for n in range(20)]
+    for rows in batches:
+        frame(spark, "request_log", rows).coalesce(1).write.parquet(f"{tmp_path}/landing", "append")
+    catch_up(job, landing_stream(spark, f"{tmp_path}/landing", "request_log", maxFilesPerTrigger=1))
+    first_day = f"bursts/*/*/_partition={int(NOON.timestamp()) // 86400}/part-*"
+    untouched = {file: file.read_bytes() for file in tmp_path.glob(first_day)}
+    assert len(untouched) == 20
+    # The first day's files are corrupted on purpose, so that reading any would fail the batch.
+    for file in untouched:
+        file.write_bytes(b"unreadable")
+    land(job, "request_log", [request(3 * 1440 + 30, 3 * 24)])
+    assert set(tmp_path.glob(first_day)) == set(untouched)
+    for file, content in untouched.items():
+        file.write_bytes(content)
+    assert rows_of(job.result(), "requests") == [(20,), (21,)]
+
+
+def test_replay_stages_only_what_is_needed_and_paces_by_size(spark, sample_dir, monkeypatch):
+    total = read_table(spark, sample_dir, "request_log").count()
+    monkeypatch.setattr("pagetide.streaming.feeds.BATCH_ROWS", -(-total // 5))
+    job, plans = traffic.ThresholdAlerts(spark, "unused", read_rules(spark, sample_dir)), []
+    with written_plans(plans.append):
+        feed = Replay(spark, sample_dir, "request_log", job.narrow)
+    assert len(plans) == 1
+    assert sorted(feed.stream.columns) == ["dt", "lang", "loaded_at", "page_id", "source"]
+    assert sum(iter(feed.deliver, False)) == 5
+
+
 def test_late_request_joins_two_bursts(spark, tmp_path):
     job = traffic.ReferralBursts(spark, str(tmp_path), PUBLIC_PLATFORMS, threshold=0)
     land(job, "request_log", [request(0), request(60), request(91)])

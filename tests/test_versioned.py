@@ -8,20 +8,18 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from pagetide.sources.versioned import AppendOnlyTable, KeyedTable
+from pagetide.sources.versioned import UNPARTITIONED, AppendOnlyTable, KeyedTable
 from tests.support import frame, rows_of
 
 SCHEMA = "part INT, id BIGINT, value STRING"
 
 
-@pytest.mark.parametrize("partition_by", [[], ["part"]])
+@pytest.mark.parametrize("partition_by", [UNPARTITIONED, "part"])
 def test_behaves_like_a_dictionary_across_rewrites(spark, tmp_path, partition_by):
-    table = KeyedTable(
-        spark, str(tmp_path), SCHEMA, ["part", "id"], partition_by, commits_per_rewrite=3
-    )
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["part", "id"], partition_by, max_layers=3)
     keys = [(part, row_id) for part in (1, 2) for row_id in (None, 1, 2)]
     random, model, history = Random(5), {}, []
-    for version in range(8):
+    for version in range(12):
         history.append({(*key, value) for key, value in model.items()})
         changes = [
             (*key, f"v{version}", random.random() < 0.3) for key in random.sample(keys, version % 5)
@@ -36,8 +34,17 @@ def test_behaves_like_a_dictionary_across_rewrites(spark, tmp_path, partition_by
         )
     for version in (0, 3, 5):
         assert set(rows_of(table.read(before=version))) == history[version]
-    superseded = [int(Path(folder).name.split("-")[0]) for folder in table.superseded_folders()]
-    assert superseded == [5, 4, 3, 2, 1, 0]
+    superseded = {Path(folder).name for folder in table.superseded_folders()}
+    assert {int(name.split("-")[0]) for name in superseded} >= {0, 1, 2, 3}
+    in_use = table.read().inputFiles() + table.read(before=11).inputFiles()
+    assert not superseded & {Path(file).parents[2].name for file in in_use}
+
+
+def test_partition_that_loses_every_row_in_a_merge_stays_empty(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], "part", max_layers=1)
+    table.upsert(frame(spark, SCHEMA, [(1, 1, "goes"), (2, 2, "stays")]))
+    table.upsert(frame(spark, f"{SCHEMA}, _deleted BOOLEAN", [(1, 1, None, True)]))
+    assert rows_of(table.read()) == [(2, 2, "stays")]
 
 
 def test_stopped_upsert_leaves_the_table_readable(spark, tmp_path):
