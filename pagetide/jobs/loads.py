@@ -4,6 +4,8 @@ Each job keeps what it accepts and what it rejects side by side in `folder`, so
 silently, and returns the accepted rows.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetide import storage
@@ -11,15 +13,18 @@ from pagetide.operators import cohorts, protections
 from pagetide.policy import STUDY_LANG
 from pagetide.sources import dumps, report_files, responses, study_files
 
+log = logging.getLogger(__name__)
+
 COHORT_VIEW = "valid_cohort"
 
 
 def load_report_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Store report lines by day and language in `folder/rows`, broken ones in `folder/rejected`."""
     rows = report_files.accepted_lines(lines).withColumnRenamed("dt", "report_date")
+    by_file = ["report_date", "lang"]
     stored, _ = storage.concurrently(
         lines.sparkSession,
-        lambda: storage.save(rows, f"{folder}/rows", ["report_date", "lang"]),
+        lambda: storage.save(rows.hint("rebalance", *by_file), f"{folder}/rows", by_file),
         lambda: storage.save(report_files.rejected_lines(lines), f"{folder}/rejected"),
     )
     # A partition column cannot tell empty text from null, and a line's language is never null.
@@ -41,7 +46,7 @@ def load_restriction_dump(lines: DataFrame, folder: str) -> DataFrame:
 
 def load_page_info(api_responses: DataFrame, folder: str) -> DataFrame:
     """Store each page's latest answer in `folder/pages`, unreadable ones in `folder/rejected`."""
-    answers = responses.info_responses(api_responses)
+    answers = responses.parse_bodies(responses.info_responses(api_responses))
     tables = {
         "pages": responses.flatten_page_info(answers),
         "rejected": responses.rejected_responses(answers),
@@ -51,7 +56,7 @@ def load_page_info(api_responses: DataFrame, folder: str) -> DataFrame:
 
 def load_revisions(api_responses: DataFrame, folder: str, lang: str = STUDY_LANG) -> DataFrame:
     """Store fetched revisions in `folder/revisions`, unreadable answers in `folder/rejected`."""
-    answers = responses.revision_responses(api_responses, lang)
+    answers = responses.parse_bodies(responses.revision_responses(api_responses, lang))
     tables = {
         "revisions": responses.flatten_revisions(answers),
         "rejected": responses.rejected_responses(answers),
@@ -73,9 +78,13 @@ def load_study_inputs(
 ) -> DataFrame:
     """Check a cohort file and a baseline file against each other, page by page.
 
-    The cohort rows with a valid date become available to SQL as the temporary view `view`.
+    The cohort rows with a valid date become available to SQL as the temporary view `view`. Lines
+    without a page id belong to no page, and are only warned about.
     """
-    cohort = study_files.read_cohort_tsv(spark, cohort_path)
+    lines = study_files.read_cohort_tsv(spark, cohort_path)
+    if malformed := lines.where("page_id IS NULL").count():
+        log.warning("%d lines of %s have no page id", malformed, cohort_path)
+    cohort = lines.where("page_id IS NOT NULL")
     cohorts.valid_cohort(cohort).createOrReplaceTempView(view)
     return cohorts.check_study_inputs(cohort, study_files.read_watchers_tsv(spark, baseline_path))
 

@@ -72,5 +72,5 @@ class Dataset:
         """Each baseline page's change in watchers, by its latest stored answer."""
         answers = responses.info_responses(self["api_responses"]).where(F.col("lang") == STUDY_LANG)
         return watchers.watcher_deltas(
-            self["watcher_baseline"], responses.flatten_page_info(answers)
+            self["watcher_baseline"], responses.flatten_page_info(responses.parse_bodies(answers))
         )

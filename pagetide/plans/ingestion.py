@@ -57,7 +57,7 @@ def revision_fetch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revision fetches that broke off, and so need repeating before a study counts on them."""
     data = Dataset(spark, data_dir)
     answers = responses.revision_responses(data["api_responses"])
-    return responses.fetch_gaps(answers, data["page_revisions"])
+    return responses.fetch_gaps(responses.parse_bodies(answers), data["page_revisions"])
 
 
 def cohort_first_appearance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pagetide.functions.dates import iso_timestamp
 from pagetide.operators.report import with_page_defaults
 from pagetide.operators.skew import prefilter
 from pagetide.policy import STUDY_LANG
+from pagetide.session import session_settings
 from pagetide.storage import materialize
 
 # List elements are declared as variants so that one odd element cannot spoil its neighbours.
@@ -24,12 +25,33 @@ def revision_responses(responses: DataFrame, lang: str = STUDY_LANG) -> DataFram
     return responses.where("prop = 'revisions'").where(F.col("lang") == lang)
 
 
-def rejected_responses(responses: DataFrame) -> DataFrame:
-    """The responses whose body is not complete JSON with a list at `query.pages`.
+def parse_bodies(responses: DataFrame) -> DataFrame:
+    """Store the responses with their `pages` and `continuation`, for the functions below.
+
+    A body that is not complete JSON with a list at `query.pages` is kept, and its `pages` are null.
+    Of keys that an object repeats, the last counts.
 
-    An object that repeats a key is ambiguous, and counts as broken too.
+    `from_json` would recover from syntax errors, so the body goes through the strict variant parser
+    and is then cast to the schema. That parser ignores whatever follows the first value. Hence the
+    list around the body, whose second element is the body's hash only if it is exactly one value.
     """
-    return _parsed(responses).where("pages IS NULL").select(responses.columns)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"'), "marker", F.lit('"]')))
+    is_complete = F.try_variant_get("wrapped", "$[1]", "string") == F.col("marker")
+    answer = F.when(is_complete, F.try_variant_get("wrapped", "$[0]", ANSWER_SCHEMA))
+    continuation = F.try_variant_get("answer.continue", "$.rvcontinue", "string")
+    with session_settings(responses.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return materialize(
+            responses.withColumn("marker", F.sha2("body", 256))
+            .withColumn("wrapped", evaluated_once(wrapped))
+            .withColumn("answer", evaluated_once(answer))
+            .select(*responses.columns, "answer.query.pages", continuation.alias("continuation"))
+            .withColumn("body", F.when(F.col("pages").isNull(), F.col("body")))
+        )
+
+
+def rejected_responses(responses: DataFrame) -> DataFrame:
+    """The responses whose body could not be used, as they came."""
+    return responses.where("pages IS NULL").drop("pages", "continuation")
 
 
 def flatten_page_info(responses: DataFrame) -> DataFrame:
@@ -74,13 +96,11 @@ def flatten_revisions(responses: DataFrame) -> DataFrame:
 
 def fetch_gaps(responses: DataFrame, stored_revisions: DataFrame) -> DataFrame:
     """The revisions that an unfinished answer announced as next, but that no answer holds."""
-    token = F.try_variant_get("continuation", "$.rvcontinue", "string")
-    next_rev_id = F.regexp_extract(token, r"\A[0-9]+\|([0-9]{1,18})\z", 1).try_cast("bigint")
+    next_rev_id = F.regexp_extract("continuation", r"\A[0-9]+\|([0-9]{1,18})\z", 1)
     missing = materialize(
-        _parsed(responses)
-        .select(
+        responses.select(
             _integer("get(pages, 0)", "pageid").alias("page_id"),
-            next_rev_id.alias("rev_id"),
+            next_rev_id.try_cast("bigint").alias("rev_id"),
             "fetched_at",
         )
         .where("page_id IS NOT NULL AND rev_id IS NOT NULL")
@@ -98,27 +118,10 @@ def fetch_gaps(responses: DataFrame, stored_revisions: DataFrame) -> DataFrame:
     )
 
 
-def _parsed(responses: DataFrame) -> DataFrame:
-    """Add `pages`, which is null for a rejected body, and `continuation`.
-
-    `from_json` would recover from syntax errors, so the body goes through the strict variant parser
-    and is then cast to the schema. That parser ignores whatever follows the first value. Hence the
-    list around the body, whose second element is the marker only if the body is exactly one value.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"end of body"]')))
-    is_complete = F.try_variant_get("wrapped", "$[1]", "string") == "end of body"
-    answer = F.when(is_complete, F.try_variant_get("wrapped", "$[0]", ANSWER_SCHEMA))
-    return (
-        responses.withColumn("wrapped", evaluated_once(wrapped))
-        .withColumn("answer", evaluated_once(answer))
-        .selectExpr(*responses.columns, "answer.query.pages", "answer.continue AS continuation")
-    )
-
-
 def _page_entries(responses: DataFrame) -> DataFrame:
+    entries = "posexplode(pages) AS (page_place, page)"
     return (
-        _parsed(responses)
-        .selectExpr("lang", "fetched_at", "response_id", "posexplode(pages) AS (page_place, page)")
+        responses.selectExpr("lang", "fetched_at", "response_id", entries)
         .withColumn("page_id", evaluated_once(_integer("page", "pageid")))
         .where("page_id IS NOT NULL")
     )

@@ -1,20 +1,29 @@
-"""The two tab-separated inputs of the studies: the cohort file and the watcher baseline file."""
+"""The tab-separated files of the studies: the cohort, the watcher baseline and the results."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, LongType, StringType, StructType
+from pyspark.sql.types import AtomicType, DecimalType, LongType, StringType, StructType
 
 from pagetide.sources.report_files import TSV_OPTIONS
-from pagetide.sources.schemas import TABLES
 
 # Reading the counts as decimals also accepts whole numbers written as floats, such as 45.0.
 BASELINE_COUNTS = {"watchers": DecimalType(19), "visitingwatchers": DecimalType(19)}
 
 
 def read_cohort_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless lines of page id and first report date, which stays text until it is checked."""
-    reader = spark.read.schema(TABLES["study_cohort"]).options(**TSV_OPTIONS)
-    return reader.csv(path, multiLine=True).select("page_id", "first_date")
+    """Headerless lines of page id and first report date, which stays text until it is checked.
+
+    Every line that is not blank is one row, whatever quotes it holds. One that does not begin with
+    a page id gets a null id and the whole line as its date, and so ends up among the rejected rows.
+    """
+    page_id, first_date = (
+        F.regexp_replace(F.split_part("value", F.lit("\t"), F.lit(place)), r'\A"(.*)"\z', "$1")
+        for place in (1, 2)
+    )
+    page_id = page_id.try_cast("bigint")
+    first_date = F.nvl2(page_id, F.nullif(first_date, F.lit("")), "value")
+    lines = spark.read.text(path).where("trim(value) != ''")
+    return lines.select(page_id.alias("page_id"), first_date.alias("first_date"))
 
 
 def read_watchers_tsv(spark: SparkSession, path: str) -> DataFrame:
@@ -45,5 +54,12 @@ def write_watchers_tsv(baseline: DataFrame, folder: str) -> None:
     _by_language(lines).csv(folder, header=True)
 
 
+def write_study_tsv(table: DataFrame, folder: str) -> None:
+    """Write one of a study's tables as new files with a header. Nested columns become JSON."""
+    nested = [field.name for field in table.schema if not isinstance(field.dataType, AtomicType)]
+    flat = table.withColumns({name: F.to_json(name, {"timeZone": "UTC"}) for name in nested})
+    flat.write.options(**TSV_OPTIONS, timeZone="UTC").csv(folder, header=True)
+
+
 def _by_language(lines: DataFrame) -> DataFrameWriter:
     return lines.hint("rebalance", "lang").write.partitionBy("lang").options(**TSV_OPTIONS)

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from pagetide.jobs import loads, upserts
-from pagetide.operators.cohorts import valid_cohort
+from pagetide.operators.cohorts import rejected_cohort, valid_cohort
 from pagetide.plans.dataset import Dataset
 from pagetide.session import session_settings
 from pagetide.sources import dumps, responses, study_files
@@ -80,10 +80,38 @@ def test_body_cut_off_anywhere_is_rejected(spark):
     body = '{"query":{"pages":[{"pageid":7,"title":"a\\"b"}]},"continue":{"rvcontinue":"1|2"}}'
     cuts = range(len(body) + 1)
     rows = [(cut, "en", "info", utc("2020-06-01"), body[:cut]) for cut in cuts]
-    rejected = responses.rejected_responses(frame(spark, "api_responses", rows))
+    parsed = responses.parse_bodies(frame(spark, "api_responses", rows))
+    rejected = responses.rejected_responses(parsed)
     assert rows_of(rejected, "response_id") == [(cut,) for cut in cuts[:-1]]
 
 
+def test_repeated_keys_are_json_and_trailing_text_is_not(spark, tmp_path):
+    bodies = [
+        '{"warnings":{"a":1,"a":2},"query":{"pages":[{"pageid":1,"title":"x","title":"y"}]}}',
+        '{"query":{"pages":[{"pageid":2}]}},"end of body"] junk',
+    ]
+    rows = [(n, "en", "info", utc("2020-06-01"), body) for n, body in enumerate(bodies)]
+    pages = loads.load_page_info(frame(spark, "api_responses", rows), str(tmp_path))
+    assert rows_of(pages, "page_id", "page_title") == [(1, "y")]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/rejected")) == rows[1:]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_a_broken_cohort_line_spoils_no_other(spark, tmp_path):
+    path = tmp_path / "cohort.tsv"
+    path.write_text('1\t2020_03_01\n2\t"2020_03_01\n3\t2020_03_01\r\nx\ty\n\n4\t"2020_05_01"\n')
+    cohort = study_files.read_cohort_tsv(spark, str(path))
+    assert rows_of(valid_cohort(cohort)) == [(1, MARCH), (3, MARCH), (4, MAY)]
+    assert rows_of(rejected_cohort(cohort)) == [(None, "x\ty"), (2, '"2020_03_01')]
+
+
+def test_study_table_as_a_tab_separated_file(spark, tmp_path):
+    table = frame(spark, "page_id BIGINT, history ARRAY<STRUCT<rev_id: INT>>", [(1, [(7,), (8,)])])
+    study_files.write_study_tsv(table.coalesce(1), f"{tmp_path}/table")
+    expected = 'page_id\thistory\n1\t"[{""rev_id"":7},{""rev_id"":8}]"\n'
+    assert files_in(tmp_path) == {"table": expected}
+
+
 def test_study_files_are_checked_against_each_other(spark, tmp_path):
     cohort, baseline = tmp_path / "cohort.tsv", tmp_path / "baseline.tsv"
     cohort.write_text("1\t2020_03_20\n2\t2020_02_30\n3\t2020_03_01\n4\t2020_03_01\n")
