@@ -4,10 +4,9 @@ Drawing n rows with replacement gives each distinct value a multinomial number o
 are first tallied by value, and a resample costs as much as the distinct values rather than the
 rows. The tally is dealt into blocks of bounded size. Every block derives the same split of the n
 draws over the blocks from the group's seed, then draws its own part, so no task sees a whole group
-and each resample still has exactly n rows.
+and each resample still has exactly n rows. A group's draws depend on nothing but its own values.
 """
 
-import math
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.columns import values_frame
 from pagetide.functions.formats import format_estimates
+from pagetide.operators.skew import Slicing
 from pagetide.storage import materialize
 
 # Executors receive the sampling code itself, so they need no copy of this package.
@@ -84,8 +84,9 @@ def estimate_metrics(
 
 
 def _resample_means(tally: DataFrame, keys: Sequence[str], settings: Bootstrap) -> DataFrame:
-    n_blocks = max(1, math.ceil(tally.count() / settings.values_per_block))
-    dealt = tally.withColumn("block", F.pmod(F.xxhash64("value"), F.lit(n_blocks)))
+    sizes = tally.groupBy(*keys).agg(F.ceil(F.count("*") / settings.values_per_block).alias("n"))
+    sized = Slicing(tally, keys, ["value"]).join(tally, sizes)
+    dealt = sized.withColumn("block", F.pmod(F.xxhash64("value"), F.col("n")))
     blocks = dealt.groupBy(*keys, "block").agg(
         F.expr("sort_array(collect_list(struct(value, rows))) AS tally")
     )
@@ -106,6 +107,8 @@ def _resample_means(tally: DataFrame, keys: Sequence[str], settings: Bootstrap)
         return pd.DataFrame(drawn, columns=["total", "known"])
 
     seed = F.xxhash64(F.lit(settings.seed), *keys)
+    # The blocks are added in a fixed order, so that even the last digit is the same in every run.
+    total = "aggregate(sort_array(collect_list(part.total)), 0D, (sum, part) -> sum + part)"
     return (
         blocks.join(layouts, [*keys, "block"])
         .select(
@@ -113,7 +116,7 @@ def _resample_means(tally: DataFrame, keys: Sequence[str], settings: Bootstrap)
         )
         .selectExpr(*keys, "posexplode(arrays_zip(drawn.total, drawn.known)) AS (resample, part)")
         .groupBy(*keys, "resample")
-        .agg(F.expr("try_divide(sum(part.total), sum(part.known)) AS mean"))
+        .agg(F.expr(f"try_divide({total}, sum(part.known)) AS mean"))
     )
 
 

@@ -186,3 +186,12 @@ def test_ranking_quality_counts_ties_as_half(spark):
     wins = [(np.sign(a - b) + 1) / 2 for a, hit in rows if hit for b, other in rows if not other]
     quality = ranking_quality(frame(spark, "score INT, hit BOOLEAN", rows), "score", "hit")
     assert quality.first().auc == pytest.approx(np.mean(wins))
+
+
+def test_interval_does_not_depend_on_other_groups(spark):
+    own, other = [("own", n * n) for n in range(40)], [("other", n) for n in range(9000)]
+    alone, beside = (
+        bootstrap_mean_ci(frame(spark, "name STRING, value BIGINT", rows), ["name"])
+        for rows in (own, own + other)
+    )
+    assert rows_of(alone) == rows_of(beside.where("name = 'own'"))
