@@ -1,9 +1,11 @@
 """When logged protections ran out. The log has no expiries, so durations are learnt from the dumps.
 
-The first dump after a protection was set either holds it, which gives its exact duration, or lacks
-it, which shows only that it had run out by then. Using just the first kind would overstate
-durations, since short protections rarely live to see a dump. Both kinds enter a Kaplan-Meier
-estimate run backwards in time, the maximum-likelihood estimate for such left-censored data.
+A dump states the exact duration of the protections it holds, but short ones rarely live to see it.
+So each enters a Kaplan-Meier estimate only at the age it had in the dump, which undoes that bias.
+
+A dump may also lack protections that were in force. Its coverage is how many it holds over how many
+should have lasted until then, which is nearly all of the freshly set ones. Absence from a dump
+counts as a sign of expiry only as far as the coverage does not explain it.
 """
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -14,29 +16,27 @@ from pagetide.operators import protections
 from pagetide.operators.skew import Slicing
 from pagetide.storage import materialize
 
-# The duration, in days, that stands for a protection without an expiry.
-INDEFINITE = 2**31 - 1
+# Fewer protections at risk than this are not allowed to decide the rest of the curve.
+MIN_AT_RISK = 10
+# No dump is taken to be so complete that a missing protection cannot have been in force.
+MAX_COVERAGE = 0.999
 
 
 def estimate_expiries(tuples: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per logged protection of one wiki, with its estimated `expires_at`, null for never.
 
-    `basis` tells how it is known: `dumped` if a dump states it, `bounded` if it was gone by the
-    next dump (the median among durations that short), and `typical` if no dump saw it (the median
-    for its level). `ended_at` is the earlier of the expiry and the next logged change.
+    `basis` tells how it is known: `dumped` if the next dump states it, `absent` if that dump lacks
+    it (the median duration given that), and `typical` if no dump could tell (the median for its
+    level). `ended_at` is the earlier of the expiry and the next logged change.
     """
-    seen = materialize(_observations(tuples, changes))
-    limits = seen.withColumn("days", F.expr(f"if(basis = 'bounded', days, {INDEFINITE})"))
-    median_days = F.nullif("median_days", F.lit(INDEFINITE))
-    inferred = add_seconds("protected_at", median_days * SECONDS_PER_DAY)
-    expires_at = (
-        F.when(F.col("basis") == "dumped", F.col("dumped_expiry"))
-        .when(F.col("basis") == "bounded", F.least(inferred, midnight("snapshot_date")))
-        .otherwise(inferred)
-    )
+    seen = materialize(observations(tuples, changes))
+    case = F.struct("pr_level", "basis", "snapshot_date", "age").alias("case")
+    dumped = F.col("basis") == "dumped"
+    inferred = add_seconds("protected_at", F.col("median_days") * SECONDS_PER_DAY)
     return (
-        limits.join(_median_durations(seen), ["pr_level", "days"], "left")
-        .withColumn("expires_at", expires_at)
+        seen.select("*", case)
+        .join(_outlooks(seen).select(case, "median_days", "lasting"), "case")
+        .withColumn("expires_at", F.when(dumped, F.col("dumped_expiry")).otherwise(inferred))
         .selectExpr(
             "change_id",
             "page_id",
@@ -44,17 +44,15 @@ def estimate_expiries(tuples: DataFrame, changes: DataFrame) -> DataFrame:
             "pr_level",
             "protected_at",
             "basis",
-            """CASE basis WHEN 'dumped' THEN double(dumped_expiry IS NULL)
-                          WHEN 'bounded' THEN 0
-                          ELSE share_at_limit END AS indefinite_chance""",
+            "if(basis = 'dumped', double(dumped_expiry IS NULL), lasting) AS indefinite_chance",
             "expires_at",
             "least(expires_at, superseded_at) AS ended_at",
         )
     )
 
 
-def _observations(tuples: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each protection with what the next dump says: a `basis`, and a duration or bound, `days`."""
+def observations(tuples: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each protection with the next dump: its `age` then, the `basis`, and the `days` stated."""
 
     def mark_next(rows: DataFrame, history: WindowSpec) -> DataFrame:
         return rows.withColumn("superseded_at", F.lead("changed_at").over(history))
@@ -77,10 +75,10 @@ def _observations(tuples: DataFrame, changes: DataFrame) -> DataFrame:
     basis = """
         CASE WHEN dumped_expiry <= protected_at THEN 'typical'
              WHEN dumped_level = pr_level THEN 'dumped'
-             WHEN dumped_level IS NULL AND snapshot_date IS NOT NULL THEN 'bounded'
+             WHEN dumped_level IS NULL AND snapshot_date IS NOT NULL THEN 'absent'
              ELSE 'typical' END"""
-    end = F.nvl2("dumped_level", "dumped_expiry", midnight("snapshot_date"))
-    days = F.ceil(seconds_between("protected_at", end) / SECONDS_PER_DAY)
+    age = F.floor(seconds_between("protected_at", midnight("snapshot_date")) / SECONDS_PER_DAY)
+    days = F.ceil(seconds_between("protected_at", "dumped_expiry") / SECONDS_PER_DAY)
     return (
         Slicing(settings, protections.PROTECTION_KEY, ["changed_at"])
         .with_neighbours(settings, 1, mark_next)
@@ -89,39 +87,46 @@ def _observations(tuples: DataFrame, changes: DataFrame) -> DataFrame:
         .withColumn("snapshots", dumped.select(F.collect_set("snapshot_date")).scalar())
         .withColumn("snapshot_date", F.array_min(in_force))
         .join(dumped, ["snapshot_date", "page_id", "pr_type"], "left")
-        .withColumn("basis", F.expr(basis))
-        .withColumn("days", F.coalesce(days, F.lit(INDEFINITE)))
+        .withColumns({"basis": F.expr(basis), "age": age, "days": days})
+        .withColumn("held", F.expr("basis = 'dumped' AND (days IS NULL OR days > age)"))
         .drop("snapshots")
     )
 
 
-def _median_durations(seen: DataFrame) -> DataFrame:
-    """Per level and limit in `days`: the median of the durations up to it, and the share at it.
+def duration_curves(seen: DataFrame) -> DataFrame:
+    """Per level, the `curve` of the share that is `gone` within so many `days`.
 
     There is one row per level and distinct number of days, which bounds the windows and the curve.
     """
-    by_level = Window.partitionBy("pr_level")
-    longer = by_level.orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, -1)
-    at_most = F.sum("protections").over(by_level.orderBy("days"))
-    share_up_to = F.product(1 - F.col("share_at_limit")).over(longer)
-    points = (
-        seen.where("basis != 'typical'")
+    by_days = Window.partitionBy("pr_level").orderBy("days")
+    at_risk = F.sum(F.col("entering") - F.col("ending")).over(by_days) + F.col("ending")
+    return (
+        seen.where("held")
+        .selectExpr("pr_level", "stack(2, age + 1, 1, 0, days, 0, 1) AS (days, entering, ending)")
+        .where("days IS NOT NULL")
         .groupBy("pr_level", "days")
-        .agg(F.expr("count(*) AS protections"), F.expr("count_if(basis = 'dumped') AS exact"))
-        .withColumn("share_at_limit", F.col("exact") / at_most)
-        .withColumn("share", F.coalesce(share_up_to, F.lit(1)))
+        .agg(F.expr("sum(entering) AS entering"), F.expr("sum(ending) AS ending"))
+        .withColumn("hazard", F.col("ending") / F.greatest(at_risk, F.lit(MIN_AT_RISK)))
+        .withColumn("gone", 1 - F.product(1 - F.col("hazard")).over(by_days))
+        .groupBy("pr_level")
+        .agg(F.expr("sort_array(collect_list(struct(days, gone))) AS curve"))
     )
-    # Every level needs the indefinite limit, also one that was never seen without an expiry.
-    no_limit = f"struct({INDEFINITE}L AS days, 1D AS share, 0D AS share_at_limit)"
-    limits = f"if(array_max(curve.days) = {INDEFINITE}, curve, array_append(curve, {no_limit}))"
+
+
+def _outlooks(seen: DataFrame) -> DataFrame:
+    """Per level, basis, dump and age: `median_days`, and the chance of `lasting` for ever."""
+    judged = "sum(if(basis = 'typical', 0, {})) OVER (PARTITION BY snapshot_date)".format
+    coverage = f"try_divide({judged('held')}, {judged('protections * (1 - gone)')})"
+    # Durations that outlast the dump stay possible as far as the dump misses such protections.
+    missed = f"if(basis = 'absent', 1 - least({coverage}, {MAX_COVERAGE}), 1)"
+    weight = "(least({0}, gone) + missed * greatest({0} - gone, 0))".format
+    likely = f"filter(curve, point -> 2 * {weight('point.gone')} >= {weight(1)})"
     return (
-        points.groupBy("pr_level")
-        .agg(F.expr("sort_array(collect_list(struct(days, share, share_at_limit))) AS curve"))
-        .selectExpr("pr_level", "curve", f"inline({limits})")
-        .selectExpr(
-            "pr_level",
-            "days",
-            "share_at_limit",
-            "filter(curve, point -> 2 * point.share >= share)[0].days AS median_days",
-        )
+        seen.groupBy("pr_level", "basis", "snapshot_date", "age")
+        .agg(F.expr("count(*) AS protections"), F.expr("count_if(held) AS held"))
+        .join(duration_curves(seen), "pr_level", "left")
+        .withColumn("gone", F.expr("zeroifnull(array_max(filter(curve, p -> p.days <= age).gone))"))
+        .withColumn("missed", F.expr(missed))
+        .withColumn("median_days", F.expr(f"get({likely}, 0).days"))
+        .withColumn("lasting", F.expr(f"missed * (1 - array_max(curve.gone)) / {weight(1)}"))
     )

@@ -1,16 +1,15 @@
 """The effect of being reported on edits and reverts, by regression discontinuity.
 
 Traffic alone decides whether an article is reported, so no control has the same traffic as a listed
-one. What can be estimated is the jump at the threshold: activity after the index day is regressed
-on traffic on either side of it, with pages weighted by their closeness to it, and adjusted for
-watchers, edit protection and activity before. Spark sums the normal equations; only that small
-system is solved locally.
+one. What can be estimated is the jump at the threshold: activity from a page's busiest day on is
+regressed on that day's traffic on either side of it, and adjusted for watchers, edit protection and
+activity before. Spark sums the normal equations; only that small system is solved locally.
 
-The estimate holds for articles near the threshold. Watchers come from the current lookup, so any
-watchers that the report itself attracted are adjusted away with the rest.
+Watchers come from the current lookup, and a page may have been listed before its busiest day. What
+the report had already changed by then is adjusted away with the rest.
 """
 
-import math
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -19,11 +18,11 @@ from pyspark.sql import functions as F
 from pagetide.functions.states import is_protecting
 from pagetide.operators.controls import METRICS, activity_around
 from pagetide.operators.protections import with_edit_level
-from pagetide.policy import PRIVACY_FLOOR, RETENTION_THRESHOLD, WATCHER_FLOOR
+from pagetide.policy import PRIVACY_FLOOR, WATCHER_FLOOR
 from pagetide.storage import materialize
 
-# Weights fall to zero at this distance in log views, where the stored controls end.
-BANDWIDTH = math.log(PRIVACY_FLOOR / RETENTION_THRESHOLD)
+# Both estimates use every page. The second trusts the straight lines less far from the threshold.
+WEIGHTS = {"all_pages": "1D", "near_threshold": "1 / (1 + pow(traffic, 4))"}
 Z_99 = 2.5758293035489
 
 TERMS = {
@@ -45,35 +44,40 @@ def study_pages(
     start_tuples: DataFrame,
     changes: DataFrame,
 ) -> DataFrame:
-    """One wiki's pages on their index day: the first listed day, or else the busiest one."""
-    first_listing = f"min(if(sviews > {PRIVACY_FLOOR}, struct(dt, -sviews, sviews), NULL)) listing"
+    """One wiki's pages on their busiest day, listed or not, with the protection they had before."""
     cases = materialize(
         traffic.groupBy("lang", "page_id")
-        .agg(F.expr(first_listing), F.expr("min(struct(-sviews, dt, sviews)) AS peak"))
+        .agg(F.expr("min(struct(-sviews, dt, sviews)) AS peak"))
         .join(page_info, ["lang", "page_id"], "left")
         .selectExpr(
             "page_id",
-            "coalesce(listing.dt, peak.dt) AS dt",
-            "listing IS NOT NULL AS listed",
-            f"ln(coalesce(listing.sviews, peak.sviews) / {PRIVACY_FLOOR}) AS traffic",
+            "peak.dt",
+            f"peak.sviews > {PRIVACY_FLOOR} AS listed",
+            f"ln(greatest(peak.sviews, 1) / {PRIVACY_FLOOR}) AS traffic",
             "watchers",
         )
     )
-    pages = with_edit_level(activity_around(cases, revisions), start_tuples, changes)
-    return pages.withColumn("protected", is_protecting(F.col("edit_level")))
+    eves = activity_around(cases, revisions).withColumn("dt", F.date_sub("dt", 1))
+    return with_edit_level(eves, start_tuples, changes).withColumns(
+        {"dt": F.date_add("dt", 1), "protected": is_protecting(F.col("edit_level"))}
+    )
 
 
 def estimate_listing_effect(pages: DataFrame) -> DataFrame:
-    """Per metric: the `effect` per page in two weeks, its robust `std_error` and 99% interval.
+    """Per `weighting` and metric: the `effect` per page in two weeks, with a robust 99% interval.
 
     `unadjusted` is the plain difference in differences between the same pages. The effect is null
     when the pages cannot tell it apart from the adjustments.
     """
-    design = materialize(
-        pages.withColumn("weight", 1 - F.abs("traffic") / BANDWIDTH)
-        .where("weight > 0")
-        .withColumn("x", F.expr(f"array({', '.join(TERMS.values())})"))
-    )
+    design = materialize(pages.withColumn("x", F.expr(f"array({', '.join(TERMS.values())})")))
+    fits = [
+        _fit(design.withColumn("weight", F.expr(weight))).selectExpr(f"'{name}' AS weighting", "*")
+        for name, weight in WEIGHTS.items()
+    ]
+    return reduce(DataFrame.union, fits)
+
+
+def _fit(design: DataFrame) -> DataFrame:
     moments = _weighted_moments(design)
     gram, cross = moments[:, : len(TERMS)], moments[:, len(TERMS) :]
     inverse = np.linalg.pinv(gram, rcond=1e-12, hermitian=True)

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, timedelta
+from itertools import batched
 from statistics import NormalDist
 
 import numpy as np
@@ -17,7 +18,7 @@ from pagetide.plans.dataset import Dataset
 from pagetide.plans.definitions import sql_definition
 from pagetide.sources.dumps import INSERT_PREFIX, dump_tuples
 from tests.comparison import assert_matches_sql
-from tests.support import frame, rows_of, utc
+from tests.support import frame, rows_of, utc, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -231,15 +232,37 @@ class TestListingEffect:
 
     def test_planted_effect_is_recovered(self, spark, pages):
         results = listing_effect.estimate_listing_effect(frame(spark, self.SCHEMA, pages))
-        edits, reverts = results.collect()
-        assert edits.lo < 2 < edits.hi < edits.unadjusted
-        assert reverts.lo < 0 < reverts.hi < reverts.unadjusted
-        assert 0.1 < edits.std_error < 0.4
+        for edits, reverts in batched(results.collect(), 2):
+            assert edits.lo < 2 < edits.hi < edits.unadjusted
+            assert reverts.lo < 0 < reverts.hi < reverts.unadjusted
+            assert 0.1 < edits.std_error < 0.4
+
+    @pytest.mark.parametrize("effect", [0, 3])
+    def test_effect_planted_in_raw_tables_is_recovered_on_all_pages(self, spark, tmp_path, effect):
+        """Busier pages get more edits anyway, and edited pages get protected on their peak day."""
+        random, history, revisions, changes = np.random.default_rng(4), [], [], []
+        peaks = np.exp(random.uniform(4.8, 9, 1500)).astype(int).tolist()
+        for page, views in enumerate(peaks):
+            for day, count in (19, 101), (20, views):
+                history.append(("A", "en", page, count, 0, None, 2020, 4, day))
+            edits = random.poisson(math.log(views) - 3 + effect * (views > 500))
+            for _ in range(edits):
+                revisions.append((len(revisions), page, utc("2020-04-20T09:00"), None))
+            if edits > 5:
+                level = [("edit", "sysop")]
+                changes.append((page, page, ("2020-04-20T10:00:00Z",), level, "enwiki", 2020, 4))
+        tables = {"page_revisions": revisions, "restriction_changes": changes}
+        folder = write_tables(tmp_path, referral_history=history, **tables)
+        results = estimates.adjusted_listing_effect(spark, folder).where("metric = 'edits'")
+        overall, local = results.collect()
+        for row in overall, local:
+            assert row.listed_pages == sum(views > 500 for views in peaks)
+            assert effect - 1.5 < row.lo < effect < row.hi < row.unadjusted
 
     def test_no_effect_is_claimed_without_controls(self, spark, pages):
         listed = frame(spark, self.SCHEMA, [page for page in pages if page[0]])
         results = listing_effect.estimate_listing_effect(listed)
-        assert rows_of(results, "effect") == [(None,), (None,)]
+        assert rows_of(results, "effect") == [(None,)] * 4
 
 
 def test_expiry_estimate_allows_for_protections_that_no_dump_caught(spark):
@@ -262,7 +285,7 @@ def test_expiry_estimate_allows_for_protections_that_no_dump_caught(spark):
 
     results = expiry.estimate_expiries(dump_tuples(dump), changes).toArrow().to_pylist()
     assert len(results) == 600
-    assert {row["basis"] for row in results} == {"dumped", "bounded", "typical"}
+    assert {row["basis"] for row in results} == {"dumped", "absent", "typical"}
     for row in results:
         if row["basis"] == "typical":
             assert row["expires_at"] - row["protected_at"] == timedelta(days=7)
@@ -270,3 +293,40 @@ def test_expiry_estimate_allows_for_protections_that_no_dump_caught(spark):
         else:
             assert row["expires_at"] == true_expiry[row["page_id"]]
         assert row["ended_at"] == (utc("2020-05-22") if row["page_id"] == 0 else row["expires_at"])
+
+
+def test_expiry_estimate_allows_for_a_dump_that_lacks_most_protections(spark):
+    """Three in ten protections never end and the others last 20 days. The dump has one in five."""
+    random, dump_day, events, tuples = np.random.default_rng(5), utc("2020-05-01"), [], []
+    for page in range(6000):
+        set_at = dump_day - timedelta(days=page % 50 - 10, hours=12)
+        ends = None if random.random() < 0.3 else set_at + timedelta(days=20)
+        logged = (f"{set_at:%Y-%m-%dT%H:%M:%SZ}",)
+        events.append((page, page, logged, [("edit", "semi")], "enwiki", 2020, 3))
+        if set_at < dump_day and (ends is None or ends > dump_day) and random.random() < 0.2:
+            text = f"{ends:%Y%m%d%H%M%S}" if ends else "infinity"
+            tuples.append(f"({page},'edit','semi',0,NULL,'{text}',1)")
+    lines = [(1, dump_day.date(), f"{INSERT_PREFIX}{','.join(tuples)};")]
+    changes = readable_changes(frame(spark, "restriction_changes", events))
+    dump = frame(spark, "restriction_dump", lines)
+    results = expiry.estimate_expiries(dump_tuples(dump), changes)
+    for row in results.where("basis != 'dumped'").toArrow().to_pylist():
+        assert row["expires_at"] - row["protected_at"] == timedelta(days=20)
+        assert row["indefinite_chance"] == pytest.approx(0.28, abs=0.07)
+
+
+def test_durations_learnt_from_one_dump_foretell_the_next(spark, sample_dir):
+    data = Dataset(spark, sample_dir.replace("sf0.01", "sf0.1"))
+    changes = readable_changes(data["restriction_changes"].where("wiki_db = 'enwiki'"))
+    seen = expiry.observations(data.dump_tuples(), changes).where("held")
+    curves = dict(expiry.duration_curves(seen.where("month(snapshot_date) = 3")).collect())
+    held_out = seen.where("month(snapshot_date) = 5").collect()
+
+    def lasting(row) -> float:
+        curve = curves[row.pr_level]
+        gone = max([0, *(point.gone for point in curve if point.days <= row.age)])
+        return (1 - curve[-1].gone) / (1 - gone)
+
+    indefinite = np.array([row.days is None for row in held_out])
+    error = np.mean((np.array([lasting(row) for row in held_out]) - indefinite) ** 2)
+    assert error < min(indefinite.mean(), 1 - indefinite.mean())
