@@ -16,7 +16,7 @@ from pagetide.functions.dates import partition_day
 from pagetide.functions.platforms import Rules, classify_platform, referrer_host, referrer_prefilter
 from pagetide.operators.skew import prefilter
 from pagetide.policy import RETENTION_THRESHOLD, SITE_FAMILY
-from pagetide.storage import materialize
+from pagetide.storage import Materialize, materialize
 
 PAGE_DAY = ["dt", "lang", "page_id"]
 REFERRAL_KEY = ["dt", "source", "lang", "page_id"]
@@ -121,8 +121,9 @@ def hourly_article_views(
 
 
 def match_hourly_views(hourly_articles: DataFrame, pages: DataFrame) -> DataFrame:
-    """Narrow the hourly counts towards the given page-days, where that saves shuffling the rest."""
-    return prefilter(hourly_articles, pages, PAGE_DAY)
+    """The `total_views` of just the given page-days."""
+    totals = total_views(prefilter(hourly_articles, pages, PAGE_DAY))
+    return totals.join(pages, PAGE_DAY, "left_semi")
 
 
 def total_views(hourly_articles: DataFrame) -> DataFrame:
@@ -142,12 +143,13 @@ def daily_referrals(
     langs: Sequence[str] | None = None,
     threshold: int = RETENTION_THRESHOLD,
     family: str = SITE_FAMILY,
+    store: Materialize = materialize,
 ) -> DataFrame:
-    """The rows of the daily table for every day in `requests`."""
+    """The rows of the daily table for every day in `requests`. `store` keeps the counts."""
     counts = count_by_device(referred_requests(requests, rules, langs, family))
-    retained = materialize(retention_threshold(counts, threshold))
+    retained = store(retention_threshold(counts, threshold))
     matched = match_hourly_views(hourly_article_views(hourly, langs, family), retained)
-    return attach_total_views(retained, total_views(matched)).selectExpr(
+    return attach_total_views(retained, matched).selectExpr(
         "source",
         "lang",
         "page_id",

@@ -6,14 +6,17 @@ history therefore goes through `Slicing`, which copes with both.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from pagetide.functions.columns import labels_that_apply
 from pagetide.functions.dates import midnight, seconds_between, utc_date
 from pagetide.operators.skew import Slicing, prefilter
 from pagetide.policy import REVERT_RADIUS
-from pagetide.storage import materialize, materialize_all
+from pagetide.storage import materialize
+
+# The most 64-bit words in the bit set of page-hours in which a page changes status.
+TURN_FILTER_WORDS = 1 << 20
 
 
 def by_page(revisions: DataFrame) -> Slicing:
@@ -200,18 +203,17 @@ def edit_wars(listings: DataFrame, revisions: DataFrame) -> DataFrame:
     return audience.join(disputed, ["dt", "page_id"])
 
 
-def exposure_to_undone(referred: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Per day and platform, the referred readers who saw a revision that was later undone."""
-    readers = (
-        referred.where("page_id IS NOT NULL AND ts IS NOT NULL")
-        .groupBy("page_id", "ts", "dt", "source")
-        .agg(F.count("*").alias("readers"))
-    )
-    fates = with_undoing(revisions).selectExpr(
-        "page_id", "ts", "rev_id", "revert_rev_id IS NOT NULL AS was_undone"
-    )
+def exposure_to_undone(
+    referred: DataFrame, revisions: DataFrame, since: Column | None = None
+) -> DataFrame:
+    """Per day and platform, the referred readers who saw a revision that was later undone.
+
+    `since` may give a time that no request precedes, which lets more of them be counted by hour.
+    """
+    turns = materialize(_status_changes(revisions))
+    recent = turns if since is None else turns.where(_hour("ts") >= _hour(since))
     return (
-        revision_as_of(*materialize_all(readers, fates))
+        revision_as_of(materialize(readers_by_hour(referred, recent)), turns)
         .groupBy("dt", "source")
         .agg(
             F.expr("sum(readers) AS requests"),
@@ -220,3 +222,39 @@ def exposure_to_undone(referred: DataFrame, revisions: DataFrame) -> DataFrame:
         )
         .withColumn("undone_share", F.try_divide("saw_undone", "with_revision"))
     )
+
+
+def readers_by_hour(referred: DataFrame, turns: DataFrame) -> DataFrame:
+    """Count `readers` by page and hour, or by exact time in an hour in which the page has a turn.
+
+    Those page-hours are broadcast as a hashed bit set of fixed size. A chance hit in it only keeps
+    times that were not needed.
+    """
+    key = F.xxhash64("page_id", _hour("ts"))
+    word = F.pmod(F.shiftright(key, 6), F.lit(TURN_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, F.lit(64)).cast("int"))
+    turning = turns.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    ts = F.when(F.col("bits").bitwiseAND(bit) != 0, F.col("ts")).otherwise(_hour("ts"))
+    return (
+        referred.where("page_id IS NOT NULL AND ts IS NOT NULL")
+        .withColumn("word", word)
+        .join(F.broadcast(turning), "word", "left")
+        .groupBy("page_id", ts.alias("ts"), "dt", "source")
+        .agg(F.count("*").alias("readers"))
+    )
+
+
+def _status_changes(revisions: DataFrame) -> DataFrame:
+    """Each page's first revision, and those from which it shows undone or lasting text again."""
+
+    def mark_previous(rows: DataFrame, timeline: WindowSpec) -> DataFrame:
+        return rows.withColumn("previous", F.lag("was_undone").over(timeline))
+
+    fate = "revert_rev_id IS NOT NULL AS was_undone"
+    fates = materialize(with_undoing(revisions).selectExpr("page_id", "ts", "rev_id", fate))
+    marked = Slicing(fates, ["page_id"], ["ts", "rev_id"]).with_neighbours(fates, 1, mark_previous)
+    return marked.where("NOT previous <=> was_undone").drop("previous")
+
+
+def _hour(instant: Column | str) -> Column:
+    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 3600) * 3600)

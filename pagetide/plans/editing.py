@@ -72,8 +72,9 @@ def undone_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def referrals_to_undone_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referred readers of English articles who were shown a version that was later reverted."""
     data = Dataset(spark, data_dir)
+    since = data["request_log"].selectExpr("min(ts)").scalar()
     return revisions.exposure_to_undone(
-        data.referred_requests([STUDY_LANG]), data["page_revisions"]
+        data.referred_requests([STUDY_LANG]), data["page_revisions"], since
     )
 
 

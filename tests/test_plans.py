@@ -4,12 +4,13 @@ from datetime import date
 
 import pytest
 
+from pagetide.jobs import loads
 from pagetide.operators import referrals, revisions, trends
 from pagetide.plans.dataset import Dataset
 from pagetide.session import session_settings
-from pagetide.sources import responses
 from pagetide.sources.tables import scan_days
-from tests.support import plan_of
+from pagetide.storage import materialize
+from tests.support import TINY_LIMITS, plan_of, rows_of, written_plans
 
 
 @pytest.fixture
@@ -33,8 +34,29 @@ def test_reverts_take_one_shuffle(data):
     assert plan_of(revisions.undone_revisions(data["page_revisions"])).count("Exchange") == 1
 
 
-def test_each_response_is_parsed_once(data):
-    assert plan_of(responses.flatten_revisions(data["api_responses"])).count("parseJson") == 1
+@pytest.mark.parametrize("load", [loads.load_page_info, loads.load_revisions])
+def test_each_response_is_parsed_once_per_job(data, tmp_path, load):
+    plans = []
+    with written_plans(plans.append):
+        load(data["api_responses"], str(tmp_path))
+    assert "".join(plans).count("parseJson") == 1
+
+
+def test_readers_of_a_hot_page_are_reduced_to_hours_except_where_it_turns(spark):
+    every_second = spark.range(48 * 3600).selectExpr(
+        "1L AS page_id", "timestamp_seconds(id) AS ts", "DATE'1970-01-01' AS dt", "'A' AS source"
+    )
+    turns = spark.sql("SELECT 1L AS page_id, timestamp_seconds(5000) AS ts")
+    assert revisions.readers_by_hour(every_second, turns).count() == 47 + 3600
+
+
+def test_hourly_views_match_alike_on_both_sides_of_the_broadcast_limit(data):
+    hourly = referrals.hourly_article_views(data["hourly_views"])
+    pages = materialize(hourly.select(referrals.PAGE_DAY).distinct().limit(5))
+    matched = rows_of(referrals.match_hourly_views(hourly, pages))
+    assert len(matched) == 5
+    with session_settings(data.spark, TINY_LIMITS):
+        assert rows_of(referrals.match_hourly_views(hourly, pages)) == matched
 
 
 def test_top_pages_are_cut_before_their_shuffle(data):
