@@ -9,7 +9,7 @@ from pagetide.functions import formats
 from pagetide.functions.columns import labels_that_apply
 from pagetide.functions.dates import partition_day
 from pagetide.operators.referrals import in_languages
-from pagetide.operators.skew import Slicing
+from pagetide.operators.skew import Slicing, prefilter
 from pagetide.policy import PRIVACY_FLOOR, WATCHER_FLOOR, check_privacy_threshold
 from pagetide.storage import materialize
 
@@ -21,13 +21,14 @@ RANK_ORDER = ["-sviews", "source", "page_id IS NULL", "page_id"]
 SECTION_ROWS = 5_000
 
 
-def stored_views(daily: DataFrame) -> DataFrame:
+def stored_views(daily: DataFrame, *also: str) -> DataFrame:
     """The daily table with `dt` for its day and `sviews` for a platform's views on both devices."""
     return daily.select(
         partition_day().alias("dt"),
         *SERIES,
         F.expr("sviews_desktop + sviews_mobile AS sviews"),
         "total_views",
+        *also,
     )
 
 
@@ -80,8 +81,9 @@ def daily_report(
     threshold: int = PRIVACY_FLOOR,
 ) -> DataFrame:
     """The publishable rows with the previous day's views and the page's metadata."""
-    compared = previous_day(privacy_filter(daily, langs, threshold))
-    return enrich_metadata(compared, page_info).select(
+    publishable = privacy_filter(daily, langs, threshold)
+    listed = prefilter(page_info, publishable, ["lang", "page_id"])
+    return enrich_metadata(previous_day(publishable), listed).select(
         *REPORT_KEY,
         "source",
         "page_id",

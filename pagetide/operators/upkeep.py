@@ -27,13 +27,14 @@ def load_completeness(referred: DataFrame) -> DataFrame:
 
 
 def table_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The rows in which two versions of the same days of the daily table differ.
+    """The rows in which two versions of the same days of the daily table differ in any count.
 
     `changes_report` marks those that either version would publish.
     """
+    counts = F.struct("sviews", "sviews_mobile", "total_views")
     old, new = (
-        stored_views(rows).select(
-            F.struct(*REFERRAL_KEY).alias("key"), F.struct("sviews", "total_views").alias(name)
+        stored_views(rows, "sviews_mobile").select(
+            F.struct(*REFERRAL_KEY).alias("key"), counts.alias(name)
         )
         for name, rows in (("stored", stored), ("fresh", fresh))
     )

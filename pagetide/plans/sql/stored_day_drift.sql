@@ -1,10 +1,11 @@
 -- uses: daily_referral_extract, stored_views, logged_days
 WITH versions AS (
-    SELECT *, true AS is_stored FROM stored_views
-    UNION ALL
-    SELECT make_date(year, month, day), source, lang, page_id,
-        sviews_desktop + sviews_mobile, total_views, false
-    FROM daily_referral_extract
+    SELECT *, make_date(year, month, day) AS dt, sviews_desktop + sviews_mobile AS sviews
+    FROM (
+        SELECT *, true AS is_stored FROM referral_history
+        UNION ALL BY NAME
+        SELECT *, false AS is_stored FROM daily_referral_extract
+    )
 )
 SELECT dt, source, lang, page_id,
     CASE WHEN count(*) = 2 THEN 'changed'
@@ -16,4 +17,4 @@ SELECT dt, source, lang, page_id,
 FROM versions
 WHERE dt IN (SELECT dt FROM logged_days INTERSECT SELECT dt FROM stored_views)
 GROUP BY dt, source, lang, page_id
-HAVING count(*) = count(DISTINCT (sviews, total_views))
+HAVING count(*) = count(DISTINCT (sviews_desktop, sviews_mobile, total_views))
