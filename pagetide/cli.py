@@ -24,18 +24,20 @@ from pagetide.policy import (
 from pagetide.session import get_session
 from pagetide.sources.daily_table import DailyTable
 from pagetide.sources.dumps import read_sql_dump
+from pagetide.sources.report_files import read_report_files
 from pagetide.storage import save
 
 OPTIONS = {
     "data": {"required": True, "help": "folder of input tables"},
     "folder": {"required": True, "help": "output folder"},
     "reports": {"required": True, "help": "folder of exported report files"},
+    "file": {"required": True, "help": "tab-separated report file"},
     "table": {"required": True, "help": "name of the daily table"},
     "location": {"help": "folder of the daily table (default: in the warehouse)"},
     "day": {"type": parse_day, "help": "first day, as YYYY-MM-DD (default: yesterday)"},
     "last-day": {"type": parse_day, "help": "last day (default: the first)"},
     "langs": {"nargs": "+", "help": "languages (default: all)"},
-    "lang": {"default": STUDY_LANG, "help": "language of the studied wiki"},
+    "lang": {"default": STUDY_LANG, "help": "language of the wiki"},
     "family": {"default": SITE_FAMILY, "help": "site family whose views are counted"},
     "retention-threshold": {
         "type": int, "default": RETENTION_THRESHOLD, "help": "store above this"
@@ -83,6 +85,12 @@ def render(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def render_file(spark: SparkSession, args: Namespace) -> None:
+    """Turn one report file, wherever it lies, into the wiki page of its day and language."""
+    day = args.day or yesterday()
+    daily.render_report_lines(read_report_files(spark, args.file, args.lang, day), args.folder, day)
+
+
 def run(spark: SparkSession, args: Namespace) -> None:
     """Extract, export and render the days, carrying on where an earlier run stopped."""
     daily.run_daily(
@@ -155,6 +163,7 @@ COMMANDS = {
     extract: _EXTRACT,
     export: ("data", "table", "location", "folder", *_DAYS, "privacy-threshold"),
     render: ("reports", "folder", *_DAYS, "privacy-threshold"),
+    render_file: ("file", "folder", "day", "lang"),
     run: (*_EXTRACT, "folder", "privacy-threshold", "redo"),
     backfill: (*_EXTRACT, "ledger", "stop-after"),
     edit_study: ("data", "folder", "cohort", "window-days", *_BOOTSTRAP),

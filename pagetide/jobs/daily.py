@@ -60,15 +60,17 @@ def extract_days(
     A day is replaced as a whole, so rerunning it for fewer languages removes the others.
     """
     days = parse_days(days)
-    rows = referrals.daily_referrals(
-        scan_days(inputs.requests, days),
-        scan_days(inputs.hourly_views, days),
-        inputs.rules,
-        parse_langs(langs),
-        retention_threshold,
-        inputs.family,
-    )
-    table.overwrite_days(rows, days)
+    with storage.scratch(table.spark) as store:
+        rows = referrals.daily_referrals(
+            scan_days(inputs.requests, days),
+            scan_days(inputs.hourly_views, days),
+            inputs.rules,
+            parse_langs(langs),
+            retention_threshold,
+            inputs.family,
+            store,
+        )
+        table.overwrite_days(rows, days)
     log.info("extracted %d days into %s", len(days), table.name)
 
 
@@ -105,10 +107,12 @@ def render_report_files(
     days: Days = None,
     langs: Langs = None,
     privacy_threshold: int = PRIVACY_FLOOR,
+    as_sections: bool = False,
 ) -> DataFrame:
     """Render the exported reports as text documents, and return the pages. Nothing is posted.
 
     A report that was never exported is refused, since it would pass for a day without traffic.
+    `as_sections` returns numbered sections of bounded size, for pages too large for one value.
     """
     days, langs = parse_days(days), parse_langs(langs)
     check_privacy_threshold(privacy_threshold)
@@ -120,19 +124,24 @@ def render_report_files(
 
     rows = referrals.in_languages(report_files.read_report_tsv(spark, report_folder, days), langs)
     entries = report.report_entries(rows, privacy_threshold)
-    return _write_pages(entries, report_files.report_keys(spark, reports), page_folder)
+    sections = _write_pages(entries, report_files.report_keys(spark, reports), page_folder)
+    return sections if as_sections else report.render_reports(sections)
 
 
-def render_report_lines(lines: DataFrame, folder: str, days: Days = None) -> DataFrame:
+def render_report_lines(
+    lines: DataFrame, folder: str, days: Days = None, as_sections: bool = False
+) -> DataFrame:
     """Render raw lines of report files to `folder/pages`, and return the pages. Nothing is posted.
 
-    Broken lines are left out, and kept in `folder/rejected`.
+    For files at any path, take `lines` from `report_files.read_report_files`. Broken lines are left
+    out, and kept in `folder/rejected`. `as_sections` is as for `render_report_files`.
     """
-    lines = lines.where(F.col("report_date").isin(parse_days(days)))
-    rejected = report_files.rejected_lines(lines)
-    storage.replace_partitions(rejected, f"{folder}/rejected", ["report_date"])
+    days = parse_days(days)
+    lines = lines.where(F.col("report_date").isin(days))
+    report_files.write_rejected(report_files.rejected_lines(lines), f"{folder}/rejected", days)
     entries = report.report_entries(report_files.accepted_lines(lines), tie_breakers=["line_no"])
-    return _write_pages(entries, report_files.reports_in(lines), f"{folder}/pages")
+    sections = _write_pages(entries, report_files.reports_in(lines), f"{folder}/pages")
+    return sections if as_sections else report.render_reports(sections)
 
 
 def run_daily(
@@ -150,13 +159,16 @@ def run_daily(
 
     Finished stages are recorded in `folder/ledger`, so calling this again after a stop carries on
     where it ended. `redo` starts finished days over, to pick up late requests or new settings.
-    Include the day after them too if it is already published, since it shows their counts.
+    Include the day after them too if it is already published, since it shows their counts. Without
+    `redo`, a day that was finished with other languages or thresholds is refused.
     """
     spark, days, langs = table.spark, parse_days(days), parse_langs(langs)
     check_privacy_threshold(privacy_threshold)
     storage.require_folder(spark, folder)
     reports = storage.make_folder(spark, f"{folder}/reports")
-    ledger = Ledger(spark, f"{folder}/ledger")
+    counted = _extract_settings(inputs, langs, retention_threshold)
+    published = {"privacy_threshold": privacy_threshold}
+    ledger = Ledger(spark, f"{folder}/ledger", extract=counted, export=published, render=published)
 
     if pending := days if redo else ledger.pending("extract", days):
         extract_days(inputs, table, pending, langs, retention_threshold)
@@ -186,7 +198,8 @@ def backfill(
     ends the run after that many days, to fit a long backfill into several time slots.
     """
     days, langs = day_range(first, last), parse_langs(langs)
-    ledger = Ledger(table.spark, ledger_path)
+    counted = _extract_settings(inputs, langs, retention_threshold)
+    ledger = Ledger(table.spark, ledger_path, extract=counted)
     pending = ledger.pending("extract", days)[:stop_after]
     for step in batched(pending, days_per_step):
         extract_days(inputs, table, step, langs, retention_threshold)
@@ -194,10 +207,18 @@ def backfill(
     return pending
 
 
+def _extract_settings(inputs: TrafficInputs, langs: Langs, retention_threshold: int) -> dict:
+    return {
+        "family": inputs.family,
+        "langs": langs and sorted(langs),
+        "retention_threshold": retention_threshold,
+    }
+
+
 def _write_pages(entries: DataFrame, reports: DataFrame, folder: str) -> DataFrame:
     sections = storage.materialize(report.render_sections(entries, reports))
     report_files.write_pages(sections, folder)
-    return report.render_reports(sections)
+    return sections
 
 
 def _languages(daily: DataFrame) -> set[str]:

@@ -90,7 +90,8 @@ def referral_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("count_if(total_views IS NULL) AS without_total"),
         )
     )
-    return Ledger(spark, ledger).entries().drop("stage").join(stored, "dt", "left").fillna(0)
+    finished = Ledger(spark, ledger).entries().select("dt", "run_no")
+    return finished.join(stored, "dt", "left").fillna(0)
 
 
 @contextmanager

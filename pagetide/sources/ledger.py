@@ -1,5 +1,6 @@
 """A durable record of which days each stage of a job has finished."""
 
+import json
 from collections.abc import Sequence
 from datetime import date
 
@@ -9,21 +10,24 @@ from pyspark.sql import functions as F
 from pagetide.functions.columns import values_frame
 from pagetide.storage import make_folder
 
-SCHEMA = "stage STRING, dt DATE, run_no INT"
+SCHEMA = "stage STRING, dt DATE, run_no INT, settings STRING"
 
 
 class Ledger:
     """One run's view of the Parquet table at `path`, which has a row per stage, day and run.
 
     A day is recorded only after its output is committed. A run that stops in between leaves the
-    day pending, and the next run writes it again.
+    day pending, and the next run writes it again. `settings` holds, by stage, whatever shapes this
+    run's output.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, **settings: object):
         self._spark = spark
+        self._settings = {stage: json.dumps(value) for stage, value in settings.items()}
         self._path = make_folder(spark, path)
         recorded = sorted(self.entries().collect(), key=lambda entry: entry.run_no)
         self._finished_in = {(entry.stage, entry.dt): entry.run_no for entry in recorded}
+        self._finished_with = {(entry.stage, entry.dt): entry.settings for entry in recorded}
         self.run_no = max(self._finished_in.values(), default=0) + 1
 
     def entries(self) -> DataFrame:
@@ -31,14 +35,29 @@ class Ledger:
         return self._spark.read.schema(SCHEMA).parquet(self._path)
 
     def pending(self, stage: str, days: Sequence[date], after: str | None = None) -> list[date]:
-        """The days that the stage has never finished, or not since the stage `after` last did."""
-        finished_in = self._finished_in.get
-        return [day for day in days if finished_in((stage, day), 0) < finished_in((after, day), 1)]
+        """The days that the stage has never finished, or not since the stage `after` last did.
+
+        A day that was finished under other settings is refused rather than passed off as done.
+        """
+        run_of = self._finished_in.get
+        pending = [day for day in days if run_of((stage, day), 0) < run_of((after, day), 1)]
+        for day in sorted(set(days) - set(pending)):
+            if (earlier := self._finished_with[stage, day]) != self._settings.get(stage):
+                raise ValueError(
+                    f"{stage} finished {day} with the settings {earlier}, not "
+                    f"{self._settings.get(stage)}; redo the day or start a new ledger"
+                )
+        return pending
 
     def record(self, stage: str, days: Sequence[date]) -> None:
         """Mark the days as finished by this run, all at once."""
+        settings = self._settings.get(stage)
         entries = values_frame(self._spark, "dt", days).select(
-            F.lit(stage).alias("stage"), "dt", F.lit(self.run_no).alias("run_no")
+            F.lit(stage).alias("stage"),
+            "dt",
+            F.lit(self.run_no).alias("run_no"),
+            F.lit(settings).cast("string").alias("settings"),
         )
         entries.write.parquet(self._path, mode="append")
         self._finished_in.update({(stage, day): self.run_no for day in days})
+        self._finished_with.update({(stage, day): settings for day in days})

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.operators.skew import Slicing
-from pagetide.storage import glob
+from pagetide.storage import glob, replace_partitions
 
 Report = tuple[date, str]
 
@@ -46,6 +46,24 @@ _VALID_LINE = rf"\A[^\t]+\t{_NUMBER}?(?:\t{_NUMBER}){{2}}(?:\t{_NUMBER}?){{3}}\t
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def read_report_files(
+    spark: SparkSession, path: str, lang: str, day: date | None = None
+) -> DataFrame:
+    """The raw lines of flat report files: one file, a folder of them or a glob pattern.
+
+    Without `day`, each file's name must hold its date, as in `report_2020_04_01.tsv`.
+    """
+    name = F.col("_metadata.file_name")
+    digits = F.translate(F.regexp_extract(name, r"\d{4}[-_]\d\d[-_]\d\d", 0), "_", "-")
+    undated = F.raise_error(F.concat(F.lit("no date in the name of the report file "), name))
+    return spark.read.text(path, recursiveFileLookup=True).select(
+        F.monotonically_increasing_id().alias("line_no"),
+        (F.lit(day) if day else F.coalesce(digits.try_cast("date"), undated)).alias("report_date"),
+        F.lit(lang).alias("lang"),
+        F.col("value").alias("line"),
+    )
+
+
 def accepted_lines(lines: DataFrame) -> DataFrame:
     """Raw report lines as typed rows, with their day as `dt`. Headers and broken lines drop out."""
     _, *numbers, _ = FIELDS
@@ -77,6 +95,14 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return broken.withColumn("fields", F.split("line", "\t")).selectExpr(*lines.columns, reason)
 
 
+def write_rejected(rejected: DataFrame, folder: str, days: Sequence[date]) -> None:
+    """Replace the days' rejected lines. A day that no longer has any is left empty."""
+    spark = rejected.sparkSession
+    for earlier in glob(spark, f"{folder}/report_date={{{','.join(map(str, days))}}}"):
+        rejected.drop("report_date").limit(0).write.parquet(earlier, mode="overwrite")
+    replace_partitions(rejected, folder, ["report_date"])
+
+
 def reports_in(lines: DataFrame) -> DataFrame:
     """The `(dt, lang)` of every file that the lines come from, also of those without entries."""
     return lines.selectExpr("report_date AS dt", "lang").distinct()

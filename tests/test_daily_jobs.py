@@ -11,7 +11,7 @@ from pagetide.jobs import daily
 from pagetide.operators import report
 from pagetide.sources.daily_table import DailyTable
 from pagetide.sources.ledger import Ledger
-from pagetide.sources.report_files import HEADER_LINE, read_report_tsv
+from pagetide.sources.report_files import HEADER_LINE, read_report_files, read_report_tsv
 from pagetide.sources.schemas import TABLES
 from tests.support import files_in, frame, rows_of, utc
 
@@ -239,3 +239,27 @@ class TestResume:
         assert data_files(tmp_path) == finished
         runs = rows_of(Ledger(spark, ledger).entries(), "dt", "run_no")
         assert runs == [(FEB_28, 1), (FEB_29, 2), (MAR_1, 2)]
+
+    def test_changed_settings_are_refused_until_the_day_is_redone(self, spark, table, tmp_path):
+        def run(**options: object) -> None:
+            log = inputs(spark, requests(MAR_1, 600))
+            daily.run_daily(log, lookup(spark, "Title"), table, str(tmp_path), MAR_1, **options)
+
+        run()
+        for changed in {"privacy_threshold": 700}, {"retention_threshold": 5}, {"langs": ["de"]}:
+            with pytest.raises(ValueError, match="with the settings"):
+                run(**changed)
+        run(privacy_threshold=700, redo=True)
+        run(privacy_threshold=700)
+        assert "Title" not in str(files_in(tmp_path / "pages"))
+
+
+def test_flat_report_file_is_rendered_and_a_mended_one_leaves_no_rejects(spark, tmp_path):
+    path, folder = tmp_path / "views_2020_03_01.tsv", str(tmp_path / "out")
+    for extra, rejects in ("broken\n", 1), ("", 0):
+        path.write_text(f"{HEADER_LINE}\nReddit\t1\t600\t0\t900\t45\t0\tTitle\n{extra}")
+        lines = read_report_files(spark, str(path), "en")
+        sections = daily.render_report_lines(lines, folder, MAR_1, as_sections=True)
+        [(day, lang, text)] = rows_of(sections, "dt", "lang", "text")
+        assert (day, lang, "[[w:Title|Title]]" in text) == (MAR_1, "en", True)
+        assert spark.read.parquet(f"{folder}/rejected").count() == rejects
