@@ -23,11 +23,16 @@ log = logging.getLogger(__name__)
 
 
 def export_study_tables(
-    cohort: DataFrame | str, revisions: DataFrame, folder: str, window: Span = edits.STUDY_WINDOW
+    cohort: DataFrame | str,
+    revisions: DataFrame,
+    folder: str,
+    window: Span = edits.STUDY_WINDOW,
+    also_tsv: bool = False,
 ) -> DataFrame:
     """Save each cohort page's `anchors` and its nested `histories`, and return the latter.
 
-    `cohort` holds raw cohort rows, or is the path of a cohort file.
+    `cohort` holds raw cohort rows, or is the path of a cohort file. `also_tsv` adds a tab-separated
+    copy of each table under `folder/tsv`.
     """
     raw = _raw_cohort(revisions.sparkSession, cohort)
     windows = edits.EditWindows(cohorts.valid_cohort(raw), revisions)
@@ -37,7 +42,10 @@ def export_study_tables(
         "anchors": edits.anchor_table(anchors),
         "histories": edits.history_table(anchors, windows.history_between(anchors)),
     }
-    return storage.save_all(folder, tables)["histories"]
+    saved = storage.save_all(folder, tables)
+    for name in saved if also_tsv else ():
+        study_files.write_study_tsv(saved[name], f"{folder}/tsv/{name}")
+    return saved["histories"]
 
 
 def edit_study(
@@ -55,8 +63,8 @@ def edit_study(
     raw = _raw_cohort(revisions.sparkSession, cohort)
     windows = edits.EditWindows(cohorts.valid_cohort(raw), revisions)
     anchors = windows.window_anchors(window)
-    in_order = windows.history_between(anchors).orderBy("page_id", "rev_id")
-    history = storage.save(in_order, f"{folder}/history")
+    by_page = windows.history_between(anchors).hint("rebalance", "page_id")
+    history = storage.save(by_page.sortWithinPartitions("page_id", "rev_id"), f"{folder}/history")
     tables = {
         "rejected_cohort": cohorts.rejected_cohort(raw),
         "anchors": edits.anchor_table(anchors),

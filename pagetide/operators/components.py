@@ -6,11 +6,13 @@ chain of any length takes a logarithmic number of passes in practice. Neighbours
 reduced with `min`, never listed or paired, so a post that links a third of all pages is cheap.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.operators.skew import Slicing
-from pagetide.storage import materialize
+from pagetide.storage import materialize, scratch
 
 POST_MARKER = "/p/"
 
@@ -47,10 +49,17 @@ def co_promoted_groups(referred: DataFrame) -> DataFrame:
 def component_roots(edges: DataFrame) -> DataFrame:
     """From two-column edges, each `node` with the least of its component, unless it is that one."""
     ends = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("parent")
-    downward = materialize(edges.select(*ends).where("node != parent").distinct())
-    while not _only_stars(downward):
-        downward = materialize(_small_star(materialize(_large_star(downward))))
-    return downward.withColumnRenamed("parent", "root")
+    spark = edges.sparkSession
+    with ExitStack() as latest:
+        store = latest.enter_context(scratch(spark))
+        downward = store(edges.select(*ends).where("node != parent").distinct())
+        while not _only_stars(downward):
+            # A pass frees the edges of the one before as soon as it has stored its own.
+            with latest.pop_all():
+                halfway = store(_large_star(downward))
+                store = latest.enter_context(scratch(spark))
+                downward = store(_small_star(halfway))
+        return materialize(downward.withColumnRenamed("parent", "root"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

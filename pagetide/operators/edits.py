@@ -30,13 +30,17 @@ ALTERNATIVE_WINDOWS = {
 class EditWindows:
     """The steps of the before-and-after comparison for one cohort.
 
-    The revisions are measured for heavily edited pages once, and every join and window reuses that.
+    The revisions are narrowed to the cohort and measured for heavily edited pages once, and every
+    join and window reuses that.
     """
 
     def __init__(self, cohort: DataFrame, revisions: DataFrame):
         self._cohort = cohort
-        self._slicing = by_page(revisions)
-        self._revisions = self._slicing.thin_copies(prefilter(revisions, cohort, ["page_id"]))
+        narrowed = prefilter(revisions, cohort, ["page_id"])
+        # Where nothing could be left out, a copy would be no smaller than the table itself.
+        narrowed = revisions if narrowed is revisions else materialize(narrowed)
+        self._slicing = by_page(narrowed)
+        self._revisions = self._slicing.thin_copies(narrowed)
 
     def window_anchors(self, window: Span = STUDY_WINDOW) -> DataFrame:
         """The cohort with `prior` and `later`: the `(ts, rev_id)` in force at the window's ends."""

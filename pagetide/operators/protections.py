@@ -5,13 +5,15 @@ type: an aggregate, not a loop. Tuples and changes are reduced to at most one ro
 day before they meet the cohort, so a much-changed page cannot skew a join.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pagetide.functions.columns import evaluated_once
 from pagetide.functions.dates import iso_timestamp, midnight, utc_date
 from pagetide.functions.states import state_text
-from pagetide.operators.skew import Slicing, first_rows
+from pagetide.operators.skew import Slicing, first_rows, prefilter
 from pagetide.policy import ProtectionScope
 from pagetide.storage import materialize
 
@@ -92,8 +94,9 @@ def last_tuples(tuples: DataFrame, *per: str) -> DataFrame:
 
 def cohort_restrictions(tuples: DataFrame, cohort: DataFrame) -> DataFrame:
     """The cohort's tuples with their page's `first_date`; of those that expire alike, the last."""
-    by_expiry = last_tuples(tuples.withColumn("expires_on", utc_date("expires_at")), "expires_on")
-    return by_expiry.join(cohort, "page_id")
+    narrowed = prefilter(tuples, cohort.selectExpr("page_id AS pr_page"), ["pr_page"])
+    dated = narrowed.withColumn("expires_on", utc_date("expires_at"))
+    return last_tuples(dated, "expires_on").join(cohort, "page_id")
 
 
 def drop_expired(restrictions: DataFrame) -> DataFrame:
@@ -122,6 +125,12 @@ def snapshot_state(levels: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_by_type(levels: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
+    """One row per dump and page, with a column of levels for each given type, or each one seen."""
+    by_type = levels.groupBy("snapshot_date", "page_id").pivot("pr_type", types and list(types))
+    return by_type.agg(F.max("pr_level"))
+
+
 def level_counts(levels: DataFrame) -> DataFrame:
     """Pages per dump, type and level."""
     return levels.groupBy("snapshot_date", "pr_type", "pr_level").agg(F.count("*").alias("pages"))
@@ -129,7 +138,7 @@ def level_counts(levels: DataFrame) -> DataFrame:
 
 def cohort_changes(changes: DataFrame, cohort: DataFrame) -> DataFrame:
     """The daily closing levels of cohort pages, with the page's `first_date`."""
-    return closing_levels(changes).join(cohort, "page_id")
+    return closing_levels(prefilter(changes, cohort, ["page_id"])).join(cohort, "page_id")
 
 
 def replay_states(cohort: DataFrame, start_levels: DataFrame, changes: DataFrame) -> DataFrame:

@@ -128,3 +128,14 @@ def test_watcher_study_from_a_baseline_file(spark, tmp_path):
         ("watchers", 1, 31.0, 31.0, 31.0, "31.000 [31.000-31.000]"),
     ]
     assert rows_of(spark.read.parquet(f"{tmp_path}/responses/rejected"), "response_id") == [(1,)]
+
+
+def test_snapshot_has_a_column_for_every_type(spark):
+    day = date(2020, 3, 1)
+    rows = [(day, 1, "edit", "sysop"), (day, 1, "upload", "semi"), (day, 2, "move", "semi")]
+    schema = "snapshot_date DATE, page_id BIGINT, pr_type STRING, pr_level STRING"
+    wide = protections.snapshot_by_type(frame(spark, schema, rows))
+    assert rows_of(wide, "page_id", "edit", "move", "upload") == [
+        (1, "sysop", None, "semi"),
+        (2, None, "semi", None),
+    ]
