@@ -16,7 +16,9 @@ from pagetide.llm.arrays import bounds_of, owners, ranges, row_sums, unnest
 from pagetide.llm.partenum import PartEnum
 from pagetide.storage import Materialize
 
+# A block is bounded in shingles for the sake of memory, and in sets for the sake of time.
 BLOCK_SHINGLES = 250_000
+BLOCK_SETS = 100
 
 _LINKS = pa.schema({"doc_id": pa.int64(), "other_id": pa.int64(), "jaccard": pa.float64()})
 
@@ -30,10 +32,11 @@ def compare_buckets(
     """
     entries = store(_arena_entries(filed, store))
     outside = F.col("component") != F.col("arena")
+    share = F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_SETS))
     grids = store(
         entries.groupBy("arena").agg(
-            F.ceil(F.sum(F.when(outside, F.col("size"))) / BLOCK_SHINGLES).alias("rows"),
-            F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("columns"),
+            F.ceil(F.sum(F.when(outside, share))).alias("rows"),
+            F.ceil(F.sum(share)).alias("columns"),
         )
     )
     placed = store(entries.join(grids, "arena").join(sets.select("set_id", "shingles"), "set_id"))
