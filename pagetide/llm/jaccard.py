@@ -38,12 +38,12 @@ from pagetide.llm.partenum import PartEnum
 from pagetide.llm.text import Texts, text_portions
 from pagetide.llm.tiles import compare_buckets
 from pagetide.operators.components import component_roots
-from pagetide.storage import Materialize, materialize
+from pagetide.storage import Materialize, materialize, scratch
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
-_SIGNED_SHINGLES = 500_000
+_SHINGLES_AT_ONCE = 500_000
 _LINKS_PER_TASK = 1_000_000
 _SAMPLED = "doc_id long, text_hash long, shingles array<long>"
 _PROFILES = "doc_id long, text_hash long, size long, digest binary, shingles array<long>"
@@ -118,30 +118,29 @@ def _file_sets(
     docs: DataFrame, scheme: PartEnum, width: int, store: Materialize
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """A profile of each row, the distinct sets that may have a partner, and their buckets."""
-    texts = keyed_texts(docs)
+    with scratch(docs.sparkSession) as briefly:
+        profiles = briefly(_profiles(keyed_texts(docs), scheme, width, briefly))
+        sets = store(
+            profiles.where("digest IS NOT NULL")
+            .groupBy("digest", "size")
+            .agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles"))
+            .withColumn("set_id", F.monotonically_increasing_id())
+        )
+        profiles = store(profiles.drop("shingles"))
+    with scratch(docs.sparkSession) as briefly:
+        return profiles, sets, store(_rarest_signatures(sets, scheme, briefly))
+
+
+def _profiles(texts: DataFrame, scheme: PartEnum, width: int, store: Materialize) -> DataFrame:
     # A text needs only part of its shingles to prove that it is like no other. Those that do not
-    # prove it here have all their shingles counted below.
+    # prove it here have all their shingles counted before they are signed.
     share = 1.25 * (1 - scheme.numerator / scheme.denominator)
     sampled = texts.mapInArrow(partial(_domain_part, width=width, share=share), _SAMPLED)
-    profiles = store(
+    return (
         texts.join(store(_private_shingles(sampled, ROW_KEY)), ROW_KEY, "left")
         .fillna({"private": 0})
         .mapInArrow(partial(_profile, width=width, scheme=scheme), _PROFILES)
     )
-    sets = store(
-        profiles.where("digest IS NOT NULL")
-        .groupBy("digest", "size")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles"))
-        .withColumn("set_id", F.monotonically_increasing_id())
-    )
-    shared = F.col("size") - F.col("private")
-    signed = store(
-        sets.join(store(_private_shingles(sets, ["set_id"])), "set_id", "left")
-        .fillna({"private": 0})
-        .where(scheme.similar(shared, F.col("size"), shared))
-        .mapInArrow(partial(_sign, scheme=scheme), _SIGNED)
-    )
-    return profiles, sets, store(_rarest_signatures(signed, scheme, store))
 
 
 def _private_shingles(sets: DataFrame, key: list[str]) -> DataFrame:
@@ -156,18 +155,23 @@ def _private_shingles(sets: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
-def _rarest_signatures(signed: DataFrame, scheme: PartEnum, store: Materialize) -> DataFrame:
-    """Leave each set the signatures it needs, and add how `typical` those are."""
-    holdings = signed.select("set_id", F.posexplode("signatures").alias("place", "signature"))
-    counts = store(holdings.groupBy("signature").count().where("count > 1"))
-    shared = (
-        holdings.join(counts, "signature")
-        .groupBy("set_id")
-        .agg(F.collect_list(F.struct("count", "signature", "place")).alias("shared"))
-    )
+def _rarest_signatures(sets: DataFrame, scheme: PartEnum, store: Materialize) -> DataFrame:
+    """Each set with the signatures it needs, and how `typical` those are."""
+    public = F.col("size") - F.col("private")
+    with scratch(sets.sparkSession) as briefly:
+        signed = briefly(
+            sets.join(briefly(_private_shingles(sets, ["set_id"])), "set_id", "left")
+            .fillna({"private": 0})
+            .where(scheme.similar(public, F.col("size"), public))
+            .mapInArrow(partial(_sign, scheme=scheme), _SIGNED)
+        )
+        holdings = signed.select("set_id", F.posexplode("signatures").alias("place", "signature"))
+        counts = briefly(holdings.groupBy("signature").count().where("count > 1"))
+        shared, sizes = store(holdings.join(counts, "signature")), store(signed.drop("signatures"))
     return (
-        signed.drop("signatures")
-        .join(shared, "set_id")
+        shared.groupBy("set_id")
+        .agg(F.collect_list(F.struct("count", "signature", "place")).alias("shared"))
+        .join(sizes, "set_id")
         .mapInArrow(partial(_keep_needed, scheme=scheme), f"{_SIGNED}, typical double")
     )
 
@@ -255,24 +259,29 @@ def _profile(batches: Batches, width: int, scheme: PartEnum) -> Batches:
         )
 
 
+def _set_portions(batches: Batches) -> Batches:
+    for batch in batches:
+        for portion in portions(batch["size"].to_numpy(), _SHINGLES_AT_ONCE):
+            yield batch[portion]
+        pa.default_memory_pool().release_unused()
+
+
 def _sign(batches: Batches, scheme: PartEnum) -> Batches:
-    for whole in batches:
-        for portion in portions(whole["size"].to_numpy(), _SIGNED_SHINGLES):
-            batch = whole[portion]
-            reaches = scheme.reach(batch["size"].to_numpy(), batch["private"].to_numpy())
-            signatures = [
-                scheme.signatures(shingles.values.to_numpy().view(np.uint64), reach)
-                for shingles, reach in zip(batch["shingles"], reaches.tolist(), strict=True)
-            ]
-            yield (
-                batch.select(["set_id", "doc_id", "size"])
-                .append_column("reach", pa.array(reaches))
-                .append_column("signatures", _hash_lists(signatures))
-            )
+    for batch in _set_portions(batches):
+        reaches = scheme.reach(batch["size"].to_numpy(), batch["private"].to_numpy())
+        signatures = [
+            scheme.signatures(shingles.values.to_numpy().view(np.uint64), reach)
+            for shingles, reach in zip(batch["shingles"], reaches.tolist(), strict=True)
+        ]
+        yield (
+            batch.select(["set_id", "doc_id", "size"])
+            .append_column("reach", pa.array(reaches))
+            .append_column("signatures", _hash_lists(signatures))
+        )
 
 
 def _keep_needed(batches: Batches, scheme: PartEnum) -> Batches:
-    for batch in batches:
+    for batch in _set_portions(batches):
         shared, bounds = unnest(batch["shared"])
         counts, signatures, places = (field.to_numpy() for field in shared.flatten())
         needed = np.zeros(len(shared), bool)
