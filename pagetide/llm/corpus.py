@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.functions.columns import evaluated_once
 from pagetide.operators.skew import first_rows
 from pagetide.session import session_settings
 from pagetide.sources.tables import table_path
@@ -55,9 +56,10 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def with_results(rows: DataFrame, computed: Column, results: Results) -> DataFrame:
-    """Add the columns that `results` derives from one costly value."""
+    """Add the columns that `results` derives from a costly value, which no filter duplicates."""
     name = free_name(rows, "computed")
-    return rows.withColumn(name, computed).withColumns(results(F.col(name))).drop(name)
+    once = rows.withColumn(name, evaluated_once(computed))
+    return once.withColumns(results(F.col(name))).drop(name)
 
 
 def with_findings(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pagetide.llm.arrays import Batches, as_binary, from_binary, owners, portions
 
 # How much text is worked on at once, whatever size the session's Arrow batches have.
-PORTION_BYTES = 2 << 20
+PORTION_BYTES = 1 << 20
 
 _SPACES = b" \t\n\v\f\r"
 _IN_WORD = np.array([byte not in _SPACES for byte in range(256)], np.uint8)
@@ -102,6 +102,8 @@ def text_portions(batches: Batches, limit: int = PORTION_BYTES) -> Batches:
     for batch in batches:
         for portion in _portions(batch["text"], limit):
             yield batch[portion]
+        # A worker outlives its task, and would otherwise hold on to the most it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def per_text(compute: Callable[..., dict], fields: str) -> Callable[..., Column]:
@@ -116,6 +118,7 @@ def per_text(compute: Callable[..., dict], fields: str) -> Callable[..., Column]
         for portion in _portions(columns[0], PORTION_BYTES):
             text, *others = (column[portion] for column in columns)
             results.append(pa.record_batch(compute(Texts(text), *others)).to_struct_array())
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, fields)
