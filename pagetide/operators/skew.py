@@ -179,8 +179,6 @@ class Slicing:
 
     def _with_cuts(self, rows: DataFrame) -> DataFrame:
         keyed = rows.withColumn("_group", self._group)
-        if not self._keys:
-            return keyed.withColumn("_cuts", self._cuts.points.select("_cuts").scalar())
         return keyed.join(F.broadcast(self._cuts.points), "_group", "left")
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
