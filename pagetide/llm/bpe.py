@@ -55,7 +55,8 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> Dat
     """`doc_id` and the token `ids` of every row, without special tokens.
 
     A null text has no ids, and bytes that are not UTF-8 are read as U+FFFD. Repeated rows and rows
-    without an id are encoded like any others.
+    without an id are encoded like any others. Texts of any length are encoded whole, other columns
+    are ignored, and no rows give no rows.
     """
     blocks = _spelled_blocks(docs, ranks, block_bytes)
     return blocks.mapInArrow(_reassemble, "doc_id long, ids array<int>")

@@ -65,7 +65,8 @@ def judge_urls(
     the start of a path, such as `example.org/es/`, to "allow" or "block". A rule covers subdomains,
     and the longest that fits decides. Without one, a page is blocked if its host's rate of bad
     pages exceeds `max_bad_rate` with the given confidence. URLs that are null or have no host are
-    judged together as the host "". Repeated rows all count, and all get the same verdict.
+    judged together as the host "". Repeated rows all count, and all get the same verdict. Other
+    columns are kept, and no rows give no rows.
     """
     if set(rules.values()) - {"allow", "block"}:
         raise ValueError('a rule must be "allow" or "block"')

@@ -58,6 +58,8 @@ def similarity_groups(
     Words are compared with A to Z in lower case. A text with too few words for a shingle is one
     shingle. A null or blank text has none and links with nothing. Rows with one `doc_id` are one
     document with the links of all its texts, and a row without an id gets a null `component_id`.
+    A pair exactly at the threshold links. Texts of any length are compared whole, other columns are
+    kept, and no rows give no rows.
     """
     return with_findings(
         docs,

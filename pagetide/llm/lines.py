@@ -64,7 +64,8 @@ def drop_template_lines(
     With `keep_first`, the least `doc_id` that has a template keeps those lines, so that a group of
     near copies leaves its content behind once. Exact copies and repeated rows count as one text.
     Lines without words always stay. A null text stays null and has no lines, and a row without an
-    id is treated like any other but is never first.
+    id is treated like any other but is never first. Texts and lines of any length are parsed whole,
+    other columns are kept, and no rows give no rows.
     """
     found = template_lines(docs, rules)
     if keep_first:

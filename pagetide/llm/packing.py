@@ -105,6 +105,8 @@ def pack_documents(
     source runs out, the others fill its place. Beyond `MAX_QUEUES` the smallest sources share a
     queue. A null source is a source of its own, a null text is an empty one, and repeated rows and
     rows without an id are packed like any others. The result does not depend on partitioning.
+    A long text spans as many sequences as it needs, other columns are ignored, and no rows give no
+    pieces.
     """
     weights = dict(weights or {})
     if sequence_tokens < 1:

@@ -42,7 +42,8 @@ def judge_quality(
 
     `trusted` needs only `text`. A row is kept if it passes the base rules and its `log_ratio` is at
     least `min_score`. Null and empty texts count nothing, score 0 and fail the base rules. Without
-    trusted text every score is 0. Equal texts get equal results, whatever their ids.
+    trusted text every score is 0. Equal texts get equal results, whatever their ids. Texts of any
+    length are scored whole, other columns are kept, and no rows give no rows.
     """
     weights = docs.sparkSession.sparkContext.broadcast(
         log_ratios(count_ngrams(trusted, buckets), count_ngrams(docs, buckets))

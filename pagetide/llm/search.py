@@ -74,7 +74,8 @@ def top_k(
 
     `queries` has `vec_id` and `vector`, and never finds its own id. Ties go to the smaller id. A
     shorter vector counts as padded with zeros. Repeated rows in the index are found once each;
-    repeated queries count once, and different queries with one id are ranked together.
+    repeated queries count once, and different queries with one id are ranked together. Other
+    columns are ignored, and without queries or vectors there are no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

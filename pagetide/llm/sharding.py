@@ -39,7 +39,8 @@ def assign_shards(
     Give either `capacity`, to fill as few shards of that size as best-fit decreasing can, or
     `shards`, to fill that many as evenly as it can. Rows with an equal `group` stay together, even
     beyond the capacity, and nulls form one group. A null or negative `size` counts as 0. Slots are
-    in a shuffled order that depends only on the rows, and repeated rows get a slot each.
+    in a shuffled order that depends only on the rows, and repeated rows get a slot each. Groups
+    of equal size are packed in their sort order. Other columns are kept, and no rows give no rows.
     """
     if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1:
         raise ValueError("give either a positive capacity or a positive number of shards")

@@ -55,6 +55,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     Returns every row with the rest of its `text`, and `n_words` and `n_removed` counted on the
     input. White space outside the cuts is untouched. A null text stays null and has no words. Rows
     with equal ids take nothing from each other, and a row without an id neither loses nor takes.
+    Texts of any length are processed whole, other columns are kept, and no rows give no rows.
     """
     spans = (
         repeated_spans(docs, window)

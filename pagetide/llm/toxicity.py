@@ -83,7 +83,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A passage has a `start` and `length` in characters from 0, a `score` and an `e_value`. Only
     `text` is read. Null and empty texts score like any text without a suspect term, and a model
-    that has seen no toxic document predicts 0 throughout.
+    that has seen no toxic document predicts 0 throughout. Equal texts score alike, texts of any
+    length are scanned whole, other columns are kept, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.counts)
     scan = per_text(lambda texts: _scan(texts, shared.value), _SCANNED)
