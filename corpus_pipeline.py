@@ -6,8 +6,8 @@ that loses all its words to a stage is dropped there.
 
 Texts of any length are processed whole, other columns may have any name, and an empty table stays
 empty. Null and empty texts fail the quality stage; given to a later one, they pass unchanged or are
-packed as a lone end token. Repeated rows are treated alike until the near-duplicate stage leaves one
-of them. A row without an id is never a duplicate, and where texts tie the least id wins.
+packed as a lone end token. Repeated rows are treated alike until the near-duplicate stage leaves
+one of them. A row without an id is never a duplicate, and where texts tie the least id wins.
 """
 
 from pyspark.sql import DataFrame, SparkSession
