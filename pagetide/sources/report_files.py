@@ -95,6 +95,12 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return broken.withColumn("fields", F.split("line", "\t")).selectExpr(*lines.columns, reason)
 
 
+def line_status(line: Column) -> Column:
+    """Whether a raw line is a `header`, or is `accepted` or `rejected`."""
+    verdict = F.when(line == HEADER_LINE, "header").when(line.rlike(_VALID_LINE), "accepted")
+    return verdict.otherwise("rejected")
+
+
 def write_rejected(rejected: DataFrame, folder: str, days: Sequence[date]) -> None:
     """Replace the days' rejected lines. A day that no longer has any is left empty."""
     spark = rejected.sparkSession
@@ -136,11 +142,17 @@ def exported_reports(spark: SparkSession, folder: str, days: Sequence[date]) ->
     """The reports of the given days that have a file."""
     reports = set()
     for path in _day_folders(spark, folder, days, "/lang=*"):
-        day, lang = (part.partition("=")[2] for part in path.split("/")[-2:])
-        reports.add((date.fromisoformat(day), "" if lang == _EMPTY_PARTITION else unquote(lang)))
+        day, lang = map(partition_value, path.split("/")[-2:])
+        reports.add((date.fromisoformat(day), lang))
     return reports
 
 
+def partition_value(folder_name: str) -> str:
+    """The value that a partition's folder is named after, such as `en` for `lang=en`."""
+    value = folder_name.partition("=")[2]
+    return "" if value == _EMPTY_PARTITION else unquote(value)
+
+
 def report_keys(spark: SparkSession, reports: Collection[Report]) -> DataFrame:
     """Reports as `(dt, lang)` rows."""
     days = pa.array([day for day, _ in reports], pa.date32())

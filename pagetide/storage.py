@@ -1,5 +1,6 @@
 """Parquet output and the shared work folder, on any file system that Hadoop can reach."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -108,6 +109,16 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def literal(location: str) -> str:
+    """A glob pattern that matches only this path. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
+def uri(spark: SparkSession, location: str) -> str:
+    """A full path as Spark writes it in the column `_metadata.file_path`."""
+    return _locate(spark, location)[1].toUri().toString()
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
