@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.models import expiry, hidden_watchers, listing_effect, next_day, revert_risk, shapes
+from pagetide.models import (
+    expiry,
+    hidden_watchers,
+    listing_effect,
+    next_day,
+    revert_risk,
+    shapes,
+    traffic_response,
+)
 from pagetide.operators.controls import page_traffic
 from pagetide.operators.protections import readable_changes
 from pagetide.plans.dataset import Dataset
@@ -54,6 +62,14 @@ def adjusted_listing_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_effect.estimate_listing_effect(pages)
 
 
+def traffic_edit_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By what factor an article's daily edits and reverts rise when a platform's views double."""
+    data = Dataset(spark, data_dir)
+    return traffic_response.estimate_traffic_response(
+        data["referral_history"], data["page_revisions"]
+    )
+
+
 def protection_expiry_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each logged English protection ran out, as far as the dumps let that be inferred."""
     data = Dataset(spark, data_dir)
