@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetide import storage
-from pagetide.operators import cohorts, protections
+from pagetide.operators import cohorts, page_history, protections
 from pagetide.policy import STUDY_LANG
 from pagetide.sources import dumps, report_files, responses, study_files
 
@@ -54,6 +54,26 @@ def load_page_info(api_responses: DataFrame, folder: str) -> DataFrame:
     return storage.save_all(folder, tables)["pages"]
 
 
+def load_page_history(
+    lines: DataFrame, page_info: DataFrame, api_responses: DataFrame, folder: str
+) -> DataFrame:
+    """Store the versions of each page's title and watcher counts in `folder/versions`.
+
+    Broken report lines go to `folder/rejected_lines`, and answers to `folder/rejected_responses`.
+    """
+    answers = responses.parse_bodies(responses.info_responses(api_responses))
+    observed = page_history.observations(
+        report_files.accepted_lines(lines), page_info, responses.page_info_entries(answers)
+    )
+    with storage.scratch(lines.sparkSession) as store:
+        tables = {
+            "versions": page_history.page_versions(store(observed)),
+            "rejected_lines": report_files.rejected_lines(lines),
+            "rejected_responses": responses.rejected_responses(answers),
+        }
+        return storage.save_all(folder, tables)["versions"]
+
+
 def load_revisions(api_responses: DataFrame, folder: str, lang: str = STUDY_LANG) -> DataFrame:
     """Store fetched revisions in `folder/revisions`, unreadable answers in `folder/rejected`."""
     answers = responses.parse_bodies(responses.revision_responses(api_responses, lang))

@@ -11,28 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide import storage
-from pagetide.functions.dates import Span
+from pagetide.functions.dates import Span, cohort_date
 from pagetide.jobs import loads
 from pagetide.operators import cohorts, edits, protection_outcomes, protections, watchers
 from pagetide.operators.bootstrap import Bootstrap, estimate_metrics
 from pagetide.operators.revisions import history_order_violations
+from pagetide.operators.skew import number_rows
 from pagetide.policy import STUDY_LANG, ProtectionScope
-from pagetide.sources import study_files
+from pagetide.sources import dumps, study_files, wide_snapshots
 
 log = logging.getLogger(__name__)
 
 
 def export_study_tables(
-    cohort: DataFrame | str,
-    revisions: DataFrame,
-    folder: str,
-    window: Span = edits.STUDY_WINDOW,
-    also_tsv: bool = False,
+    cohort: DataFrame | str, revisions: DataFrame, folder: str, window: Span = edits.STUDY_WINDOW
 ) -> DataFrame:
     """Save each cohort page's `anchors` and its nested `histories`, and return the latter.
 
-    `cohort` holds raw cohort rows, or is the path of a cohort file. `also_tsv` adds a tab-separated
-    copy of each table under `folder/tsv`.
+    `cohort` holds raw cohort rows, or is the path of a cohort file.
     """
     raw = _raw_cohort(revisions.sparkSession, cohort)
     windows = edits.EditWindows(cohorts.valid_cohort(raw), revisions)
@@ -42,10 +38,54 @@ def export_study_tables(
         "anchors": edits.anchor_table(anchors),
         "histories": edits.history_table(anchors, windows.history_between(anchors)),
     }
-    saved = storage.save_all(folder, tables)
-    for name in saved if also_tsv else ():
-        study_files.write_study_tsv(saved[name], f"{folder}/tsv/{name}")
-    return saved["histories"]
+    return storage.save_all(folder, tables)["histories"]
+
+
+def export_study_files(
+    cohort: DataFrame | str, revisions: DataFrame, folder: str, window: Span = edits.STUDY_WINDOW
+) -> str:
+    """Like `export_study_tables`, but as tab-separated files, and return the histories' folder.
+
+    Both tables number their pages alike. `count_saved_histories` carries on from that folder.
+    """
+    spark = revisions.sparkSession
+    raw = _raw_cohort(spark, cohort)
+    windows = edits.EditWindows(cohorts.valid_cohort(raw), revisions)
+    anchors = windows.window_anchors(window)
+    nested = edits.history_table(anchors, windows.history_between(anchors))
+    with storage.scratch(spark) as store:
+        numbered = store(number_rows(edits.anchor_table(anchors), "page_id", "row_no"))
+        histories = numbered.join(nested.select("page_id", "history"), "page_id")
+        storage.concurrently(
+            spark,
+            lambda: storage.save(cohorts.rejected_cohort(raw), f"{folder}/rejected_cohort"),
+            lambda: study_files.write_anchor_tsv(numbered, f"{folder}/anchors"),
+            lambda: study_files.write_history_tsv(histories, f"{folder}/histories"),
+        )
+    return f"{folder}/histories"
+
+
+def count_saved_histories(spark: SparkSession, path: str) -> DataFrame:
+    """Each line of saved history files with its edits and reverts, without the revision table."""
+    lines = storage.materialize(study_files.read_history_tsv(spark, path))
+    dated = lines.withColumn("first_date", cohort_date(F.col("first_date")))
+    counts = edits.counts_from_histories(dated).drop("first_date")
+    cells = lines.drop("history")
+    return cells.join(counts, "page_id").select(*cells.columns, *edits.EDIT_METRICS)
+
+
+def export_snapshots(cohort: DataFrame | str, dump_lines: DataFrame, folder: str) -> DataFrame:
+    """Save the cohort's protections in each dump with a column per type, and return the cells.
+
+    The tables are named by their dump's date, below `folder/snapshots`.
+    """
+    spark = dump_lines.sparkSession
+    raw = _raw_cohort(spark, cohort)
+    levels = protections.snapshot_levels(dumps.dump_tuples(dump_lines), cohorts.valid_cohort(raw))
+    storage.save(cohorts.rejected_cohort(raw), f"{folder}/rejected_cohort")
+    by_dump = storage.save(levels, f"{folder}/levels", ["snapshot_date"])
+    wide_snapshots.write_wide_snapshots(by_dump, f"{folder}/snapshots")
+    return wide_snapshots.read_wide_cells(spark, f"{folder}/snapshots")
 
 
 def edit_study(
@@ -87,8 +127,9 @@ def protection_study(
 ) -> DataFrame:
     """Count the cohort pages whose protections increased, decreased or stayed the same.
 
-    Also saves `level_counts` for both dumps, each page's `states`, the `state_frequencies` and the
-    `change_signatures`. `cohort` holds raw cohort rows, or is the path of a cohort file.
+    Also saves `level_counts` for both dumps, each page's `states` and `page_directions`, the
+    `state_frequencies` and the `change_signatures`. `cohort` holds raw cohort rows, or is the path
+    of a cohort file.
     """
     raw = _raw_cohort(dump_lines.sparkSession, cohort)
     pages = cohorts.valid_cohort(raw)
@@ -101,6 +142,7 @@ def protection_study(
         "rejected_cohort": cohorts.rejected_cohort(raw),
         "level_counts": protections.level_counts(levels),
         "states": protection_outcomes.describe_states(states),
+        "page_directions": protection_outcomes.page_directions(states),
         "state_frequencies": protection_outcomes.state_frequencies(states, pages),
         "change_signatures": protection_outcomes.change_signatures(states, pages),
         "directions": protection_outcomes.protection_direction(states),

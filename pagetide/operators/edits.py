@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.columns import row_count, values_frame
 from pagetide.functions.dates import Span, midnight, shift_date
 from pagetide.operators.revisions import by_page, daily_edits, mark_reverts
-from pagetide.operators.skew import prefilter
+from pagetide.operators.skew import Slicing, prefilter
 from pagetide.policy import REVERT_RADIUS, STUDY_DAYS
 from pagetide.storage import materialize
 
@@ -67,20 +67,7 @@ class EditWindows:
 
         Reverts are judged within one side, so restoring a version from the other side is none.
         """
-        marked = self._slicing.with_neighbours(
-            history, radius + 1, partial(mark_reverts, radius=radius), within=["is_before"]
-        )
-        counts = marked.groupBy("page_id").agg(
-            F.expr("count_if(is_before) AS edits_before"),
-            F.expr("count_if(NOT is_before) AS edits_after"),
-            F.expr("count_if(is_before AND undone > 0) AS reverts_before"),
-            F.expr("count_if(NOT is_before AND undone > 0) AS reverts_after"),
-        )
-        return anchors.join(counts, "page_id", "left").selectExpr(
-            "page_id",
-            "first_date",
-            *(f"if(prior IS NULL, NULL, coalesce({name}, 0)) AS {name}" for name in EDIT_METRICS),
-        )
+        return _count_sides(anchors, history, self._slicing, radius)
 
     def page_edit_counts(
         self, window: Span = STUDY_WINDOW, include_anchor: bool = True
@@ -147,7 +134,7 @@ def anchor_table(anchors: DataFrame) -> DataFrame:
 def history_table(anchors: DataFrame, history: DataFrame) -> DataFrame:
     """The anchors with each page's window of revisions nested in order, for export.
 
-    One row holds a page's whole window. No count is taken from it; they all use the flat history.
+    One row holds a page's whole window. The study itself counts on the flat history instead.
     """
     nested = history.groupBy("page_id").agg(
         F.expr("sort_array(collect_list(struct(rev_id, ts, sha1))) AS revisions")
@@ -162,6 +149,17 @@ def history_table(anchors: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def counts_from_histories(histories: DataFrame, radius: int = REVERT_RADIUS) -> DataFrame:
+    """What `EditWindows.counts_before_after` gives, from nested histories and nothing else."""
+    history = materialize(
+        histories.select("page_id", "first_date", F.inline("history"))
+        .withColumn("is_before", F.col("ts") < midnight("first_date"))
+        .drop("first_date", "ts")
+    )
+    anchors = histories.selectExpr("page_id", "first_date", "revid_two_weeks_prior AS prior")
+    return _count_sides(anchors, history, by_page(history), radius)
+
+
 def edits_by_day_offset(
     cohort: DataFrame, revisions: DataFrame, days: int = STUDY_DAYS
 ) -> DataFrame:
@@ -184,6 +182,25 @@ def edits_by_day_offset(
     )
 
 
+def _count_sides(
+    anchors: DataFrame, history: DataFrame, slicing: Slicing, radius: int
+) -> DataFrame:
+    marked = slicing.with_neighbours(
+        history, radius + 1, partial(mark_reverts, radius=radius), within=["is_before"]
+    )
+    counts = marked.groupBy("page_id").agg(
+        F.expr("count_if(is_before) AS edits_before"),
+        F.expr("count_if(NOT is_before) AS edits_after"),
+        F.expr("count_if(is_before AND undone > 0) AS reverts_before"),
+        F.expr("count_if(NOT is_before AND undone > 0) AS reverts_after"),
+    )
+    return anchors.join(counts, "page_id", "left").selectExpr(
+        "page_id",
+        "first_date",
+        *(f"if(prior IS NULL, NULL, coalesce({name}, 0)) AS {name}" for name in EDIT_METRICS),
+    )
+
+
 def _limits(window: Span) -> Column:
     return F.struct(
         shift_date("first_date", -window).alias("prior"),

@@ -31,13 +31,19 @@ def describe_states(states: DataFrame) -> DataFrame:
     )
 
 
+def page_directions(states: DataFrame) -> DataFrame:
+    """Whether each page ended with as many, more or fewer protection types than it began with."""
+    direction = """
+        CASE WHEN size(after) > size(before) THEN 'increased'
+             WHEN size(after) < size(before) THEN 'decreased'
+             ELSE 'same' END AS direction"""
+    return states.selectExpr("page_id", direction)
+
+
 def protection_direction(states: DataFrame) -> DataFrame:
     """How many pages ended with as many, more or fewer protection types than they began with."""
-    counts = states.selectExpr(
-        "count(*) AS cohort",
-        "count_if(size(after) = size(before)) AS same",
-        "count_if(size(after) > size(before)) AS increased",
-        "count_if(size(after) < size(before)) AS decreased",
+    counts = page_directions(states).selectExpr(
+        "count(*) AS cohort", *(f"count_if(direction = '{name}') AS {name}" for name in DIRECTIONS)
     )
     return (
         counts.unpivot("cohort", list(DIRECTIONS), "direction", "pages")

@@ -26,6 +26,7 @@ DEFAULTS = {SLICE_ROWS: 100_000, BROADCAST_KEYS: 1_000_000}
 MAX_CUTS = 20_000
 SAMPLES_PER_SLICE = 20
 BOUND_SAMPLES = 500
+NUMBERING_BUCKETS = 16_384
 
 
 class _Cuts(NamedTuple):
@@ -246,5 +247,18 @@ def first_rows(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
     return rows.orderBy(*order).limit(n)
 
 
+def number_rows(rows: DataFrame, unique_key: str, name: str) -> DataFrame:
+    """Number all rows from 0 without gaps, in an arbitrary order that is the same in every run.
+
+    Rows are numbered within hash buckets, so only the buckets' sizes meet in one task.
+    """
+    dealt = rows.withColumn("_bucket", F.pmod(F.xxhash64(unique_key), F.lit(NUMBERING_BUCKETS)))
+    sizes = dealt.groupBy("_bucket").agg(F.count("*").alias("_size"))
+    starts = sizes.selectExpr("_bucket", "sum(_size) OVER (ORDER BY _bucket) - _size AS _start")
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(unique_key))
+    number = (F.col("_start") + place - 1).alias(name)
+    return dealt.join(F.broadcast(starts), "_bucket").select(number, *rows.columns)
+
+
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(DEFAULTS[name])))

@@ -1,10 +1,14 @@
 """How the number of people watching an article changed after it was first reported."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.functions.dates import utc_date
 from pagetide.operators.bootstrap import Bootstrap, estimate_metrics
-from pagetide.policy import STUDY_LANG
+from pagetide.operators.report import with_page_defaults
+from pagetide.policy import STUDY_LANG, WATCHER_FLOOR
+
+METRICS = ("watchers", "visitingwatchers")
 
 
 def current_watchers(baseline: DataFrame, pages: DataFrame, lang: str = STUDY_LANG) -> DataFrame:
@@ -35,3 +39,62 @@ def watcher_estimates(deltas: DataFrame, bootstrap: Bootstrap = Bootstrap()) ->
         "watchers_delta AS watchers", "visitingwatchers_delta AS visitingwatchers"
     )
     return estimate_metrics(changes, changes.columns, bootstrap)
+
+
+def growth_against_controls(start: DataFrame, end: DataFrame, listed: DataFrame) -> DataFrame:
+    """Per metric and language, the daily growth of newly listed pages and of similar unlisted ones.
+
+    `start` and `end` each hold a fetch of the pages, and `listed` the days (`dt`) on which they
+    were listed. A case was first listed between its two fetches, and a control never. A case's
+    peers are the controls of its language and size band. Bands are summed, so no pages are paired.
+    """
+    page = ["lang", "page_id"]
+    first_listed = listed.groupBy(*page).agg(F.min("dt").alias("first_listed"))
+    measures = [
+        F.struct(
+            F.lit(metric).alias("metric"),
+            size_band(F.col(f"start.{metric}")).alias("band"),
+            F.expr(f"(end.{metric} - start.{metric}) / datediff(end.dt, start.dt) AS growth"),
+        )
+        for metric in METRICS
+    ]
+    is_case = "first_listed >= start.dt AND first_listed < end.dt"
+    is_control = "first_listed IS NULL"
+    bands = (
+        _fetches(start, "start")
+        .join(_fetches(end, "end"), page)
+        .where("end.dt > start.dt")
+        .join(first_listed, page, "left")
+        .select("*", F.inline(F.array(*measures)))
+        .groupBy("metric", "lang", "band")
+        .agg(
+            F.expr(f"count_if({is_case}) AS cases"),
+            F.expr(f"count_if({is_control}) AS controls"),
+            F.expr(f"sum(growth) FILTER (WHERE {is_case}) AS case_sum"),
+            F.expr(f"avg(growth) FILTER (WHERE {is_control}) AS peer_mean"),
+        )
+        .withColumn("matched", F.expr("if(controls > 0, cases, 0)"))
+    )
+    return (
+        bands.groupBy("metric", "lang")
+        .agg(
+            F.expr("sum(cases) AS listed_pages"),
+            F.expr("sum(matched) AS matched_pages"),
+            F.expr("sum(controls) AS control_pages"),
+            F.expr("try_divide(sum(if(matched > 0, case_sum, 0)), sum(matched)) AS listed_growth"),
+            F.expr("try_divide(sum(matched * peer_mean), sum(matched)) AS control_growth"),
+        )
+        .withColumn("difference", F.col("listed_growth") - F.col("control_growth"))
+    )
+
+
+def size_band(count: Column) -> Column:
+    """0 for a count below the hiding limit, then one more each time it doubles: 30, 60, 120, ..."""
+    multiples = F.call_function("div", count, F.lit(WATCHER_FLOOR))
+    return F.when(count < WATCHER_FLOOR, 0).otherwise(F.length(F.bin(multiples)))
+
+
+def _fetches(pages: DataFrame, name: str) -> DataFrame:
+    """The day and the counts of each page that existed when it was fetched, as a struct."""
+    fetch = F.struct(utc_date("fetched_at").alias("dt"), *METRICS).alias(name)
+    return with_page_defaults(pages).where("page_title != '--'").select("lang", "page_id", fetch)

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.platforms import Rules
-from pagetide.operators import cohorts, protections, referrals, watchers
-from pagetide.policy import STUDY_LANG, ProtectionScope
+from pagetide.operators import cohorts, protections, referrals, report, watchers
+from pagetide.policy import PRIVACY_FLOOR, STUDY_LANG, ProtectionScope
 from pagetide.sources import dumps, report_files, responses
-from pagetide.sources.tables import read_rules, read_table
+from pagetide.sources.tables import days_present, read_rules, read_table
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,16 @@ class Dataset:
         """Referred requests per day, platform and page, without any threshold."""
         return referrals.count_by_device(self.referred_requests())
 
+    def listed_days(self) -> DataFrame:
+        """Each page's listings: by the request log for its days, else by the stored daily table."""
+        logged = F.col("dt").isin(days_present(self["request_log"]))
+        stored = report.listings(self["referral_history"]).where(~logged)
+        fresh = self.referral_counts().where(
+            f"page_id IS NOT NULL AND sviews_desktop + sviews_mobile > {PRIVACY_FLOOR}"
+        )
+        columns = ["dt", *report.SERIES]
+        return stored.select(columns).unionByName(fresh.select(columns))
+
     def daily_totals(self) -> DataFrame:
         """Every article's views per day from all referrers."""
         return referrals.total_views(referrals.hourly_article_views(self["hourly_views"]))

@@ -1,7 +1,8 @@
 """What the queries return, stated a second time as plain single-machine SQL in DuckDB's dialect.
 
 The statements in `sql/` share no logic with the Spark code, and the tests compare the two. A file
-may begin with `-- uses: a, b` to refer to the results of other files by name.
+may begin with `-- uses: a, b` to refer to the results of other files by name. With `a AS table`,
+that result takes the place of an input table in all that follows.
 """
 
 from importlib import resources
@@ -27,11 +28,12 @@ def sql_definition(name: str) -> str:
     return f"WITH {steps}\nSELECT * FROM (\n{final}\n)"
 
 
-def _gather(name: str, statements: dict[str, str]) -> None:
+def _gather(reference: str, statements: dict[str, str]) -> None:
     """Add a statement after everything it uses."""
+    name, _, alias = reference.partition(" AS ")
     text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8").strip()
     if text.startswith(USES):
         header, text = text.split("\n", 1)
         for used in header.removeprefix(USES).split(","):
             _gather(used.strip(), statements)
-    statements.setdefault(name, text)
+    statements.setdefault(alias or name, text)

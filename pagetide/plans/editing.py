@@ -23,6 +23,13 @@ def edit_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.export_study_tables(data["study_cohort"], data["page_revisions"], folder)
 
 
+def study_tables_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cohort article's edits and reverts, counted from its saved tab-separated history."""
+    data, folder = Dataset(spark, data_dir), work_folder(spark, "study-files")
+    histories = studies.export_study_files(data["study_cohort"], data["page_revisions"], folder)
+    return studies.count_saved_histories(spark, histories)
+
+
 def page_edit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort article's edits and reverts in the two weeks either side of its first report."""
     data = Dataset(spark, data_dir)

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetide.jobs import loads, studies
-from pagetide.operators import protection_outcomes, protections
+from pagetide.jobs import evaluation, loads, studies
+from pagetide.operators import protection_outcomes, protections, watchers
 from pagetide.operators.edits import EditWindows
 from pagetide.operators.report import listings
 from pagetide.plans.dataset import Dataset
 from pagetide.policy import STUDY_LANG
+from pagetide.sources import responses
 from pagetide.sources.tables import read_table
 from pagetide.storage import work_folder
 
@@ -28,6 +29,12 @@ def cohort_snapshot_states(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def snapshot_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of each dump's saved table of cohort articles, which has a column per type."""
+    data, folder = Dataset(spark, data_dir), work_folder(spark, "snapshots")
+    return studies.export_snapshots(data["study_cohort"], data["restriction_dump"], folder)
+
+
 def snapshot_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort articles per protection type and level in each dump."""
     data = Dataset(spark, data_dir)
@@ -102,3 +109,17 @@ def watcher_impact_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def watcher_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's change in watchers, marking changes that rest on a hidden count."""
     return Dataset(spark, data_dir).watcher_deltas()
+
+
+def watcher_control_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watcher growth of newly listed articles against never-listed ones of similar size."""
+    data = Dataset(spark, data_dir)
+    answers = responses.parse_bodies(responses.info_responses(data["api_responses"]))
+    latest = responses.flatten_page_info(answers)
+    return watchers.growth_against_controls(data["page_info"], latest, data.listed_days())
+
+
+def study_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits, protections and watchers of every English article in past reports, from one run."""
+    inputs = evaluation.StudyInputs.read(spark, data_dir)
+    return evaluation.evaluate_reports(inputs, work_folder(spark, "evaluation"))

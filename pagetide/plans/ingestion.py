@@ -38,6 +38,14 @@ def page_info_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upserts.merge_page_info(lookup, data["api_responses"], work_folder(spark, "merge"))
 
 
+def page_info_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which title and watcher counts each page was known to have from when to when."""
+    data, folder = Dataset(spark, data_dir), work_folder(spark, "page-history")
+    return loads.load_page_history(
+        data["report_lines"], data["page_info"], data["api_responses"], folder
+    )
+
+
 def revision_response_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paginated revision answers as one numbered history per article."""
     answers = read_table(spark, data_dir, "api_responses")

@@ -54,9 +54,11 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
     return responses.where("pages IS NULL").drop("pages", "continuation")
 
 
-def flatten_page_info(responses: DataFrame) -> DataFrame:
-    """One row per page, wholly from its latest entry, and how many `entries` it has in all."""
-    entry = F.struct(
+def page_info_entries(responses: DataFrame) -> DataFrame:
+    """Every entry of every answer, at its `page_place` in the list. Absent values are null."""
+    return _page_entries(responses).select(
+        "lang",
+        "page_id",
         "fetched_at",
         "response_id",
         "page_place",
@@ -64,12 +66,18 @@ def flatten_page_info(responses: DataFrame) -> DataFrame:
         _integer("page", "watchers").alias("watchers"),
         _integer("page", "visitingwatchers").alias("visitingwatchers"),
     )
+
+
+def flatten_page_info(responses: DataFrame) -> DataFrame:
+    """One row per page, wholly from its latest entry, and how many `entries` it has in all."""
+    values = ("page_title", "watchers", "visitingwatchers")
+    entry = F.struct("fetched_at", "response_id", "page_place", *values)
     latest = (
-        _page_entries(responses)
+        page_info_entries(responses)
         .groupBy("lang", "page_id")
         .agg(F.max(entry).alias("latest"), F.count("*").alias("entries"))
     )
-    fields = ("page_title", "watchers", "visitingwatchers", "fetched_at")
+    fields = (*values, "fetched_at")
     pages = latest.select("lang", "page_id", *(f"latest.{name}" for name in fields), "entries")
     return with_page_defaults(pages)
 

@@ -1,14 +1,25 @@
 """The tab-separated files of the studies: the cohort, the watcher baseline and the results."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DecimalType, LongType, StringType, StructType
 
+from pagetide.functions.dates import iso_timestamp
 from pagetide.sources.report_files import TSV_OPTIONS
 
 # Reading the counts as decimals also accepts whole numbers written as floats, such as 45.0.
 BASELINE_COUNTS = {"watchers": DecimalType(19), "visitingwatchers": DecimalType(19)}
 
+ANCHOR_CELLS = {
+    "revid_two_weeks_prior": "BIGINT",
+    "revdate_two_weeks_prior": "STRING",
+    "revid_two_weeks_later": "BIGINT",
+    "revdate_two_weeks_later": "STRING",
+}
+_WHOLE_SECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'"}
+
 
 def read_cohort_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Headerless lines of page id and first report date, which stays text until it is checked.
@@ -40,26 +51,70 @@ def read_watchers_tsv(spark: SparkSession, path: str) -> DataFrame:
     return rows.select("page_id", *counts)
 
 
-def write_cohort_tsv(cohort: DataFrame, folder: str) -> None:
-    """Write each language's cohort under `folder/lang=...`, in the form `read_cohort_tsv` takes."""
-    lines = cohort.select(
-        "lang", "page_id", F.date_format("first_date", "yyyy_MM_dd").alias("date")
-    )
-    _by_language(lines).csv(folder)
+def write_cohort_tsv(cohort: DataFrame, folder: str, per: Sequence[str] = ("lang",)) -> None:
+    """Write a cohort as `read_cohort_tsv` takes it, by default one per `folder/lang=...`."""
+    _writer(cohort.select(*per, "page_id", _first_date_cell()), per).csv(folder)
 
 
-def write_watchers_tsv(baseline: DataFrame, folder: str) -> None:
-    """Write each language's baseline under `folder/lang=...`, as `read_watchers_tsv` takes it."""
-    lines = baseline.select("lang", F.col("page_id").alias(""), "watchers", "visitingwatchers")
-    _by_language(lines).csv(folder, header=True)
+def write_watchers_tsv(baseline: DataFrame, folder: str, per: Sequence[str] = ("lang",)) -> None:
+    """Write a baseline as `read_watchers_tsv` takes it, by default one per `folder/lang=...`."""
+    lines = baseline.select(*per, F.col("page_id").alias(""), "watchers", "visitingwatchers")
+    _writer(lines, per).csv(folder, header=True)
 
 
-def write_study_tsv(table: DataFrame, folder: str) -> None:
+def write_study_tsv(table: DataFrame, folder: str, **options: str) -> None:
     """Write one of a study's tables as new files with a header. Nested columns become JSON."""
     nested = [field.name for field in table.schema if not isinstance(field.dataType, AtomicType)]
     flat = table.withColumns({name: F.to_json(name, {"timeZone": "UTC"}) for name in nested})
-    flat.write.options(**TSV_OPTIONS, timeZone="UTC").csv(folder, header=True)
+    flat.write.options(**TSV_OPTIONS, **options, timeZone="UTC").csv(folder, header=True)
+
+
+def write_anchor_tsv(anchors: DataFrame, folder: str, *more: Column) -> None:
+    """Write a line per page: `row_no` under a blank header cell, the page and its two anchors."""
+    page = F.col("row_no").alias(""), F.col("page_id").alias("pageid"), _first_date_cell()
+    write_study_tsv(anchors.select(*page, *ANCHOR_CELLS, *more), folder, **_WHOLE_SECONDS)
+
+
+def write_history_tsv(histories: DataFrame, folder: str) -> None:
+    """Write the anchor lines with each page's whole history in the cell `rev_history`.
+
+    That is a JSON list of three parallel lists: ids, times and hashes. Without a history it holds
+    three nulls.
+    """
+    in_utc = {"timeZone": "UTC", **_WHOLE_SECONDS}
+    lists = (
+        F.coalesce(F.to_json(f"history.{field}", in_utc), F.lit("null"))
+        for field in ("rev_id", "ts", "sha1")
+    )
+    cell = F.concat(F.lit("["), F.concat_ws(",", *lists), F.lit("]"))
+    write_anchor_tsv(histories, folder, cell.alias("rev_history"))
+
+
+def read_history_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of history files, with dates as they are written and a typed, nested `history`.
+
+    A damaged line is an error, since it would otherwise pass for a page without a history.
+    """
+    anchors = ", ".join(f"{name} {kind}" for name, kind in ANCHOR_CELLS.items())
+    schema = f"row_no BIGINT, page_id BIGINT, first_date STRING, {anchors}, rev_history STRING"
+    lines = spark.read.schema(schema).options(**TSV_OPTIONS).csv(path, header=True, mode="FAILFAST")
+    lists = F.from_json("rev_history", "ARRAY<ARRAY<STRING>>", {"mode": "FAILFAST"})
+    fields = (F.col("lists")[at].alias(name) for at, name in enumerate(("rev_id", "ts", "sha1")))
+    history = F.transform(
+        F.arrays_zip(*fields),
+        lambda saved: F.struct(
+            saved["rev_id"].cast("bigint").alias("rev_id"),
+            iso_timestamp(saved["ts"]).alias("ts"),
+            saved["sha1"].alias("sha1"),
+        ),
+    )
+    parsed = lines.withColumn("lists", lists).withColumn("history", history)
+    return parsed.drop("rev_history", "lists")
+
+
+def _first_date_cell() -> Column:
+    return F.date_format("first_date", "yyyy_MM_dd").alias("first_date")
 
 
-def _by_language(lines: DataFrame) -> DataFrameWriter:
-    return lines.hint("rebalance", "lang").write.partitionBy("lang").options(**TSV_OPTIONS)
+def _writer(lines: DataFrame, per: Sequence[str]) -> DataFrameWriter:
+    return lines.hint("rebalance", *per).write.partitionBy(*per).options(**TSV_OPTIONS)
