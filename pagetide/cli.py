@@ -5,11 +5,11 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.arguments import day_range, parse_day, yesterday
 from pagetide.functions.dates import Span
-from pagetide.jobs import daily, studies
+from pagetide.jobs import archive, daily, evaluation, loads, studies
 from pagetide.operators.bootstrap import Bootstrap
 from pagetide.plans.catalog import QUERIES
 from pagetide.plans.dataset import Dataset
@@ -32,6 +32,8 @@ OPTIONS = {
     "folder": {"required": True, "help": "output folder"},
     "reports": {"required": True, "help": "folder of exported report files"},
     "file": {"required": True, "help": "tab-separated report file"},
+    "archive": {"required": True, "help": "folder of report files, LANG/...YYYY_MM_DD.tsv"},
+    "histories": {"required": True, "help": "tab-separated history file, or a folder of them"},
     "table": {"required": True, "help": "name of the daily table"},
     "location": {"help": "folder of the daily table (default: in the warehouse)"},
     "day": {"type": parse_day, "help": "first day, as YYYY-MM-DD (default: yesterday)"},
@@ -91,6 +93,16 @@ def render_file(spark: SparkSession, args: Namespace) -> None:
     daily.render_report_lines(read_report_files(spark, args.file, args.lang, day), args.folder, day)
 
 
+def import_archive(spark: SparkSession, args: Namespace) -> None:
+    """Store the lines of an archive of report files, and render each file's page."""
+    archive.import_archive(spark, args.archive, args.folder)
+
+
+def import_file(spark: SparkSession, args: Namespace) -> None:
+    """Store one report file as the lines of its day and language, and render its page."""
+    archive.import_file(spark, args.file, args.folder, args.lang, args.day)
+
+
 def run(spark: SparkSession, args: Namespace) -> None:
     """Extract, export and render the days, carrying on where an earlier run stopped."""
     daily.run_daily(
@@ -134,11 +146,8 @@ def edit_study(spark: SparkSession, args: Namespace) -> None:
 def protection_study(spark: SparkSession, args: Namespace) -> None:
     """Count the articles whose protections changed after they were first reported."""
     data, scope = Dataset(spark, args.data), ProtectionScope(args.wiki, args.start, args.end)
-    if args.dumps:
-        lines = read_sql_dump(spark, {scope.start: args.dumps[0], scope.end: args.dumps[1]})
-    else:
-        lines = data["restriction_dump"]
-    cohort, log = args.cohort or data["study_cohort"], data["restriction_changes"]
+    cohort = args.cohort or data["study_cohort"]
+    lines, log = _dump_lines(data, args), data["restriction_changes"]
     studies.protection_study(cohort, lines, log, args.folder, scope).show(truncate=False)
 
 
@@ -150,10 +159,42 @@ def watcher_study(spark: SparkSession, args: Namespace) -> None:
     result.show(truncate=False)
 
 
+def evaluate(spark: SparkSession, args: Namespace) -> None:
+    """Run all three studies on the articles of past reports, carrying on after a stop."""
+    inputs = evaluation.StudyInputs.read(spark, args.data)
+    scope = ProtectionScope(args.wiki, args.start, args.end)
+    evaluation.evaluate_reports(inputs, args.folder, args.seed, args.lang, scope).show(truncate=60)
+
+
+def export_histories(spark: SparkSession, args: Namespace) -> None:
+    """Save the edit study's anchors and histories as tab-separated files."""
+    data = Dataset(spark, args.data)
+    cohort, window = args.cohort or data["study_cohort"], Span(days=args.window_days)
+    studies.export_study_files(cohort, data["page_revisions"], args.folder, window)
+
+
+def count_histories(spark: SparkSession, args: Namespace) -> None:
+    """Count each article's edits and reverts from saved history files alone."""
+    _present(studies.count_saved_histories(spark, args.histories), args)
+
+
+def export_snapshots(spark: SparkSession, args: Namespace) -> None:
+    """Save the reported articles' protections in each dump, with a column per type."""
+    data = Dataset(spark, args.data)
+    cohort = args.cohort or data["study_cohort"]
+    studies.export_snapshots(cohort, _dump_lines(data, args), args.folder).show(truncate=60)
+
+
+def page_history(spark: SparkSession, args: Namespace) -> None:
+    """Store which title and watcher counts each page had from when to when."""
+    data = Dataset(spark, args.data)
+    tables = data["report_lines"], data["page_info"], data["api_responses"]
+    loads.load_page_history(*tables, args.folder).show(truncate=60)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query and show its first rows."""
-    result = QUERIES[args.name](spark, args.data)
-    (save(result, args.output) if args.output else result).show(truncate=60)
+    _present(QUERIES[args.name](spark, args.data), args)
 
 
 _DAYS = ("day", "last-day", "langs")
@@ -164,11 +205,18 @@ COMMANDS = {
     export: ("data", "table", "location", "folder", *_DAYS, "privacy-threshold"),
     render: ("reports", "folder", *_DAYS, "privacy-threshold"),
     render_file: ("file", "folder", "day", "lang"),
+    import_archive: ("archive", "folder"),
+    import_file: ("file", "folder", "day", "lang"),
     run: (*_EXTRACT, "folder", "privacy-threshold", "redo"),
     backfill: (*_EXTRACT, "ledger", "stop-after"),
     edit_study: ("data", "folder", "cohort", "window-days", *_BOOTSTRAP),
     protection_study: ("data", "folder", "cohort", "dumps", "wiki", "start", "end"),
     watcher_study: ("data", "folder", "baseline", "lang", *_BOOTSTRAP),
+    evaluate: ("data", "folder", "seed", "lang", "wiki", "start", "end"),
+    export_histories: ("data", "folder", "cohort", "window-days"),
+    count_histories: ("histories", "output"),
+    export_snapshots: ("data", "folder", "cohort", "dumps", "start", "end"),
+    page_history: ("data", "folder"),
     query: ("data", "name", "output"),
 }
 
@@ -203,3 +251,13 @@ def _days(args: Namespace) -> list[date]:
 
 def _bootstrap(args: Namespace) -> Bootstrap:
     return Bootstrap(args.alpha, args.resamples, args.seed)
+
+
+def _dump_lines(data: Dataset, args: Namespace) -> DataFrame:
+    if args.dumps:
+        return read_sql_dump(data.spark, {args.start: args.dumps[0], args.end: args.dumps[1]})
+    return data["restriction_dump"]
+
+
+def _present(result: DataFrame, args: Namespace) -> None:
+    (save(result, args.output) if args.output else result).show(truncate=60)

@@ -34,6 +34,9 @@ def test_single_stages_give_the_same_files_as_one_run(sample_dir, tmp_path):
         ("edit-study --window-days 7 --resamples 50 --folder", "reverts_after"),
         ("protection-study --folder", "increased"),
         ("watcher-study --alpha 0.1 --folder", "visitingwatchers"),
+        ("evaluate --seed 7 --folder", "direction"),
+        ("export-snapshots --folder", "pr_level"),
+        ("page-history --folder", "valid_from"),
         ("query --name report_turnover --output", "dropped_pages"),
     ],
 )
@@ -43,6 +46,21 @@ def test_result_is_saved_and_shown(sample_dir, tmp_path, capsys, command, shown)
     assert list(tmp_path.rglob("*.parquet"))
 
 
+def test_exported_histories_are_counted_again(sample_dir, tmp_path, capsys):
+    main(f"export-histories --data {sample_dir} --folder {tmp_path}".split())
+    main(f"count-histories --histories {tmp_path}/histories".split())
+    assert "reverts_after" in capsys.readouterr().out
+
+
+def test_report_files_are_imported_together_or_alone(tmp_path):
+    path = tmp_path / "archive" / "en" / "report_2020_04_01.tsv"
+    path.parent.mkdir(parents=True)
+    path.write_text("Chirp\t1\t600\t0\t900\t40\t30\tTide\n")
+    main(f"import-archive --archive {tmp_path}/archive --folder {tmp_path}".split())
+    main(f"import-file --file {path} --day 2020-04-02 --lang de --folder {tmp_path}".split())
+    assert list(files_in(tmp_path / "pages")) == ["dt=2020-04-01/lang=en", "dt=2020-04-02/lang=de"]
+
+
 def test_impossible_day_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["extract", "--data", "anywhere", "--table", "any", "--day", "2020-02-30"])
