@@ -113,7 +113,7 @@ def edit_study(
     }
     saved = storage.save_all(folder, tables)
     if not saved["order_violations"].isEmpty():
-        log.warning("some histories run backwards in time; see %s/order_violations", folder)
+        log.warning("some histories run backwards in time; see the study's table order_violations")
     estimates = estimate_metrics(saved["counts"], edits.EDIT_METRICS, bootstrap)
     return storage.save(estimates, f"{folder}/estimates")
 
