@@ -48,6 +48,18 @@ class TrafficInputs:
         return cls(requests, hourly_views, read_rules(spark, data_dir), family)
 
 
+@dataclass(frozen=True)
+class Rendered:
+    """Ranked, masked report `entries`, and their pages as numbered `sections` of bounded size."""
+
+    entries: DataFrame
+    sections: DataFrame
+
+    def pages(self) -> DataFrame:
+        """Each whole page as one value, with its edit summary."""
+        return report.render_reports(self.sections)
+
+
 def extract_days(
     inputs: TrafficInputs,
     table: DailyTable,
@@ -107,12 +119,10 @@ def render_report_files(
     days: Days = None,
     langs: Langs = None,
     privacy_threshold: int = PRIVACY_FLOOR,
-    as_sections: bool = False,
-) -> DataFrame:
-    """Render the exported reports as text documents, and return the pages. Nothing is posted.
+) -> Rendered:
+    """Render the exported reports as text documents. Nothing is posted.
 
     A report that was never exported is refused, since it would pass for a day without traffic.
-    `as_sections` returns numbered sections of bounded size, for pages too large for one value.
     """
     days, langs = parse_days(days), parse_langs(langs)
     check_privacy_threshold(privacy_threshold)
@@ -123,25 +133,21 @@ def render_report_files(
         raise FileNotFoundError(f"{report_folder} lacks a report for {min(missing)}")
 
     rows = referrals.in_languages(report_files.read_report_tsv(spark, report_folder, days), langs)
-    entries = report.report_entries(rows, privacy_threshold)
-    sections = _write_pages(entries, report_files.report_keys(spark, reports), page_folder)
-    return sections if as_sections else report.render_reports(sections)
+    entries = storage.materialize(report.report_entries(rows, privacy_threshold))
+    return _write_pages(entries, report_files.report_keys(spark, reports), page_folder)
 
 
-def render_report_lines(
-    lines: DataFrame, folder: str, days: Days = None, as_sections: bool = False
-) -> DataFrame:
-    """Render raw lines of report files to `folder/pages`, and return the pages. Nothing is posted.
+def render_report_lines(lines: DataFrame, folder: str, days: Days = None) -> Rendered:
+    """Render raw lines of report files to `folder/pages`. Nothing is posted.
 
     For files at any path, take `lines` from `report_files.read_report_files`. Broken lines are left
-    out, and kept in `folder/rejected`. `as_sections` is as for `render_report_files`.
+    out, and kept in `folder/rejected`.
     """
     days = parse_days(days)
     lines = lines.where(F.col("report_date").isin(days))
     report_files.write_rejected(report_files.rejected_lines(lines), f"{folder}/rejected", days)
     entries = report.report_entries(report_files.accepted_lines(lines), tie_breakers=["line_no"])
-    sections = _write_pages(entries, report_files.reports_in(lines), f"{folder}/pages")
-    return sections if as_sections else report.render_reports(sections)
+    return _write_pages(entries, report_files.reports_in(lines), f"{folder}/pages")
 
 
 def run_daily(
@@ -154,18 +160,20 @@ def run_daily(
     retention_threshold: int = RETENTION_THRESHOLD,
     privacy_threshold: int = PRIVACY_FLOOR,
     redo: bool = False,
-) -> None:
+) -> DataFrame:
     """Extract the days, export them to `folder/reports` and render them to `folder/pages`.
 
     Finished stages are recorded in `folder/ledger`, so calling this again after a stop carries on
     where it ended. `redo` starts finished days over, to pick up late requests or new settings.
     Include the day after them too if it is already published, since it shows their counts. Without
     `redo`, a day that was finished with other languages or thresholds is refused.
+
+    Returns the entries of the pages that this call rendered, so none if all days were finished.
     """
     spark, days, langs = table.spark, parse_days(days), parse_langs(langs)
     check_privacy_threshold(privacy_threshold)
     storage.require_folder(spark, folder)
-    reports = storage.make_folder(spark, f"{folder}/reports")
+    reports, pages = storage.make_folder(spark, f"{folder}/reports"), f"{folder}/pages"
     counted = _extract_settings(inputs, langs, retention_threshold)
     published = {"privacy_threshold": privacy_threshold}
     ledger = Ledger(spark, f"{folder}/ledger", extract=counted, export=published, render=published)
@@ -177,8 +185,10 @@ def run_daily(
         export_reports(table.read(), page_info, reports, pending, langs, privacy_threshold)
         ledger.record("export", pending)
     if pending := ledger.pending("render", days, after="export"):
-        render_report_files(spark, reports, f"{folder}/pages", pending, langs, privacy_threshold)
+        rendered = render_report_files(spark, reports, pages, pending, langs, privacy_threshold)
         ledger.record("render", pending)
+        return rendered.entries
+    return report.report_entries(report_files.read_report_tsv(spark, reports, []))
 
 
 def backfill(
@@ -215,10 +225,10 @@ def _extract_settings(inputs: TrafficInputs, langs: Langs, retention_threshold:
     }
 
 
-def _write_pages(entries: DataFrame, reports: DataFrame, folder: str) -> DataFrame:
+def _write_pages(entries: DataFrame, reports: DataFrame, folder: str) -> Rendered:
     sections = storage.materialize(report.render_sections(entries, reports))
     report_files.write_pages(sections, folder)
-    return sections
+    return Rendered(entries, sections)
 
 
 def _languages(daily: DataFrame) -> set[str]:

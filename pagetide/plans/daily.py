@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.dates import partition_day
 from pagetide.jobs import daily
-from pagetide.operators import report
 from pagetide.sources.daily_table import DailyTable
 from pagetide.sources.ledger import Ledger
 from pagetide.sources.report_files import read_report_tsv
 from pagetide.sources.schemas import TABLES
-from pagetide.sources.tables import days_present, days_spanned, read_table
+from pagetide.sources.tables import days_present, days_spanned, read_table, table_days
 from pagetide.storage import work_folder
 
 BACKFILL_THRESHOLD = 20
@@ -26,14 +25,14 @@ def daily_referral_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table of views per platform and article, built from the whole request log."""
     inputs = daily.TrafficInputs.read(spark, data_dir)
     with _new_daily_table(spark) as table:
-        daily.extract_days(inputs, table, days_present(inputs.requests))
+        daily.extract_days(inputs, table, table_days(spark, data_dir, "request_log"))
     return _stored_rows(table)
 
 
 def daily_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the report files hold after every day of the stored daily table has been exported."""
     history, page_info = (read_table(spark, data_dir, t) for t in ("referral_history", "page_info"))
-    days, folder = days_present(history), work_folder(spark, "reports")
+    days, folder = table_days(spark, data_dir, "referral_history"), work_folder(spark, "reports")
     daily.export_reports(history, page_info, folder, days)
     return read_report_tsv(spark, folder, days)
 
@@ -42,24 +41,24 @@ def report_page_render(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every past report as a wiki page, with its edit summary."""
     lines = read_table(spark, data_dir, "report_lines")
     days = [row.report_date for row in lines.select("report_date").distinct().collect()]
-    pages = daily.render_report_lines(lines, work_folder(spark, "pages"), days)
+    pages = daily.render_report_lines(lines, work_folder(spark, "pages"), days).pages()
     return pages.withColumnRenamed("dt", "report_date")
 
 
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked, masked entries that all three stages publish for the request log's days."""
     inputs = daily.TrafficInputs.read(spark, data_dir)
-    days, folder = days_present(inputs.requests), work_folder(spark, "daily-run")
+    page_info = read_table(spark, data_dir, "page_info")
+    days, folder = table_days(spark, data_dir, "request_log"), work_folder(spark, "daily-run")
     with _new_daily_table(spark, read_table(spark, data_dir, "referral_history")) as table:
-        daily.run_daily(inputs, read_table(spark, data_dir, "page_info"), table, folder, days)
-    return report.report_entries(read_report_tsv(spark, f"{folder}/reports", days))
+        return daily.run_daily(inputs, page_info, table, folder, days)
 
 
 def referral_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily table after rerunning English for the log's days and the day before them."""
     inputs = daily.TrafficInputs.read(spark, data_dir)
     with _new_daily_table(spark, read_table(spark, data_dir, "referral_history")) as table:
-        if days := days_spanned(inputs.requests):
+        if days := days_spanned(spark, data_dir, "request_log"):
             daily.extract_days(inputs, table, [days[0] - timedelta(days=1), *days], langs="en")
     return _stored_rows(table)
 
@@ -69,7 +68,7 @@ def referral_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = daily.TrafficInputs.read(spark, data_dir)
     ledger = work_folder(spark, "ledger")
     with _new_daily_table(spark) as table:
-        if days := days_spanned(inputs.requests):
+        if days := days_spanned(spark, data_dir, "request_log"):
             for stop_after in (FIRST_SLOT_DAYS, None):
                 daily.backfill(
                     inputs,

@@ -10,7 +10,7 @@ from pagetide.functions.platforms import Rules
 from pagetide.operators import cohorts, protections, referrals, report, watchers
 from pagetide.policy import PRIVACY_FLOOR, STUDY_LANG, ProtectionScope
 from pagetide.sources import dumps, report_files, responses
-from pagetide.sources.tables import days_present, read_rules, read_table
+from pagetide.sources.tables import read_rules, read_table, table_days
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ class Dataset:
 
     def listed_days(self) -> DataFrame:
         """Each page's listings: by the request log for its days, else by the stored daily table."""
-        logged = F.col("dt").isin(days_present(self["request_log"]))
+        logged = F.col("dt").isin(table_days(self.spark, self.folder, "request_log"))
         stored = report.listings(self["referral_history"]).where(~logged)
         fresh = self.referral_counts().where(
             f"page_id IS NOT NULL AND sviews_desktop + sviews_mobile > {PRIVACY_FLOOR}"

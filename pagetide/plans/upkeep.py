@@ -6,7 +6,7 @@ from pagetide.operators import referrals, upkeep
 from pagetide.operators.report import listings
 from pagetide.plans.dataset import Dataset
 from pagetide.sources.report_files import reports_in
-from pagetide.sources.tables import days_present, scan_days
+from pagetide.sources.tables import scan_days, table_days
 
 
 def request_load_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,8 @@ def stored_day_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a rerun would change in the stored days whose requests are still in the log."""
     data = Dataset(spark, data_dir)
     stored, log = data["referral_history"], data["request_log"]
-    days = set(days_present(stored)) & set(days_present(log))
+    days = set(table_days(spark, data_dir, "referral_history"))
+    days &= set(table_days(spark, data_dir, "request_log"))
     fresh = referrals.daily_referrals(
         scan_days(log, days), scan_days(data["hourly_views"], days), data.rules
     )

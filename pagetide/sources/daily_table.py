@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.session import session_settings
-from pagetide.sources.tables import days_present, scan_days
+from pagetide.sources.tables import day_of_partition, days_present, scan_days
 from pagetide.storage import is_folder, make_folder, materialize
 
 PARTITION_COLUMNS = ["year", "month", "day"]
@@ -77,8 +77,8 @@ class DailyTable:
             rows.hint("rebalance", *PARTITION_COLUMNS).write.insertInto(self.name, overwrite=True)
 
     def _stored_days(self) -> set[date]:
-        specs = (row.partition for row in self._sql("SHOW PARTITIONS IDENTIFIER(:name)").collect())
-        return {date(*(int(part.split("=")[1]) for part in spec.split("/"))) for spec in specs}
+        partitions = self._sql("SHOW PARTITIONS IDENTIFIER(:name)").collect()
+        return {day_of_partition(row.partition) for row in partitions}
 
     def _sql(self, statement: str, **arguments: str) -> DataFrame:
         return self.spark.sql(statement, args={"name": self.name, **arguments})

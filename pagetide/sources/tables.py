@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pagetide.arguments import day_range
 from pagetide.functions.platforms import Rule, Rules
 from pagetide.sources.schemas import TABLES
+from pagetide.storage import glob
 
 MAX_RULES = 10_000
 
@@ -50,7 +51,26 @@ def days_present(rows: DataFrame) -> list[date]:
     return sorted(date(*day) for day in rows.select("year", "month", "day").distinct().collect())
 
 
-def days_spanned(rows: DataFrame) -> list[date]:
-    """Every calendar day from a table's first through its last; none for an empty table."""
-    present = days_present(rows)
+def table_days(spark: SparkSession, folder: str, name: str) -> list[date]:
+    """`days_present` for an input table, without scanning one that is partitioned by day.
+
+    Its folders then name the days, and one row is read of each, since a folder may be empty.
+    """
+    rows = read_table(spark, folder, name)
+    partitions = glob(spark, f"{table_path(folder, name)}/year=*/month=*/day=*")
+    if not partitions:
+        return days_present(rows)
+    named = sorted(set(map(day_of_partition, partitions)))
+    # `take` stops at the first file with a row, whereas `isEmpty` opens them all.
+    return [day for day in named if scan_days(rows, [day]).select("day").take(1)]
+
+
+def day_of_partition(path: str) -> date:
+    """The day of a path that ends like `year=2020/month=5/day=28`."""
+    return date(*(int(part.partition("=")[2]) for part in path.split("/")[-3:]))
+
+
+def days_spanned(spark: SparkSession, folder: str, name: str) -> list[date]:
+    """Every calendar day from an input table's first through its last; none if it is empty."""
+    present = table_days(spark, folder, name)
     return day_range(present[0], present[-1]) if present else []

@@ -13,6 +13,7 @@ from pagetide.sources.daily_table import DailyTable
 from pagetide.sources.ledger import Ledger
 from pagetide.sources.report_files import HEADER_LINE, read_report_files, read_report_tsv
 from pagetide.sources.schemas import TABLES
+from pagetide.sources.tables import days_spanned, table_days
 from tests.support import files_in, frame, rows_of, utc
 
 FEB_28, FEB_29, MAR_1 = date(2020, 2, 28), date(2020, 2, 29), date(2020, 3, 1)
@@ -125,6 +126,17 @@ class TestExtract:
         daily.extract_days(sources, table, FEB_29)
         assert rows_of(table.read()) == [stored(FEB_29, 101)]
 
+    def test_days_of_a_partitioned_log_are_found_without_scanning_it(self, spark, tmp_path):
+        folder = tmp_path / "request_log.parquet"
+        log = frame(spark, "request_log", requests(FEB_28, 5) + requests(MAR_1, 5))
+        log.coalesce(1).write.partitionBy("year", "month", "day").parquet(str(folder))
+        for path in data_files(folder):
+            path.with_name("part-later.parquet").write_text("corrupted on purpose for this test")
+        emptied = log.drop("year", "month", "day").limit(0)
+        emptied.write.parquet(str(folder / "year=2020/month=2/day=29"))
+        assert table_days(spark, str(tmp_path), "request_log") == [FEB_28, MAR_1]
+        assert days_spanned(spark, str(tmp_path), "request_log") == [FEB_28, FEB_29, MAR_1]
+
 
 class TestExport:
     def test_withheld_counts_never_show(self, spark, tmp_path):
@@ -221,6 +233,17 @@ class TestResume:
         run(700)
         assert data_files(tmp_path) == finished
 
+    def test_a_run_returns_only_what_it_published(self, spark, table, tmp_path):
+        log = inputs(spark, requests(FEB_29, 600) + requests(MAR_1, 700))
+
+        def run(*days: date) -> list[tuple]:
+            entries = daily.run_daily(log, lookup(spark, "Title"), table, str(tmp_path), days)
+            return rows_of(entries, "dt", "rank", "sviews", "sviewsyesterday")
+
+        assert run(FEB_29) == [(FEB_29, 1, 600, "< 500")]
+        assert run(FEB_29, MAR_1) == [(MAR_1, 1, 700, "600")]
+        assert run(FEB_29, MAR_1) == []
+
     def test_backfill_skips_finished_days_and_redoes_an_unrecorded_one(
         self, spark, table, tmp_path
     ):
@@ -259,7 +282,7 @@ def test_flat_report_file_is_rendered_and_a_mended_one_leaves_no_rejects(spark,
     for extra, rejects in ("broken\n", 1), ("", 0):
         path.write_text(f"{HEADER_LINE}\nReddit\t1\t600\t0\t900\t45\t0\tTitle\n{extra}")
         lines = read_report_files(spark, str(path), "en")
-        sections = daily.render_report_lines(lines, folder, MAR_1, as_sections=True)
+        sections = daily.render_report_lines(lines, folder, MAR_1).sections
         [(day, lang, text)] = rows_of(sections, "dt", "lang", "text")
         assert (day, lang, "[[w:Title|Title]]" in text) == (MAR_1, "en", True)
         assert spark.read.parquet(f"{folder}/rejected").count() == rejects
