@@ -4,9 +4,10 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
-from pagetide.llm.arrays import as_binary, bounds_of, nest, portions, unnest
+from pagetide.llm.arrays import as_binary, bounds_of, from_binary, nest, owners, unnest
 from pagetide.llm.text import Texts
 
 # The split pattern that the byte-level vocabularies were trained with.
@@ -16,6 +17,9 @@ _SPACES = list(b" \t\n\v\f\r")
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _NEVER_SPACE = ~np.isin(np.arange(256), _SPACES + _SPACE_LEADS)
+# A word of Latin letters is one match, and a run of these marks after it is another.
+_LATIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏ]+\z"
+_MARKS = '.,;:!?)"'
 _CHUNKS_AT_ONCE = 50_000
 
 
@@ -34,7 +38,7 @@ def pretokenize(columns: list[pa.Array]) -> tuple[pa.StringArray, np.ndarray, np
     """
     chunks, chunks_per_text = zip(*(_chunks(Texts(column)) for column in columns), strict=True)
     coded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
-    matches, match_bounds = unnest(_matches(coded.dictionary))
+    matches, match_bounds = _matches(coded.dictionary)
     del chunks
     pa.default_memory_pool().release_unused()
     words = matches.dictionary_encode()
@@ -53,8 +57,25 @@ def _chunks(texts: Texts) -> tuple[pa.StringArray, np.ndarray]:
     return as_binary(data, edges).view(pa.string()), np.diff(edges.searchsorted(texts.bounds))
 
 
-def _matches(chunks: pa.StringArray) -> pa.ChunkedArray:
-    find_all, lists = regex.compile(PATTERN).findall, pa.list_(pa.string())
-    parts = (chunks[part] for part in portions(np.ones(len(chunks), int), _CHUNKS_AT_ONCE))
-    found = (map(find_all, part.to_numpy(zero_copy_only=False)) for part in parts)
-    return pa.chunked_array([pa.array(matches, lists) for matches in found], lists)
+def _matches(chunks: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """The matches of all chunks, and their bounds. Plain words are cut without the pattern."""
+    data, bounds = from_binary(chunks)
+    heads = pc.ascii_rtrim(chunks, _MARKS)
+    plain = pc.match_substring_regex(heads, _LATIN_WORD).to_numpy(zero_copy_only=False)
+    opens = np.zeros(len(data) + 1, bool)
+    opens[bounds] = True
+    opens[(bounds[:-1] + pc.binary_length(heads).to_numpy())[plain]] = True
+    others = np.flatnonzero(~plain)
+    for first in range(0, len(others), _CHUNKS_AT_ONCE):
+        part = others[first : first + _CHUNKS_AT_ONCE]
+        opens[_match_starts(chunks.take(part), bounds[part])] = True
+    edges = np.flatnonzero(opens)
+    return as_binary(data, edges).view(pa.string()), edges.searchsorted(bounds)
+
+
+def _match_starts(chunks: pa.StringArray, origins: np.ndarray) -> np.ndarray:
+    """The first byte of each match, for chunks that begin at `origins`. Matches leave no gaps."""
+    found = map(regex.compile(PATTERN).findall, chunks.to_numpy(zero_copy_only=False))
+    matches, bounds = unnest(pa.array(found, pa.list_(pa.string())))
+    starts = bounds_of(pc.binary_length(matches).to_numpy())
+    return starts[:-1] + (origins - starts[bounds[:-1]])[owners(bounds)]

@@ -40,6 +40,14 @@ def test_splitting_and_merging_agree_with_the_library(ranks, library, texts):
         assert ids == library.encode_ordinary(text)
 
 
+def test_words_that_skip_the_pattern_are_cut_as_it_would_cut_them():
+    shapes = ["a{0}", " {0}b.", 'a{0}?!") b', "{0}", "x.{0}", " {0}{0},\n"]
+    texts = [shape.format(chr(code)) for code in range(0x300) for shape in shapes]
+    words, slots, bounds = pretokenize([pa.array(texts)])
+    found = pa.ListArray.from_arrays(bounds, words.take(slots)).to_pylist()
+    assert found == [regex.findall(PATTERN, text) for text in texts]
+
+
 @pytest.mark.parametrize("block_bytes", [1, bpe.BLOCK_BYTES])
 def test_round_trip(spark, ranks, library, block_bytes):
     rows = [(1, " ".join(prose(1, 150_000, 10**6))), (2, "ab" * 3000), *odd_rows()]
